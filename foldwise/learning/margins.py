@@ -1,0 +1,168 @@
+"""Logistic regression and support-vector models, for many folds and strengths at once.
+
+Each minimises ``c * sum of losses + |weights|² / 2`` over some expansion of the features. The solver
+is L-BFGS, preconditioned with the cross products of the expanded features, and every pass evaluates
+the open problems of all folds and strengths in two matrix products.
+
+The Gaussian kernel is replaced by random Fourier features (Rahimi and Recht 2007), and the corners of
+the hinge losses are rounded. That makes the cost linear in the rows.
+"""
+
+from collections import deque
+from collections.abc import Callable, Generator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+from foldwise.learning.blocks import solve_together
+from foldwise.learning.study import Study
+
+MAX_STEPS = 500
+REMEMBERED_STEPS = 40
+FOURIER_DIRECTIONS = 256
+CORNER_WIDTH = 0.2
+# A large constant feature leaves the intercept of a kernel model almost free of penalty.
+KERNEL_INTERCEPT = 10.0
+LOGISTIC_TOLERANCE = 1e-14
+KERNEL_TOLERANCE = 1e-5
+
+
+def sigmoid(margin: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * margin)
+
+
+def log_loss(margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like every loss here, returns its value and its slope in the margin."""
+    softplus = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
+    return softplus - label * margin, sigmoid(margin) - label
+
+
+def _rounded_ramp(excess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slope = np.clip(excess / CORNER_WIDTH + 0.5, 0, 1)
+    return slope * (excess + CORNER_WIDTH * (1 - slope) / 2), slope
+
+
+def hinge_loss(margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sign = 2 * label - 1
+    value, slope = _rounded_ramp(1 - sign * margin)
+    return value, -sign * slope
+
+
+def insensitive_loss(margin: np.ndarray, target: np.ndarray, free: float = 0.1):
+    value, slope = _rounded_ramp(np.abs(margin - target) - free)
+    return value, np.sign(margin - target) * slope
+
+
+def _with_intercept(features: np.ndarray) -> np.ndarray:
+    return np.column_stack([features, np.ones(len(features))])
+
+
+def fourier_features(width: int, gamma: float) -> Callable[[np.ndarray], np.ndarray]:
+    """An expansion whose dot products approximate ``exp(-gamma * squared distance)`` plus a constant."""
+    directions = np.random.default_rng(0).normal(0, np.sqrt(2 * gamma), (width, FOURIER_DIRECTIONS))
+
+    def expand(features: np.ndarray) -> np.ndarray:
+        angles = (features @ directions).astype(np.float32)
+        waves = (wave(angles) * FOURIER_DIRECTIONS**-0.5 for wave in (np.cos, np.sin))
+        return np.column_stack([*waves, np.full(len(features), KERNEL_INTERCEPT)])
+
+    return expand
+
+
+@dataclass(frozen=True)
+class MarginModels:
+    """Weights by fit and strength. The output is the signed margin; for logistic fits, the log odds."""
+
+    expand: Callable[[np.ndarray], np.ndarray]
+    weights: np.ndarray
+
+    def outputs(self, fit: int, features: np.ndarray) -> np.ndarray:
+        return self.expand(features) @ self.weights[fit].T
+
+
+def _descent(gradient: np.ndarray, history: deque, precondition: Callable) -> np.ndarray:
+    direction, shares = -gradient, []
+    for move, change in reversed(history):
+        shares.append(move @ direction / (move @ change))
+        direction = direction - shares[-1] * change
+    direction = precondition(direction)
+    for move, change in history:
+        direction = direction + (shares.pop() - change @ direction / (move @ change)) * move
+    return direction
+
+
+def _minimise(point: np.ndarray, precondition: Callable, tolerance: float) -> Generator:
+    value, gradient = yield point
+    history = deque(maxlen=REMEMBERED_STEPS)
+    move = _descent(gradient, history, precondition)
+    for _ in range(MAX_STEPS):
+        promised = -(gradient @ move)
+        if promised <= tolerance * value:
+            break
+        new_value, new_gradient = yield point + move
+        if value - new_value < 1e-4 * promised:
+            move = move * max(0.1, promised / (2 * (new_value - value + promised)))
+            continue
+        history.append((move, new_gradient - gradient))
+        point, value, gradient = point + move, new_value, new_gradient
+        move = _descent(gradient, history, precondition)
+    return point
+
+
+def fit_margin_models(
+    study: Study,
+    loss: Callable,
+    strengths: Sequence[float],
+    expand: Callable,
+    tolerance: float,
+    balanced: bool = False,
+) -> MarginModels:
+    """Fit every strength ``c`` under any smooth convex loss, for every fit of the study."""
+    class_weights = study.class_weights(balanced)
+    fit_of, strength_of = np.repeat(range(study.fits), len(strengths)), np.tile(strengths, study.fits)
+
+    def row_weights(block) -> np.ndarray:
+        return block.trains * class_weights[:, (block.target > 0).astype(int)]
+
+    def cross_products(block) -> np.ndarray:
+        rows = expand(block.features) * np.sqrt(row_weights(block).sum(0))[:, None]
+        return rows.T @ rows
+
+    def losses(fits: np.ndarray, points: np.ndarray, block) -> tuple:
+        rows, weights = expand(block.features), row_weights(block)[fits]
+        values, slopes = loss(points @ rows.T, block.target)
+        return (weights * values).sum(1), (weights * slopes) @ rows
+
+    with study.blocks() as blocks:
+        spreads, axes = np.linalg.eigh(blocks.total(cross_products) / study.sizes.sum())
+
+        def search(fit: int, c: float) -> Generator:
+            curvature = 1 + c * study.sizes[fit] * np.maximum(spreads, 0) / 4
+            return _minimise(np.zeros(len(axes)), lambda v: axes @ (v @ axes / curvature), tolerance)
+
+        def objectives(asked: dict[int, np.ndarray]) -> zip:
+            points, c = np.array(list(asked.values())), strength_of[list(asked)]
+            values, gradients = blocks.total(partial(losses, fit_of[list(asked)], points))
+            return zip(c * values + (points**2).sum(1) / 2, c[:, None] * gradients + points)
+
+        solved = solve_together(list(map(search, fit_of, strength_of)), objectives)
+    return MarginModels(expand, np.reshape(solved, (study.fits, len(strengths), -1)))
+
+
+def fit_logistic(study: Study, strengths: Sequence[float]) -> MarginModels:
+    """Logistic regression on the unscaled features. The intercept is penalised like a weight."""
+    return fit_margin_models(study, log_loss, strengths, _with_intercept, LOGISTIC_TOLERANCE)
+
+
+def fit_kernel_classifier(
+    study: Study, strengths: Sequence[float], gamma: float, balanced: bool
+) -> MarginModels:
+    expand = fourier_features(study.width, gamma)
+    return fit_margin_models(study, hinge_loss, strengths, expand, KERNEL_TOLERANCE, balanced)
+
+
+def fit_kernel_regression(study: Study, strength: float, gamma: float, free: float) -> MarginModels:
+    """Support-vector regression, in which errors of up to ``free`` cost next to nothing."""
+    loss, expand = partial(insensitive_loss, free=free), fourier_features(study.width, gamma)
+    return fit_margin_models(study, loss, [strength], expand, KERNEL_TOLERANCE)
