@@ -24,6 +24,16 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text. For many columns, one parsed expression is far cheaper than calls."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def finite_sql(name: str) -> str:
+    """SQL text for :func:`finite` of a numeric column, as a double."""
+    return f"if(abs(double({quoted(name)})) < double('Infinity'), double({quoted(name)}), NULL)"
+
+
 def finite_sum(value: Column | str) -> Column:
     """Aggregate: the sum of the finite values, 0 if there is none."""
     return F.coalesce(F.sum(finite(value)), F.lit(0.0))

@@ -34,15 +34,15 @@ def list_column(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
 
 
 def to_bytes(rows: np.ndarray) -> pa.Array:
-    """Each row of a matrix as one binary value, which a shuffle moves without looking inside."""
-    kind = pa.binary(rows.shape[1] * rows.itemsize)
+    """Each row of a byte matrix as one binary value, which a shuffle moves without looking inside."""
+    kind = pa.binary(rows.shape[1])
     data = pa.py_buffer(np.ascontiguousarray(rows))
     return pa.Array.from_buffers(kind, len(rows), [None, data]).cast(pa.binary())
 
 
-def from_bytes(values: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
+def from_bytes(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The inverse of :func:`to_bytes`, for at least one row."""
-    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), dtype).reshape(len(values), -1)
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(values), -1)
 
 
 def add(a, b):

@@ -7,8 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import equal_width_bin
-from foldwise.operators.density import ranges
+from foldwise.operators.density import bin_numbers
 
 GRID_CELLS = 48**2
 
@@ -16,16 +15,13 @@ GRID_CELLS = 48**2
 def grid_summary(points: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> pd.DataFrame:
     """Count, means and variances in each occupied cell of an even grid, for each of a few groups."""
     bins = max(2, int(GRID_CELLS ** (1 / len(columns))))
-    places = {
-        f"_bin_{name}": equal_width_bin(F.col(name), F.lit(low), F.lit(high), bins)
-        for name, (low, high) in zip(columns, ranges(points, columns))
-    }
-    cells = points.withColumns(places).groupBy(*by, *places).agg(
+    cell = F.aggregate(bin_numbers(points, columns, bins), F.lit(0), lambda number, place: number * bins + place)
+    cells = points.withColumn("cell", cell).groupBy(*by, "cell").agg(
         F.count("*").alias("count"),
         F.array(*map(F.avg, columns)).alias("means"),
         F.array(*map(F.var_pop, columns)).alias("variances"),
     )
-    return cells.toArrow().to_pandas().sort_values([*by, *places])
+    return cells.toArrow().to_pandas().sort_values([*by, "cell"])
 
 
 def cell_arrays(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

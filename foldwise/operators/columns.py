@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from foldwise.functions.numeric import is_finite
+from foldwise.functions.numeric import finite_sql, is_finite, quoted
 from foldwise.functions.vectors import constant
 
 
@@ -29,14 +29,26 @@ def stacked(tables: Mapping[object, DataFrame], name: str = "split") -> DataFram
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
-def melted(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+def melted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``(column_no, value)`` row per cell, so that one aggregation serves all the columns."""
-    return rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    return rows.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (column_no, value)")
+
+
+def finite_array(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles, with null for every missing value."""
+    return F.expr(f"array({', '.join(map(finite_sql, columns))})")
 
 
 def finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`melted` for numeric columns, without the missing values."""
-    return melted(rows, [F.col(name).cast("double") for name in columns]).where(is_finite("value"))
+    return melted(rows, columns).withColumn("value", F.expr("double(value)")).where(is_finite("value"))
+
+
+def column_figures(rows: DataFrame, columns: Sequence[str], *figures: Column) -> list[list]:
+    """Aggregates of each numeric column's finite ``value``; None for a column that has none."""
+    found = finite_values(rows, columns).groupBy("column_no").agg(*figures).collect()
+    by_number = {number: values for number, *values in found}
+    return [by_number.get(number, [None] * len(figures)) for number in range(len(columns))]
 
 
 def name_of(columns: Sequence[str], number: str = "column_no") -> Column:

@@ -5,21 +5,25 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import equal_width_bin, finite, is_finite
-from foldwise.operators.columns import finite_values, name_of
+from foldwise.functions.numeric import equal_width_bin
+from foldwise.functions.vectors import constant
+from foldwise.operators.columns import column_figures, finite_array, finite_values, name_of
+from foldwise.running import work_partitions
 
 KERNEL_CHUNK_VALUES = 128
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
 KERNEL_REACH = 39
 
 
-def ranges(rows: DataFrame, columns: Sequence[str]) -> list[tuple[float | None, float | None]]:
-    """The lowest and the highest finite value of each column."""
-    values = [finite(F.col(name).cast("double")) for name in columns]
-    return [tuple(ends) for ends in rows.agg(*(F.array(F.min(v), F.max(v)) for v in values)).first()]
+def bin_numbers(rows: DataFrame, columns: Sequence[str], bins: int) -> Column:
+    """An array with a row's equal-width bin in the range of each column; null for a missing value."""
+    ends = constant(column_figures(rows, columns, F.min("value"), F.max("value")), "array<array<double>>")
+    return F.zip_with(
+        finite_array(columns), ends, lambda x, end: F.when(x.isNotNull(), equal_width_bin(x, end[0], end[1], bins))
+    )
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
@@ -47,12 +51,8 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
 
 def pair_density(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """For every pair of columns, the number of rows in each non-empty cell of a square grid."""
-    places = [
-        F.when(is_finite(name), equal_width_bin(F.col(name), F.lit(low), F.lit(high), bins))
-        for name, (low, high) in zip(columns, ranges(rows, columns))
-    ]
     return (
-        rows.select(F.array(*places).alias("bins"))
+        rows.select(bin_numbers(rows, columns, bins).alias("bins"))
         .select("bins", F.posexplode("bins").alias("b", "bin_b"))
         .select(F.posexplode(F.slice("bins", 1, F.col("b"))).alias("a", "bin_a"), "b", "bin_b")
         .dropna()
@@ -107,7 +107,7 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], points: int) -> Data
         values.where(F.col("column_no").isin(list(curves)))
         .groupBy("column_no", "value")
         .count()
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "value")
+        .repartition(work_partitions(rows.sparkSession), "value")
         .sortWithinPartitions("column_no", "value")
         .mapInPandas(partial_curves, "column_no int, point int, x double, bandwidth double, part double")
         .groupBy(name_of(columns).alias("column_name"), "point", "x", "bandwidth")

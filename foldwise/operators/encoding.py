@@ -6,18 +6,21 @@ projection without a join or Python, so it works the same on a table and on a st
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import finite, varies
+from foldwise.functions.numeric import finite_sql, quoted, varies
 from foldwise.functions.vectors import constant
+from foldwise.operators.columns import column_figures
 from foldwise.operators.levels import level_counts, level_frequencies
 
 RARE_LEVEL = "rare"
 MAX_LEVELS = 10_000
+LOOKUP = "struct<names: array<string>, slots: map<string, int>, other_slot: int, width: int, pattern: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -34,11 +37,8 @@ class Number:
         return [self.column]
 
     def value(self) -> Column:
-        centred = finite(F.col(self.column).cast("double")) - self.centre
-        return F.coalesce(F.try_divide(centred, F.lit(self.scale)), F.lit(self.fill))
-
-    def vector(self) -> Column:
-        return F.array(self.value())
+        scaled = f"try_divide({finite_sql(self.column)} - {self.centre}D, {self.scale}D)"
+        return F.expr(f"coalesce({scaled}, {self.fill}D)")
 
 
 @dataclass(frozen=True)
@@ -54,21 +54,37 @@ class Category:
     levels: dict[str, str | None]
     otherwise: str | None = None
 
-    def _slot(self) -> Column:
-        """The place of the row's indicator in ``names``, or one past the end for none."""
-        slots = {name: slot for slot, name in enumerate([*self.names, None])}
-        known = constant({level: slots[name] for level, name in self.levels.items()}, "map<string,int>")
-        other = F.when(F.isnull(self.column), slots[None]).otherwise(slots[self.otherwise])
-        return F.coalesce(known[F.col(self.column)], other)
+    def lookup(self) -> dict:
+        """The category as a ``LOOKUP``. A slot is a place in ``names``, or one past them for none.
+
+        The indicators of any slot are a window onto ``pattern``, which has a single 1 in the middle.
+        """
+        slots, zeros = {name: slot for slot, name in enumerate([*self.names, None])}, [0.0] * len(self.names)
+        return {
+            "names": self.names,
+            "slots": {level: slots[name] for level, name in self.levels.items()},
+            "other_slot": slots[self.otherwise],
+            "width": len(self.names),
+            "pattern": [*zeros, 1.0, *zeros],
+        }
+
+
+def _per_category(categories: Sequence[Category], result: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``result(lookup, slot)``. One loop serves all the columns, which keeps plans small."""
+
+    def apply(level: Column, lookup: Column) -> Column:
+        known = F.coalesce(lookup.slots[level], lookup.other_slot)
+        return result(lookup, F.when(level.isNull(), lookup.width).otherwise(known))
+
+    levels = F.expr(f"array({', '.join(quoted(category.column) for category in categories)})")
+    lookups = constant([category.lookup() for category in categories], f"array<{LOOKUP}>")
+    return F.zip_with(levels.cast("array<string>"), lookups, apply)
 
-    def indicator(self) -> Column:
-        return F.get(constant(self.names, "array<string>"), self._slot())
 
-    def vector(self) -> Column:
-        """The indicators, as a window onto a row of zeros that has a single 1 in the middle."""
-        width = len(self.names)
-        pattern = constant([0.0] * width + [1.0] + [0.0] * width, "array<double>")
-        return F.slice(pattern, width + 1 - self._slot(), width)
+def _vector(parts: Sequence[Number] | Sequence[Category]) -> Column:
+    if isinstance(parts[0], Number):
+        return F.array(*(number.value() for number in parts))
+    return F.flatten(_per_category(parts, lambda c, slot: F.slice(c.pattern, c.width + 1 - slot, c.width)))
 
 
 @dataclass(frozen=True)
@@ -88,14 +104,14 @@ class Encoder:
 
     def features(self) -> Column:
         """The model-ready vector of a row, in the order of ``feature_names``."""
-        return F.concat(*(part.vector() for part in self._parts())).alias("features")
+        return F.concat(*(_vector(list(run)) for _, run in groupby(self._parts(), type))).alias("features")
 
     def readable(self) -> list[Column]:
         """The same features for people: the numbers, the ``indicators`` set, and the ``width``."""
-        names = F.array(*(category.indicator() for category in self.categories))
+        names = _per_category(self.categories, lambda lookup, slot: F.get(lookup.names, slot))
         return [
             *(number.value().alias(number.column) for number in self.numbers),
-            F.array_compact(names.cast("array<string>")).alias("indicators"),
+            F.array_compact(names).alias("indicators"),
             F.lit(len(self.feature_names)).alias("width"),
         ]
 
@@ -111,17 +127,16 @@ class Encoder:
 
 def mean_filled(rows: DataFrame, columns: Sequence[str]) -> list[Number]:
     """Numbers that pass through, with the column's mean, or else 0, for missing values."""
-    means = rows.agg(*(F.avg(finite(name)) for name in columns)).first()
-    return [Number(name, fill=mean or 0.0) for name, mean in zip(columns, means)]
+    means = column_figures(rows, columns, F.avg("value"))
+    return [Number(name, fill=mean or 0.0) for name, [mean] in zip(columns, means)]
 
 
 def standardised(rows: DataFrame, columns: Sequence[str]) -> list[Number]:
     """Numbers scaled to mean 0 and population deviation 1; missing and constant values give 0."""
-    values = [finite(name) for name in columns]
-    figures = rows.agg(*(F.array(F.avg(v), F.when(varies(v), F.stddev_pop(v))) for v in values))
+    figures = column_figures(rows, columns, F.avg("value"), F.when(varies("value"), F.stddev_pop("value")))
     return [
         Number(name, centre=mean or 0.0, scale=deviation or 0.0)
-        for name, (mean, deviation) in zip(columns, figures.first())
+        for name, (mean, deviation) in zip(columns, figures)
     ]
 
 

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import finite, is_finite, varies
-from foldwise.operators.columns import finite_values, melted, name_of
+from foldwise.functions.numeric import is_finite, varies
+from foldwise.operators.columns import finite_array, finite_values, melted, name_of
 from foldwise.operators.quantiles import exact_quantiles
 from foldwise.storage import small_table
 
@@ -69,9 +69,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for every ordered pair of columns, each over the rows where both are finite."""
-    values = F.array(*(finite(F.col(name).cast("double")) for name in columns))
     lower_triangle = (
-        rows.select(values.alias("values"))
+        rows.select(finite_array(columns).alias("values"))
         .select("values", F.posexplode("values").alias("later", "x"))
         .select("later", "x", F.posexplode(F.slice("values", 1, F.col("later") + 1)))
         .toDF("later", "x", "earlier", "y")

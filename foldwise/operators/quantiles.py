@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import vector
 from foldwise.operators.columns import finite_values
 from foldwise.storage import small_table
 
@@ -62,8 +63,8 @@ def _value_at(counts: list[tuple[float, int]], rank: int) -> float:
 
 
 def _sketch(value: Column) -> Column:
-    shares = ", ".join(f"{step / SKETCH_STEPS}D" for step in range(SKETCH_STEPS + 1))
-    return F.percentile_approx(value, F.expr(f"array({shares})"), SKETCH_ACCURACY).alias("marks")
+    shares = vector(step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1))
+    return F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("marks")
 
 
 def _up_to_brackets(values: DataFrame, brackets: list[_Bracket]) -> DataFrame:

@@ -11,9 +11,10 @@ from foldwise.learning.study import Study, cross_validation
 from foldwise.operators.columns import stacked
 from foldwise.operators.encoding import Encoder, common_levels, mean_filled
 from foldwise.operators.splits import fold_by_order, with_consecutive_folds
+from foldwise.running import side_by_side
 from foldwise.sources.schemas import CLAIM_CATEGORIES, CLAIM_MEASURES, CLAIMS_TEST, CLAIMS_TRAIN
 from foldwise.sources.tables import read_table
-from foldwise.storage import checkpointed
+from foldwise.storage import checkpointed, spread
 
 FOLDS = 10
 # Measures that nearly repeat another one, and that no model sees.
@@ -39,6 +40,8 @@ class ClaimFeatures:
 
     @classmethod
     def fit(cls, tables: dict[str, DataFrame]) -> "ClaimFeatures":
+        spark = tables["train"].sparkSession
+        tables = dict(zip(tables, side_by_side(spark, lambda rows: spread(rows, "claim_id"), tables.values())))
         numbers = mean_filled(tables["train"], KEPT_MEASURES)
         order = [*CLAIM_CATEGORIES, *KEPT_MEASURES]
         categories = common_levels(tables, CLAIM_CATEGORIES)
@@ -61,7 +64,8 @@ class ClaimFeatures:
         return stacked({split: encode(split) for split in self.tables})
 
     def readable(self) -> DataFrame:
-        return self._encoded(Encoder.readable)
+        rows = self._encoded(Encoder.readable)
+        return rows.select("split", "claim_id", "indicators", "width", *KEPT_MEASURES, "target")
 
     @cached_property
     def vectors(self) -> DataFrame:

@@ -26,6 +26,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     else:
         raise InputError(f"found neither {table.name}.parquet nor {table.name}.csv in {folder}")
     found = dict(rows.dtypes)
+    if list(found.items()) == list(table.columns.items()):
+        return rows
     if missing := [name for name in table.columns if name not in found]:
         raise InputError(f"table {table.name} lacks the columns {', '.join(missing)}")
     typed = (
