@@ -1,10 +1,3 @@
 """Tabular analytics on Spark: profiling, model selection, segmentation and decision-log reports."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Task functions travel with their code, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

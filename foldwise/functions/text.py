@@ -5,17 +5,19 @@ long or broken a line is.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import as_column, finite
+from foldwise.functions.numeric import as_column, finite, quoted
 
 _WHOLE = r"[+-]?+[0-9]++"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _SPELLINGS = {"bigint": _WHOLE, "double": _DECIMAL, "boolean": "(?i:true|false)"}
-_PAIR = rf"""\s*+('[^']*+'|"[^"]*+"|[^\s'",:{{}}]++)\s*+:\s*+({_DECIMAL})\s*+"""
+# Keys that are plain words are captured; any other key is allowed but cannot be asked for.
+_KEY = r"""'(\w++)'|"(\w++)"|(\w++)|'[^']*+'|"[^"]*+"|[^\s'",:{}]++"""
+_PAIR = rf"\s*+(?:{_KEY})\s*+:\s*+({_DECIMAL})\s*+"
 _CELL = rf"\s*+\{{(?:{_PAIR}(?:,{_PAIR})*+|\s*+)\}}\s*+"
 
 
@@ -36,6 +38,12 @@ def decode(code: Column | str, meanings: Mapping, default=None) -> Column:
     return F.coalesce(*matches, F.lit(default))
 
 
+def place_among(column: str, words: Sequence[str]) -> Column:
+    """The 0-based place of a column's value in a short list of plain words; null for any other."""
+    branches = " ".join(f"WHEN '{word}' THEN {place}" for place, word in enumerate(words))
+    return F.expr(f"CASE {quoted(column)} {branches} END")
+
+
 def parse(field: Column, data_type: str) -> Column:
     """Text as bigint, double, boolean or string; null unless it is spelled as one and in range."""
     if data_type == "string":
@@ -59,25 +67,18 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.when(_is_wholly(line, rf"{field}(?:{mark}{field})*+"), F.transform(fields, _unquoted))
 
 
-def _inner(text: Column) -> Column:
-    return F.substring(text, 2, F.length(text) - 2)
-
-
 def _unquoted(field: Column) -> Column:
-    enclosed = F.replace(_inner(field), F.lit('""'), F.lit('"'))
+    enclosed = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), enclosed).otherwise(field)
 
 
 def cell_pairs(cell: Column | str) -> Column:
-    """Keys and number texts of a cell like ``{'a': 0.5, 1: 2}``, last first; null if malformed."""
+    """A cell like ``{'a': 0.5, 1: 2}`` with each pair respelled ``<a:0.5>``; null if it is malformed."""
     cell = as_column(cell)
-    keys, numbers = (F.reverse(F.regexp_extract_all(cell, F.lit(_PAIR), part)) for part in (1, 2))
-    bare = F.transform(
-        keys, lambda key: F.when(F.substring(key, 1, 1).isin("'", '"'), _inner(key)).otherwise(key)
-    )
-    return F.when(_is_wholly(cell, _CELL), F.struct(bare.alias("keys"), numbers.alias("numbers")))
+    return F.when(_is_wholly(cell, _CELL), F.regexp_replace(cell, _PAIR, "<$1$2$3:$4>"))
 
 
-def cell_text(pairs: Column, key: str) -> Column:
-    """The last number written under a key of :func:`cell_pairs`, still as text."""
-    return F.get(pairs["numbers"], (F.array_position(pairs["keys"], key) - 1).cast("int"))
+def cell_number(pairs: Column | str, key: str, data_type: str) -> Column:
+    """The last number under a key of :func:`cell_pairs`; null if absent or not of the type."""
+    after_key = F.substring_index(pairs, f"<{key}:", -1)
+    return F.substring_index(after_key, ">", 1).try_cast(data_type)

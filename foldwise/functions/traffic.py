@@ -14,35 +14,24 @@ FAULTS = {1: "minor_violation", 2: "major_violation", 3: "minor_accident", 4: "m
 FAULT_REWARDS = {1: -5.0, 2: -10.0, 3: -20.0, 4: -40.0}
 
 
-def _is(column: str, *words: str) -> Column:
-    return F.col(column).isin(*words)
-
-
 def is_valid_step() -> Column:
     """Whether the light and all five moves of a step are known words, spelled exactly."""
-    valid = _is("light", *LIGHTS)
-    for column in ("waypoint", "oncoming", "from_left", "from_right", "action_taken"):
-        valid &= _is(column, *MOVES)
-    return valid
+    moves = ("waypoint", "oncoming", "from_left", "from_right", "action_taken")
+    return F.expr(" AND ".join([f"light IN {LIGHTS}", *(f"{move} IN {MOVES}" for move in moves)]))
 
 
 def severity() -> Column:
     """How bad the action was, from 0 (lawful) to 4 (major accident). Meant for valid steps."""
-    turns_left = _is("action_taken", "left")
-    enters = _is("action_taken", "forward", "left")
-    crossing = _is("from_left", "forward") | _is("from_right", "forward")
-    on_red = (
-        F.when((enters & crossing) | (turns_left & _is("oncoming", "right")), 4)
-        .when(enters, 2)
-        .when(_is("action_taken", "right") & _is("from_left", "forward"), 3)
-        .otherwise(0)
-    )
-    on_green = (
-        F.when(turns_left & _is("oncoming", "forward", "right"), 3)
-        .when(_is("action_taken", "none") & ~_is("oncoming", "left"), 1)
-        .otherwise(0)
-    )
-    return F.when(_is("light", "red"), on_red).otherwise(on_green)
+    return F.expr("""
+        CASE WHEN light = 'red' THEN
+            CASE WHEN action_taken = 'none' THEN 0
+                 WHEN action_taken = 'right' THEN if(from_left = 'forward', 3, 0)
+                 WHEN 'forward' IN (from_left, from_right) THEN 4
+                 WHEN action_taken = 'left' AND oncoming = 'right' THEN 4
+                 ELSE 2 END
+        WHEN action_taken = 'left' AND oncoming IN ('forward', 'right') THEN 3
+        WHEN action_taken = 'none' AND oncoming != 'left' THEN 1
+        ELSE 0 END""")
 
 
 def outcome(level: Column) -> Column:
@@ -51,7 +40,7 @@ def outcome(level: Column) -> Column:
         F.when(level.isNull(), "invalid")
         .when(level > 0, decode(level, FAULTS))
         .when(F.col("action_taken") == F.col("waypoint"), "followed")
-        .when(_is("action_taken", "none"), F.concat(F.lit("idled_"), "light"))
+        .when(F.col("action_taken") == "none", F.concat(F.lit("idled_"), "light"))
         .otherwise("off_route")
     )
 

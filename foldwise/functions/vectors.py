@@ -20,6 +20,11 @@ def vector_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def repeatable_mean(value: Column | str) -> Column:
+    """Aggregate: the mean of a handful of values, to the last bit the same in any order."""
+    return vector_sum(F.sort_array(F.collect_list(value))) / F.count(value)
+
+
 def dot(features: Column | str, weights: Iterable[float]) -> Column:
     return vector_sum(F.zip_with(features, vector(weights), lambda x, weight: x * weight))
 

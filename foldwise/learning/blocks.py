@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from foldwise.storage import shared_folder
+from foldwise.storage import shared_folder, ship_library
 
 FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 10
@@ -53,7 +54,8 @@ def add(a, b):
 class Blocks:
     """The Arrow batches of a table, each converted once by ``unpack``. Use as a context manager.
 
-    A lost block is rebuilt from the table, or from the latest checkpoint after :meth:`update`.
+    A lost block is rebuilt from the table, or from the latest checkpoint after :meth:`update`. An empty
+    table counts as one block without rows.
     """
 
     def __init__(self, rows: DataFrame, unpack: Callable[[pa.RecordBatch], object], cache: bool = True):
@@ -62,8 +64,10 @@ class Blocks:
                 yield pa.record_batch({"block": [pickle.dumps(unpack(batch))]})
 
         self.spark = rows.sparkSession
+        ship_library(self.spark)
         self._rdd = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
-        self.partitions = self._rdd.getNumPartitions()
+        self._no_rows = unpack(pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema)))
+        self.partitions = max(1, self._rdd.getNumPartitions())
         self._cached = [self._rdd.persist(StorageLevel.MEMORY_AND_DISK)] if cache else []
         self._updates = 0
 
@@ -80,31 +84,34 @@ class Blocks:
         branch._cached = []
         return branch
 
-    def total(self, measure: Callable, merge: Callable = add):
-        """One pass: measure every block and merge the results."""
+    def total(self, measure: Callable, *arguments, merge: Callable = add):
+        """One pass: merge the results of ``measure(block, *arguments)`` over all blocks."""
 
-        def task(_: int, blocks: Iterator) -> Iterator:
-            for first in blocks:
-                yield reduce(merge, map(measure, blocks), measure(first))
+        def task(blocks: Iterator) -> Iterator:
+            results = (measure(block, *arguments) for block in blocks)
+            for first in results:
+                yield reduce(merge, results, first)
 
-        return self.combine(task, merge)
+        return self.combine(task, merge=merge)
 
-    def combine(self, task: Callable[[int, Iterator], Iterable], merge: Callable = add):
-        """One pass: merge what ``task`` yields, at most once, for a partition's number and blocks.
+    def combine(self, task: Callable, *arguments, merge: Callable = add):
+        """One pass: merge what ``task(blocks, *arguments)`` yields, at most once, in each partition.
 
         Results meet ``FAN_IN`` at a time and in partition order. So no process receives many of them,
         and floating-point sums are the same on every run.
         """
 
-        def in_order(numbered: Iterable[tuple]):
-            return reduce(merge, (result for _, result in sorted(numbered, key=itemgetter(0))))
+        def numbered(partition: int, blocks: Iterator) -> Iterator[tuple]:
+            return ((partition, result) for result in task(blocks, *arguments))
 
-        results = self._rdd.mapPartitionsWithIndex(lambda n, part: ((n, r) for r in task(n, part)))
-        count = self.partitions
+        def in_order(results: Iterable[tuple]):
+            return reduce(merge, (result for _, result in sorted(results, key=itemgetter(0))))
+
+        results, count = self._rdd.mapPartitionsWithIndex(numbered), self.partitions
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
             results = results.groupBy(lambda pair: pair[0] // FAN_IN, count).mapValues(in_order)
-        merged = in_order(results.collect())
+        merged = in_order(results.collect() or numbered(0, iter([self._no_rows])))
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         return merged
@@ -113,6 +120,7 @@ class Blocks:
         """Replace every block during the next pass, cutting the lineage now and then."""
         self._rdd = self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached.append(self._rdd)
+        self._no_rows = change(self._no_rows)
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             shared_folder(self.spark)

@@ -1,11 +1,11 @@
 """What the tree learners share: candidate cuts, sums per node and cut, and the choice of a cut."""
 
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 import numpy as np
 
 from foldwise.learning.blocks import Blocks
+from foldwise.learning.study import Block
 
 SKETCH_MARKS = 513
 NODES_PER_PRODUCT = 32
@@ -27,7 +27,7 @@ def row_draws(ids: np.ndarray, streams: np.ndarray) -> np.ndarray:
     return (mixed >> 40).astype(np.int32).astype(np.float32) / 2**24
 
 
-def _sketch(block) -> tuple[int, np.ndarray]:
+def _sketch(block: Block) -> tuple[int, np.ndarray]:
     """The number of training rows, and evenly spaced order statistics of each of their features."""
     values = np.sort(block.features[block.trains.any(0)].T.copy())
     size = values.shape[1]
@@ -55,7 +55,7 @@ class Cuts:
     @classmethod
     def fit(cls, blocks: Blocks, bins: int) -> "Cuts":
         """Cut each feature between all its values if they are few, else at its quantiles."""
-        size, sketches = blocks.total(_sketch, _merge_sketches)
+        size, sketches = blocks.total(_sketch, merge=_merge_sketches)
         cuts = [(0, -np.inf)]
         for feature, marks in enumerate(sketches):
             values = np.unique(marks)
@@ -75,12 +75,12 @@ class Cuts:
         """For each row and cut, 1 if the row passes and goes right, else 0."""
         return (features.take(self.feature, axis=1) > self.threshold).view(np.uint8)
 
-    def compress(self, block) -> SimpleNamespace:
+    def compress(self, block: Block) -> Block:
         """The block with one bit per cut in place of its features."""
-        kept = {name: value for name, value in vars(block).items() if name != "features"}
-        return SimpleNamespace(**kept, bits=np.packbits(self.sides(block.features), axis=1))
+        return block._replace(features=np.packbits(self.sides(block.features), axis=1))
 
     def expand(self, bits: np.ndarray) -> np.ndarray:
+        """The :meth:`sides` of compressed features."""
         return np.unpackbits(bits, axis=1, count=len(self))
 
 

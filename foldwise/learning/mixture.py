@@ -6,6 +6,7 @@ then refined on the points themselves, where few passes remain, shared by all mi
 
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,10 @@ from foldwise.learning.grid import cell_arrays, grid_summary
 STARTS = 4
 SMALLEST_VARIANCE = 1e-6
 MAX_CYCLES = 200
-# A search ends when a cycle raises the mean log likelihood by less than this.
-TOLERANCE = 1e-8
+# A search ends when a cycle raises the mean log likelihood by less than this. Components beyond
+# the second often slide along nearly flat ridges, and would use up many passes at the finer setting.
+TOLERANCE = 1e-9
+RIDGE_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ def _unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return weights / weights.sum(), means, np.exp(np.clip(log_variances, np.log(SMALLEST_VARIANCE), 600))
 
 
-def _expect(parameters: np.ndarray, powers: np.ndarray, counts: np.ndarray | int = 1) -> tuple:
+def _expect(parameters: np.ndarray, powers: np.ndarray, counts: np.ndarray | int) -> tuple:
     """The summed log likelihood, and the powers summed with each component's share of each point."""
     weights, means, variances = _unpack(parameters)
     height = np.log(weights) - (np.log(variances) + means**2 / variances).sum(1) / 2
@@ -74,6 +77,10 @@ def _expect(parameters: np.ndarray, powers: np.ndarray, counts: np.ndarray | int
     return (counts * (top + np.log(total))).sum(), (shares * (counts / total)) @ powers.T
 
 
+def _expect_all(powers: np.ndarray, asked: dict[int, np.ndarray], counts: np.ndarray | int = 1) -> list[tuple]:
+    return [_expect(parameters, powers, counts) for parameters in asked.values()]
+
+
 def _step(parameters: np.ndarray) -> Generator:
     """One round of both steps. Returns the mean log likelihood before it, and the new parameters."""
     likelihood, sums = yield parameters
@@ -92,7 +99,7 @@ def _climb(parameters: np.ndarray) -> Generator:
         stride = np.clip(np.linalg.norm(move) / (np.linalg.norm(bend) + 1e-300), 1, 1000)
         leap = yield from _step(parameters + 2 * stride * move + stride**2 * bend)
         likelihood, parameters = leap if leap[0] >= likelihood else (likelihood, twice)
-        if likelihood - before < TOLERANCE:
+        if likelihood - before < (TOLERANCE if len(parameters) <= 2 else RIDGE_TOLERANCE):
             break
     return likelihood, parameters
 
@@ -106,9 +113,7 @@ def _best_on_grid(counts: np.ndarray, means: np.ndarray, variances: np.ndarray,
             centres.append(means[random.choice(len(means), p=odds / odds.sum())])
             odds = shares * (((means[:, None] - centres) ** 2).sum(2).min(1) + 1e-12)
         starts.append(np.column_stack([np.zeros(size), centres, np.tile(spread, (size, 1))]))
-    found = solve_together(
-        list(map(_climb, starts)), lambda asked: [_expect(p, powers, counts) for p in asked.values()]
-    )
+    found = solve_together(list(map(_climb, starts)), partial(_expect_all, powers, counts=counts))
     return max(found, key=lambda result: result[0])[1]
 
 
@@ -119,7 +124,5 @@ def fit_mixtures(points: DataFrame, columns: Sequence[str], sizes: Sequence[int]
         return []
     searches = [_climb(_best_on_grid(*cell_arrays(cells), size)) for size in sizes]
     with Blocks(points.select(*columns), lambda batch: _powers(np.column_stack(batch.columns))) as blocks:
-        found = solve_together(
-            searches, lambda asked: blocks.total(lambda powers: [_expect(p, powers) for p in asked.values()])
-        )
+        found = solve_together(searches, partial(blocks.total, _expect_all))
     return [Mixture(columns, *_unpack(best[np.argsort(best[:, 1])])) for _, best in found]

@@ -1,13 +1,11 @@
 """Silhouettes on true Euclidean distance; MLlib offers only the squared one.
 
-A silhouette needs each point's summed distance to every cluster, yet the work here is near-linear.
-The plane is cut into cells, and only neighbouring cells exchange their points. Seen from farther away
-than its own width, a box of points acts like a 16 by 16 Chebyshev grid of weighted stand-ins, to about
-thirteen digits (Wang, Krasny and Tlupova 2020), so the rest of the plane arrives as a few such grids.
+With ``a`` a point's mean distance to the rest of its cluster and ``b`` its lowest mean distance to
+another cluster, its silhouette is ``(b - a) / max(a, b)``. A point alone in its cluster scores 0, and
+with a single cluster there is no silhouette.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,122 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import constant
-from foldwise.learning.cells import Cells
+from foldwise.learning.distance_sums import distance_sums
 from foldwise.learning.grid import cell_arrays, grid_summary
 from foldwise.operators.joins import attach
-from foldwise.running import work_partitions
 from foldwise.storage import checkpointed, small_table
 
-CELL_POINTS = 1024
-GRID_SIDE = 16
-GRID_ANGLES = np.pi * (np.arange(GRID_SIDE) + 0.5) / GRID_SIDE
-BROADCAST_GRIDS = 2000
-CHUNK_POINTS = 64
-TILE = ("cell", "part")
-
-
-def _table(tile: pd.DataFrame) -> np.ndarray:
-    """A row per place: x, y, and how many points of each cluster lie there."""
-    return np.hstack([np.vstack(tile["features"]), np.vstack(tile["counts"])])
-
-
-def _grid_weights(cells: Cells, key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-    """What a tile's points add to the stand-ins of every box that holds them."""
-    table, degrees, node, parts = _table(tile), np.arange(GRID_SIDE), 0, []
-    to_grid = np.cos(np.outer(degrees, GRID_ANGLES)) * np.where(degrees, 2, 1)[:, None] / GRID_SIDE
-    while True:
-        low, extent = cells.low[node], cells.high[node] - cells.low[node]
-        angles = np.arccos(np.clip(2 * (table[:, :2] - low) / np.where(extent > 0, extent, 1) - 1, -1, 1))
-        along_x, along_y = np.cos(angles.T[:, :, None] * degrees) @ to_grid
-        weights = np.stack([(along_x.T * count) @ along_y for count in table[:, 2:].T], -1).ravel()
-        parts.append(pd.DataFrame({"node": node, "slot": range(len(weights)), "weight": weights}))
-        if node == key[0]:
-            return pd.concat(parts)
-        node = cells.child[node] + (table[0, cells.axis[node]] > cells.cut[node])
-
-
-def _stand_ins(cells: Cells, node: int, weights: np.ndarray) -> np.ndarray:
-    x, y = (cells.low[node] + np.outer(np.cos(GRID_ANGLES) + 1, cells.high[node] - cells.low[node]) / 2).T
-    return np.column_stack([np.repeat(x, GRID_SIDE), np.tile(y, GRID_SIDE), weights.reshape(GRID_SIDE**2, -1)])
-
-
-def _sources(cells: Cells, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each tile, the near leaves and far boxes that together cover all points once."""
-    widths = (cells.high - cells.low).max(1)
-    for tiles in batches:
-        low, high = cells.low[tiles["cell"]], cells.high[tiles["cell"]]
-        tile, node, near = cells.walk(low, high, lambda _, node, gap: gap <= widths[node] ** 2)
-        yield tiles.iloc[tile].assign(node=node, near=near)
-
-
-def _distance_sums(cells: Cells, tile: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
-    places, sums = np.vstack(tile["features"]), np.zeros((len(tile), len(tile["counts"].iloc[0])))
-    for node, near, values in zip(sources["node"], sources["near"], sources["values"]):
-        table = values.reshape(-1, 2 + sums.shape[1]) if near else _stand_ins(cells, node, values)
-        for first in range(0, len(table), CHUNK_POINTS):
-            chunk = table[first : first + CHUNK_POINTS]
-            across, up = (chunk[:, [axis]] - places[:, axis].copy() for axis in (0, 1))
-            sums += np.sqrt(across * across + up * up).T @ chunk[:, 2:]
-    return pd.DataFrame({"_x": places[:, 0], "_y": places[:, 1], "_sums": list(sums)})
-
-
-def _summed_distances(places: DataFrame) -> DataFrame:
-    """For each distinct place, the summed distance to the points of each cluster."""
-    spark = places.sparkSession
-    cells = Cells.fit(places, 2, min(CELL_POINTS, places.count() // 4))
-    parts = [(int(leaf), int(cells.size[leaf] - 1) // CELL_POINTS + 1) for leaf in np.flatnonzero(cells.child == 0)]
-    tiled = checkpointed(
-        places.withColumn("cell", cells.leaf_of("features"))
-        .join(F.broadcast(small_table(spark, parts, "cell int, part int")), "cell")
-        .withColumn("part", F.pmod(F.hash("features"), "part"))
-    )
-
-    def by_tile(rows: DataFrame):
-        return rows.repartition(work_partitions(spark), *TILE).groupBy(*TILE)
-
-    grids = checkpointed(
-        by_tile(tiled)
-        .applyInPandas(lambda key, tile: _grid_weights(cells, key, tile), "node int, slot int, weight double")
-        .groupBy("node", "slot")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight")))["weight"].alias("values"))
-    )
-    tables = tiled.groupBy(*TILE).agg(F.flatten(F.collect_list(F.concat("features", "counts"))))
-    wanted = checkpointed(
-        tiled.select(*TILE).distinct().mapInPandas(partial(_sources, cells), "cell int, part int, node int, near boolean")
-    )
-    near = wanted.where("near").join(tables.drop("part").toDF("node", "values"), "node")
-    far = attach(wanted.where("NOT near"), grids, ["node"], "inner", BROADCAST_GRIDS)
-    return (
-        by_tile(tiled)
-        .cogroup(by_tile(near.unionByName(far)))
-        .applyInPandas(lambda tile, sources: _distance_sums(cells, tile, sources), "_x double, _y double, _sums array<double>")
-    )
+CHUNK_CELLS = 64
 
 
 def silhouettes(points: DataFrame, x: str, y: str, cluster: str) -> DataFrame:
-    """Add ``own_distance``, ``other_distance`` and ``silhouette`` to points in a few clusters.
-
-    A point alone in its cluster scores 0. With a single cluster there is no silhouette.
-    """
+    """Add ``own_distance``, ``other_distance`` and ``silhouette`` to points in a few clusters."""
     sizes = dict(sorted(points.groupBy(cluster).count().collect()))
     if not sizes:
         missing = F.lit(None).cast("double")
         return points.withColumns(dict.fromkeys(("own_distance", "other_distance", "silhouette"), missing))
     counts = F.array(*(F.count_if(F.col(cluster) == label).cast("double") for label in sizes))
     places = points.groupBy(x, y).agg(counts.alias("counts")).select(F.array(x, y).alias("features"), "counts")
-    sums = checkpointed(_summed_distances(checkpointed(places))).toDF(x, y, "_sums")
+    sums = checkpointed(distance_sums(checkpointed(places))).toDF(x, y, "_sums")
 
     own = (F.array_position(F.lit(list(sizes)), F.col(cluster)) - 1).cast("int")
     size = constant(list(sizes.values()), "array<bigint>")
     others = F.transform("_sums", lambda total, place: F.when(place != own, total / size[place]))
     a, b = F.col("own_distance"), F.col("other_distance")
+    score = F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
     return (
         attach(points, sums, [x, y])
         .withColumn("own_distance", F.try_divide(F.col("_sums")[own], size[own] - 1))
         .withColumn("other_distance", F.array_min(others))
-        .withColumn("silhouette", F.when(b.isNotNull(), F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))))
+        .withColumn("silhouette", F.when(b.isNotNull(), score))
         .drop("_sums")
     )
 
@@ -140,11 +50,10 @@ def _cluster_silhouettes(cells: pd.DataFrame) -> Iterator[tuple]:
     labels, own = np.unique(cells["cluster"], return_inverse=True)
     member = own[:, None] == np.arange(len(labels))
     weights, norms = member * counts[:, None].astype(float), (means**2 + variances).sum(1)
-    sums = np.vstack([
-        np.sqrt(np.abs(norms[rows, None] + norms - 2 * means[rows] @ means.T)) @ weights
-        for rows in np.array_split(np.arange(len(cells)), 1 + len(cells) // CHUNK_POINTS)
-    ])
-    sizes = weights.sum(0)
+    sums, sizes = np.zeros_like(weights), weights.sum(0)
+    for first in range(0, len(cells), CHUNK_CELLS):
+        rows = slice(first, first + CHUNK_CELLS)
+        sums[rows] = np.sqrt(np.abs(norms[rows, None] + norms - 2 * means[rows] @ means.T)) @ weights
     a = sums[member] / np.maximum(sizes[own] - 1, 1)
     b = np.where(member, np.finfo(float).max, sums / sizes).min(1)
     scores = (sizes[own] > 1) * (b - a) / np.maximum(np.maximum(a, b), 1e-6)
@@ -153,7 +62,7 @@ def _cluster_silhouettes(cells: pd.DataFrame) -> Iterator[tuple]:
 
 
 def approximate_silhouettes(points: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``points`` and ``silhouette`` per ``clustering`` and ``cluster``, from one grid summary.
+    """``points`` and mean ``silhouette`` per ``clustering`` and ``cluster``, from one grid summary.
 
     Every point counts, as a member of its grid cell, so a distance is off by less than a cell's width.
     """

@@ -4,8 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from types import SimpleNamespace
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import constant
 from foldwise.learning.blocks import Blocks, list_column, matrix
+from foldwise.storage import ship_library
 
 SMALLEST_TASK_ROWS = 3_000
 LARGEST_TASK_BYTES = 128 << 20
@@ -32,15 +32,24 @@ def _membership(fit_lists: pa.Array, fits: int) -> np.ndarray:
     return member
 
 
-def unpack(batch: pa.RecordBatch, fits: int, width: int) -> SimpleNamespace:
-    """A batch of study rows as arrays; ``trains`` and ``scores`` become fit-by-row masks."""
-    return SimpleNamespace(
-        ids=batch["row_id"].to_numpy(),
-        features=matrix(batch["features"], width),
-        target=batch["target"].fill_null(0).to_numpy(),
-        trains=_membership(batch["trains"], fits),
-        scores=_membership(batch["scores"], fits),
-    )
+class Block(NamedTuple):
+    """Some rows of a study as arrays. ``trains`` and ``scores`` are masks by fit and row."""
+
+    ids: np.ndarray
+    features: np.ndarray
+    target: np.ndarray
+    trains: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, fits: int, width: int) -> "Block":
+        return cls(
+            batch["row_id"].to_numpy(),
+            matrix(batch["features"], width),
+            batch["target"].fill_null(0).to_numpy(),
+            _membership(batch["trains"], fits),
+            _membership(batch["scores"], fits),
+        )
 
 
 @dataclass(frozen=True)
@@ -71,6 +80,11 @@ class Study:
     def with_rows(self, rows: DataFrame) -> "Study":
         return replace(self, rows=rows)
 
+    def in_use(self) -> "Study":
+        """The study without the predictions of fits that learn nothing, and without idle rows."""
+        scores = F.array_intersect(constant(self.fitted, "array<int>"), "scores")
+        return self.with_rows(self.rows.withColumn("scores", scores).where("size(trains) + size(scores) > 0"))
+
     def only(self, fits: Sequence[int]) -> "Study":
         """The study of some of the fits, numbered anew in the given order."""
         chosen = constant(list(fits), "array<int>")
@@ -139,21 +153,19 @@ class Study:
         return spread.sortWithinPartitions(F.xxhash64("row_id"))
 
     def blocks(self, rows: DataFrame | None = None, single_pass: bool = False) -> Blocks:
-        """Some rows of this study, by default the training rows, as blocks made by :func:`unpack`."""
-        if not self.training_size:
-            raise ValueError("there are no rows to learn from")
+        """Some rows of this study, by default the training rows, as :class:`Block` values."""
         rows = self.training if rows is None else rows
         rows = rows.select("row_id", "features", "target", "trains", "scores")
-        convert = partial(unpack, fits=self.fits, width=self.width)
+        convert = partial(Block.of, fits=self.fits, width=self.width)
         return Blocks(rows if single_pass else self.shuffled(rows), convert, cache=not single_pass)
 
     def cases(self) -> DataFrame:
         """A row for each ``fit`` that predicts it."""
-        cases = self.rows.select(*self.carried, F.explode("scores").alias("fit"), "features")
-        return cases.where(F.col("fit").isin(self.fitted))
+        return self.in_use().rows.select(*self.carried, F.explode("scores").alias("fit"), "features")
 
     def predict(self, model: Model) -> DataFrame:
         """The carried columns with ``fit``, ``candidate`` (from 0) and ``prediction``."""
+        ship_library(self.rows.sparkSession)
         width, fits = self.width, self.fits
 
         @F.arrow_udf("array<array<double>>")
@@ -164,16 +176,12 @@ class Study:
             values = by_row.round(PREDICTION_DECIMALS).ravel()
             return list_column(member.sum(0), list_column(np.full(len(by_row), by_row.shape[1]), values))
 
-        fitted = constant(self.fitted, "array<int>")
-        return (
-            self.rows.withColumn("scores", F.array_intersect(fitted, "scores"))
-            .where(F.size("scores") > 0)
-            .select("*", F.posexplode(outputs("features", "scores")).alias("_place", "_outputs"))
-            .select(
-                *self.carried,
-                F.get("scores", F.col("_place")).alias("fit"),
-                F.posexplode("_outputs").alias("candidate", "prediction"),
-            )
+        asked = self.in_use().rows.where("size(scores) > 0")
+        by_fit = asked.select("*", F.posexplode(outputs("features", "scores")).alias("_place", "_outputs"))
+        return by_fit.select(
+            *self.carried,
+            F.get("scores", F.col("_place")).alias("fit"),
+            F.posexplode("_outputs").alias("candidate", "prediction"),
         )
 
 

@@ -4,73 +4,128 @@ Replaying ``q = (1 - alpha) * q + alpha * reward`` from 0 leaves each reward in
 weight ``alpha * (1 - alpha) ** later``, where ``later`` counts the updates after it. So the replay is
 a weighted sum, and can be cut into slices however long one agent's history is.
 
-A *state table* has one row per agent and state, with arrays ``q`` and ``updates`` in the order of
-``MOVES``. An agent has at most 128 states.
+A *state table* has one row per agent and ``state``, with arrays ``q`` and ``updates`` in the order of
+``MOVES``. The 128 possible states travel as their numbers and are spelled out only in results.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.draws import pick, uniform
 from foldwise.functions.numeric import is_finite
-from foldwise.functions.traffic import MOVES, is_valid_step
+from foldwise.functions.text import place_among
+from foldwise.functions.traffic import LIGHTS, MOVES, is_valid_step
+from foldwise.functions.vectors import constant
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import SLICE, in_slices
 from foldwise.operators.steps import STEP_KEY, agent_settings
+from foldwise.running import work_groups
 from foldwise.storage import checkpointed
 
-STATE = ("waypoint", "light", "oncoming", "from_left")
-STATE_KEY = ("agent_id", *STATE)
-VALUE_KEY = (*STATE_KEY, "action")
+# What an agent takes into account, and the words that each part can be.
+STATE = {"waypoint": MOVES, "light": LIGHTS, "oncoming": MOVES, "from_left": MOVES}
+STATE_KEY = ("agent_id", "state")
 
 # Values that differ by no more than the rounding of their sums are tied.
 TIE_TOLERANCE = 1e-13
 
 
+def _state_number() -> Column:
+    number = F.lit(0)
+    for column, words in STATE.items():
+        number = number * len(words) + place_among(column, words)
+    return number.alias("state")
+
+
+def spelled_out(states: DataFrame) -> DataFrame:
+    """Put the four words of each state in place of its number."""
+    words = constant(list(product(*STATE.values())), "array<array<string>>")[F.col("state")]
+    parts = (words[place].alias(name) for place, name in enumerate(STATE))
+    return states.select("agent_id", *parts, *states.drop(*STATE_KEY).columns)
+
+
 def learning_steps(steps: DataFrame, agents: DataFrame) -> DataFrame:
     """The usable steps of learning agents, once each, with the agent's ``alpha``.
 
     A testing step only shows that its state was met. Its other values are blanked, which leaves one
     such row per state.
     """
-    update = {"action": "action_taken", "trial": "trial", "tick": "tick", "reward": "reward"}
+    update = {"action": place_among("action_taken", MOVES)} | {n: F.col(n) for n in ("trial", "tick", "reward")}
     usable = steps.where(is_valid_step() & is_finite("reward")).select(
-        *STATE_KEY,
-        *(F.when(~F.col("testing"), F.col(source)).alias(name) for name, source in update.items()),
+        "agent_id",
+        _state_number(),
+        *(F.when(~F.col("testing"), value).alias(name) for name, value in update.items()),
     )
     learners = agent_settings(agents).where("learning").select("agent_id", "alpha")
     return attach(usable.distinct(), learners, ["agent_id"], "inner")
 
 
-def replay(learned: DataFrame) -> DataFrame:
+def replay(learned: DataFrame, *also_by: str) -> DataFrame:
     """The state table that the rows of :func:`learning_steps` lead to, by trial and then tick."""
-    keep = 1 - F.col("alpha")
-    newest_first = Window.partitionBy(*VALUE_KEY, SLICE).orderBy(F.desc("trial"), F.desc("tick"))
+    state, keep = (*STATE_KEY, *also_by), 1 - F.col("alpha")
+    newest_first = Window.partitionBy(*state, "action", SLICE).orderBy(F.desc("trial"), F.desc("tick"))
     weight = F.col("alpha") * F.pow(keep, F.row_number().over(newest_first) - 1)
     slices = (
-        in_slices(learned, [*VALUE_KEY, "trial", "tick"])
+        in_slices(learned, [*state, "action", "trial", "tick"])
         .withColumn("q", weight * F.col("reward"))
-        .groupBy(*VALUE_KEY, SLICE, "alpha")
+        .groupBy(*state, "action", SLICE, "alpha")
         .agg(F.sum("q").alias("q"), F.count("*").alias("updates"))
         .repartition(*STATE_KEY)
     )
-    from_here_on = F.sum("updates").over(Window.partitionBy(*VALUE_KEY).orderBy(F.desc(SLICE)))
+    from_here_on = F.sum("updates").over(Window.partitionBy(*state, "action").orderBy(F.desc(SLICE)))
 
     def per_action(name: str) -> Column:
-        sums = (F.sum(F.when(F.col("action") == move, F.col(name)).otherwise(0)) for move in MOVES)
+        sums = (F.expr(f"sum(if(action = {action}, {name}, 0))") for action in range(len(MOVES)))
         return F.array(*sums).alias(name)
 
     return (
         slices.withColumn("q", F.col("q") * F.pow(keep, from_here_on - F.col("updates")))
-        .groupBy(*STATE_KEY)
+        .groupBy(*state)
         .agg(per_action("q"), per_action("updates"))
     )
 
 
+def revise(states: DataFrame, applied: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of a state table that newly ``arrived`` steps add or change.
+
+    Only a state's *tail* is replayed: the ``applied`` steps from its earliest arrival on, which are none
+    unless a step is late or repeated. The tail's part is taken out of the stored value, the rest decays
+    once for each new step, and the tail is put back with the new steps in their places.
+    """
+    moment = F.when(F.isnotnull("action"), F.struct("trial", "tick"))
+    starts = checkpointed(arrived.groupBy(*STATE_KEY).agg(F.min(moment).alias("start")))
+    tails = attach(applied, starts, STATE_KEY, "inner").where(moment >= F.col("start")).drop("start")
+    both = tails.withColumn("revised", F.explode(F.lit([False, True])))
+    both = both.unionByName(arrived.withColumn("revised", F.lit(True))).distinct()
+    figures, revised = F.struct("q", "updates"), F.col("revised")
+    replayed = (
+        replay(both.withColumn("keep", 1 - F.col("alpha")), "keep", "revised")
+        .groupBy(*STATE_KEY, "keep")
+        .agg(F.max(F.when(~revised, figures)).alias("old"), F.max(F.when(revised, figures)).alias("new"))
+    )
+
+    def entry(array: str, action: int) -> str:
+        return f"coalesce({array}[{action}], 0)"
+
+    values, counts = [], []
+    for action in range(len(MOVES)):
+        stored, added = entry("q", action), f"{entry('new.updates', action)} - {entry('old.updates', action)}"
+        head = f"({stored} - {entry('old.q', action)}) * pow(keep, {added})"
+        values.append(F.expr(f"if({added} = 0, {stored}, {head} + {entry('new.q', action)})"))
+        counts.append(F.expr(f"{entry('updates', action)} + {added}"))
+    return (
+        replayed.join(states, list(STATE_KEY), "left")
+        .where(~F.array(*counts).eqNullSafe(F.col("updates")))
+        .select(*STATE_KEY, F.array(*values).alias("q"), F.array(*counts).alias("updates"))
+    )
+
+
 def value_rows(states: DataFrame) -> DataFrame:
-    """A state table with a row for each action."""
-    moves = states.withColumn("action", F.lit(list(MOVES)))
-    return moves.select(*STATE_KEY, F.inline(F.arrays_zip("action", "q", "updates")))
+    """A state table spelled out, with a row for each ``action`` and its entry of every array."""
+    arrays = F.arrays_zip("action", *states.drop(*STATE_KEY).columns)
+    return spelled_out(states.withColumn("action", F.lit(list(MOVES))).select(*STATE_KEY, F.inline(arrays)))
 
 
 def best_actions(states: DataFrame) -> DataFrame:
@@ -85,7 +140,7 @@ def assign_actions(steps: DataFrame, agents: DataFrame, states: DataFrame) -> Da
     """An epsilon-greedy choice for every valid step. Agents that do not learn always explore."""
     logged = F.nanvl(F.coalesce("epsilon", F.lit(0.0)), F.lit(0.0))
     rate = F.when(F.col("testing"), 0.0).otherwise(F.least(F.greatest(logged, F.lit(0.0)), F.lit(1.0)))
-    situations = steps.where(is_valid_step()).select(*STEP_KEY, *STATE, rate.alias("rate")).distinct()
+    situations = steps.where(is_valid_step()).select(*STEP_KEY, _state_number(), rate.alias("rate")).distinct()
     situations = attach(situations, agent_settings(agents).select("agent_id", "learning"), ["agent_id"])
     situations = attach(situations, checkpointed(best_actions(states).drop("q")), STATE_KEY)
 
@@ -114,7 +169,7 @@ def report_blocks(states: DataFrame) -> DataFrame:
         F.format_string(f" -- {move.replace('none', 'None')} : %.2f", F.col("q")[place])
         for place, move in enumerate(MOVES)
     )
-    return states.select(*STATE_KEY, F.concat_ws("\n", heading, *lines).alias("block"))
+    return spelled_out(states).select("agent_id", *STATE, F.concat_ws("\n", heading, *lines).alias("block"))
 
 
 def reports(blocks: DataFrame) -> DataFrame:
@@ -122,4 +177,4 @@ def reports(blocks: DataFrame) -> DataFrame:
     rule = "=" * 42
     banner = F.format_string(f"{rule}\nLearned action values of agent %d\n{rule}", "agent_id")
     text = F.concat_ws("\n\n", banner, F.sort_array(F.collect_list("block")))
-    return blocks.groupBy("agent_id").agg(F.concat(text, F.lit("\n")).alias("report"))
+    return work_groups(blocks, "agent_id").agg(F.concat(text, F.lit("\n")).alias("report"))

@@ -10,6 +10,8 @@ from pyspark.sql.types import NumericType, StringType
 from foldwise.functions.numeric import finite_sql, is_finite, quoted
 from foldwise.functions.vectors import constant
 
+STRIP_COLUMNS = 30
+
 
 def _columns_of(rows: DataFrame, kind: type, without: Collection[str]) -> list[str]:
     return [f.name for f in rows.schema if isinstance(f.dataType, kind) and f.name not in without]
@@ -30,8 +32,18 @@ def stacked(tables: Mapping[object, DataFrame], name: str = "split") -> DataFram
 
 
 def melted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One ``(column_no, value)`` row per cell, so that one aggregation serves all the columns."""
-    return rows.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (column_no, value)")
+    """One ``(column_no, value)`` row per cell, so that one aggregation serves all the columns.
+
+    Many columns are read in strips. A columnar file is still read only once, and each strip stays narrow
+    enough for the vectorised reader and whole-stage code generation.
+    """
+
+    def strip(first: int) -> DataFrame:
+        names = ", ".join(map(quoted, columns[first : first + STRIP_COLUMNS]))
+        cells = rows.selectExpr(f"posexplode(array({names})) AS (place, value)")
+        return cells.selectExpr(f"{first} + place AS column_no", "value")
+
+    return reduce(DataFrame.union, map(strip, range(0, len(columns), STRIP_COLUMNS)))
 
 
 def finite_array(columns: Sequence[str]) -> Column:

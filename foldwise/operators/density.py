@@ -12,6 +12,7 @@ from foldwise.functions.numeric import equal_width_bin
 from foldwise.functions.vectors import constant
 from foldwise.operators.columns import column_figures, finite_array, finite_values, name_of
 from foldwise.running import work_partitions
+from foldwise.storage import ship_library
 
 KERNEL_CHUNK_VALUES = 128
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
@@ -85,6 +86,7 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], points: int) -> Data
     Equal values are counted first. Each task then folds its values into one partial curve, so no row
     per value and grid point ever exists.
     """
+    ship_library(rows.sparkSession)
     values = finite_values(rows, columns)
     spreads = values.groupBy("column_no").agg(
         F.count("*"), F.min("value"), F.max("value"), F.stddev_samp("value")

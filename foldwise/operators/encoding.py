@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import finite_sql, quoted, varies
 from foldwise.functions.vectors import constant
-from foldwise.operators.columns import column_figures
+from foldwise.operators.columns import column_figures, name_of
+from foldwise.operators.joins import attach
 from foldwise.operators.levels import level_counts, level_frequencies
+from foldwise.storage import checkpointed
 
 RARE_LEVEL = "rare"
 MAX_LEVELS = 10_000
 LOOKUP = "struct<names: array<string>, slots: map<string, int>, other_slot: int, width: int, pattern: array<double>>"
 
 
+class TooManyLevels(ValueError):
+    """Text columns have more levels than a feature vector can have indicators."""
+
+
 @dataclass(frozen=True)
 class Number:
     """A numeric feature: ``(value - centre) / scale``, or ``fill`` where that does not exist."""
@@ -38,7 +44,7 @@ class Number:
 
     def value(self) -> Column:
         scaled = f"try_divide({finite_sql(self.column)} - {self.centre}D, {self.scale}D)"
-        return F.expr(f"coalesce({scaled}, {self.fill}D)")
+        return F.expr(f"coalesce({scaled}, {self.fill}D)").alias(self.column)
 
 
 @dataclass(frozen=True)
@@ -110,7 +116,7 @@ class Encoder:
         """The same features for people: the numbers, the ``indicators`` set, and the ``width``."""
         names = _per_category(self.categories, lambda lookup, slot: F.get(lookup.names, slot))
         return [
-            *(number.value().alias(number.column) for number in self.numbers),
+            *(number.value() for number in self.numbers),
             F.array_compact(names).alias("indicators"),
             F.lit(len(self.feature_names)).alias("width"),
         ]
@@ -144,11 +150,11 @@ def one_hot(rows: DataFrame, columns: Sequence[str], yes_no_flags: bool = False)
     """An indicator ``column_level`` for every level, in code point order.
 
     With ``yes_no_flags``, a column that holds nothing but yes and no becomes one indicator under its
-    own name. More than ``MAX_LEVELS`` levels are refused; :func:`common_levels` handles any number.
+    own name. Beyond ``MAX_LEVELS`` levels, use :func:`with_indicator_lists` or :func:`common_levels`.
     """
     found = level_counts(rows, columns).take(MAX_LEVELS + 1)
     if len(found) > MAX_LEVELS:
-        raise ValueError(f"over {MAX_LEVELS} levels are too many for an indicator each")
+        raise TooManyLevels(f"over {MAX_LEVELS} levels are too many for an indicator each")
     categories = []
     for column in columns:
         levels = sorted(row.level for row in found if row.column_name == column)
@@ -158,6 +164,29 @@ def one_hot(rows: DataFrame, columns: Sequence[str], yes_no_flags: bool = False)
     return categories
 
 
+def with_indicator_lists(
+    rows: DataFrame, fitted_on: DataFrame, key: str, columns: Sequence[str], yes_no_flags: bool = False
+) -> tuple[DataFrame, int]:
+    """The ``indicators`` of :func:`one_hot` by joins, for any number of levels; and how many exist."""
+    levels = checkpointed(level_counts(fitted_on, columns))
+    is_answer = F.col("level").isin("yes", "no") & yes_no_flags
+    per_column = levels.groupBy("column_name").agg(F.count("*"), F.bool_and(is_answer)).collect()
+    widths = {column: count for column, count, only_answers in per_column if not only_answers}
+    flags = [column for column in columns if yes_no_flags and column not in widths]
+
+    is_flag = F.col("column_name").isin(flags)
+    cells = rows.select(key, F.posexplode(F.array(*columns)).alias("column_no", "level"))
+    cells = cells.withColumn("column_name", name_of(columns)).where(~is_flag | (F.col("level") == "yes"))
+    name = F.when(is_flag, F.col("column_name")).otherwise(F.concat_ws("_", "column_name", "level"))
+    lists = (
+        attach(cells, levels, ["column_name", "level"], "left_semi", broadcast_rows=0)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("column_no", name.alias("name")))).alias("indicators"))
+    )
+    joined = rows.drop(*columns).join(lists, key, "left")
+    return joined.withColumn("indicators", F.coalesce("indicators.name", F.array())), len(flags) + sum(widths.values())
+
+
 def common_levels(
     tables: Mapping[str, DataFrame], columns: Sequence[str]
 ) -> dict[str, list[Category]]:

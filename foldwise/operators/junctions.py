@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.text import decode
+from foldwise.functions.text import place_among
 from foldwise.functions.traffic import MOVES
 from foldwise.operators.joins import attach
 from foldwise.storage import checkpointed
@@ -41,7 +41,7 @@ def sensed_traffic(positions: DataFrame) -> DataFrame:
         *JUNCTION_KEY,
         "vehicle_id",
         heading.alias("heading"),
-        decode("waypoint", {move: number for number, move in enumerate(MOVES)}).alias("move"),
+        place_among("waypoint", MOVES).alias("move"),
         F.col("is_primary").eqNullSafe(True).alias("tracked"),
     ).dropna()
     junctions = checkpointed(

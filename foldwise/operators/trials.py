@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import finite
-from foldwise.functions.text import cell_pairs, cell_text, parse
+from foldwise.functions.text import cell_number, cell_pairs
 from foldwise.functions.traffic import SEVERITY_COUNTS
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import with_rank, with_rolling_means
@@ -27,20 +27,14 @@ def expand_trials(trials: DataFrame) -> DataFrame:
         finite("net_reward").alias("net_reward"),
         F.when(F.col("success").isin(0, 1), F.col("success")).cast("int").alias("success"),
     ).distinct()
-    rates = {"epsilon": "e", "alpha": "a"}
-    counts = {name: str(level) for level, name in enumerate(SEVERITY_COUNTS)}
-    return (
-        logged.withColumns({cell: cell_pairs(cell) for cell in ("parameters", "actions")})
-        .withColumns({name: cell_text(F.col("parameters"), key) for name, key in rates.items()})
-        .withColumns({name: cell_text(F.col("actions"), key) for name, key in counts.items()})
-        .select(
-            *TRIAL_KEY,
-            *(parse(F.col(name), "double").alias(name) for name in rates),
-            *(parse(F.col(name), "bigint").alias(name) for name in counts),
-            "steps",
-            F.try_divide("net_reward", "steps").alias("reward_per_step"),
-            "success",
-        )
+    return logged.withColumns({cell: cell_pairs(cell) for cell in ("parameters", "actions")}).select(
+        *TRIAL_KEY,
+        finite(cell_number("parameters", "e", "double")).alias("epsilon"),
+        finite(cell_number("parameters", "a", "double")).alias("alpha"),
+        *(cell_number("actions", str(key), "bigint").alias(name) for key, name in enumerate(SEVERITY_COUNTS)),
+        "steps",
+        F.try_divide("net_reward", "steps").alias("reward_per_step"),
+        "success",
     )
 
 
@@ -89,16 +83,17 @@ def _reliability_grade() -> Column:
 
 def grades(expanded: DataFrame) -> DataFrame:
     """Each agent's safety and reliability grade, from its completely logged testing trials."""
-    summed = ("steps", *SEVERITY_COUNTS)
+    sums = {"successes": "success"} | {name: name for name in ("steps", *SEVERITY_COUNTS)}
+    # As a filter, this would be pushed below the parsing and repeat it for every count.
+    complete = F.expr(" AND ".join(f"{source} IS NOT NULL" for source in sums.values()))
     return (
         expanded.where("testing")
-        .dropna(subset=[*summed, "success"])
         .groupBy("agent_id")
         .agg(
-            F.count("*").alias("trials"),
-            F.sum("success").alias("successes"),
-            *(F.sum(name).alias(name) for name in summed),
+            F.count_if(complete).alias("trials"),
+            *(F.sum(F.when(complete, F.col(source))).alias(name) for name, source in sums.items()),
         )
+        .where("trials > 0")
         .withColumns({"safety": _safety_grade(), "reliability": _reliability_grade()})
         .select("agent_id", "trials", "steps", "successes", "safety", "reliability")
     )

@@ -1,26 +1,33 @@
 """Splitting the calls and preparing their features, folds and weights."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.text import decode, yes_no
 from foldwise.learning.study import Study, cross_validation
-from foldwise.operators.columns import numeric_columns, stacked, text_columns
-from foldwise.operators.encoding import Encoder, one_hot, standardised
+from foldwise.operators.columns import numeric_columns, text_columns
+from foldwise.operators.density import pair_density
+from foldwise.operators.encoding import Encoder, Number, TooManyLevels, one_hot, standardised, with_indicator_lists
 from foldwise.operators.profile import correlations, describe
 from foldwise.operators.splits import Split, balanced_weight, dealt_fold, shuffled_split
+from foldwise.sources.outputs import write_features
 from foldwise.sources.schemas import CAMPAIGN_CALLS
 from foldwise.sources.tables import read_table
-from foldwise.storage import checkpointed
+from foldwise.storage import checkpointed, scratch_folder
+
+log = logging.getLogger(__name__)
 
 TEST_SHARE = Fraction(3, 10)
 SPLIT_SEED = 1
 # The duration is known only once a call is over; the other two repeat the last campaign's outcome.
 WITHHELD = ("duration", "pdays", "previous")
+NOT_FEATURES = ("call_id", "label")
 TRAIN_CALLS = "split = 'train'"
 HOLDOUT = TRAIN_CALLS, "split = 'test'"
 
@@ -41,51 +48,61 @@ def folds_of(count: int) -> list[tuple[str, str]]:
     return cross_validation(count, f"fold_of_{count}")
 
 
-def _folds() -> list:
+def _folds() -> list[Column]:
     position = F.when(F.expr(TRAIN_CALLS), F.col("class_position"))
     return [dealt_fold(position, count).alias(f"fold_of_{count}") for count in (5, 10)]
 
 
 @dataclass(frozen=True)
 class CallFeatures:
-    """The split calls and an encoder per split. Each split is standardised by its own figures."""
+    """The split calls. Each split is standardised by its own figures; levels come from the train calls."""
 
     split: Split
-    encoders: dict[str, Encoder]
+    numbers: dict[str, list[Number]]
+    texts: list[str]
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "CallFeatures":
         calls = eligible_calls(spark, folder).withColumn("campaign", F.log("campaign"))
-        numbers, texts = numeric_columns(calls, without=("call_id", "label")), text_columns(calls)
-        split = split_calls(calls)
+        measures, split = numeric_columns(calls, NOT_FEATURES), split_calls(calls)
         split = replace(split, rows=checkpointed(split.rows))
-        categories, order = one_hot(split.train, texts), [*numbers, *sorted(texts)]
-        parts = split.parts.items()
-        return cls(split, {name: Encoder(standardised(rows, numbers), categories, order) for name, rows in parts})
+        numbers = {name: standardised(rows, measures) for name, rows in split.parts.items()}
+        return cls(split, numbers, text_columns(calls))
+
+    @cached_property
+    def encoders(self) -> dict[str, Encoder]:
+        categories = one_hot(self.split.train, self.texts)
+        order = [*(number.column for number in self.numbers["train"]), *sorted(self.texts)]
+        return {name: Encoder(numbers, categories, order) for name, numbers in self.numbers.items()}
 
     @property
     def feature_names(self) -> list[str]:
         """The numbers, then the indicators by name. The list is the same for both splits."""
         return self.encoders["train"].feature_names
 
-    def _encoded(self, columns_of) -> DataFrame:
+    def _per_split(self, columns_of: Callable[[str], list]) -> DataFrame:
         parts = self.split.parts.items()
-        return stacked({name: rows.select("call_id", "label", *columns_of(self.encoders[name])) for name, rows in parts})
+        return DataFrame.union(*(rows.select("call_id", "split", "label", *columns_of(name)) for name, rows in parts))
 
-    def readable(self) -> DataFrame:
-        rows = self._encoded(Encoder.readable)
-        return rows.select("call_id", *rows.drop("call_id").columns)
+    def matrix(self) -> DataFrame:
+        """Every call in readable form, with its vector of ``features``."""
+        return self._per_split(lambda name: [*self.encoders[name].readable(), self.encoders[name].features()])
+
+    def matrix_by_joins(self) -> DataFrame:
+        """The readable form alone, however many levels there are."""
+        rows = self._per_split(lambda name: [*(number.value() for number in self.numbers[name]), *self.texts])
+        rows, indicators = with_indicator_lists(rows, self.split.train, "call_id", self.texts)
+        return rows.withColumn("width", F.lit(len(self.numbers["train"]) + indicators))
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """``split``, ``call_id``, ``label``, both folds and the ``features`` of every call."""
-        return checkpointed(self._encoded(lambda encoder: [*_folds(), encoder.features()]))
+        rows = checkpointed(self._per_split(lambda name: [*_folds(), self.encoders[name].features()]))
+        return rows.selectExpr("*", "call_id AS row_id", "label AS target")
 
     def study(self, *fits: tuple[str, str]) -> Study:
         """The study of the calls that take part in the given fits."""
-        rows = self.vectors.withColumns({"row_id": F.col("call_id"), "target": F.col("label")})
-        study = Study.of(rows, len(self.feature_names), *fits)
-        return study.with_rows(study.rows.where(F.size("trains") + F.size("scores") > 0))
+        study = Study.of(self.vectors, len(self.feature_names), *fits)
+        return study.with_rows(study.rows.where("size(trains) + size(scores) > 0"))
 
 
 def campaign_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,14 +127,19 @@ def campaign_class_weights(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def campaign_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every call's standardised numbers and indicators, without what a model must not know."""
-    return CallFeatures.read(spark, folder).readable()
+def campaign_feature_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every call's standardised numbers and indicators. Also writes its vector and the feature names."""
+    features, output = CallFeatures.read(spark, folder), output or scratch_folder(spark, "campaign")
+    try:
+        return write_features(features.matrix(), features.feature_names, output).drop("features")
+    except TooManyLevels as problem:
+        log.warning("writing no vectors: %s", problem)
+        return features.matrix_by_joins()
 
 
 def _training_numbers(spark: SparkSession, folder: str) -> DataFrame:
     calls = eligible_calls(spark, folder).withColumn("log_campaign", F.log("campaign"))
-    return checkpointed(split_calls(calls).train.select(numeric_columns(calls, without=("call_id", "label"))))
+    return checkpointed(split_calls(calls).train.select(numeric_columns(calls, NOT_FEATURES)))
 
 
 def campaign_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,3 +152,9 @@ def campaign_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix of the numbers that the models see, over the training calls."""
     numbers = _training_numbers(spark, folder).drop("campaign")
     return correlations(numbers, numbers.columns)
+
+
+def campaign_pair_density(spark: SparkSession, folder: str) -> DataFrame:
+    """The scatter matrix of the training calls' raw numbers, as counts on a ten-by-ten grid per pair."""
+    numbers = _training_numbers(spark, folder).drop("log_campaign")
+    return pair_density(numbers, numbers.columns, bins=10).withColumnRenamed("rows", "calls")

@@ -7,6 +7,8 @@ from foldwise.learning.neighbours import nearest_neighbours
 from foldwise.learning.resampling import boundary_links, rebalanced, synthetic_rows
 from foldwise.learning.study import Study
 from foldwise.plans.campaign.features import HOLDOUT, TRAIN_CALLS, CallFeatures
+from foldwise.sources.outputs import write_parquet
+from foldwise.storage import scratch_folder
 
 NEIGHBOURS = 5
 APPROXIMATE_REACH = 0.1
@@ -48,12 +50,15 @@ def campaign_oversampling(spark: SparkSession, folder: str) -> DataFrame:
     return made.select("synthetic_no", label, "source_id", "neighbour_id", "gap", "features")
 
 
-def campaign_rebalancing(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_rebalancing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Real and synthetic training rows, marking those removed for lying on the class boundary.
 
-    The rows that remain, with their features, are ``rebalanced(study).training``.
+    The rows that remain are written to ``rebalanced_calls`` with their labels and features.
     """
-    return rebalanced(_training(spark, folder)).rows.select(
+    study, output = rebalanced(_training(spark, folder)), output or scratch_folder(spark, "campaign")
+    remaining = study.training.selectExpr("row_id AS row_no", "int(target) AS label", "features")
+    write_parquet(remaining, f"{output}/rebalanced_calls")
+    return study.rows.select(
         F.col("row_id").alias("row_no"),
         "call_id",
         F.col("target").cast("int").alias("label"),

@@ -11,10 +11,10 @@ from foldwise.learning.study import Study, cross_validation
 from foldwise.operators.columns import stacked
 from foldwise.operators.encoding import Encoder, common_levels, mean_filled
 from foldwise.operators.splits import fold_by_order, with_consecutive_folds
-from foldwise.running import side_by_side
+from foldwise.sources.outputs import write_features
 from foldwise.sources.schemas import CLAIM_CATEGORIES, CLAIM_MEASURES, CLAIMS_TEST, CLAIMS_TRAIN
 from foldwise.sources.tables import read_table
-from foldwise.storage import checkpointed, spread
+from foldwise.storage import checkpointed, scratch_folder, spread
 
 FOLDS = 10
 # Measures that nearly repeat another one, and that no model sees.
@@ -40,8 +40,6 @@ class ClaimFeatures:
 
     @classmethod
     def fit(cls, tables: dict[str, DataFrame]) -> "ClaimFeatures":
-        spark = tables["train"].sparkSession
-        tables = dict(zip(tables, side_by_side(spark, lambda rows: spread(rows, "claim_id"), tables.values())))
         numbers = mean_filled(tables["train"], KEPT_MEASURES)
         order = [*CLAIM_CATEGORIES, *KEPT_MEASURES]
         categories = common_levels(tables, CLAIM_CATEGORIES)
@@ -56,22 +54,20 @@ class ClaimFeatures:
         """All indicators, then the measures. The list is the same for every split."""
         return self.encoders["train"].feature_names
 
-    def _encoded(self, columns_of) -> DataFrame:
-        def encode(split: str) -> DataFrame:
-            target = log_cost("loss") if split == "train" else F.lit(None).cast("double")
-            return self.tables[split].select("claim_id", *columns_of(self.encoders[split]), target.alias("target"))
+    def matrix(self) -> DataFrame:
+        """Every claim in readable form, with its ``target`` and its vector of ``features``."""
 
-        return stacked({split: encode(split) for split in self.tables})
+        def encode(split: str, encoder: Encoder) -> DataFrame:
+            target = log_cost("loss") if split == "train" else F.lit(None).cast("double")
+            claims = spread(self.tables[split], "claim_id")
+            return claims.select("claim_id", *encoder.readable(), target.alias("target"), encoder.features())
 
-    def readable(self) -> DataFrame:
-        rows = self._encoded(Encoder.readable)
-        return rows.select("split", "claim_id", "indicators", "width", *KEPT_MEASURES, "target")
+        rows = stacked({split: encode(split, encoder) for split, encoder in self.encoders.items()})
+        return rows.select("split", "claim_id", "indicators", "width", *KEPT_MEASURES, "target", "features")
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """``split``, ``row_id`` (the claim's id), ``features`` and ``target`` of every claim."""
-        encoded = self._encoded(lambda encoder: [encoder.features()])
-        return checkpointed(encoded.withColumnRenamed("claim_id", "row_id"))
+        return checkpointed(self.matrix().selectExpr("split", "claim_id AS row_id", "target", "features"))
 
     def study(self, *fits: tuple[str, str], folds: int = 0, order: Column | None = None) -> Study:
         """With ``folds``, examples have a ``fold``, consecutive in ``order`` or else in claim id."""
@@ -85,9 +81,13 @@ class ClaimFeatures:
         return self.study(*cross_validation(folds), folds=folds, order=order)
 
 
-def claim_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every claim's indicators, filled measures and target, after rare and one-sided levels are dealt with."""
-    return ClaimFeatures.read(spark, folder).readable()
+def claim_feature_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every claim's indicators, measures and target. Also writes its vector and the feature names.
+
+    Near-constant columns are dropped, rare levels merged, and levels of only one table ignored.
+    """
+    features, output = ClaimFeatures.read(spark, folder), output or scratch_folder(spark, "claims")
+    return write_features(features.matrix(), features.feature_names, output).drop("features")
 
 
 def claim_folds(spark: SparkSession, folder: str) -> DataFrame:

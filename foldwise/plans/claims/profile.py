@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import density, levels, profile
 from foldwise.operators.columns import stacked
+from foldwise.operators.ordering import rows_between
 from foldwise.operators.outliers import box_summary
 from foldwise.operators.quantiles import approximate_quantiles
 from foldwise.plans.claims.features import KEPT_MEASURES, read_claims
@@ -22,6 +23,11 @@ def _train(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CLAIMS_TRAIN)
 
 
+def claim_preview(spark: SparkSession, folder: str, start: int = 0, stop: int = 5) -> DataFrame:
+    """The training claims in a range of positions by claim id, by default the first five."""
+    return rows_between(_train(spark, folder), ["claim_id"], start, stop)
+
+
 def claim_column_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Every column of both tables with its type, role, and missing and distinct values."""
     role = (

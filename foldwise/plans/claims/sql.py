@@ -29,6 +29,9 @@ numbers AS (
         FROM claims_train)
     WHERE isfinite(v))"""
 
+CLAIM_PREVIEW = """
+SELECT *, row_number() OVER (ORDER BY claim_id) - 1 AS position FROM claims_train QUALIFY position < 5"""
+
 CLAIM_LEVEL_FREQUENCIES = f"WITH {_LEVELS} FROM levels"
 
 CLAIM_LEVEL_MISMATCH = f"""

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.action_values import (
     STATE_KEY,
-    VALUE_KEY,
     assign_actions,
     best_actions,
     learning_steps,
     replay,
     report_blocks,
     reports,
+    spelled_out,
     value_rows,
 )
 from foldwise.plans.driving.steps import replayed_steps, steps_and_agents
@@ -37,9 +37,8 @@ def action_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def greedy_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Each agent's best action in every state that it has met; tied actions all appear."""
-    return best_actions(_states(spark, folder)).select(
-        *STATE_KEY, F.explode("best").alias("action"), "q", F.size("best").alias("tied")
-    )
+    choices = F.explode("best").alias("action"), "q", F.size("best").alias("tied")
+    return spelled_out(best_actions(_states(spark, folder)).select(*STATE_KEY, *choices))
 
 
 def action_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,17 +63,14 @@ def action_value_upsert(spark: SparkSession, folder: str) -> DataFrame:
     first = store.merge(steps.where(F.col("received_at") <= cut_off), agents)
     store.merge(steps.where(F.col("received_at") > cut_off), agents)
 
-    before = value_rows(store.states(spark, first)).toDF(*VALUE_KEY, "q_before", "updates_before")
+    before = store.states(spark, first).toDF(*STATE_KEY, "q_before", "updates_before")
     change = (
         F.when(F.isnull("updates_before"), "inserted")
         .when(F.col("updates") > F.col("updates_before"), "updated")
         .otherwise("unchanged")
     )
-    return (
-        value_rows(store.states(spark))
-        .join(before, list(VALUE_KEY), "left")
-        .select(*VALUE_KEY, "q_before", "q", "updates", change.alias("change"))
-    )
+    compared = value_rows(before.join(store.states(spark), list(STATE_KEY), "right"))
+    return compared.withColumn("change", change).drop("updates_before")
 
 
 def stream_action_values(spark: SparkSession, folder: str) -> DataFrame:

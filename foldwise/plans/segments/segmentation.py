@@ -76,6 +76,14 @@ def segment_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, _component_rows(found.mixture, counts) if found.mixture else [], COMPONENT)
 
 
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, centre and spread of the kept buyers that each segment really gets, and how sure that is."""
+    spreads = (F.stddev_pop(name).alias(f"std_{name}") for name in DIMENSIONS)
+    centres = (F.avg(name).alias(f"mean_{name}") for name in (*DIMENSIONS, "probability"))
+    kept = Segmentation.read(spark, folder).assignments().where("status = 'kept'")
+    return kept.groupBy("segment").agg(F.count("*").alias("buyers"), *centres, *spreads)
+
+
 def segment_channel_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Kept buyers by segment and channel. The fit never saw the channel, so agreement is evidence."""
     found = Segmentation.read(spark, folder)

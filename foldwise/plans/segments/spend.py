@@ -101,6 +101,6 @@ def spend_feature_relevance(spark: SparkSession, folder: str, category: str = "d
     )
     study = Study.of(checkpointed(rows), len(others), ("split = 'train'", "split = 'test'"))
     predictions = forest_predictions(study, replace(SINGLE_TREE, bins=128))
-    held_out = checkpointed(predictions.select("row_id", "actual", "prediction").toDF("buyer_id", "actual", "predicted"))
+    held_out = checkpointed(predictions.selectExpr("row_id AS buyer_id", "actual", "prediction AS predicted"))
     [explained] = held_out.agg(r2(F.col("actual"), F.col("predicted"))).first()
     return held_out.withColumn("r2", F.lit(explained).cast("double"))

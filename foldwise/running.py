@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -37,5 +37,10 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
 
 
 def work_partitions(spark: SparkSession) -> int:
-    """Partitions for a stage that computes much on few bytes, which Spark would otherwise merge."""
+    """Partitions for a stage that does much with few bytes, which Spark would otherwise merge."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def work_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for such a stage."""
+    return rows.repartition(work_partitions(rows.sparkSession), *keys).groupBy(*keys)

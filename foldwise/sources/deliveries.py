@@ -62,6 +62,8 @@ def _append_new(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     if matching_paths(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path).select(*LINE_KEY)
+        # The range lets the scan skip older files by their Parquet statistics.
+        stored = stored.where(F.col("file_id").between(*rows.agg(F.min("file_id"), F.max("file_id")).first()))
         same_files = attach(stored, rows.select("file_id").distinct(), ["file_id"], "left_semi")
         rows = rows.join(same_files, list(LINE_KEY), "left_anti")
     rows.write.mode("append").parquet(path)

@@ -7,14 +7,15 @@ rules of the storage.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.sources.tables import CSV_READ_OPTIONS, InputError
-from foldwise.storage import checkpointed, matching_paths
+from foldwise.storage import checkpointed, matching_paths, small_table
 
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -54,6 +55,17 @@ def write_parquet(rows: DataFrame, folder: str, edition: int | None = None) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back what :func:`write_parquet` wrote last."""
+    return spark.read.parquet(current_path(spark, folder))
+
+
+def read_editions(spark: SparkSession, folder: str, numbers: Container[int], schema: StructType) -> DataFrame:
+    """The rows of some Parquet editions together, retries included."""
+    paths = [path for number, path in editions(spark, folder) if number in numbers]
+    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema.toDDL())
+
+
 def write_csv(rows: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
     """Write CSV files with a header, in a separate sub-folder for each value of ``per``."""
     rows.write.partitionBy(*per).csv(_new_path(rows.sparkSession, folder), **CSV_WRITE_OPTIONS)
@@ -64,7 +76,13 @@ def write_text(rows: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
     rows.write.partitionBy(*per).text(_new_path(rows.sparkSession, folder))
 
 
-def read_written_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
+def write_features(rows: DataFrame, names: Sequence[str], output: str) -> DataFrame:
+    """Write rows with their vectors to ``features``, and what each place means to ``feature_names``."""
+    write_parquet(small_table(rows.sparkSession, [(list(names),)], "names array<string>"), f"{output}/feature_names")
+    return write_parquet(rows, f"{output}/features")
+
+
+def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote last."""
     return spark.read.csv(current_path(spark, folder), schema, multiLine=True, **CSV_READ_OPTIONS)
 

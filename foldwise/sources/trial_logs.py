@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.steps import TRIAL_KEY
+from foldwise.running import work_partitions
 from foldwise.sources.outputs import write_csv
 from foldwise.sources.schemas import CAB_TRIALS
 
@@ -17,5 +18,5 @@ def write_trial_logs(trials: DataFrame, folder: str) -> None:
             "parameters": F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}")),
         }
     )
-    ordered = spelled.repartitionByRange(*TRIAL_KEY).sortWithinPartitions(*TRIAL_KEY)
-    write_csv(ordered.select(*CAB_TRIALS.columns), folder, per=["agent_id"])
+    ordered = spelled.repartitionByRange(work_partitions(trials.sparkSession), *TRIAL_KEY)
+    write_csv(ordered.sortWithinPartitions(*TRIAL_KEY).select(*CAB_TRIALS.columns), folder, per=["agent_id"])

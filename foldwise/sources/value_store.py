@@ -3,18 +3,19 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldwise.operators.action_values import STATE_KEY, learning_steps, replay
-from foldwise.operators.joins import attach
-from foldwise.sources.outputs import UpsertTable, editions, next_edition, write_parquet
+from foldwise.operators.action_values import STATE_KEY, learning_steps, replay, revise
+from foldwise.sources.outputs import UpsertTable, next_edition, read_editions, write_parquet
 
 
 @dataclass(frozen=True)
 class ActionValueStore:
-    """Keeps the state table in ``states``, and the steps behind it in ``steps``.
+    """A folder with three outputs, which each get one edition per merge.
 
-    A late step changes the weight of every reward before it, so the values alone cannot absorb it.
-    A merge records its steps first and then replays just the states that they touch.
+    ``states`` is the state table. ``steps`` holds the steps behind it, because a late step changes the
+    weight of rewards that were already applied. ``spans`` says which trials of which agent each edition
+    of ``steps`` covers, so a merge reads history only as far back as its latest step reaches.
     """
 
     folder: str
@@ -24,18 +25,25 @@ class ActionValueStore:
         return UpsertTable(f"{self.folder}/states", STATE_KEY)
 
     def merge(self, steps: DataFrame, agents: DataFrame) -> int:
-        """Take in steps and return the new edition. Repeating or resuming a merge is harmless."""
-        spark, ledger = steps.sparkSession, f"{self.folder}/steps"
+        """Take in steps and return the new edition.
+
+        A merge counts once ``states`` is written. What a stopped merge has recorded is picked up by the
+        next one, and steps that were merged before change nothing.
+        """
+        spark, ledger, index = steps.sparkSession, f"{self.folder}/steps", f"{self.folder}/spans"
         edition = next_edition(spark, self._states.folder)
         schema = write_parquet(learning_steps(steps, agents), ledger, edition).schema
-
-        def recorded(since: int) -> DataFrame:
-            paths = (path for number, path in editions(spark, ledger) if number >= since)
-            return spark.read.schema(schema).parquet(*paths)
-
-        touched = recorded(edition).select(*STATE_KEY).distinct()
-        history = attach(recorded(0), touched, STATE_KEY, "left_semi").distinct()
-        self._states.upsert(replay(history), edition)
+        arrived = read_editions(spark, ledger, [edition], schema)
+        ends = F.min("trial").alias("first"), F.max("trial").alias("last"), F.lit(edition).alias("edition")
+        spans = write_parquet(arrived.groupBy("agent_id").agg(*ends), index, edition)
+        if edition == 0:
+            changed = replay(arrived.distinct())
+        else:
+            earlier = read_editions(spark, index, range(edition), spans.schema).drop("first")
+            overlaps = earlier.join(spans.select("agent_id", "first"), "agent_id").where("last >= first")
+            needed = {number for (number,) in overlaps.select("edition").distinct().collect()}
+            changed = revise(self.states(spark), read_editions(spark, ledger, needed, schema), arrived)
+        self._states.upsert(changed, edition)
         return edition
 
     def states(self, spark: SparkSession, edition: int | None = None) -> DataFrame:

@@ -1,14 +1,22 @@
 """Where intermediate data lives: the cluster's shared folder, or the plan itself if it is tiny."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterable, Sequence
+from contextlib import closing
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SETUP = threading.RLock()
+_SHIPPED: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -16,11 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="foldwise-"))
+    with _SETUP:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if configured is None and context.master.split("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="foldwise-"))
     return context.getCheckpointDir()
 
 
@@ -38,14 +47,37 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """A file scan with at least one partition per core. A large input has that and is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else checkpointed(scan.repartition(cores, key))
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
+def _on_file_system(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    files, path = _on_file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this package without installing it. Call before making Python tasks."""
+    with _SETUP:
+        location = f"{shared_folder(spark)}/{__package__}.zip"
+        if location in _SHIPPED:
+            return
+        package, archive = Path(__file__).parent, io.BytesIO()
+        # A package that is itself inside an archive came through --py-files and is there already.
+        if package.is_dir():
+            with zipfile.ZipFile(archive, "w", strict_timestamps=False) as zipped:
+                for source in package.rglob("*.py"):
+                    zipped.write(source, source.relative_to(package.parent))
+            files, path = _on_file_system(spark, location)
+            with closing(files.create(path)) as stream:
+                stream.write(archive.getvalue())
+            spark.sparkContext.addPyFile(location)
+        _SHIPPED.add(location)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

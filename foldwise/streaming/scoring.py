@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from foldwise.functions.numeric import cost_from_log
 from foldwise.learning.linear import LinearModel
 from foldwise.operators.encoding import Encoder
-from foldwise.sources.outputs import current_path, write_parquet
+from foldwise.sources.outputs import read_output, write_parquet
 from foldwise.storage import small_table
 
 
@@ -31,7 +31,7 @@ class CostScorer:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CostScorer":
-        recipe, intercept, weights = spark.read.parquet(current_path(spark, folder)).first()
+        recipe, intercept, weights = read_output(spark, folder).first()
         return cls(Encoder.from_json(recipe), LinearModel(intercept, weights))
 
 

@@ -23,7 +23,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-11)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(a) and math.isnan(b))
     return a == b and type(a) is type(b)
 
 

@@ -25,6 +25,8 @@ def test_profile_and_correlations_cover_the_training_calls(spark, odd, train):
     assert_allclose(skews[["campaign", "log_campaign"]], [calls["campaign"].skew(), logs.skew()])
     r = frame(features.campaign_correlations(spark, odd)).set_index(["column_a", "column_b"])["r"]
     assert r["age", "log_campaign"] == pytest.approx(calls["age"].corr(logs))
+    pairs = frame(features.campaign_pair_density(spark, odd)).groupby(["column_a", "column_b"])["calls"].sum()
+    assert len(pairs) == 21 and pairs["age", "campaign"] == len(calls[["age", "campaign"]].dropna())
 
 
 def test_approximate_neighbours_are_mostly_the_exact_ones(spark, medium):
@@ -69,14 +71,20 @@ def test_tree_scores_are_weighted_leaf_shares(spark, medium):
 
 @pytest.mark.parametrize(
     ("query", "least"),
-    [(models.campaign_boosted_stumps, 0.7), (models.campaign_kernel_classifier, 0.7), (models.campaign_network_classifier, 0.6)],
+    [
+        (models.campaign_boosted_stumps, 0.7),
+        (models.campaign_kernel_classifier, 0.7),
+        (models.campaign_network_classifier, 0.6),
+    ],
 )
 def test_hit_rates_on_the_test_calls(spark, medium, query, least):
     verdicts = frame(query(spark, medium))
     assert np.isfinite(verdicts["score"]).all() and mean_hit_rate(verdicts) > least
 
 
-@pytest.mark.parametrize(("query", "columns"), [(job.campaign_default_comparison, 10), (job.campaign_model_evaluation, 11)])
+@pytest.mark.parametrize(
+    ("query", "columns"), [(job.campaign_default_comparison, 10), (job.campaign_model_evaluation, 11)]
+)
 def test_comparisons_score_untouched_folds_and_write_a_sheet(spark, odd, tmp_path, query, columns):
     found = frame(query(spark, odd, str(tmp_path)), "model", "fold")
     folds = run_sql(sql.CAMPAIGN_FOLDS, odd).to_pandas()

@@ -7,9 +7,9 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from foldwise.learning.search import parameter_grid
 from foldwise.plans.claims import models, selection, sql
-from foldwise.plans.claims.features import KEPT_MEASURES, ClaimFeatures
+from foldwise.plans.claims.features import KEPT_MEASURES, ClaimFeatures, claim_feature_matrix
 from foldwise.plans.claims.job import claim_cost_prediction
-from foldwise.sources.outputs import current_path
+from foldwise.sources.outputs import current_path, read_output
 from foldwise.sources.schemas import CLAIM_CATEGORIES
 from tests import brute_force
 from tests.helpers import assert_same_rows, dense, frame, run_sql
@@ -33,10 +33,10 @@ def median_error(costs):
     return (costs - costs.median()).abs().mean()
 
 
-def test_vectors_follow_the_feature_names(spark, odd):
-    features = ClaimFeatures.read(spark, odd)
-    readable, names = frame(features.readable(), "split", "claim_id"), np.array(features.feature_names)
-    vectors = np.vstack(frame(features.vectors, "split", "row_id")["features"])
+def test_written_vectors_follow_the_written_names(spark, odd, tmp_path):
+    claim_feature_matrix(spark, odd, str(tmp_path))
+    readable, listed = (frame(read_output(spark, f"{tmp_path}/{name}")) for name in ("features", "feature_names"))
+    names, vectors = listed["names"][0], np.vstack(readable["features"])
     assert [list(names[:-10][row == 1]) for row in vectors[:, :-10]] == readable["indicators"].map(list).tolist()
     assert_array_equal(vectors[:, -10:], readable[names[-10:]])
 
@@ -79,7 +79,9 @@ def test_streamed_prices_use_only_what_the_train_table_taught(spark, odd, known)
     assert_allclose(frame(models.stream_claim_scoring(spark, odd), "claim_id")["prediction"], expected, atol=1e-8)
 
 
-@pytest.mark.parametrize("query", [models.claim_least_squares, models.claim_neighbour_regression, models.claim_tree_regression])
+@pytest.mark.parametrize(
+    "query", [models.claim_least_squares, models.claim_neighbour_regression, models.claim_tree_regression]
+)
 def test_nothing_is_priced_without_examples(spark, tiny, empty, tmp_path, query):
     (tmp_path / "claims_train.parquet").symlink_to(f"{empty}/claims_train.parquet")
     (tmp_path / "claims_test.parquet").symlink_to(f"{tiny}/claims_test.parquet")
@@ -113,10 +115,11 @@ def test_the_comparison_holds_each_fold_out(spark, odd, known):
     assert len(found) == 60 and (found["seconds"] > 0).all()
     for fold, held in enumerate(np.array_split(np.arange(len(target)), 10), 1):
         learned = np.setdiff1d(np.arange(len(target)), held)
+        nearest, _ = brute_force.neighbours(vectors[held], vectors[learned], 5, decimals=8)
         expected = {
             "ridge": brute_force.ridge(vectors[learned], target[learned], vectors[held], 1),
             "lasso": target[learned].mean(),
-            "neighbour_regression": target[learned][brute_force.neighbours(vectors[held], vectors[learned], 5, 8)[0]].mean(1),
+            "neighbour_regression": target[learned][nearest].mean(1),
         }
         errors = found[found["fold"] == fold].set_index("model")["mae"]
         for model, predicted in expected.items():
@@ -142,7 +145,7 @@ def test_each_tuning_stage_starts_from_the_last_winner(spark, odd):
     (shapes, rates), refitted = selection.tune_boosting(ClaimFeatures.read(spark, odd), stages)
     assert shapes.scores[shapes.best_number] == min(shapes.scores.values())
     assert {(c.depth, c.child_weight) for c in rates.candidates} == {(shapes.best.depth, shapes.best.child_weight)}
-    assert refitted.leaves.shape[1:] == (1, 2**rates.best.depth)
+    assert refitted.trees.leaves.shape == (*refitted.best_rounds, 2**rates.best.depth)
 
 
 def test_the_whole_job(spark, medium, costs, median_error, tmp_path):
@@ -150,6 +153,6 @@ def test_the_whole_job(spark, medium, costs, median_error, tmp_path):
     errors = (examples["predicted_loss"] - examples["claim_id"].map(costs)).abs()
     assert len(examples) == len(costs) and errors.mean() < 0.72 * median_error
     assert (examples.groupby("fold")["best_round"].nunique() == 1).all() and tests["fold"].isna().all()
-    assert spark.read.parquet(current_path(spark, f"{tmp_path}/predictions")).count() == len(tests)
+    assert read_output(spark, f"{tmp_path}/predictions").count() == len(tests)
     summary = spark.read.csv(current_path(spark, f"{tmp_path}/summary"), header=True).first()
     assert float(summary.mean_validation_mae) == pytest.approx(errors.groupby(examples["fold"]).mean().mean())

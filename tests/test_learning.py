@@ -8,11 +8,12 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from foldwise.learning import blocks, cells, forest, neighbours, silhouette
+from foldwise.learning import blocks, cells, distance_sums, forest, neighbours, silhouette
 from foldwise.learning.boosting import Boosting, fair_loss, fit_boosted_trees
 from foldwise.learning.forest import SINGLE_TREE, Forest, forest_predictions
+from foldwise.learning.kernels import fit_kernel_classifier, fit_kernel_regression
 from foldwise.learning.linear import moments
-from foldwise.learning.margins import fit_kernel_classifier, fit_kernel_regression, fit_logistic
+from foldwise.learning.logistic import fit_logistic
 from foldwise.learning.mixture import fit_mixtures
 from foldwise.learning.network import fit_networks
 from foldwise.learning.resampling import rebalanced, synthetic_rows
@@ -51,7 +52,7 @@ def test_a_pass_merges_many_partitions_in_order(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     rows = spark.range(0, 70, 1, 7).where("id < 20 OR id >= 40")
     with blocks.Blocks(rows, lambda batch: batch[0].to_numpy()) as packed:
-        assert packed.total(np.ndarray.tolist, list.__add__) == [*range(20), *range(40, 70)]
+        assert packed.total(np.ndarray.tolist, merge=list.__add__) == [*range(20), *range(40, 70)]
 
 
 def test_blocks_are_rebuilt_after_their_cache_is_lost(spark):
@@ -82,7 +83,8 @@ def test_linear_fits_cope_with_collinear_and_far_off_features(spark, lattice):
 def test_logistic_fits_reach_the_optimum_for_every_fold_and_strength(spark, lattice):
     features, labels = lattice[0], (lattice[1] > 0) * 1
     study, strengths = study_of(spark, features, labels, *HALVES), (0.01, 1000.0)
-    for (fit, candidate), rows in frame(study.predict(fit_logistic(study, strengths)), "row_id").groupby(["fit", "candidate"]):
+    found = frame(study.predict(fit_logistic(study, strengths)), "row_id")
+    for (fit, candidate), rows in found.groupby(["fit", "candidate"]):
         learned = slice(1 - fit, None, 2)
         expected = brute_force.logistic_odds(features[learned], labels[learned], features[fit::2], strengths[candidate])
         assert_allclose(rows["prediction"], expected, atol=1e-5)
@@ -117,11 +119,11 @@ def test_boosting_without_overlap_is_the_textbook_algorithm(spark, lattice):
     assert_allclose(model.outputs(0, features)[:, 0], margin, atol=1e-4)
 
 
-def test_overlapping_rounds_cost_no_accuracy_and_stop_on_patience(spark, lattice):
+def test_overlapping_rounds_cost_little_accuracy_and_stop_on_patience(spark, lattice):
     features, target = lattice
     settings = Boosting(rounds=500, rate=0.1, row_share=0.8, patience=8)
-    fast, strict = fit_boosted_trees(study_of(spark, features, target, *HALVES), [settings, replace(settings, overlap=0)])
-    assert fast.best_errors.mean() < 1.02 * strict.best_errors.mean()
+    fast, strict = fit_boosted_trees(study_of(spark, *lattice, *HALVES), [settings, replace(settings, overlap=0)])
+    assert sum(fast.best_errors) < 1.02 * sum(strict.best_errors)
     assert len(fast.errors) == fast.best_rounds.max() + 8
     for fit in range(2):
         predicted = fast.outputs(fit, features[fit::2])[:, 0]
@@ -150,16 +152,20 @@ def test_stumps_stop_once_the_classes_are_separated(spark, lattice):
     assert np.isfinite(votes).all() and ((votes[:, 0] > 0) == labels).all()
 
 
-def test_a_tree_grown_in_pieces_is_the_greedy_tree(spark, lattice, monkeypatch):
+@pytest.fixture(params=[3, 1000], ids=["large nodes below the top", "small nodes below the top"])
+def in_pieces(request, monkeypatch):
     monkeypatch.setattr(forest, "SUBTREE_ROWS", 200)
-    monkeypatch.setattr(forest, "NODES_PER_PASS", 3)
+    monkeypatch.setattr(forest, "TOP_NODES", request.param)
+
+
+def test_a_tree_grown_in_pieces_is_the_greedy_tree(spark, lattice, in_pieces):
     features, target = lattice
     found = forest_predictions(study_of(spark, features, target, ALL_ROWS), replace(SINGLE_TREE, depth=5))
     expected = brute_force.tree_steps(features, target, np.ones(len(target)), 5, 0.0, 1, 0.0)
     assert_allclose(frame(found, "row_id")["prediction"], expected)
 
 
-def test_an_unpruned_tree_isolates_every_distinct_row_even_beside_a_heap_of_copies(spark, lattice):
+def test_an_unpruned_tree_isolates_every_distinct_row_even_beside_a_heap_of_copies(spark, lattice, in_pieces):
     features, target = lattice
     features[:500] = features[0]
     found = frame(forest_predictions(study_of(spark, features, target, ALL_ROWS), SINGLE_TREE), "row_id")
@@ -223,14 +229,15 @@ def test_silhouette_of_two_pairs_on_a_line(spark):
 
 @pytest.mark.parametrize("tree_bytes", [1 << 20, 1500])
 def test_silhouettes_from_stand_ins_equal_those_from_all_pairs(spark, random, monkeypatch, tree_bytes):
-    monkeypatch.setattr(silhouette, "CELL_POINTS", 40)
+    monkeypatch.setattr(distance_sums, "CELL_POINTS", 40)
     monkeypatch.setattr(cells, "LARGEST_TREE_BYTES", tree_bytes)
     labels = np.append(random.integers(0, 3, 1499), 9)
     places = random.normal(size=(1500, 2)) + labels[:, None]
     places[:500] = places[0]
     points = spark.createDataFrame(pd.DataFrame(places, columns=["x", "y"]).assign(cluster=labels).reset_index())
     expected = brute_force.silhouettes(places, labels)
-    assert_allclose(frame(silhouette.silhouettes(points, "x", "y", "cluster"), "index")["silhouette"], expected, atol=1e-11)
+    exact = frame(silhouette.silhouettes(points, "x", "y", "cluster"), "index")
+    assert_allclose(exact["silhouette"], expected, atol=1e-11)
     rough = frame(silhouette.approximate_silhouettes(points.withColumn("clustering", F.lit(0)), ["x", "y"]), "cluster")
     assert_allclose(rough["silhouette"], pd.Series(expected).groupby(labels).mean(), atol=0.02)
 
@@ -245,6 +252,18 @@ def test_the_mixture_is_the_likelihood_optimum(spark, random):
         assert_allclose(found, wanted, atol=2e-3)
 
 
+def test_a_study_with_nothing_to_learn_from_predicts_nothing(spark, rings):
+    study = study_of(spark, *rings, ("false", "true"))
+    models = [
+        *fit_boosted_trees(study, [Boosting()]),
+        fit_boosted_stumps(study, [50], [1.0], balanced=True),
+        fit_kernel_classifier(study, [1.0], gamma=0.5, balanced=True),
+        fit_logistic(study, [1.0]),
+        fit_networks(study, [(4,)]),
+    ]
+    assert all(study.predict(model).isEmpty() for model in models)
+
+
 def test_the_first_of_the_best_candidates_wins():
     grid = parameter_grid(a=(1, 2), b="xy")
     assert grid[1] == {"a": 1, "b": "y"}

@@ -26,7 +26,9 @@ def known(odd):
     axes *= np.sign(axes[range(6), np.abs(axes).argmax(1)])[:, None]
     places = (logs - centre) @ axes[:2].T
     mixture = brute_force.mixture_steps(places[kept], np.eye(2)[(places[kept, 0] > 0) * 1], 1000)
-    return SimpleNamespace(buyers=buyers, kept=kept, centre=centre, spreads=spreads, axes=axes, places=places, mixture=mixture)
+    return SimpleNamespace(
+        buyers=buyers, kept=kept, centre=centre, spreads=spreads, axes=axes, places=places, mixture=mixture
+    )
 
 
 def parameters(rows: pd.DataFrame) -> list[np.ndarray]:
@@ -72,6 +74,9 @@ def test_the_whole_job(spark, odd, known, tmp_path):
     assert_allclose(found["probability"][usable], posteriors.max(1), atol=2e-3)
     assert_array_equal(found["segment"][usable], posteriors.argmax(1))
 
+    summary = frame(segmentation.segment_summary(spark, odd), "segment")
+    assert_allclose(summary[["mean_dim1", "mean_dim2"]], found[known.kept].groupby("segment")[PLACE].mean())
+
     written = spark.read.csv(current_path(spark, f"{tmp_path}/profiles"), header=True, inferSchema=True)
     centres = np.exp(known.centre + known.mixture[1] @ known.axes[:2])
     assert_allclose(frame(written, "profile")[AMOUNTS], [*centres, known.buyers[AMOUNTS].mean()], rtol=1e-3, atol=0.5)
@@ -96,7 +101,8 @@ def test_channel_silhouettes(spark, odd, known):
     assert_allclose(exact["silhouette"], expected, atol=1e-11)
     assert_allclose(exact["mean_silhouette"], expected.mean())
     means = [expected[channels == 1].mean(), expected[channels == 2].mean(), expected.mean()]
-    assert_allclose(frame(segmentation.channel_silhouette_approx(spark, odd), "scope")["mean_silhouette"], means, atol=0.02)
+    rough = frame(segmentation.channel_silhouette_approx(spark, odd), "scope")
+    assert_allclose(rough["mean_silhouette"], means, atol=0.02)
 
 
 def test_detergents_follow_from_the_other_categories(spark, medium):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from foldwise.operators import encoding
 from foldwise.plans.campaign import features as campaign_features
 from foldwise.plans.campaign import models as campaign_models
 from foldwise.plans.campaign import similarity as campaign_similarity
@@ -12,11 +13,8 @@ from foldwise.plans.claims import sql as claims_sql
 from foldwise.plans.deliveries import loads
 from foldwise.plans.deliveries import sql as deliveries_sql
 from foldwise.plans.driving import sql as driving_sql
-from foldwise.plans.driving import steps
-from foldwise.plans.driving import trials
-from foldwise.plans.driving import values
-from foldwise.plans.experiments import predictions
-from foldwise.plans.experiments import searches
+from foldwise.plans.driving import steps, trials, values
+from foldwise.plans.experiments import predictions, searches
 from foldwise.plans.experiments import sql as experiments_sql
 from foldwise.plans.segments import spend
 from foldwise.plans.segments import sql as segments_sql
@@ -61,6 +59,7 @@ SQL = {
     student_features.student_overview: students_sql.STUDENT_OVERVIEW,
     student_features.student_feature_matrix: students_sql.STUDENT_FEATURE_MATRIX,
     student_features.student_split: students_sql.STUDENT_SPLIT,
+    claim_profile.claim_preview: claims_sql.CLAIM_PREVIEW,
     claim_profile.claim_column_overview: claims_sql.CLAIM_COLUMN_OVERVIEW,
     claim_profile.claim_numeric_profile: claims_sql.CLAIM_NUMERIC_PROFILE,
     claim_profile.claim_correlations: claims_sql.CLAIM_CORRELATIONS,
@@ -87,3 +86,9 @@ SQL = {
 def test_query_equals_its_sql(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
     assert_same_rows(query(spark, folder), run_sql(SQL[query], folder))
+
+
+@pytest.mark.parametrize("query", [campaign_features.campaign_feature_matrix, student_features.student_feature_matrix])
+def test_feature_matrices_are_the_same_beyond_the_level_limit(spark, odd, monkeypatch, query):
+    monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
+    assert_same_rows(query(spark, odd), run_sql(SQL[query], odd))
