@@ -5,7 +5,7 @@ long or broken a line is.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from foldwise.functions.numeric import as_column, finite, quoted
 _WHOLE = r"[+-]?+[0-9]++"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _SPELLINGS = {"bigint": _WHOLE, "double": _DECIMAL, "boolean": "(?i:true|false)"}
+_IN_QUOTES = '(?:[^"]++|"")*+'
 # Keys that are plain words are captured; any other key is allowed but cannot be asked for.
 _KEY = r"""'(\w++)'|"(\w++)"|(\w++)|'[^']*+'|"[^"]*+"|[^\s'",:{}]++"""
 _PAIR = rf"\s*+(?:{_KEY})\s*+:\s*+({_DECIMAL})\s*+"
@@ -52,24 +53,37 @@ def parse(field: Column, data_type: str) -> Column:
     return finite(value) if data_type == "double" else value
 
 
-def without_carriage_return(line: Column | str) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
+def without_carriage_return(line: str) -> Column:
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line, unquoted, with null for an empty one; null if it is badly quoted.
+    """The fields of a line without their quotes, or null if the line is badly quoted.
 
-    Quotes may only enclose a whole field, and inside it a doubled quote stands for one.
+    Quotes may only enclose a whole field, and inside it a doubled quote stands for one. Most lines have
+    neither that nor a separator in quotes, and are simply split.
     """
-    mark = re.escape(separator)
-    field = rf'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
-    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"\G({field}){mark}"))
-    return F.when(_is_wholly(line, rf"{field}(?:{mark}{field})*+"), F.transform(fields, _unquoted))
+    mark, quote = re.escape(separator), F.lit('"')
+    simple, general = (rf'(?:"{inside}"|[^"{mark}]*+)' for inside in (f'[^"{mark}]*+', _IN_QUOTES))
+
+    def is_list_of(field: str) -> Column:
+        return _is_wholly(line, rf"{field}(?:{mark}{field})*+")
 
+    contents = rf'\G"?+((?<="){_IN_QUOTES}|[^"{mark}]*+)"?+{mark}'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(contents))
+    return (
+        F.when(~line.contains(quote), F.split(line, mark))
+        .when(is_list_of(simple), F.split(F.replace(line, quote), mark))
+        .when(is_list_of(general), F.transform(fields, lambda field: F.replace(field, F.lit('""'), quote)))
+    )
 
-def _unquoted(field: Column) -> Column:
-    enclosed = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), enclosed).otherwise(field)
+
+def is_record(line: Column, data_types: Iterable[str], separator: str) -> Column:
+    """Whether a line has one well-quoted field per type, each empty or spelled as its type is."""
+    mark = re.escape(separator)
+    fields = {kind: f'"(?:{text})?+"|(?:{text})?+' for kind, text in _SPELLINGS.items()}
+    fields["string"] = f'"{_IN_QUOTES}"|[^"{mark}]*+'
+    return _is_wholly(line, mark.join(f"(?>{fields[kind]})" for kind in data_types))
 
 
 def cell_pairs(cell: Column | str) -> Column:

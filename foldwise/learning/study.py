@@ -15,6 +15,7 @@ from foldwise.functions.vectors import constant
 from foldwise.learning.blocks import Blocks, list_column, matrix
 from foldwise.storage import ship_library
 
+COLUMNS = ("row_id", "features", "target", "trains", "scores")
 SMALLEST_TASK_ROWS = 3_000
 LARGEST_TASK_BYTES = 128 << 20
 # Matrix products differ in the last bit with a row's place in its batch; rounding hides that.
@@ -85,6 +86,10 @@ class Study:
         scores = F.array_intersect(constant(self.fitted, "array<int>"), "scores")
         return self.with_rows(self.rows.withColumn("scores", scores).where("size(trains) + size(scores) > 0"))
 
+    def bundled(self) -> "Study":
+        """The rows in use with the carried columns in one struct, ``carried``, safe from name clashes."""
+        return self.with_rows(self.in_use().rows.select(*COLUMNS, F.struct(*self.carried).alias("carried")))
+
     def only(self, fits: Sequence[int]) -> "Study":
         """The study of some of the fits, numbered anew in the given order."""
         chosen = constant(list(fits), "array<int>")
@@ -155,7 +160,7 @@ class Study:
     def blocks(self, rows: DataFrame | None = None, single_pass: bool = False) -> Blocks:
         """Some rows of this study, by default the training rows, as :class:`Block` values."""
         rows = self.training if rows is None else rows
-        rows = rows.select("row_id", "features", "target", "trains", "scores")
+        rows = rows.select(*COLUMNS)
         convert = partial(Block.of, fits=self.fits, width=self.width)
         return Blocks(rows if single_pass else self.shuffled(rows), convert, cache=not single_pass)
 

@@ -59,7 +59,7 @@ def learning_steps(steps: DataFrame, agents: DataFrame) -> DataFrame:
         *(F.when(~F.col("testing"), value).alias(name) for name, value in update.items()),
     )
     learners = agent_settings(agents).where("learning").select("agent_id", "alpha")
-    return attach(usable.distinct(), learners, ["agent_id"], "inner")
+    return attach(usable.distinct(), learners, ["agent_id"], "inner", keys_like=steps)
 
 
 def replay(learned: DataFrame, *also_by: str) -> DataFrame:
@@ -124,8 +124,9 @@ def revise(states: DataFrame, applied: DataFrame, arrived: DataFrame) -> DataFra
 
 def value_rows(states: DataFrame) -> DataFrame:
     """A state table spelled out, with a row for each ``action`` and its entry of every array."""
-    arrays = F.arrays_zip("action", *states.drop(*STATE_KEY).columns)
-    return spelled_out(states.withColumn("action", F.lit(list(MOVES))).select(*STATE_KEY, F.inline(arrays)))
+    entries = (F.col(name)[F.col("place")].alias(name) for name in states.drop(*STATE_KEY).columns)
+    per_action = states.select("*", F.posexplode(F.lit(list(MOVES))).alias("place", "action"))
+    return spelled_out(per_action.select(*STATE_KEY, "action", *entries))
 
 
 def best_actions(states: DataFrame) -> DataFrame:
@@ -140,9 +141,10 @@ def assign_actions(steps: DataFrame, agents: DataFrame, states: DataFrame) -> Da
     """An epsilon-greedy choice for every valid step. Agents that do not learn always explore."""
     logged = F.nanvl(F.coalesce("epsilon", F.lit(0.0)), F.lit(0.0))
     rate = F.when(F.col("testing"), 0.0).otherwise(F.least(F.greatest(logged, F.lit(0.0)), F.lit(1.0)))
-    situations = steps.where(is_valid_step()).select(*STEP_KEY, _state_number(), rate.alias("rate")).distinct()
-    situations = attach(situations, agent_settings(agents).select("agent_id", "learning"), ["agent_id"])
-    situations = attach(situations, checkpointed(best_actions(states).drop("q")), STATE_KEY)
+    valid = steps.where(is_valid_step()).select(*STEP_KEY, _state_number(), rate.alias("rate"))
+    learners, policy = agent_settings(agents).select("agent_id", "learning"), best_actions(states).drop("q")
+    situations = attach(valid.distinct(), learners, ["agent_id"], keys_like=steps)
+    situations = attach(situations, checkpointed(policy), STATE_KEY, keys_like=valid)
 
     all_moves = F.lit(list(MOVES))
     best = F.coalesce("best", all_moves)

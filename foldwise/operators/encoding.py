@@ -22,7 +22,7 @@ from foldwise.storage import checkpointed
 
 RARE_LEVEL = "rare"
 MAX_LEVELS = 10_000
-LOOKUP = "struct<names: array<string>, slots: map<string, int>, other_slot: int, width: int, pattern: array<double>>"
+LOOKUP = "struct<names: array<string>, slots: map<string, int>, other_slot: int>"
 
 
 class TooManyLevels(ValueError):
@@ -61,36 +61,31 @@ class Category:
     otherwise: str | None = None
 
     def lookup(self) -> dict:
-        """The category as a ``LOOKUP``. A slot is a place in ``names``, or one past them for none.
-
-        The indicators of any slot are a window onto ``pattern``, which has a single 1 in the middle.
-        """
-        slots, zeros = {name: slot for slot, name in enumerate([*self.names, None])}, [0.0] * len(self.names)
-        return {
-            "names": self.names,
-            "slots": {level: slots[name] for level, name in self.levels.items()},
-            "other_slot": slots[self.otherwise],
-            "width": len(self.names),
-            "pattern": [*zeros, 1.0, *zeros],
-        }
+        """The category as a ``LOOKUP``, in which a slot is a place in ``names``, or -1 for none."""
+        slots = {name: slot for slot, name in enumerate([None, *self.names], -1)}
+        by_level = {level: slots[name] for level, name in self.levels.items()}
+        return {"names": self.names, "slots": by_level, "other_slot": slots[self.otherwise]}
 
 
 def _per_category(categories: Sequence[Category], result: Callable[[Column, Column], Column]) -> Column:
-    """An array of ``result(lookup, slot)``. One loop serves all the columns, which keeps plans small."""
+    """An array of ``result(names, slot)``. One loop serves all the columns, which keeps plans small."""
 
-    def apply(level: Column, lookup: Column) -> Column:
-        known = F.coalesce(lookup.slots[level], lookup.other_slot)
-        return result(lookup, F.when(level.isNull(), lookup.width).otherwise(known))
+    def slot(level: Column, lookup: Column) -> Column:
+        return F.when(level.isNull(), -1).otherwise(F.coalesce(lookup.slots[level], lookup.other_slot))
 
     levels = F.expr(f"array({', '.join(quoted(category.column) for category in categories)})")
     lookups = constant([category.lookup() for category in categories], f"array<{LOOKUP}>")
-    return F.zip_with(levels.cast("array<string>"), lookups, apply)
+    return F.zip_with(lookups["names"], F.zip_with(levels.cast("array<string>"), lookups, slot), result)
+
+
+def _indicators(names: Column, slot: Column) -> Column:
+    return F.transform(names, lambda _, place: F.when(place == slot, 1.0).otherwise(0.0))
 
 
 def _vector(parts: Sequence[Number] | Sequence[Category]) -> Column:
     if isinstance(parts[0], Number):
         return F.array(*(number.value() for number in parts))
-    return F.flatten(_per_category(parts, lambda c, slot: F.slice(c.pattern, c.width + 1 - slot, c.width)))
+    return F.flatten(_per_category(parts, _indicators))
 
 
 @dataclass(frozen=True)
@@ -114,7 +109,7 @@ class Encoder:
 
     def readable(self) -> list[Column]:
         """The same features for people: the numbers, the ``indicators`` set, and the ``width``."""
-        names = _per_category(self.categories, lambda lookup, slot: F.get(lookup.names, slot))
+        names = _per_category(self.categories, lambda names, slot: F.get(names, slot))
         return [
             *(number.value() for number in self.numbers),
             F.array_compact(names).alias("indicators"),

@@ -16,18 +16,21 @@ def attach(
     keys: Sequence[str],
     how: str = "left",
     broadcast_rows: int = BROADCAST_ROWS,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup table that has at most one row, of bounded width, per key.
 
     The lookup is counted, and broadcast only if it is small; checkpoint it first if it is costly to
     compute. Otherwise both sides are shuffled, and each key that holds more than ``HOT_SHARE`` of
-    the rows is spread over ``SALTS`` groups, which each get a copy of its lookup row.
+    the rows is spread over ``SALTS`` groups, which each get a copy of its lookup row. Those keys are
+    looked for in ``keys_like``, if there is a table with the same keys that is cheaper to read.
     """
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), how)
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     fingerprint = F.xxhash64(*keys)
-    hot = rows.select(fingerprint.alias("key")).stat.freqItems(["key"], HOT_SHARE).first()[0]
+    seen = (rows if keys_like is None else keys_like).select(fingerprint.alias("key"))
+    [hot] = seen.stat.freqItems(["key"], HOT_SHARE).first()
     salts = F.when(fingerprint.isin(hot), SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -54,6 +54,6 @@ def sensed_traffic(positions: DataFrame) -> DataFrame:
         signal = F.col("signals")[(F.col("heading") + SIDES[side]) % len(HEADINGS)][side]
         return F.coalesce(F.get(F.lit(list(MOVES)), signal), F.lit("none")).alias(side)
 
-    return attach(vehicles.distinct(), junctions, JUNCTION_KEY).select(
+    return attach(vehicles.distinct(), junctions, JUNCTION_KEY, keys_like=vehicles).select(
         "run_id", "tick", "vehicle_id", *map(seen, SIDES)
     )

@@ -56,7 +56,7 @@ def scored_steps(steps: DataFrame, agents: DataFrame) -> DataFrame:
     deadlines = agent_settings(agents).select("agent_id", "enforce_deadline")
     expected = traffic.expected_reward(F.col("severity"), F.col("enforce_deadline"))
     return (
-        attach(valid.select(*STEP_KEY, *needed).distinct(), deadlines, ["agent_id"])
+        attach(valid.select(*STEP_KEY, *needed).distinct(), deadlines, ["agent_id"], keys_like=steps)
         .withColumn("expected_reward", expected)
         .select(
             *STEP_KEY,

@@ -11,15 +11,15 @@ from foldwise.sources.outputs import write_parquet
 from foldwise.storage import scratch_folder
 
 NEIGHBOURS = 5
-APPROXIMATE_REACH = 0.1
+APPROXIMATE_RECALL = 0.95
 
 
 def _training(spark: SparkSession, folder: str) -> Study:
     return CallFeatures.read(spark, folder).study((TRAIN_CALLS, "false"))
 
 
-def _neighbours(spark: SparkSession, folder: str, reach: float) -> DataFrame:
-    found = nearest_neighbours(CallFeatures.read(spark, folder).study(HOLDOUT), NEIGHBOURS, reach=reach)
+def _neighbours(spark: SparkSession, folder: str, recall: float) -> DataFrame:
+    found = nearest_neighbours(CallFeatures.read(spark, folder).study(HOLDOUT), NEIGHBOURS, recall=recall)
     return found.select("call_id", F.posexplode("neighbours").alias("index", "neighbour")).select(
         "call_id",
         (F.col("index") + 1).alias("place"),
@@ -30,12 +30,12 @@ def _neighbours(spark: SparkSession, folder: str, reach: float) -> DataFrame:
 
 def campaign_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five training calls most like each test call, exactly."""
-    return _neighbours(spark, folder, reach=1.0)
+    return _neighbours(spark, folder, recall=1.0)
 
 
 def campaign_neighbours_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly the same five, found in the test call's own cell and those that almost touch it."""
-    return _neighbours(spark, folder, APPROXIMATE_REACH)
+    """About 95% of the same neighbours, for a fraction of the comparisons."""
+    return _neighbours(spark, folder, APPROXIMATE_RECALL)
 
 
 def campaign_boundary_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,16 +7,20 @@ from foldwise.plans.segments.space import is_usable
 from foldwise.sources.deliveries import LINE_KEY, infer_schemas, load_lines, loaded_lines
 from foldwise.sources.schemas import CAMPAIGN_FEED, CSV_LINES, SPEND_FEED, TRIAL_FEED, Table
 from foldwise.sources.tables import read_table
-from foldwise.storage import scratch_folder
+from foldwise.storage import scratch_folder, spread
 from foldwise.streaming.files import load_line_stream
 from foldwise.streaming.landing import catch_up, deliveries
 
 REPLAY_BATCHES = 2
 
 
+def _lines(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
+    return read_table(spark, folder, CSV_LINES).where(F.col("feed") == feed.name)
+
+
 def _load(spark: SparkSession, folder: str, feed: Table, output: str | None) -> DataFrame:
     output = output or scratch_folder(spark, f"{feed.name}-files")
-    load_lines(read_table(spark, folder, CSV_LINES), feed, output)
+    load_lines(spread(_lines(spark, folder, feed), *LINE_KEY), feed, output)
     return loaded_lines(spark, feed, output)
 
 
@@ -34,7 +38,7 @@ def spend_file_load(spark: SparkSession, folder: str, output: str | None = None)
 
 def trial_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the trial files into a typed table, stopping and resuming between deliveries."""
-    lines = read_table(spark, folder, CSV_LINES).where(F.col("feed") == TRIAL_FEED.name)
+    lines = _lines(spark, folder, TRIAL_FEED)
     landing, output = scratch_folder(spark, "lines"), scratch_folder(spark, "trial-files")
     for stream in deliveries(lines, CSV_LINES, F.col("file_id"), landing, REPLAY_BATCHES):
         catch_up(load_line_stream(stream, TRIAL_FEED, output))
@@ -43,4 +47,4 @@ def trial_file_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Column names, types and shape of every delivered file, from its whole content."""
-    return infer_schemas(read_table(spark, folder, CSV_LINES))
+    return infer_schemas(spread(read_table(spark, folder, CSV_LINES), *LINE_KEY))

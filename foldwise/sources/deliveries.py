@@ -7,7 +7,7 @@ header of its file.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.text import parse, split_fields, without_carriage_return
+from foldwise.functions.text import is_record, parse, split_fields, without_carriage_return
 from foldwise.operators.columns import stacked
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import with_position
@@ -45,16 +45,20 @@ def _has_text() -> Column:
 def parse_lines(lines: DataFrame, feed: Table) -> DataFrame:
     """The feed's record lines with ``accepted`` and typed fields, which are null if it is false."""
     records = lines.where((F.col("feed") == feed.name) & (F.col("line_no") != 1) & _has_text())
-    fields = {name: F.get("_fields", place) for place, name in enumerate(feed.columns)}
-    accepted = F.size("_fields").eqNullSafe(len(fields))
-    for name, field in fields.items():
-        accepted &= field.isNull() | F.isnotnull(name)
+    values, in_range = {}, ["_spelled_right"]
+    for place, (name, data_type) in enumerate(feed.columns.items()):
+        field = f"get(_fields, {place})"
+        values[name] = F.expr(f"nullif({field}, '')" if data_type == "string" else f"try_cast({field} AS {data_type})")
+        if data_type in ("bigint", "double"):
+            in_range.append(f"(abs(double({name})) < double('Infinity') OR {field} = '') IS TRUE")
+    line = F.col("_line")
     return (
-        records.withColumn("_fields", split_fields(without_carriage_return("raw_line"), feed.separator))
-        .withColumns({name: parse(field, feed.columns[name]) for name, field in fields.items()})
-        .withColumn("accepted", accepted)
-        .withColumns({name: F.when(F.col("accepted"), F.col(name)) for name in fields})
-        .select(*LINE_KEY, "accepted", *fields, "raw_line")
+        records.withColumn("_line", without_carriage_return("raw_line"))
+        .withColumn("_spelled_right", is_record(line, feed.columns.values(), feed.separator))
+        .withColumn("_fields", split_fields(line, feed.separator))
+        .withColumns(values)
+        .withColumn("accepted", F.expr(" AND ".join(in_range)))
+        .selectExpr(*LINE_KEY, "accepted", *(f"if(accepted, {name}, NULL) AS {name}" for name in values), "raw_line")
     )
 
 
@@ -88,7 +92,7 @@ def loaded_lines(spark: SparkSession, feed: Table, folder: str) -> DataFrame:
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Name, type and missing count of every column of every file, judged on all its records."""
-    line = without_carriage_return("raw_line")
+    lines, line = lines.withColumn("line", without_carriage_return("raw_line")), F.col("line")
     fields = F.when(F.col("semicolons"), split_fields(line, ";")).otherwise(split_fields(line, ","))
     headers = checkpointed(
         lines.where((F.col("line_no") == 1) & _has_text())
@@ -96,7 +100,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .select("file_id", "semicolons", fields.alias("names"))
     )
     layouts = headers.dropna().select("file_id", "semicolons", F.size("names").alias("width"))
-    value = F.col("value")
+    value = F.nullif("value", F.lit(""))
     record = F.when(F.size("fields") == F.col("width"), F.col("fields"))
     evidence = (
         attach(lines.where((F.col("line_no") != 1) & _has_text()), layouts, ["file_id"], "inner")
@@ -114,7 +118,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     return (
         headers.select("file_id", F.posexplode("names").alias("place", "name"))
         .join(evidence, ["file_id", "place"], "left")
-        .fillna({"records": 0, "filled": 0, "name": ""})
+        .fillna({"records": 0, "filled": 0})
         .select(
             "file_id",
             (F.col("place") + 1).alias("position"),

@@ -44,10 +44,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """A file scan with at least one partition per core. A large input has that and is left alone."""
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Before costly work on each row: repartition a scan so small that most cores would stay idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() > cores / 2 else scan.repartition(cores, *keys)
 
 
 def _on_file_system(spark: SparkSession, location: str) -> tuple:

@@ -165,4 +165,4 @@ def test_quoted_fields_survive_a_round_trip(spark, records):
 
     lines = column(spark, [",".join(map(written, record)) for record in records], "string")
     found = [row[0] for row in lines.select(split_fields(F.col("x"), ",")).collect()]
-    assert found == [[field or None for field in record] for record in records]
+    assert found == records
