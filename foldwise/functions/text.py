@@ -46,9 +46,7 @@ def place_among(column: str, words: Sequence[str]) -> Column:
 
 
 def parse(field: Column, data_type: str) -> Column:
-    """Text as bigint, double, boolean or string; null unless it is spelled as one and in range."""
-    if data_type == "string":
-        return field
+    """Text as bigint, double or boolean; null unless it is spelled as one and in range."""
     value = F.when(_is_wholly(field, _SPELLINGS[data_type]), field.try_cast(data_type))
     return finite(value) if data_type == "double" else value
 

@@ -48,7 +48,7 @@ def _grids(tiled: DataFrame, cells: Cells) -> DataFrame:
     """Per ``node`` of the tree, the weights of its stand-ins by grid point and cluster."""
     return checkpointed(
         work_groups(tiled, *TILE)
-        .applyInPandas(partial(_grid_weights, cells), "node int, slot int, weight double")
+        .applyInPandas(lambda tile: _grid_weights(cells, tile), "node int, slot int, weight double")
         .groupBy("node", "slot")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("node")
@@ -101,4 +101,5 @@ def distance_sums(places: DataFrame) -> DataFrame:
     near = wanted.where("near").join(points.drop("part").toDF("node", "values"), "node")
     far = attach(wanted.where("NOT near"), _grids(tiled, cells), ["node"], "inner", BROADCAST_GRIDS)
     meetings = work_groups(tiled, *TILE).cogroup(work_groups(near.unionByName(far), *TILE))
-    return meetings.applyInPandas(partial(_sum_tile, cells), "x double, y double, sums array<double>")
+    schema = "x double, y double, sums array<double>"
+    return meetings.applyInPandas(lambda tile, sources: _sum_tile(cells, tile, sources), schema)

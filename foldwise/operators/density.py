@@ -1,4 +1,7 @@
-"""The numbers behind histograms, scatter matrices and density curves."""
+"""The numbers behind histograms, scatter matrices and density curves.
+
+Only the range and spread of each column are broadcast or collected.
+"""
 
 import math
 from collections.abc import Iterator, Sequence

@@ -35,7 +35,10 @@ def level_frequencies(tables: Mapping[str, DataFrame], columns: Sequence[str]) -
 
 
 def level_mismatch(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The levels found in only one of two tables, with each table's number of levels there."""
+    """The levels found in only one of two tables, with each table's number of levels there.
+
+    Levels may be as many as rows, so only those two numbers per column are broadcast.
+    """
 
     def rows_in(split: str) -> Column:
         return F.sum(F.when(F.col("split") == split, F.col("rows"))).alias(split)

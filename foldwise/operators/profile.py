@@ -1,4 +1,7 @@
-"""First looks at a table: its columns, their distributions and their correlations."""
+"""First looks at a table: its columns, their distributions and their correlations.
+
+Whatever is broadcast or collected here has one row per column, or per pair of columns.
+"""
 
 from collections.abc import Sequence
 from functools import reduce

@@ -101,13 +101,12 @@ def shuffled_split(
     return Split(placed, dict(counts - Counter(quotas)))
 
 
-def consecutive_fold(position: Column, size: Column, folds: int) -> Column:
-    """Fold 1 to ``folds`` over consecutive positions; earlier folds take the remainder."""
-    fold = F.lit(1)
-    for passed in range(1, folds):
-        start = passed * F.floor(size / folds) + F.least(size % folds, F.lit(passed))
-        fold += (position >= start).cast("int")
-    return fold
+def consecutive_fold(position: str, size: int, folds: int) -> Column:
+    """Fold 1 to ``folds`` over ``size`` consecutive positions; earlier folds take the remainder."""
+    short, longer_folds = divmod(size, folds)
+    if_long = f"{position} div {short + 1}"
+    if_short = f"({position} - {longer_folds}) div {max(short, 1)}"
+    return F.expr(f"int(greatest({if_long}, {if_short})) + 1")
 
 
 def dealt_fold(position: Column, folds: int) -> Column:
@@ -117,9 +116,7 @@ def dealt_fold(position: Column, folds: int) -> Column:
 
 def with_consecutive_folds(rows: DataFrame, order: Column | str, folds: int) -> DataFrame:
     """Add each row's ``position`` in the order, and its ``fold``."""
-    numbered = with_position(rows, [order])
-    size = F.lit(numbered.count())
-    return numbered.withColumn("fold", consecutive_fold(F.col("position"), size, folds))
+    return with_position(rows, [order]).withColumn("fold", consecutive_fold("position", rows.count(), folds))
 
 
 def fold_by_order(rows: DataFrame, order: Column, folds: int) -> Column:

@@ -16,6 +16,7 @@ from foldwise.operators.density import pair_density
 from foldwise.operators.encoding import Encoder, Number, TooManyLevels, one_hot, standardised, with_indicator_lists
 from foldwise.operators.profile import correlations, describe
 from foldwise.operators.splits import Split, balanced_weight, dealt_fold, shuffled_split
+from foldwise.running import side_by_side
 from foldwise.sources.outputs import write_features
 from foldwise.sources.schemas import CAMPAIGN_CALLS
 from foldwise.sources.tables import read_table
@@ -66,8 +67,8 @@ class CallFeatures:
         calls = eligible_calls(spark, folder).withColumn("campaign", F.log("campaign"))
         measures, split = numeric_columns(calls, NOT_FEATURES), split_calls(calls)
         split = replace(split, rows=checkpointed(split.rows))
-        numbers = {name: standardised(rows, measures) for name, rows in split.parts.items()}
-        return cls(split, numbers, text_columns(calls))
+        numbers = side_by_side(spark, lambda rows: standardised(rows, measures), split.parts.values())
+        return cls(split, dict(zip(split.parts, numbers)), text_columns(calls))
 
     @cached_property
     def encoders(self) -> dict[str, Encoder]:

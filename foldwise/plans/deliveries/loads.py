@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.plans.segments.space import is_usable
-from foldwise.sources.deliveries import LINE_KEY, infer_schemas, load_lines, loaded_lines
+from foldwise.sources.deliveries import LINE_KEY, infer_schemas, load_lines, loaded_lines, read_lines
 from foldwise.sources.schemas import CAMPAIGN_FEED, CSV_LINES, SPEND_FEED, TRIAL_FEED, Table
 from foldwise.sources.tables import read_table
-from foldwise.storage import scratch_folder, spread
+from foldwise.storage import matching_paths, scratch_folder, spread
 from foldwise.streaming.files import load_line_stream
 from foldwise.streaming.landing import catch_up, deliveries
 
@@ -15,6 +15,9 @@ REPLAY_BATCHES = 2
 
 
 def _lines(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
+    """The lines of the raw files in a sub-folder named after the feed, or else its rows of the line table."""
+    if matching_paths(spark, f"{folder}/{feed.name}"):
+        return read_lines(spark, f"{folder}/{feed.name}", feed)
     return read_table(spark, folder, CSV_LINES).where(F.col("feed") == feed.name)
 
 

@@ -1,5 +1,7 @@
 """Queries over the step log and the position log."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def steps_and_agents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     return read_table(spark, folder, CAB_STEPS), read_table(spark, folder, CAB_AGENTS)
 
 
-def replayed_steps(spark: SparkSession, folder: str):
+def replayed_steps(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
     """The step log as a stream, yielded once for each span of ``received_at`` that has landed."""
     arrival = F.col("received_at").cast("timestamp")
     steps = read_table(spark, folder, CAB_STEPS)

@@ -1,5 +1,6 @@
 """Queries on what buyers spend: distributions, outliers and principal directions."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
 
@@ -81,7 +82,7 @@ def spend_projection(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("buyer_id", "kept", *DIMENSIONS).withColumns(space.amounts())
 
 
-def tracked_buyers(spark: SparkSession, folder: str, positions=TRACKED_POSITIONS) -> DataFrame:
+def tracked_buyers(spark: SparkSession, folder: str, positions: Sequence[int] = TRACKED_POSITIONS) -> DataFrame:
     """The buyers at chosen row positions, in the order asked for, with their place in the plane."""
     space = SpendSpace.read(spark, folder)
     found = space.place(rows_at(space.buyers, ["buyer_id"], positions))

@@ -5,14 +5,16 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Table:
-    """``key`` names the column that is numbered by row order when a CSV file comes without it.
+    """A table's columns and types, and what its CSV files may leave out or call otherwise.
 
-    ``aliases`` maps header names, in lower case, to the columns that they stand for.
+    An absent ``key`` column is numbered by row order, and an absent ``file_key`` is taken from the file's
+    name. ``aliases`` maps header names, in lower case, to the columns that they stand for.
     """
 
     name: str
     columns: dict[str, str]
     key: str | None = None
+    file_key: str | None = None
     separator: str = ","
     aliases: dict[str, str] = field(default_factory=dict)
 
@@ -124,7 +126,7 @@ CAB_STEPS = Table(
         ("arrived", "boolean"),
     ),
 )
-CAB_TRIALS = Table("cab_trials", {"agent_id": "bigint"} | TRIAL_FEED.columns)
+CAB_TRIALS = Table("cab_trials", {"agent_id": "bigint"} | TRIAL_FEED.columns, file_key="agent_id")
 CAB_POSITIONS = Table(
     "cab_positions",
     _columns(

@@ -43,6 +43,12 @@ def file_order(metadata: str = "_metadata") -> dict[str, Column]:
     return {"_file": F.col(f"{metadata}.file_path"), "_place": place}
 
 
+def _file_number() -> Column:
+    """17 for a file called ``17.csv``; for any other name, a hash of the path."""
+    named = F.regexp_extract("_metadata.file_name", r"^(\d+)\.csv", 1).try_cast("bigint")
+    return F.coalesce(named, F.xxhash64("_metadata.file_path"))
+
+
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """CSV files as text columns under the table's names, in lower case and without dots."""
     rows = spark.read.csv(path, sep=table.separator, **CSV_READ_OPTIONS)
@@ -50,6 +56,8 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     names = [table.aliases.get(name, name) for name in plain]
     if len(set(names)) < len(names):
         raise InputError(f"two headers in {path} stand for the same column")
+    if table.file_key and table.file_key not in names:
+        return rows.select("*", _file_number()).toDF(*names, table.file_key)
     if table.key is None or table.key in names:
         return rows.toDF(*names)
     order = file_order()

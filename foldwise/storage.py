@@ -64,9 +64,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this package without installing it. Call before making Python tasks."""
     with _SETUP:
-        location = f"{shared_folder(spark)}/{__package__}.zip"
-        if location in _SHIPPED:
+        if spark.sparkContext.applicationId in _SHIPPED:
             return
+        location = f"{shared_folder(spark)}/{__package__}.zip"
         package, archive = Path(__file__).parent, io.BytesIO()
         # A package that is itself inside an archive came through --py-files and is there already.
         if package.is_dir():
@@ -77,7 +77,7 @@ def ship_library(spark: SparkSession) -> None:
             with closing(files.create(path)) as stream:
                 stream.write(archive.getvalue())
             spark.sparkContext.addPyFile(location)
-        _SHIPPED.add(location)
+        _SHIPPED.add(spark.sparkContext.applicationId)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

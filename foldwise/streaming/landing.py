@@ -4,6 +4,8 @@ The jobs in this package return a configured ``DataStreamWriter``. Start it with
 it running, or hand it to :func:`catch_up` from a scheduler.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,7 +26,7 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def deliveries(rows: DataFrame, table: Table, arrival: Column, folder: str, count: int):
+def deliveries(rows: DataFrame, table: Table, arrival: Column, folder: str, count: int) -> Iterator[DataFrame]:
     """Land a stored table in ``count`` spans of ``arrival``, yielding the stream after each.
 
     This backfills a streaming job from history in the order in which the history came in.

@@ -130,6 +130,15 @@ def test_overlapping_rounds_cost_little_accuracy_and_stop_on_patience(spark, lat
         assert settings.error(predicted, target[fit::2]).mean() == pytest.approx(fast.best_errors[fit])
 
 
+@pytest.mark.parametrize(
+    ("curve", "tolerance", "expected"),
+    [([9, 5, 5, 5, 1], 0, (2, 4)), ([9, 5, 5, 4, 4], 0, (4, 6)), ([9, 5, 4.9, 4.8, 1], 1, (4, 4))],
+)
+def test_best_and_last_round_of_an_error_curve(curve, tolerance, expected):
+    best, end = Boosting(patience=2, tolerance=tolerance).standing(np.array(curve, float)[:, None])
+    assert (*best, *end) == expected
+
+
 def test_stumps_equal_round_by_round_boosting(spark, lattice):
     features, labels = lattice[0], (lattice[1] > 0.8) * 1
     study = study_of(spark, features, labels, ALL_ROWS)

@@ -16,7 +16,7 @@ from foldwise.plans.driving import sql
 from foldwise.plans.driving.steps import steps_and_agents, trial_log_export
 from foldwise.plans.driving.values import action_value_report
 from foldwise.plans.experiments.searches import fold_score_sheet
-from foldwise.sources.deliveries import load_lines, loaded_lines, read_lines
+from foldwise.sources.deliveries import loaded_lines
 from foldwise.sources.outputs import UpsertTable, current_path, read_written_csv, write_csv
 from foldwise.sources.schemas import BUYER_SPEND, CAB_STEPS, CAB_TRIALS, CAMPAIGN_CALLS, CLAIMS_TEST, SPEND_FEED
 from foldwise.sources.tables import InputError, read_table
@@ -95,6 +95,15 @@ def test_exported_trial_logs_are_ordered_and_feed_the_trial_report(spark, odd, t
     assert sorted(refused["agent_id"]) == trials.index[trials < 10].tolist() != []
 
 
+def test_trial_logs_without_an_agent_column_belong_to_their_files(spark, tmp_path):
+    logs = tmp_path / "cab_trials.csv"
+    logs.mkdir()
+    for name in ("17.csv", "tuned.csv"):
+        (logs / name).write_text(",".join(list(CAB_TRIALS.columns)[1:]) + '\n1,True,{},9,4,1.5,"{0: 5, 1: 0}",1\n')
+    trials = frame(expand_trials(read_table(spark, str(tmp_path), CAB_TRIALS)))
+    assert 17 in set(trials["agent_id"]) and trials["good"].tolist() == [5, 5]
+
+
 def test_value_reports_open_with_a_banner(spark, tiny, tmp_path):
     blocks = frame(action_value_report(spark, tiny, str(tmp_path)), "block")
     for agent_id, own in blocks.groupby("agent_id"):
@@ -105,14 +114,14 @@ def test_value_reports_open_with_a_banner(spark, tiny, tmp_path):
 
 @pytest.mark.parametrize("streamed", [False, True])
 def test_delivered_files_are_loaded_once(spark, tmp_path, streamed):
-    landing, output = tmp_path / "landing", str(tmp_path / "loaded")
+    landing, output = tmp_path / "spend", str(tmp_path / "loaded")
     landing.mkdir()
 
     def load():
         if streamed:
             catch_up(load_new_files(spark, str(landing), SPEND_FEED, output))
         else:
-            load_lines(read_lines(spark, str(landing), SPEND_FEED), SPEND_FEED, output)
+            assert main(["load-spend", str(tmp_path), output]) == 0
 
     # The broken line is made up for the test.
     (landing / "a.csv").write_bytes(f"{SPEND_HEADER}\r\n1,1,10,1,1,1,1,1\r\n\n1,1,broken\r\n".encode())
