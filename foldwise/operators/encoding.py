@@ -183,12 +183,13 @@ def with_indicator_lists(
 
 
 def common_levels(
-    tables: Mapping[str, DataFrame], columns: Sequence[str]
+    tables: Mapping[str, DataFrame], columns: Sequence[str], trust_equal_counts: bool = False
 ) -> dict[str, list[Category]]:
     """For each table, categories that lead to the same, bounded set of indicators.
 
     Columns that one level dominates in the first table are dropped. Each table's rare levels merge
-    into ``RARE_LEVEL``, and a level that some table then lacks gets no indicator. Fewer than 100
+    into ``RARE_LEVEL``, and a level that some table then lacks gets no indicator, unless
+    ``trust_equal_counts`` is set and all tables have equally many levels in that column. Fewer than 100
     levels per column can be other than rare, which bounds what is collected.
     """
     merged = F.when(F.col("rare"), RARE_LEVEL).otherwise(F.col("level"))
@@ -200,7 +201,9 @@ def common_levels(
             dominated.add(column)
 
     def category(split: str, column: str) -> Category:
-        shared = set.intersection(*(levels[other, column] for other in tables))
+        per_table = [levels[other, column] for other in tables]
+        trusted = trust_equal_counts and len(set(map(len, per_table))) == 1
+        shared = set.union(*per_table) if trusted else set.intersection(*per_table)
         names = {level: f"{column}_{level}" for level in sorted(shared)}
         known = {level: names.get(level) for level in sorted(levels[split, column])}
         return Category(column, list(names.values()), known, names.get(RARE_LEVEL))

@@ -106,14 +106,16 @@ class UpsertTable:
             rows = rows.unionByName(stored.join(rows, list(self.keys), "left_anti"))
         write_parquet(rows.withColumn("_edition", F.lit(edition)), self.folder, edition)
 
-    def read(self, spark: SparkSession, edition: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after an earlier edition."""
+    def read(self, spark: SparkSession, edition: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or was after an earlier edition; all of it, or ``only`` some distinct keys."""
         found = [e for e in editions(spark, self.folder) if edition is None or e[0] <= edition]
         if not found:
             raise InputError(f"nothing has been stored in {self.folder} yet")
         start = max((number for number, _ in found if number % self.snapshot_every == 0), default=0)
         changes = spark.read.parquet(*(path for number, path in found if number >= start))
         columns = changes.drop("_edition").columns
+        if only is not None:
+            changes = changes.join(only, list(self.keys), "left_semi")
         values = F.struct(*(name for name in columns if name not in self.keys))
         latest = changes.groupBy(*self.keys).agg(F.max_by(values, "_edition").alias("_latest"))
         return latest.select(*self.keys, "_latest.*").select(*columns)

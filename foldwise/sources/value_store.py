@@ -15,7 +15,7 @@ class ActionValueStore:
 
     ``states`` is the state table. ``steps`` holds the steps behind it, because a late step changes the
     weight of rewards that were already applied. ``spans`` says which trials of which agent each edition
-    of ``steps`` covers, so a merge reads history only as far back as its latest step reaches.
+    of ``steps`` covers, so a merge reads history only as far back as its late steps reach.
     """
 
     folder: str
@@ -42,7 +42,8 @@ class ActionValueStore:
             earlier = read_editions(spark, index, range(edition), spans.schema).drop("first")
             overlaps = earlier.join(spans.select("agent_id", "first"), "agent_id").where("last >= first")
             needed = {number for (number,) in overlaps.select("edition").distinct().collect()}
-            changed = revise(self.states(spark), read_editions(spark, ledger, needed, schema), arrived)
+            touched = self._states.read(spark, only=arrived.select(*STATE_KEY).distinct())
+            changed = revise(touched, read_editions(spark, ledger, needed, schema), arrived)
         self._states.upsert(changed, edition)
         return edition
 

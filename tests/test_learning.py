@@ -225,6 +225,12 @@ def test_rebalancing_treats_each_fit_on_its_own(spark, random):
         assert_array_equal([fit not in fits for fits in pool["trains"]], linked)
 
 
+def test_links_can_cost_the_majority_alone(spark):
+    study = study_of(spark, np.array([[0], [1], [5], [7]]), np.array([1, 0, 0, 0]), ALL_ROWS)
+    remaining = frame(rebalanced(study, majority_only=True).training, "row_id")
+    assert_array_equal(np.vstack(remaining["features"]), [[0], [5], [7]])
+
+
 def test_a_lone_minority_row_is_not_oversampled(spark, random):
     study = study_of(spark, random.normal(size=(20, 2)), np.eye(20)[0], ALL_ROWS)
     assert synthetic_rows(study).count() == 0

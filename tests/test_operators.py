@@ -136,6 +136,12 @@ def test_one_percent_is_rare_and_ninety_nine_is_not_dominant(spark):
     assert [row.features for row in probes.select(encoder.features()).collect()] == [[1, 0], [0, 1], [0, 1], [0, 0]]
 
 
+@pytest.mark.parametrize(("trusting", "expected"), [(False, ["x_A"]), (True, ["x_A", "x_B", "x_C"])])
+def test_levels_of_only_one_table(spark, trusting, expected):
+    tables = {"train": column(spark, "AB", "string"), "test": column(spark, "AC", "string")}
+    assert [category.names for [category] in common_levels(tables, ["x"], trusting).values()] == [expected] * 2
+
+
 def test_too_many_levels_are_refused(spark, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
     with pytest.raises(ValueError, match="too many"):
