@@ -1,9 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over words and word stems. Only terms whose presence says something about the label
-are dimensions; otherwise a text's neighbours would share its topic rather than its tone. The nearest examples
-by exact cosine come from a block-max inverted index. They vote with weights that fall with their distance, a
-logistic curve turns the votes into a probability, and they are returned as its evidence.
+Texts are TF-IDF vectors over words and word stems. Only terms that are clearly more common in toxic examples
+get a dimension; otherwise a text's neighbours would share its topic rather than its tone. One more dimension
+stands for the bulk of the text, so that one such term in a long text differs from one in a short text.
+
+The nearest examples by exact cosine come from a block-max inverted index. They vote with weights that fall with
+their distance, a logistic curve turns the votes into a probability, and they are returned as its evidence.
 """
 
 from dataclasses import dataclass
@@ -20,7 +22,7 @@ from foldwise.llm.corpus import sample_examples
 from foldwise.llm.logistic import Logistic
 from foldwise.llm.words import Words, over_texts
 
-STEM_BYTES = (4, 6)
+STEM_BYTES = range(3, 9)
 CALIBRATION_FOLDS = 4
 EVIDENCE = "array<struct<doc_id bigint, toxic boolean, similarity double>>"
 
@@ -38,20 +40,26 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 
 
 def term_counts(texts: pa.Array, vocabulary: HashLookup) -> SparseVectors:
-    """How often each text has each term of the vocabulary."""
-    width, cells = max(len(vocabulary.hashes), 1), []
-    for kind in _terms(texts):
+    """How often each text has each term of the vocabulary and, as one last term, its number of words."""
+    kinds, width, cells = _terms(texts), len(vocabulary.hashes) + 1, []
+    for kind in kinds:
         places, terms = vocabulary.find(kind.values)
         cells.append(kind.rows_at(places) * width + terms)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return SparseVectors(len(texts), cells // width, cells % width, counts)
+    cells, counts = np.unique(np.concatenate([*cells, np.arange(1, len(texts) + 1) * width - 1]), return_counts=True)
+    rows, terms = np.divmod(cells, width)
+    counts[terms == width - 1] = kinds[0].lengths
+    return SparseVectors(len(texts), rows, terms, counts)
 
 
 def tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
-    """Unit vectors of ``(1 + ln count) * idf``, without the terms whose ``idf`` is zero."""
-    used = idf[counts.terms] > 0
-    rows, terms = counts.rows[used], counts.terms[used]
-    weights = (1 + np.log(counts.weights[used])) * idf[terms]
+    """Unit vectors of ``(1 + ln count) * idf`` and the root of the number of words.
+
+    Terms whose ``idf`` is zero are left out, and a text that has no others gets no vector.
+    """
+    idfs = np.append(idf, 0)[counts.terms]
+    is_bulk = (counts.terms == len(idf)) & (np.bincount(counts.rows, idfs)[counts.rows] > 0)
+    weights = np.where(is_bulk, np.sqrt(counts.weights), (1 + np.log(np.maximum(counts.weights, 1))) * idfs)
+    rows, terms, weights = (values[weights > 0] for values in (counts.rows, counts.terms, weights))
     return SparseVectors(counts.size, rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
@@ -102,13 +110,14 @@ class ToxicityModel:
 
 
 def _association(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """The G statistic of a term that so many of the toxic and of the clean examples have."""
+    """The G statistic of a term that so many of the toxic and of the clean examples have; 0 if it leans clean."""
 
     def log_likelihood(yes: Column, no: Column) -> Column:
         return sum(F.coalesce(part * F.log(F.try_divide(part, yes + no)), F.lit(0.0)) for part in (yes, no))
 
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
-    return 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(all_clean)))
+    together = log_likelihood(F.lit(all_toxic), F.lit(all_clean))
+    return F.when(toxic * all_clean > clean * all_toxic, 2 * (apart - together)).otherwise(0.0)
 
 
 def _telling_terms(
@@ -148,7 +157,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     neighbours: int = 15,
-    max_examples: int = 30_000,
+    max_examples: int = 20_000,
     max_terms: int = 4096,
     min_association: float = 16.0,
 ) -> ToxicityModel:
@@ -179,7 +188,7 @@ def fit_toxicity(
 
     def indexed_without(fold: int) -> Examples:
         kept = np.flatnonzero(folds != fold)
-        index = BlockMaxIndex(tf_idf(counts.take(kept), idfs[fold]), len(vocabulary.hashes))
+        index = BlockMaxIndex(tf_idf(counts.take(kept), idfs[fold]), len(vocabulary.hashes) + 1)
         return Examples(vocabulary, idfs[fold], index, doc_ids[kept], toxic[kept])
 
     unseen = (
