@@ -51,14 +51,14 @@ def term_counts(texts: pa.Array, vocabulary: HashLookup) -> SparseVectors:
     return SparseVectors(len(texts), rows, terms, counts)
 
 
-def tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
-    """Unit vectors of ``(1 + ln count) * idf`` and the root of the number of words.
+def _has_telling_term(counts: SparseVectors, idf: np.ndarray) -> np.ndarray:
+    return np.bincount(counts.rows, np.append(idf, 0)[counts.terms], counts.size) > 0
 
-    Terms whose ``idf`` is zero are left out, and a text that has no others gets no vector.
-    """
-    idfs = np.append(idf, 0)[counts.terms]
-    is_bulk = (counts.terms == len(idf)) & (np.bincount(counts.rows, idfs)[counts.rows] > 0)
-    weights = np.where(is_bulk, np.sqrt(counts.weights), (1 + np.log(np.maximum(counts.weights, 1))) * idfs)
+
+def tf_idf(counts: SparseVectors, idf: np.ndarray, wanted: np.ndarray) -> SparseVectors:
+    """For the ``wanted`` texts, unit vectors of ``(1 + ln count) * idf`` and the root of the number of words."""
+    weights = (1 + np.log(np.maximum(counts.weights, 1))) * np.append(idf, 0)[counts.terms]
+    weights = np.where(counts.terms == len(idf), np.sqrt(counts.weights), weights) * wanted[counts.rows]
     rows, terms, weights = (values[weights > 0] for values in (counts.rows, counts.terms, weights))
     return SparseVectors(counts.size, rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
@@ -74,7 +74,8 @@ class Examples:
     toxic: np.ndarray
 
     def nearest(self, texts: pa.Array, k: int) -> pa.Array:
-        rows, found, similarity = self.index.nearest(tf_idf(term_counts(texts, self.vocabulary), self.idf), k)
+        counts = term_counts(texts, self.vocabulary)
+        rows, found, similarity = self.index.nearest(tf_idf(counts, self.idf, _has_telling_term(counts, self.idf)), k)
         return nested(rows, len(texts), doc_id=self.doc_ids[found], toxic=self.toxic[found], similarity=similarity)
 
     def with_evidence(self, docs: DataFrame, k: int) -> DataFrame:
@@ -187,9 +188,11 @@ def fit_toxicity(
     counts = SparseVectors(len(table), *cells)
 
     def indexed_without(fold: int) -> Examples:
-        kept = np.flatnonzero(folds != fold)
-        index = BlockMaxIndex(tf_idf(counts.take(kept), idfs[fold]), len(vocabulary.hashes) + 1)
-        return Examples(vocabulary, idfs[fold], index, doc_ids[kept], toxic[kept])
+        # Examples without a telling term all have the same vector, so only the first few can be neighbours.
+        is_plain = (folds != fold) & ~_has_telling_term(counts, idfs[fold])
+        wanted = (folds != fold) & ~(is_plain & (is_plain.cumsum() > neighbours))
+        index = BlockMaxIndex(tf_idf(counts, idfs[fold], wanted), len(vocabulary.hashes) + 1)
+        return Examples(vocabulary, idfs[fold], index, doc_ids, toxic)
 
     unseen = (
         indexed_without(fold).with_evidence(examples.where(F.col("fold") == fold), neighbours) for fold in left_out[:-1]
