@@ -19,6 +19,7 @@ from foldwise.llm.arrays import Ragged, run_starts
 from foldwise.llm.logistic import Logistic, sigmoid, with_intercept
 from foldwise.llm.optimiser import Adam
 from foldwise.llm.words import Words, over_texts, shingles
+from foldwise.storage import checkpointed
 
 # Kinds of bytes whose shares of a text are signals.
 BYTE_KINDS = {
@@ -67,8 +68,9 @@ def _signals(texts: pa.Array) -> pa.Array:
 
 
 def with_signals(docs: DataFrame) -> DataFrame:
-    """Add ``signals``: the square roots of the ``SIGNALS`` of the whole ``text``, or null if it has no words."""
-    return docs.withColumn("signals", over_texts(docs.sparkSession, _signals, "array<double>"))
+    """Add ``text_hash`` and ``signals``: the roots of the ``SIGNALS`` of the whole ``text``, null without words."""
+    signals = over_texts(docs.sparkSession, _signals, "array<double>")
+    return docs.withColumns({"text_hash": F.xxhash64("text"), "signals": signals})
 
 
 @dataclass(frozen=True)
@@ -83,15 +85,11 @@ class QualityModel:
         return rows.withColumn("score", F.coalesce(self.classifier.probability(F.col("signals")), F.lit(0.0)))
 
 
-def _draw() -> Column:
-    return F.xxhash64("signals")
-
-
 def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The signals of at most ``size`` rows, and whether each row is in the even half."""
-    drawn = rows.select("signals", _draw().alias("draw")).orderBy("draw").limit(size).collect()
+    drawn = rows.orderBy("text_hash").limit(size).collect()
     signals = np.array([row.signals for row in drawn]).reshape(-1, len(SIGNALS))
-    return signals, np.array([row.draw % 2 == 0 for row in drawn], bool)
+    return signals, np.array([row.text_hash % 2 == 0 for row in drawn], bool)
 
 
 def _unscaled(weights: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> Logistic:
@@ -140,13 +138,13 @@ def minimise_risk(
 
 
 def fit_quality(trusted: DataFrame, web: DataFrame, max_rows: int = 20_000, prior: float | None = None) -> QualityModel:
-    """Learn from two tables with ``signals``: texts known to be good, and texts of the corpus to be filtered.
+    """Learn from two tables :func:`with_signals`: texts known to be good, and texts of the corpus to be filtered.
 
     The weights are fitted to at most ``max_rows`` rows of each. Unless it is given, the prior is estimated over
-    all of the web. Texts without words teach nothing, and texts with equal signals, such as copies, count
-    once. If either table has nothing to teach, every text with words scores 0.5.
+    all of the web. Texts without words teach nothing, and copies of a text count once.
+    If either table has nothing to teach, every text with words scores 0.5.
     """
-    trusted, web = (rows.select("signals").dropna().distinct() for rows in (trusted, web))
+    trusted, web = (checkpointed(rows.select("text_hash", "signals").dropna().distinct()) for rows in (trusted, web))
     (good, even), (mixed, _) = _sample(trusted, max_rows), _sample(web, max_rows)
     if not len(good) or not len(mixed):
         return QualityModel(Logistic(np.zeros(len(SIGNALS) + 1)), 0.5 if prior is None else prior)
@@ -158,5 +156,5 @@ def fit_quality(trusted: DataFrame, web: DataFrame, max_rows: int = 20_000, prio
         weights = Logistic.fit(np.vstack([good[even], mixed]), known, penalty=1.0).weights
         weights[0] += math.log(len(mixed) / max(even.sum(), 1))
         likeness = _unscaled(weights, centre, spread).probability(F.col("signals"))
-        prior = estimate_prior(trusted.where(_draw() % 2 != 0), web, likeness)
+        prior = estimate_prior(trusted.where("text_hash % 2 != 0"), web, likeness)
     return QualityModel(_unscaled(minimise_risk(good, mixed, prior), centre, spread), prior)

@@ -75,7 +75,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probability of being good, learned from those labelled good and from no other label."""
-    rows = checkpointed(with_signals(read_table(spark, sf_dir, DOCUMENTS)).select("doc_id", "signals"))
+    rows = checkpointed(with_signals(read_table(spark, sf_dir, DOCUMENTS)).select("doc_id", "text_hash", "signals"))
     web = rows.where(~_label_held_out())
     trusted = web.join(read_table(spark, sf_dir, LABELS).where("quality = 1"), "doc_id", "left_semi")
     return fit_quality(trusted, web).score(rows).select(*_verdict(GOOD_FROM))
