@@ -147,9 +147,10 @@ class VoronoiJoin:
         """What :meth:`_assign` gives for all blocks of these regions."""
         sets, _ = split_by_keys(sets, members, F.col("doc_id"))
         members = members.withColumn("blocks", self.sizes.blocks()).drop("members", "mass", "divisible")
+        lot = F.xxhash64("region", "doc_id")
         on_trial = (
-            members.groupBy("region", "blocks", F.pmod(F.xxhash64("region", "doc_id"), F.lit(self.sizes.pivots)))
-            .agg(F.min(F.struct("oddness", "doc_id", "size", "marks")).alias("best"))
+            members.groupBy("region", "blocks", F.pmod(lot, F.lit(self.sizes.pivots)))
+            .agg(F.min_by(F.struct("oddness", "doc_id", "size", "marks"), F.struct("oddness", lot)).alias("best"))
             .select("region", "best.*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
         )
         dealt = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).drop("blocks")
