@@ -68,10 +68,10 @@ def scored_steps(steps: DataFrame, agents: DataFrame) -> DataFrame:
     )
 
 
-def trial_inputs(steps: DataFrame, *more: str) -> DataFrame:
-    """Every step once, narrowed to what :func:`trial_totals` reads and the columns in ``more``."""
+def trial_inputs(steps: DataFrame) -> DataFrame:
+    """Every step once, narrowed to what :func:`trial_totals` reads."""
     needed = ("severity", "epsilon", "deadline", "reward", "arrived")
-    return with_severity(steps).select(*STEP_KEY, *needed, *more).dropDuplicates([*STEP_KEY, *more])
+    return with_severity(steps).select(*STEP_KEY, *needed).dropDuplicates(list(STEP_KEY))
 
 
 def trial_totals(inputs: DataFrame) -> DataFrame:

@@ -54,5 +54,5 @@ def stream_trial_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the steps into running totals per trial, stopping and resuming between batches."""
     store = scratch_folder(spark, "trial-totals")
     for steps in replayed_steps(spark, folder):
-        catch_up(keep_trial_totals(steps, store, memory="3 days"))
+        catch_up(keep_trial_totals(steps, store))
     return totals_table(store).read(spark).drop("initial_deadline", "epsilon")

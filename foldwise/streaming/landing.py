@@ -16,9 +16,9 @@ from foldwise.sources.schemas import Table
 FILES_PER_BATCH = 10_000
 
 
-def landed(spark: SparkSession, folder: str, table: Table, files: int = FILES_PER_BATCH) -> DataFrame:
+def landed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(folder)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(folder)
 
 
 def catch_up(job: DataStreamWriter) -> None:

@@ -1,7 +1,6 @@
 """Tables that follow the stream of driving steps."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.operators.steps import TRIAL_KEY, trial_inputs, trial_totals
@@ -13,20 +12,13 @@ def totals_table(folder: str) -> UpsertTable:
     return UpsertTable(f"{folder}/totals", TRIAL_KEY)
 
 
-def keep_trial_totals(steps: DataFrame, folder: str, memory: str | None = None) -> DataStreamWriter:
+def keep_trial_totals(steps: DataFrame, folder: str) -> DataStreamWriter:
     """Keep :func:`totals_table` current. Repeats count once, and late steps always count.
 
-    Without ``memory`` the key of every step stays in the state store, and files may come in any
-    order. If they come in order of ``received_at``, give a span such as ``"3 days"`` to forget older
-    keys. That loses nothing: a late step has a new ``received_at``, and only a repeat has an old one.
+    The key of every step stays in the state store. There is no watermark, so files may come in any order.
     """
-    if memory is None:
-        distinct = trial_inputs(steps)
-    else:
-        stamped = steps.withColumn("received_at", F.col("received_at").cast("timestamp"))
-        distinct = trial_inputs(stamped.withWatermark("received_at", memory), "received_at")
     return (
-        trial_totals(distinct)
+        trial_totals(trial_inputs(steps))
         .writeStream.outputMode("update")
         .foreachBatch(totals_table(folder).upsert)
         .option("checkpointLocation", f"{folder}/progress")
