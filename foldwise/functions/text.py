@@ -76,6 +76,21 @@ def split_fields(line: Column, separator: str) -> Column:
     )
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, as it does where a quoted field crosses its start or end."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def opens_field(line: Column, separator: str) -> Column:
+    """Whether a line is a well-quoted start of a record that ends inside a quoted field."""
+    return split_fields(F.concat(line, F.lit('"')), separator).isNotNull()
+
+
+def closes_field(line: Column, separator: str) -> Column:
+    """Whether a line begins inside a quoted field and is a well-quoted end of its record."""
+    return split_fields(F.concat(F.lit('"'), line), separator).isNotNull()
+
+
 def is_record(line: Column, data_types: Iterable[str], separator: str) -> Column:
     """Whether a line has one well-quoted field per type, each empty or spelled as its type is."""
     mark = re.escape(separator)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.text import has_open_quote
 from foldwise.operators.ordering import with_position
 from foldwise.sources.schemas import Table
 from foldwise.storage import matching_paths
@@ -10,14 +11,20 @@ from foldwise.storage import matching_paths
 # Quotes are escaped by doubling. Naming a null marker that never occurs makes the reader keep a
 # quoted empty field as the empty string, while a bare one is still null.
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\x00", "enforceSchema": False}
+# How other tools spell a missing number, in lower case.
+MISSING_MARKS = ("", "na", "n/a", "nan", "null", "none")
 
 
 class InputError(ValueError):
-    """An input table, or one of its columns, is missing or ambiguous."""
+    """An input table, or one of its columns, is missing, ambiguous or of the wrong type."""
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The declared columns of ``<name>.parquet``, or else ``<name>.csv``; each may be a folder."""
+    """The declared columns of ``<name>.parquet``, or else ``<name>.csv``; each may be a folder.
+
+    Columns of another type are converted, ``20473.0`` to a whole number for instance. A value that does not fit
+    its column is an error, never a silent null.
+    """
     path = f"{folder}/{table.name}"
     if matching_paths(spark, f"{path}.parquet"):
         rows = spark.read.parquet(f"{path}.parquet")
@@ -30,11 +37,27 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
         return rows
     if missing := [name for name in table.columns if name not in found]:
         raise InputError(f"table {table.name} lacks the columns {', '.join(missing)}")
-    typed = (
-        name if found[name] == data_type else f"try_cast({name} AS {data_type}) AS {name}"
-        for name, data_type in table.columns.items()
-    )
-    return rows.selectExpr(*typed)
+    foreign = {name: data_type for name, data_type in table.columns.items() if found[name] != data_type}
+    _refuse_misfits(rows, foreign, table.name)
+    return rows.select(*(_converted(name, foreign[name]) if name in foreign else name for name in table.columns))
+
+
+def _converted(name: str, data_type: str) -> Column:
+    if data_type != "bigint":
+        return F.expr(f"try_cast({name} AS {data_type}) AS {name}")
+    exact = f"try_cast({name} AS decimal(38, 18))"
+    return F.expr(f"if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL) AS {name}")
+
+
+def _refuse_misfits(rows: DataFrame, types: dict[str, str], table: str) -> None:
+    def misfit(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.when(_converted(name, types[name]).isNull() & ~F.lower(F.trim(text)).isin(*MISSING_MARKS), text)
+
+    figures = [F.struct(F.count(misfit(name)), F.min(misfit(name))) for name in types]
+    for name, (count, example) in zip(types, rows.agg(*figures).first() if types else ()):
+        if count:
+            raise InputError(f"{table}.{name} has {count} values that are not {types[name]}, such as {example[:80]!r}")
 
 
 def file_order(metadata: str = "_metadata") -> dict[str, Column]:
@@ -50,8 +73,12 @@ def _file_number() -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """CSV files as text columns under the table's names, in lower case and without dots."""
-    rows = spark.read.csv(path, sep=table.separator, **CSV_READ_OPTIONS)
+    """CSV files as text columns under the table's names, in lower case and without dots.
+
+    Large files are split among tasks, unless a quoted field has a line break: then each is read in one piece.
+    """
+    breaks = not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
+    rows = spark.read.csv(path, sep=table.separator, multiLine=breaks, **CSV_READ_OPTIONS)
     plain = (header.lower().replace(".", "_") for header in rows.columns)
     names = [table.aliases.get(name, name) for name in plain]
     if len(set(names)) < len(names):
