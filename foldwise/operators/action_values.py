@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.draws import pick, uniform
 from foldwise.functions.numeric import is_finite
 from foldwise.functions.text import place_among
-from foldwise.functions.traffic import LIGHTS, MOVES, is_valid_step
+from foldwise.functions.traffic import LIGHTS, MOVES, SEVERITY_COUNTS, is_valid_step, severity
 from foldwise.functions.vectors import constant
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import SLICE, in_slices
@@ -160,6 +160,38 @@ def assign_actions(steps: DataFrame, agents: DataFrame, states: DataFrame) -> Da
     )
 
 
+def audit_policy(steps: DataFrame, states: DataFrame) -> DataFrame:
+    """Per agent of a state table, the shares of its logged steps in which its best actions earn each severity.
+
+    Tied actions share a step equally. Steps are counted by situation first, which leaves at most 512 per agent.
+    """
+    traffic, count = ("light", "oncoming", "from_left", "from_right"), F.col("steps")
+    usable = steps.where(is_valid_step() & is_finite("reward"))
+    situations = (
+        usable.select(*STEP_KEY, _state_number(), *traffic, (severity() == 0).alias("lawful"))
+        .distinct()
+        .groupBy(*STATE_KEY, *traffic)
+        .agg(F.count("*").alias("steps"), F.count_if("lawful").alias("lawful"))
+    )
+    judged = (
+        situations.join(best_actions(states), list(STATE_KEY))
+        .select("*", F.posexplode("best").alias("choice", "action_taken"))
+        .withColumn("severity", severity())
+    )
+    once, level = F.col("choice") == 0, F.col("severity")
+    total = F.sum(F.when(once, count))
+    return judged.groupBy("agent_id").agg(
+        total.alias("steps"),
+        F.size(F.collect_set("state")).cast("bigint").alias("states"),
+        F.size(F.collect_set(F.when(level > 0, F.col("state")))).cast("bigint").alias("unsafe_states"),
+        *(
+            (F.sum(F.when(level == number, count / F.size("best")).otherwise(0.0)) / total).alias(name)
+            for number, name in enumerate(SEVERITY_COUNTS)
+        ),
+        (F.sum(F.when(once, F.col("lawful"))) / total).alias("logged_good"),
+    )
+
+
 def report_blocks(states: DataFrame) -> DataFrame:
     """Each state as a text ``block``: a line for the state, then one per action with its value."""
 

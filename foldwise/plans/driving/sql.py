@@ -1,8 +1,21 @@
 """The driving queries in DuckDB SQL, written the plain way: whole-group windows and self-joins."""
 
+from foldwise.functions.traffic import SEVERITY_COUNTS
+
 _MOVES = "('none', 'forward', 'left', 'right')"
 _STATE = "agent_id, waypoint, light, oncoming, from_left"
 
+_SEVERITY = """CASE
+    WHEN NOT valid THEN NULL
+    WHEN light = 'red' AND action_taken IN ('forward', 'left')
+        AND 'forward' IN (from_left, from_right) THEN 4
+    WHEN light = 'red' AND action_taken = 'left' AND oncoming = 'right' THEN 4
+    WHEN light = 'red' AND action_taken IN ('forward', 'left') THEN 2
+    WHEN light = 'green' AND action_taken = 'left' AND oncoming IN ('forward', 'right') THEN 3
+    WHEN light = 'red' AND action_taken = 'right' AND from_left = 'forward' THEN 3
+    WHEN light = 'green' AND action_taken = 'none' AND oncoming != 'left' THEN 1
+    ELSE 0 END"""
+
 _STEPS = f"""
 checked AS (
     SELECT DISTINCT *, coalesce(
@@ -11,16 +24,7 @@ checked AS (
         false) AS valid
     FROM cab_steps),
 steps AS (
-    SELECT *, CASE
-        WHEN NOT valid THEN NULL
-        WHEN light = 'red' AND action_taken IN ('forward', 'left')
-            AND 'forward' IN (from_left, from_right) THEN 4
-        WHEN light = 'red' AND action_taken = 'left' AND oncoming = 'right' THEN 4
-        WHEN light = 'red' AND action_taken IN ('forward', 'left') THEN 2
-        WHEN light = 'green' AND action_taken = 'left' AND oncoming IN ('forward', 'right') THEN 3
-        WHEN light = 'red' AND action_taken = 'right' AND from_left = 'forward' THEN 3
-        WHEN light = 'green' AND action_taken = 'none' AND oncoming != 'left' THEN 1
-        ELSE 0 END AS severity
+    SELECT *, {_SEVERITY} AS severity
     FROM checked),
 agents AS (
     SELECT agent_id, coalesce(learning, false) AS learning, enforce_deadline,
@@ -101,6 +105,18 @@ GREEDY_POLICY = f"""
 WITH best AS (FROM ({ACTION_VALUES}) QUALIFY q = max(q) OVER (PARTITION BY {_STATE}))
 SELECT {_STATE}, action, q, (count(*) OVER (PARTITION BY {_STATE}))::INTEGER AS tied FROM best"""
 
+POLICY_SAFETY_AUDIT = f"""
+WITH {_STEPS},
+replaced AS (
+    SELECT steps.* EXCLUDE (action_taken, severity), severity AS logged, action AS action_taken, 1 / tied AS weight
+    FROM steps JOIN ({GREEDY_POLICY}) USING ({_STATE}) WHERE valid AND isfinite(reward)),
+judged AS (SELECT *, {_SEVERITY} AS severity FROM replaced)
+SELECT agent_id, count(DISTINCT (testing, trial, tick)) AS steps, count(DISTINCT ({_STATE})) AS states,
+    count(DISTINCT ({_STATE})) FILTER (severity > 0) AS unsafe_states,
+    {", ".join(f"sum(if(severity = {n}, weight, 0)) / sum(weight) AS {name}" for n, name in enumerate(SEVERITY_COUNTS))},
+    sum(if(logged = 0, weight, 0)) / sum(weight) AS logged_good
+FROM judged GROUP BY agent_id"""
+
 ACTION_VALUE_REPORT = f"""
 SELECT {_STATE},
     replace(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foldwise.operators.action_values import (
     STATE_KEY,
     assign_actions,
+    audit_policy,
     best_actions,
     learning_steps,
     replay,
@@ -41,6 +42,12 @@ def greedy_policy(spark: SparkSession, folder: str) -> DataFrame:
     return spelled_out(best_actions(_states(spark, folder)).select(*STATE_KEY, *choices))
 
 
+def policy_safety_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How lawfully each agent's learned policy would drive in its logged situations, next to how it did drive."""
+    steps, _ = steps_and_agents(spark, folder)
+    return audit_policy(steps, _states(spark, folder))
+
+
 def action_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Choose an action for every logged situation, exploring at the rate that was in force."""
     return assign_actions(*steps_and_agents(spark, folder), _states(spark, folder))
