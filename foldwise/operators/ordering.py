@@ -43,6 +43,16 @@ def with_position(
     )
 
 
+def with_place(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], group_size: str | None = None
+) -> DataFrame:
+    """Add each row's ``place``, from 1, in its group of non-null keys; and the group's size, if that is named."""
+    placed = with_position(rows, [*by, *order], "place")
+    groups = checkpointed(placed.groupBy(*by).agg(F.min("place").alias("_first"), F.count("*").alias("_size")))
+    sizes = [F.col("_size").alias(group_size)] if group_size else []
+    return attach(placed, groups, by).select(*rows.columns, F.expr("place - _first + 1 AS place"), *sizes)
+
+
 def with_rank(rows: DataFrame, score: Column, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher score, so that ties share a rank."""
     placed = with_position(rows.withColumn("_score", score), [F.desc("_score"), *rows.columns], name)

@@ -7,16 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.columns import finite_values
+from foldwise.operators.joins import attach
+from foldwise.operators.ordering import with_place
 from foldwise.operators.quantiles import exact_quantiles
-from foldwise.storage import small_table
+from foldwise.storage import checkpointed, small_table
 
 # How many interquartile ranges beyond the quartiles the fences stand.
 FENCE_REACH = 1.5
 # A whisker still reaches a value that rounding has pushed just past a fence.
 WHISKER_SLACK = 1e-12
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _fence_pair(q1: float, q3: float) -> tuple[float, float]:
+def _fence_pair[Value: (float, Column)](q1: Value, q3: Value) -> tuple[Value, Value]:
     return q1 - FENCE_REACH * (q3 - q1), q3 + FENCE_REACH * (q3 - q1)
 
 
@@ -55,28 +58,37 @@ class Fences:
         return flagged.select(key, F.inline("outside"), F.size("outside").alias("flags"))
 
 
+def _whiskers(value: Column, slack: float) -> list[Column]:
+    """Aggregates over rows that have the ``q1`` and ``q3`` of their box."""
+    lower, upper = _fence_pair(F.col("q1"), F.col("q3"))
+    below, above = value < lower - slack, value > upper + slack
+    inside = F.when(~below & ~above, value)
+    return [
+        F.min(inside).alias("low_whisker"),
+        F.max(inside).alias("high_whisker"),
+        F.count_if(below).alias("low_outliers"),
+        F.count_if(above).alias("high_outliers"),
+    ]
+
+
 def box_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures of a box plot per column: quartiles, whiskers and the counts beyond them."""
-    boxes = small_table(
-        rows.sparkSession,
-        [
-            (columns.index(name), name, q1, median, q3, *_fence_pair(q1, q3))
-            for name, (q1, median, q3) in exact_quantiles(rows, columns).items()
-        ],
-        "column_no int, column_name string, q1 double, median double, q3 double,"
-        " lower double, upper double",
-    )
-    value = F.col("value")
-    below, above = value < F.col("lower") - WHISKER_SLACK, value > F.col("upper") + WHISKER_SLACK
-    inside = F.when(~below & ~above, value)
-    return (
-        finite_values(rows, columns)
-        .join(F.broadcast(boxes), "column_no")
-        .groupBy("column_name", "q1", "median", "q3")
-        .agg(
-            F.min(inside).alias("low_whisker"),
-            F.max(inside).alias("high_whisker"),
-            F.count_if(below).alias("low_outliers"),
-            F.count_if(above).alias("high_outliers"),
-        )
-    )
+    found = [(columns.index(name), name, *quartiles) for name, quartiles in exact_quantiles(rows, columns).items()]
+    boxes = small_table(rows.sparkSession, found, "column_no int, column_name string, q1 double, median double, q3 double")
+    boxed = finite_values(rows, columns).join(F.broadcast(boxes), "column_no")
+    return boxed.groupBy("column_name", *QUARTILES).agg(*_whiskers(F.col("value"), WHISKER_SLACK))
+
+
+def grouped_boxes(rows: DataFrame, by: Sequence[str], column: str, slack: float = WHISKER_SLACK) -> DataFrame:
+    """The same figures, and the count ``n``, of a finite column in any number of groups of any size."""
+    placed = with_place(rows, by, [column, *rows.drop(*by, column).columns], group_size="n")
+    value, rank = F.col(column), F.col("place") - 1
+
+    def quantile(share: float) -> Column:
+        wanted = share * (F.col("n") - 1)
+        below, above = (F.max(F.when(rank == end(wanted), value)) for end in (F.floor, F.ceil))
+        return below + (wanted - F.floor(wanted)) * (above - below)
+
+    boxes = placed.groupBy(*by, "n").agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
+    boxed = attach(placed.drop("n"), checkpointed(boxes), by)
+    return boxed.groupBy(*by, "n", *QUARTILES).agg(*_whiskers(value, slack))

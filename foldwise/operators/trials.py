@@ -52,14 +52,14 @@ def progress_curves(expanded: DataFrame) -> DataFrame:
         **{name: F.try_divide(name, "steps") for name in SEVERITY_COUNTS},
     }
     training = expanded.where(~F.col("testing"))
-    accepted = attach(training, too_short_logs(expanded), ["agent_id"], "left_anti")
+    accepted = attach(training, checkpointed(too_short_logs(expanded)), ["agent_id"], "left_anti")
     curves = checkpointed(
         with_rolling_means(accepted, ["agent_id"], ["trial"], values, ROLLING_TRIALS)
         .select("agent_id", "trial", "epsilon", "alpha", *values)
         .withColumn("bad", 1 - F.col("good"))
     )
     peaks = curves.groupBy("agent_id").agg(F.max("bad").alias("peak_bad"))
-    return attach(curves, peaks, ["agent_id"])
+    return attach(curves, checkpointed(peaks), ["agent_id"])
 
 
 def _safety_grade() -> Column:

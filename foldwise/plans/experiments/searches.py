@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import finite_sum, is_finite
 from foldwise.operators import scores
+from foldwise.operators.outliers import grouped_boxes
 from foldwise.sources.outputs import write_csv
 from foldwise.sources.schemas import FOLD_SCORES
 from foldwise.sources.tables import read_table
@@ -30,6 +31,12 @@ def fold_score_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fold_score_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """The box-plot figures of each candidate's fold scores, to compare how much they spread."""
+    fits = _validation_fits(spark, folder, "score").where(is_finite("score"))
+    return grouped_boxes(fits, CANDIDATE_KEY, "score", 10.0**-scores.SCORE_DECIMALS).withColumnRenamed("n", "folds")
+
+
 def fold_score_sheet(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A row per candidate and a column per fold and the test, also written to ``score_sheet``."""
     logged = read_table(spark, folder, FOLD_SCORES)

@@ -48,6 +48,17 @@ SELECT search_id, model, candidate, count(score) AS folds, count(*) - count(scor
     coalesce(sum(fit_seconds) FILTER (isfinite(fit_seconds)), 0) AS total_seconds
 FROM {_FITS} WHERE fold >= 1 GROUP BY ALL"""
 
+FOLD_SCORE_BOXES = f"""
+WITH boxed AS (
+    SELECT *, quantile_cont(score, 0.25) OVER box AS q1, median(score) OVER box AS median,
+        quantile_cont(score, 0.75) OVER box AS q3,
+        score < q1 - 1.5 * (q3 - q1) - 1e-9 AS below, score > q3 + 1.5 * (q3 - q1) + 1e-9 AS above
+    FROM {_FITS} WHERE fold >= 1 AND score IS NOT NULL WINDOW box AS (PARTITION BY search_id, model, candidate))
+SELECT search_id, model, candidate, count(*) AS folds, q1, median, q3,
+    min(score) FILTER (NOT below) AS low_whisker, max(score) FILTER (NOT above) AS high_whisker,
+    count(*) FILTER (below) AS low_outliers, count(*) FILTER (above) AS high_outliers
+FROM boxed GROUP BY ALL"""
+
 FOLD_SCORE_SHEET = f"""
 SELECT search_id, model, candidate,
     {", ".join(f"max(score) FILTER (fold = {fold}) AS fold_{fold}" for fold in range(1, 11))},
