@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.plans.segments.space import is_usable
-from foldwise.sources.deliveries import LINE_KEY, infer_schemas, load_lines, loaded_lines, read_lines
+from foldwise.sources.deliveries import LINE_KEY, load_lines, loaded_lines, read_lines
+from foldwise.sources.inference import CsvFiles
+from foldwise.sources.outputs import write_parquet
 from foldwise.sources.schemas import CAMPAIGN_FEED, CSV_LINES, SPEND_FEED, TRIAL_FEED, Table
 from foldwise.sources.tables import read_table
 from foldwise.storage import matching_paths, scratch_folder, spread
@@ -14,16 +16,16 @@ from foldwise.streaming.landing import catch_up, deliveries
 REPLAY_BATCHES = 2
 
 
-def _lines(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
+def feed_lines(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
     """The lines of the raw files in a sub-folder named after the feed, or else its rows of the line table."""
     if matching_paths(spark, f"{folder}/{feed.name}"):
-        return read_lines(spark, f"{folder}/{feed.name}", feed)
+        return read_lines(spark, f"{folder}/{feed.name}", feed.name)
     return read_table(spark, folder, CSV_LINES).where(F.col("feed") == feed.name)
 
 
 def _load(spark: SparkSession, folder: str, feed: Table, output: str | None) -> DataFrame:
     output = output or scratch_folder(spark, f"{feed.name}-files")
-    load_lines(spread(_lines(spark, folder, feed), *LINE_KEY), feed, output)
+    load_lines(spread(feed_lines(spark, folder, feed), *LINE_KEY), feed, output)
     return loaded_lines(spark, feed, output)
 
 
@@ -41,13 +43,28 @@ def spend_file_load(spark: SparkSession, folder: str, output: str | None = None)
 
 def trial_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the trial files into a typed table, stopping and resuming between deliveries."""
-    lines = _lines(spark, folder, TRIAL_FEED)
+    lines = feed_lines(spark, folder, TRIAL_FEED)
     landing, output = scratch_folder(spark, "lines"), scratch_folder(spark, "trial-files")
     for stream in deliveries(lines, CSV_LINES, F.col("file_id"), landing, REPLAY_BATCHES):
         catch_up(load_line_stream(stream, TRIAL_FEED, output))
     return loaded_lines(spark, TRIAL_FEED, output)
 
 
+def _all_files(spark: SparkSession, folder: str) -> CsvFiles:
+    lines = spread(read_table(spark, folder, CSV_LINES), *LINE_KEY)
+    return CsvFiles(lines, {CAMPAIGN_FEED.name: CAMPAIGN_FEED.separator})
+
+
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Column names, types and shape of every delivered file, from its whole content."""
-    return infer_schemas(spread(read_table(spark, folder, CSV_LINES), *LINE_KEY))
+    return _all_files(spark, folder).schemas()
+
+
+def csv_typed_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load every delivered file under its inferred types, a row per field, and set bad lines aside.
+
+    Writes ``cells`` and ``quarantine``. :func:`~foldwise.sources.inference.read_any_csv` reads one file as a table.
+    """
+    output, files = output or scratch_folder(spark, "typed-files"), _all_files(spark, folder)
+    write_parquet(files.quarantine(), f"{output}/quarantine")
+    return write_parquet(files.typed_cells(), f"{output}/cells")

@@ -50,7 +50,7 @@ _FIRST_FITTING_TYPE = " ".join(
     for kind in ("bigint", "double", "boolean")
 )
 
-INFERRED_SCHEMAS = f"""
+_CELLS = f"""
 WITH split AS (
     SELECT file_id, line_no, if(first_feed = 'campaign', {_fields(";")}, {_fields(",")}) AS fields
     FROM {_LINES}
@@ -62,8 +62,18 @@ headers AS (
 cells AS (
     SELECT headers.*, line_no, fields[position] AS value
     FROM headers LEFT JOIN split
-        ON split.file_id = headers.file_id AND line_no != 1 AND len(fields) = width)
+        ON split.file_id = headers.file_id AND line_no != 1 AND len(fields) = width)"""
+
+INFERRED_SCHEMAS = f"""{_CELLS}
 SELECT file_id, position, replace(coalesce(name, ''), '.', '_') AS column_name,
     CASE {_FIRST_FITTING_TYPE} ELSE 'string' END AS inferred_type,
     count(line_no) AS records, count(line_no) - count(value) AS missing
 FROM cells GROUP BY file_id, position, name"""
+
+_VALUES = ", ".join(
+    f"if(inferred_type = '{kind}', value, NULL)::{kind} AS {kind}_value" for kind in ("bigint", "double", "boolean", "string")
+)
+
+TYPED_CELLS = f"""
+SELECT file_id, line_no, position, column_name, inferred_type, {_VALUES}
+FROM ({_CELLS} FROM cells WHERE line_no IS NOT NULL) JOIN ({INFERRED_SCHEMAS}) USING (file_id, position)"""

@@ -7,20 +7,18 @@ header of its file.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.text import is_record, parse, split_fields, without_carriage_return
+from foldwise.functions.text import is_record, split_fields, without_carriage_return
 from foldwise.operators.columns import stacked
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import with_position
-from foldwise.sources.schemas import CAMPAIGN_FEED, Table
+from foldwise.sources.schemas import Table
 from foldwise.sources.tables import file_order
 from foldwise.storage import checkpointed, matching_paths
 
 LINE_KEY = ("file_id", "line_no")
-# From the narrowest to the widest; text that fits none of them is a string.
-INFERRED_TYPES = ("bigint", "double", "boolean")
 
 
-def numbered_lines(text: DataFrame, feed: Table) -> DataFrame:
+def numbered_lines(text: DataFrame, feed: str) -> DataFrame:
     """The line table of a text scan with its file order. A file's id is a hash of its path."""
     lines = text.select(F.xxhash64("_file").alias("file_id"), "_place", "value")
     placed = with_position(lines, ["file_id", "_place"])
@@ -28,23 +26,23 @@ def numbered_lines(text: DataFrame, feed: Table) -> DataFrame:
     return attach(placed, starts, ["file_id"]).select(
         "file_id",
         (F.col("position") - F.col("start") + 1).alias("line_no"),
-        F.lit(feed.name).alias("feed"),
+        F.lit(feed).alias("feed"),
         F.col("value").alias("raw_line"),
     )
 
 
-def read_lines(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
-    """The line table of all files in a folder. Large files are split among tasks."""
+def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The line table of a file, or of all files in a folder. Large files are split among tasks."""
     return numbered_lines(spark.read.text(folder, lineSep="\n").withColumns(file_order()), feed)
 
 
-def _has_text() -> Column:
+def has_text() -> Column:
     return ~F.col("raw_line").isin("", "\r")
 
 
 def parse_lines(lines: DataFrame, feed: Table) -> DataFrame:
     """The feed's record lines with ``accepted`` and typed fields, which are null if it is false."""
-    records = lines.where((F.col("feed") == feed.name) & (F.col("line_no") != 1) & _has_text())
+    records = lines.where((F.col("feed") == feed.name) & (F.col("line_no") != 1) & has_text())
     values, in_range = {}, ["_spelled_right"]
     for place, (name, data_type) in enumerate(feed.columns.items()):
         field = f"get(_fields, {place})"
@@ -62,14 +60,20 @@ def parse_lines(lines: DataFrame, feed: Table) -> DataFrame:
     )
 
 
-def _append_new(rows: DataFrame, path: str) -> None:
-    spark = rows.sparkSession
+def append_new(rows: DataFrame, path: str) -> None:
+    """Append the lines that a table does not hold yet.
+
+    Beside the table lies a list of the files that it has begun to take in. The table itself is read only if
+    one of those comes again.
+    """
+    spark, begun, files = rows.sparkSession, f"{path}_files", checkpointed(rows.select("file_id").distinct())
     if matching_paths(spark, path):
-        stored = spark.read.schema(rows.schema).parquet(path).select(*LINE_KEY)
-        # The range lets the scan skip older files by their Parquet statistics.
-        stored = stored.where(F.col("file_id").between(*rows.agg(F.min("file_id"), F.max("file_id")).first()))
-        same_files = attach(stored, rows.select("file_id").distinct(), ["file_id"], "left_semi")
-        rows = rows.join(same_files, list(LINE_KEY), "left_anti")
+        again = checkpointed(files.join(spark.read.schema(files.schema).parquet(begun), "file_id", "left_semi"))
+        lowest, highest = again.agg(F.min("file_id"), F.max("file_id")).first()
+        if lowest is not None:
+            stored = spark.read.schema(rows.schema).parquet(path).where(F.col("file_id").between(lowest, highest))
+            rows = rows.join(attach(stored.select(*LINE_KEY), again, ["file_id"], "left_semi"), list(LINE_KEY), "left_anti")
+    files.write.mode("append").parquet(begun)
     rows.write.mode("append").parquet(path)
 
 
@@ -79,8 +83,8 @@ def load_lines(lines: DataFrame, feed: Table, folder: str) -> None:
     Lines that are already there are left out, so a load can be rerun or resumed at any point.
     """
     parsed = checkpointed(parse_lines(lines, feed))
-    _append_new(parsed.where("accepted").select(*LINE_KEY, *feed.columns), f"{folder}/records")
-    _append_new(parsed.where("NOT accepted").select(*LINE_KEY, "raw_line"), f"{folder}/quarantine")
+    append_new(parsed.where("accepted").select(*LINE_KEY, *feed.columns), f"{folder}/records")
+    append_new(parsed.where("NOT accepted").select(*LINE_KEY, "raw_line"), f"{folder}/quarantine")
 
 
 def loaded_lines(spark: SparkSession, feed: Table, folder: str) -> DataFrame:
@@ -88,43 +92,3 @@ def loaded_lines(spark: SparkSession, feed: Table, folder: str) -> DataFrame:
     parts = {True: "records", False: "quarantine"}
     tables = {accepted: spark.read.parquet(f"{folder}/{name}") for accepted, name in parts.items()}
     return stacked(tables, "accepted").select(*LINE_KEY, "accepted", *feed.columns)
-
-
-def infer_schemas(lines: DataFrame) -> DataFrame:
-    """Name, type and missing count of every column of every file, judged on all its records."""
-    lines, line = lines.withColumn("line", without_carriage_return("raw_line")), F.col("line")
-    fields = F.when(F.col("semicolons"), split_fields(line, ";")).otherwise(split_fields(line, ","))
-    headers = checkpointed(
-        lines.where((F.col("line_no") == 1) & _has_text())
-        .withColumn("semicolons", F.col("feed") == CAMPAIGN_FEED.name)
-        .select("file_id", "semicolons", fields.alias("names"))
-    )
-    layouts = headers.dropna().select("file_id", "semicolons", F.size("names").alias("width"))
-    value = F.nullif("value", F.lit(""))
-    record = F.when(F.size("fields") == F.col("width"), F.col("fields"))
-    evidence = (
-        attach(lines.where((F.col("line_no") != 1) & _has_text()), layouts, ["file_id"], "inner")
-        .select("file_id", "width", fields.alias("fields"))
-        .select("file_id", F.posexplode(record).alias("place", "value"))
-        .groupBy("file_id", "place")
-        .agg(
-            F.count("*").alias("records"),
-            F.count(value).alias("filled"),
-            *(F.count(parse(value, kind)).alias(kind) for kind in INFERRED_TYPES),
-        )
-    )
-    filled = F.col("filled")
-    fitting = (F.when((filled > 0) & (F.col(kind) == filled), kind) for kind in INFERRED_TYPES)
-    return (
-        headers.select("file_id", F.posexplode("names").alias("place", "name"))
-        .join(evidence, ["file_id", "place"], "left")
-        .fillna({"records": 0, "filled": 0})
-        .select(
-            "file_id",
-            (F.col("place") + 1).alias("position"),
-            F.translate("name", ".", "_").alias("column_name"),
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-            "records",
-            (F.col("records") - filled).alias("missing"),
-        )
-    )

@@ -19,7 +19,7 @@ def load_new_files(spark: SparkSession, landing: str, feed: Table, folder: str)
     """The same for plain CSV files that arrive in a landing folder."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_lines(numbered_lines(batch.withColumns(file_order("origin")), feed), feed, folder)
+        load_lines(numbered_lines(batch.withColumns(file_order("origin")), feed.name), feed, folder)
 
     text = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).text(landing, lineSep="\n")
     job = text.selectExpr("value", "_metadata AS origin").writeStream.foreachBatch(load)
