@@ -6,8 +6,9 @@ import sys
 from collections.abc import Sequence
 
 from foldwise.plans.campaign.job import campaign_default_comparison, campaign_model_evaluation
-from foldwise.plans.claims.job import claim_cost_prediction
-from foldwise.plans.deliveries.loads import campaign_file_load, spend_file_load
+from foldwise.plans.campaign.ranking import campaign_call_ranking
+from foldwise.plans.claims.job import claim_cost_prediction, claim_tuned_scoring
+from foldwise.plans.deliveries.loads import campaign_file_load, csv_typed_load, spend_file_load
 from foldwise.plans.driving.steps import trial_log_export
 from foldwise.plans.driving.trials import trial_progress_report
 from foldwise.plans.driving.values import action_value_report
@@ -19,8 +20,10 @@ from foldwise.sources.tables import InputError
 
 JOBS = {
     "claims": claim_cost_prediction,
+    "claims-tuned": claim_tuned_scoring,
     "campaign": campaign_model_evaluation,
     "campaign-defaults": campaign_default_comparison,
+    "campaign-ranking": campaign_call_ranking,
     "segments": buyer_segmentation,
     "students": student_pass_prediction,
     "trial-report": trial_progress_report,
@@ -29,6 +32,7 @@ JOBS = {
     "score-sheet": fold_score_sheet,
     "load-calls": campaign_file_load,
     "load-spend": spend_file_load,
+    "load-any": csv_typed_load,
 }
 
 

@@ -1,4 +1,8 @@
-"""Expressions over feature vectors, which are plain ``array<double>`` columns."""
+"""Expressions over feature vectors.
+
+A feature vector is sparse: a struct of rising ``indices`` and their ``values``. All other features are 0, so
+its size does not depend on how many levels the encoded columns have.
+"""
 
 import json
 from collections.abc import Iterable
@@ -6,6 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldwise.functions.numeric import as_column
+
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal built in one call, not one per element. Catalyst folds it before running."""
@@ -25,10 +31,36 @@ def repeatable_mean(value: Column | str) -> Column:
     return vector_sum(F.sort_array(F.collect_list(value))) / F.count(value)
 
 
-def dot(features: Column | str, weights: Iterable[float]) -> Column:
-    return vector_sum(F.zip_with(features, vector(weights), lambda x, weight: x * weight))
+def sparse(indices: Column, values: Column) -> Column:
+    return F.struct(indices.alias("indices"), values.alias("values"))
+
+
+def from_array(values: Column | str) -> Column:
+    """The feature vector that holds all numbers of an array."""
+    return sparse(F.transform(values, lambda _, place: place), as_column(values).cast("array<double>"))
+
+
+def _value_at(features: Column, index: Column) -> Column:
+    return F.coalesce(F.get(features["values"], F.array_position(features["indices"], index).cast("int") - 1), F.lit(0.0))
+
+
+def to_array(features: Column | str, width: int) -> Column:
+    """A feature vector with its zeros written out."""
+    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda index: _value_at(as_column(features), index))
+
+
+def dot(features: Column | str, weights: Column) -> Column:
+    """The product of a feature vector with an array that has a weight for every feature."""
+    features = as_column(features)
+    return vector_sum(F.zip_with(features["indices"], features["values"], lambda index, x: x * weights[index]))
 
 
 def interpolate(start: Column | str, end: Column | str, gap: Column) -> Column:
-    """The point that lies the share ``gap`` of the way from one vector to another."""
-    return F.zip_with(start, end, lambda a, b: a + gap * (b - a))
+    """The point that lies the share ``gap`` of the way from one feature vector to another."""
+    ends = as_column(start), as_column(end)
+    indices = F.sort_array(F.array_union(*(features["indices"] for features in ends)))
+
+    def values_of(features: Column) -> Column:
+        return F.transform(indices, lambda index: _value_at(features, index))
+
+    return sparse(indices, F.zip_with(*map(values_of, ends), lambda a, b: a + gap * (b - a)))

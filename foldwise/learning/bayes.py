@@ -1,12 +1,12 @@
-"""Gaussian naive Bayes for two classes, from a single grouped aggregation."""
+"""Gaussian naive Bayes for two classes: one grouped aggregation to fit, column arithmetic to apply."""
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import constant, vector, vector_sum
 from foldwise.learning.study import Study
 
 # Every variance is raised by this share of the largest one, so that constant features do no harm.
@@ -21,25 +21,35 @@ class NaiveBayes:
     means: np.ndarray
     variances: np.ndarray
 
-    def outputs(self, fit: int, features: np.ndarray) -> np.ndarray:
-        negative, positive = (
-            (features - mean) ** 2 / variance + np.log(variance)
-            for mean, variance in zip(self.means[fit], self.variances[fit])
+    def expression(self, fit: Column, features: Column) -> Column:
+        """The log odds are quadratic in each feature, so zeros add only to the constant."""
+
+        def contrast(by_class: np.ndarray) -> np.ndarray:
+            return (by_class[:, 0] - by_class[:, 1]) / 2
+
+        with np.errstate(divide="ignore", invalid="ignore"):
+            priors = np.log(self.counts[:, 1] / self.counts[:, 0])
+        at_zero = priors + contrast(self.means**2 / self.variances + np.log(self.variances)).sum(1)
+        linear, square = (
+            constant(contrast(factor / self.variances).tolist(), "array<array<double>>")[fit]
+            for factor in (-2 * self.means, 1)
         )
-        with np.errstate(divide="ignore"):
-            prior = np.diff(np.log(self.counts[fit]))
-        return prior + (negative - positive).sum(1, keepdims=True) / 2
+        terms = F.zip_with(features["indices"], features["values"], lambda at, x: x * (linear[at] + x * square[at]))
+        return F.array(vector(at_zero)[fit] + vector_sum(terms))
 
 
 def fit_naive_bayes(study: Study) -> NaiveBayes:
-    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col("features")))
-    classes = study.rows.withColumn("fit", F.explode("trains")).groupBy("fit", "target").agg(summary)
-    counts = np.zeros((study.fits, 2))
+    cells = study.rows.select(F.explode("trains").alias("fit"), "target", "features").select(
+        "fit", F.col("target").cast("int"), F.inline(F.arrays_zip("features.indices", "features.values"))
+    )
+    found = cells.groupBy("fit", "target", "indices").agg(F.count("*"), F.avg("values"), F.var_pop("values"))
+    *place, filled, filled_means, filled_variances = (column.to_numpy() for column in found.toArrow().columns)
+    counts, place = study.class_counts, tuple(place)
     means, variances = np.zeros((2, study.fits, 2, study.width))
-    for fit, label, (count, mean, sample_variance) in classes.collect():
-        place = fit, int(label)
-        counts[place], means[place] = count, mean.toArray()
-        variances[place] = sample_variance.toArray() * (count - 1) / count
+    # The rows without an entry are a second group, of zeros.
+    share = filled / counts[place[:2]]
+    means[place] = share * filled_means
+    variances[place] = share * (filled_variances + (1 - share) * filled_means**2)
 
     priors = (counts / np.maximum(counts.sum(1, keepdims=True), 1))[:, :, None]
     between = (means - (priors * means).sum(1, keepdims=True)) ** 2

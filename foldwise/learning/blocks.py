@@ -18,15 +18,33 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from foldwise.running import side_by_side
 from foldwise.storage import shared_folder, ship_library
 
 FAN_IN = 16
-UPDATES_PER_CHECKPOINT = 10
+UPDATES_PER_CHECKPOINT = 25
+LARGEST_MATRIX_BYTES = 128 << 20
+
+
+def entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and value of every entry of an Arrow column of sparse vectors."""
+    indices, values = vectors.flatten()
+    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
+    return rows, indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
 def matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of equally long ``array<double>`` values as a matrix, without a copy."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), width)
+    """Such a column as a dense matrix."""
+    rows, features, values = entries(vectors)
+    dense = np.zeros((len(vectors), width))
+    dense[rows, features] = values
+    return dense
+
+
+def portions[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, width: int) -> Iterator[Rows]:
+    """Consecutive parts of some rows, each small enough to become a dense matrix of that width."""
+    step = max(1, LARGEST_MATRIX_BYTES // (8 * width))
+    return (rows[first : first + step] for first in range(0, len(rows), step))
 
 
 def list_column(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
@@ -51,17 +69,31 @@ def add(a, b):
     return [add(x, y) for x, y in zip(a, b, strict=True)] if isinstance(a, tuple | list) else a + b
 
 
+class Partition:
+    """The blocks of one partition, as its own task sees them. It makes passes just as :class:`Blocks` does."""
+
+    def __init__(self, blocks: list):
+        self._blocks = blocks
+
+    def total(self, measure: Callable, *arguments, merge: Callable = add):
+        return reduce(merge, (measure(block, *arguments) for block in self._blocks))
+
+    def update(self, change: Callable, keep: bool = True) -> None:
+        self._blocks = [change(block) for block in self._blocks]
+
+
 class Blocks:
     """The Arrow batches of a table, each converted once by ``unpack``. Use as a context manager.
 
     A lost block is rebuilt from the table, or from the latest checkpoint after :meth:`update`. An empty
-    table counts as one block without rows.
+    table counts as one block without rows. ``width`` is that of the matrices that ``unpack`` makes.
     """
 
-    def __init__(self, rows: DataFrame, unpack: Callable[[pa.RecordBatch], object], cache: bool = True):
+    def __init__(self, rows: DataFrame, unpack: Callable[[pa.RecordBatch], object], cache: bool = True, width: int = 1):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"block": [pickle.dumps(unpack(batch))]})
+                for portion in portions(batch, width):
+                    yield pa.record_batch({"block": [pickle.dumps(unpack(portion))]})
 
         self.spark = rows.sparkSession
         ship_library(self.spark)
@@ -78,12 +110,6 @@ class Blocks:
         for rdd in self._cached:
             rdd.unpersist()
 
-    def branch(self) -> "Blocks":
-        """The same blocks, for a user whose updates the others must not see."""
-        branch = copy.copy(self)
-        branch._cached = []
-        return branch
-
     def total(self, measure: Callable, *arguments, merge: Callable = add):
         """One pass: merge the results of ``measure(block, *arguments)`` over all blocks."""
 
@@ -116,16 +142,39 @@ class Blocks:
             self._cached.pop(0).unpersist()
         return merged
 
-    def update(self, change: Callable) -> None:
-        """Replace every block during the next pass, cutting the lineage now and then."""
-        self._rdd = self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(self._rdd)
-        self._no_rows = change(self._no_rows)
+    def update(self, change: Callable, keep: bool = True) -> None:
+        """Replace every block during the next pass, cutting the lineage now and then.
+
+        A change that is cheaper to repeat than to store need not be kept; each pass then applies it anew.
+        """
+        self._rdd, self._no_rows = self._rdd.map(change), change(self._no_rows)
+        if not keep:
+            return
+        self._cached.append(self._rdd.persist(StorageLevel.MEMORY_AND_DISK))
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             shared_folder(self.spark)
             self._rdd.checkpoint()
 
+    def solve_each(self, solver: Callable, problems: Iterable) -> list:
+        """Call ``solver(blocks, problem)`` for all problems side by side. None sees another's updates.
+
+        Every pass of a solver is a Spark job that merges the partitions' sums. If there is just one partition,
+        there is nothing to merge, so the solver is sent to it and makes the same passes there.
+        """
+
+        def across_partitions(problem):
+            branch = copy.copy(self)
+            branch._cached = []
+            with branch:
+                return solver(branch, problem)
+
+        def in_place(problem):
+            found = self._rdd.glom().filter(len).map(lambda blocks: solver(Partition(blocks), problem)).collect()
+            return found[0] if found else solver(Partition([self._no_rows]), problem)
+
+        return side_by_side(self.spark, across_partitions if self.partitions > 1 else in_place, problems)
+
 
 def solve_together(searches: Sequence[Generator], evaluate: Callable[[dict], Iterable]) -> list:
     """Run iterative searches in lockstep, so that they share each pass over the data.

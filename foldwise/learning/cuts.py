@@ -1,6 +1,7 @@
 """What the tree learners share: candidate cuts, sums per node and cut, and the choice of a cut."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -8,9 +9,10 @@ from foldwise.learning.blocks import Blocks
 from foldwise.learning.study import Block
 
 SKETCH_MARKS = 513
-NODES_PER_PRODUCT = 32
-# Single precision counts rows exactly up to here. Larger studies add their sums in double precision.
-SINGLE_PRECISION_ROWS = 1 << 22
+# Rows are expanded from their bits in chunks of about so many sides, which stay in the processor's cache.
+CHUNK_SIDES = 1 << 16
+# Gains that differ by less than this share are equal but for the order of their sums.
+TIE_TOLERANCE = 1e-9
 
 
 def row_draws(ids: np.ndarray, streams: np.ndarray) -> np.ndarray:
@@ -50,12 +52,11 @@ class Cuts:
 
     feature: np.ndarray
     threshold: np.ndarray
-    precision: type
 
     @classmethod
     def fit(cls, blocks: Blocks, bins: int) -> "Cuts":
         """Cut each feature between all its values if they are few, else at its quantiles."""
-        size, sketches = blocks.total(_sketch, merge=_merge_sketches)
+        _, sketches = blocks.total(_sketch, merge=_merge_sketches)
         cuts = [(0, -np.inf)]
         for feature, marks in enumerate(sketches):
             values = np.unique(marks)
@@ -65,8 +66,7 @@ class Cuts:
                 below = np.unique(np.searchsorted(values, quantiles))
             below = below[below < len(values) - 1]
             cuts += [(feature, middle) for middle in (values[below] + values[below + 1]) / 2]
-        precision = np.float32 if size <= SINGLE_PRECISION_ROWS else np.float64
-        return cls(*map(np.array, zip(*cuts)), precision)
+        return cls(*map(np.array, zip(*cuts)))
 
     def __len__(self) -> int:
         return len(self.feature)
@@ -75,33 +75,40 @@ class Cuts:
         """For each row and cut, 1 if the row passes and goes right, else 0."""
         return (features.take(self.feature, axis=1) > self.threshold).view(np.uint8)
 
+    def bits(self, features: np.ndarray) -> np.ndarray:
+        """The :meth:`sides`, eight to a byte."""
+        return np.packbits(self.sides(features), axis=1, bitorder="little")
+
     def compress(self, block: Block) -> Block:
         """The block with one bit per cut in place of its features."""
-        return block._replace(features=np.packbits(self.sides(block.features), axis=1))
+        return block._replace(features=self.bits(block.features))
 
     def expand(self, bits: np.ndarray) -> np.ndarray:
         """The :meth:`sides` of compressed features."""
-        return np.unpackbits(bits, axis=1, count=len(self))
+        return np.unpackbits(bits, axis=1, count=len(self), bitorder="little")
+
+    def sums(self, bits: np.ndarray, rows: np.ndarray, nodes: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+        """For ``size`` nodes, each kind of amount and each cut: the sum over the node's rows that pass the cut.
 
+        ``rows``, ``nodes`` and the columns of ``amounts`` belong together, and node -1 is left out. The rows
+        are sorted by node and each is added once, so the work does not grow with the number of nodes.
+        """
+        used = np.flatnonzero(nodes >= 0)
+        used = used[np.argsort(nodes[used].astype(np.min_scalar_type(size)), kind="stable")]
+        bits, nodes, amounts = bits.take(rows[used], axis=0), nodes[used], amounts.take(used, axis=1)
+        sums, step = np.zeros((size, len(amounts), len(self))), max(1, CHUNK_SIDES // len(self))
+        begins = np.diff(nodes, prepend=-1) > 0
+        begins[::step] = True
+        for node, (start, stop) in zip(nodes[begins].tolist(), pairwise([*np.flatnonzero(begins).tolist(), len(used)])):
+            if start % step == 0:
+                first, sides = start, self.expand(bits[start : start + step]).astype(float)
+            sums[node] += amounts[:, start:stop] @ sides[start - first : stop - first]
+        return sums
 
-def node_sums(sides: np.ndarray, nodes: np.ndarray, amounts: np.ndarray, wanted: tuple) -> np.ndarray:
-    """For each wanted node and each cut, two amounts summed over the node's rows that pass the cut.
 
-    ``sides`` is in single precision. ``nodes[tree, row]`` is where a row is, ``amounts[tree, :, row]``
-    its weight and weighted value, and ``wanted`` a pair of arrays: trees and nodes.
-    """
-    sums = np.empty((len(wanted[0]), 2, sides.shape[1]), np.float32)
-    for start in range(0, len(sums), NODES_PER_PRODUCT):
-        chunk = slice(start, start + NODES_PER_PRODUCT)
-        trees = wanted[0][chunk]
-        member = nodes[trees] == wanted[1][chunk, None].astype(nodes.dtype)
-        rows, first = np.flatnonzero(member.any(0)), trees.min()
-        nearby, passing = amounts[first : trees.max() + 1], sides
-        if len(rows) < 0.75 * len(sides):
-            member, nearby, passing = member.take(rows, 1), nearby.take(rows, 2), sides[rows]
-        spread = (nearby[trees - first] * member[:, None]).reshape(2 * len(trees), len(passing))
-        np.matmul(spread, passing, out=sums[chunk].reshape(len(spread), -1))
-    return sums
+def goes_right(bits: np.ndarray, rows: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """1 where a row of compressed features passes the cut given beside it, else 0."""
+    return bits.take(rows * bits.shape[1] + (cuts >> 3)) >> (cuts & 7) & 1
 
 
 def cut_gains(sums: np.ndarray, least_weight: float, penalty: float) -> np.ndarray:
@@ -110,5 +117,11 @@ def cut_gains(sums: np.ndarray, least_weight: float, penalty: float) -> np.ndarr
     other_weight, other_value = weight[:, :1] - weight, value[:, :1] - value
     right = value * value / (weight + penalty)
     gains = right + other_value * other_value / (np.abs(other_weight) + penalty) - right[:, :1]
-    gains[np.minimum(weight, other_weight) < least_weight] = -np.inf
+    gains[np.minimum(weight, other_weight) < least_weight * (1 - TIE_TOLERANCE)] = -np.inf
     return gains
+
+
+def first_best(gains: np.ndarray) -> np.ndarray:
+    """Each node's first cut with the highest gain, or 0 if no cut is allowed."""
+    highest = gains.max(1, keepdims=True)
+    return (gains >= highest - TIE_TOLERANCE * np.abs(highest)).argmax(1)

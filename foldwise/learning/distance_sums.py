@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import from_array
 from foldwise.learning.cells import Cells
 from foldwise.operators.joins import attach
 from foldwise.running import work_groups
@@ -87,11 +88,11 @@ def distance_sums(places: DataFrame) -> DataFrame:
 
     ``places`` has the distinct ``features`` x and y, with the ``counts`` of each cluster's points there.
     """
-    cells = Cells.fit(places, 2, min(CELL_POINTS, places.count() // 4))
+    cells = Cells.fit(places.select(from_array("features").alias("features")), 2, min(CELL_POINTS, places.count() // 4))
     leaves = np.flatnonzero(cells.child == 0)
     parts = zip(leaves, (cells.size[leaves] - 1) // CELL_POINTS + 1)
     tiled = checkpointed(
-        places.withColumn("cell", cells.leaf_of("features"))
+        places.withColumn("cell", cells.leaf_of(from_array("features")))
         .join(F.broadcast(small_table(places.sparkSession, parts, "cell int, parts int")), "cell")
         .withColumn("part", F.pmod(F.hash("features"), "parts"))
     )

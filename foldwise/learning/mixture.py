@@ -1,9 +1,10 @@
 """Gaussian mixtures with diagonal covariances, fitted by expectation maximisation.
 
 Several starts are first run to convergence on a grid summary, which costs one aggregation. The best is
-then refined on the points themselves, where few passes remain, shared by all mixture sizes.
+then refined on the points themselves, where few passes remain. Mixtures of different sizes are fitted side by side.
 """
 
+import logging
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,16 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import weighted_sum
-from foldwise.learning.blocks import Blocks, solve_together
+from foldwise.learning.blocks import Blocks, Partition, solve_together
 from foldwise.learning.grid import cell_arrays, grid_summary
 
+log = logging.getLogger(__name__)
+
 STARTS = 4
 SMALLEST_VARIANCE = 1e-6
-MAX_CYCLES = 200
-# A search ends when a cycle raises the mean log likelihood by less than this. Components beyond
-# the second often slide along nearly flat ridges, and would use up many passes at the finer setting.
+MAX_CYCLES = 500
+# A search ends when a cycle raises the mean log likelihood by less than this.
 TOLERANCE = 1e-9
-RIDGE_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,10 @@ def _step(parameters: np.ndarray) -> Generator:
 
 
 def _climb(parameters: np.ndarray) -> Generator:
-    """Take two steps, leap along their trend, and keep the leap if it pays (Varadhan and Roland 2008)."""
+    """Take two steps, leap along their trend, and keep the leap if it pays (Varadhan and Roland 2008).
+
+    Returns the likelihood, the parameters, and whether they have converged.
+    """
     for _ in range(MAX_CYCLES):
         before, once = yield from _step(parameters)
         likelihood, twice = yield from _step(once)
@@ -99,9 +103,9 @@ def _climb(parameters: np.ndarray) -> Generator:
         stride = np.clip(np.linalg.norm(move) / (np.linalg.norm(bend) + 1e-300), 1, 1000)
         leap = yield from _step(parameters + 2 * stride * move + stride**2 * bend)
         likelihood, parameters = leap if leap[0] >= likelihood else (likelihood, twice)
-        if likelihood - before < (TOLERANCE if len(parameters) <= 2 else RIDGE_TOLERANCE):
-            break
-    return likelihood, parameters
+        if likelihood - before < TOLERANCE:
+            return likelihood, parameters, True
+    return likelihood, parameters, False
 
 
 def _best_on_grid(counts: np.ndarray, means: np.ndarray, variances: np.ndarray, size: int) -> np.ndarray:
@@ -117,12 +121,17 @@ def _best_on_grid(counts: np.ndarray, means: np.ndarray, variances: np.ndarray,
     return max(found, key=lambda result: result[0])[1]
 
 
+def _fit(cells: tuple, blocks: Blocks | Partition, size: int) -> tuple:
+    return solve_together([_climb(_best_on_grid(*cells, size))], partial(blocks.total, _expect_all))[0]
+
+
 def fit_mixtures(points: DataFrame, columns: Sequence[str], sizes: Sequence[int]) -> list[Mixture]:
     """A mixture for each number of components, or none at all if there are no points."""
     cells = grid_summary(points, columns)
     if cells.empty:
         return []
-    searches = [_climb(_best_on_grid(*cell_arrays(cells), size)) for size in sizes]
     with Blocks(points.select(*columns), lambda batch: _powers(np.column_stack(batch.columns))) as blocks:
-        found = solve_together(searches, partial(blocks.total, _expect_all))
-    return [Mixture(columns, *_unpack(best[np.argsort(best[:, 1])])) for _, best in found]
+        found = blocks.solve_each(partial(_fit, cell_arrays(cells)), sizes)
+    for size in (size for size, (*_, converged) in zip(sizes, found) if not converged):
+        log.warning("the mixture of %d components has not converged in %d cycles", size, MAX_CYCLES)
+    return [Mixture(columns, *_unpack(best[np.argsort(best[:, 1])])) for _, best, _ in found]

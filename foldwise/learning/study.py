@@ -4,20 +4,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from foldwise.functions.vectors import constant
-from foldwise.learning.blocks import Blocks, list_column, matrix
+from foldwise.functions.vectors import constant, from_array
+from foldwise.learning.blocks import Blocks, list_column, matrix, portions
 from foldwise.storage import ship_library
 
 COLUMNS = ("row_id", "features", "target", "trains", "scores")
-SMALLEST_TASK_ROWS = 3_000
-LARGEST_TASK_BYTES = 128 << 20
+# Training rows lie in shards of bounded size. A small table gets a few more, so that several cores work on it.
+LARGEST_SHARD_BYTES = 128 << 20
+SMALL_SHARD_ROWS, MOST_SMALL_SHARDS = 3_000, 8
 # Matrix products differ in the last bit with a row's place in its batch; rounding hides that.
 PREDICTION_DECIMALS = 10
 
@@ -27,7 +29,14 @@ class Model(Protocol):
         """Predictions of one fit: a row per feature row and a column per candidate."""
 
 
-def _membership(fit_lists: pa.Array, fits: int) -> np.ndarray:
+@runtime_checkable
+class ColumnModel(Protocol):
+    def expression(self, fit: Column, features: Column) -> Column:
+        """The same as an array with an entry per candidate, for a model that needs no Python."""
+
+
+def membership(fit_lists: pa.Array, fits: int) -> np.ndarray:
+    """A column of fit numbers as a mask by fit and row."""
     member = np.zeros((fits, len(fit_lists)), bool)
     member[fit_lists.flatten().to_numpy(), fit_lists.value_parent_indices().to_numpy()] = True
     return member
@@ -48,8 +57,8 @@ class Block(NamedTuple):
             batch["row_id"].to_numpy(),
             matrix(batch["features"], width),
             batch["target"].fill_null(0).to_numpy(),
-            _membership(batch["trains"], fits),
-            _membership(batch["scores"], fits),
+            membership(batch["trains"], fits),
+            membership(batch["scores"], fits),
         )
 
 
@@ -68,7 +77,12 @@ class Study:
 
     @classmethod
     def of(cls, rows: DataFrame, width: int, *fits: tuple[str, str]) -> "Study":
-        """One fit per pair of SQL conditions: the rows that it learns from and those it predicts."""
+        """One fit per pair of SQL conditions: the rows that it learns from and those it predicts.
+
+        ``features`` are sparse vectors, or arrays of ``width`` numbers.
+        """
+        if isinstance(rows.schema["features"].dataType, ArrayType):
+            rows = rows.withColumn("features", from_array("features"))
 
         def numbers(conditions: Sequence[str]) -> Column:
             listed = ", ".join(f"if({condition}, {n}, NULL)" for n, condition in enumerate(conditions))
@@ -149,45 +163,59 @@ class Study:
             return np.ones(counts.shape)
         return self.sizes[:, None] / np.maximum(counts * (counts > 0).sum(1, keepdims=True), 1)
 
-    def shuffled(self, rows: DataFrame) -> DataFrame:
-        """Rows of this study in a pseudo-random layout that does not depend on the input's."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        for_speed = min(cores, int(self.sizes.max()) // SMALLEST_TASK_ROWS)
-        for_memory = math.ceil(self.training_size * self.width * 8 / LARGEST_TASK_BYTES)
-        spread = rows.repartition(max(2, for_speed, for_memory), "row_id")
-        return spread.sortWithinPartitions(F.xxhash64("row_id"))
+    def sharded(self, rows: DataFrame, many_passes: bool = False, width: int | None = None) -> DataFrame:
+        """Rows of this study, dealt into partitions and ordered there by hashes of their ``row_id``.
 
-    def blocks(self, rows: DataFrame | None = None, single_pass: bool = False) -> Blocks:
+        The layout depends on the rows alone, not on their order or the cluster's cores. For ``many_passes``
+        the shards are as few as memory allows, since then the passes' latency outweighs their work.
+        """
+        shards = max(1, math.ceil(self.training_size * (width or self.width) * 8 / LARGEST_SHARD_BYTES))
+        if not many_passes:
+            shards = max(2, shards, min(MOST_SMALL_SHARDS, int(self.sizes.max()) // SMALL_SHARD_ROWS))
+        return rows.repartition(shards, "row_id").sortWithinPartitions(F.xxhash64("row_id"))
+
+    def blocks(self, rows: DataFrame | None = None, single_pass: bool = False, many_passes: bool = False) -> Blocks:
         """Some rows of this study, by default the training rows, as :class:`Block` values."""
-        rows = self.training if rows is None else rows
-        rows = rows.select(*COLUMNS)
+        rows = (self.training if rows is None else rows).select(*COLUMNS)
         convert = partial(Block.of, fits=self.fits, width=self.width)
-        return Blocks(rows if single_pass else self.shuffled(rows), convert, cache=not single_pass)
+        return Blocks(rows if single_pass else self.sharded(rows, many_passes), convert, not single_pass, self.width)
 
     def cases(self) -> DataFrame:
         """A row for each ``fit`` that predicts it."""
         return self.in_use().rows.select(*self.carried, F.explode("scores").alias("fit"), "features")
 
-    def predict(self, model: Model) -> DataFrame:
+    def predict(self, model: Model | ColumnModel) -> DataFrame:
         """The carried columns with ``fit``, ``candidate`` (from 0) and ``prediction``."""
+        return self.in_use().apply(model)
+
+    def apply(self, model: Model | ColumnModel) -> DataFrame:
+        """:meth:`predict` for a model that has learned elsewhere, so that no row here need be trained on."""
+        if isinstance(model, ColumnModel):
+            by_fit = self.rows.withColumn("fit", F.explode("scores"))
+            outputs = model.expression(F.col("fit"), F.col("features"))
+        else:
+            asked = self.rows.where("size(scores) > 0")
+            placed = asked.select("*", F.posexplode(self._outputs(model)).alias("_place", "_outputs"))
+            by_fit, outputs = placed.withColumn("fit", F.get("scores", F.col("_place"))), F.col("_outputs")
+        return by_fit.select(*self.carried, "fit", F.posexplode(outputs).alias("candidate", "prediction"))
+
+    def _outputs(self, model: Model) -> Column:
+        """For each fit that predicts a row, the array of its candidates' predictions."""
         ship_library(self.rows.sparkSession)
         width, fits = self.width, self.fits
 
-        @F.arrow_udf("array<array<double>>")
-        def outputs(features: pa.Array, scores: pa.Array) -> pa.Array:
-            points, member = matrix(features, width), _membership(scores, fits)
+        def of_portion(features: pa.Array, scores: pa.Array) -> pa.Array:
+            points, member = matrix(features, width), membership(scores, fits)
             found = [model.outputs(fit, points[member[fit]]) for fit in np.flatnonzero(member.any(1))]
             by_row = np.vstack(found)[np.argsort(member.nonzero()[1], kind="stable")]
             values = by_row.round(PREDICTION_DECIMALS).ravel()
             return list_column(member.sum(0), list_column(np.full(len(by_row), by_row.shape[1]), values))
 
-        asked = self.in_use().rows.where("size(scores) > 0")
-        by_fit = asked.select("*", F.posexplode(outputs("features", "scores")).alias("_place", "_outputs"))
-        return by_fit.select(
-            *self.carried,
-            F.get("scores", F.col("_place")).alias("fit"),
-            F.posexplode("_outputs").alias("candidate", "prediction"),
-        )
+        @F.arrow_udf("array<array<double>>")
+        def outputs(features: pa.Array, scores: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(of_portion, portions(features, width), portions(scores, width))))
+
+        return outputs("features", "scores")
 
 
 def cross_validation(folds: int, fold: str = "fold") -> list[tuple[str, str]]:

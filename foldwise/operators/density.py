@@ -84,7 +84,7 @@ def _kernel_sums(grid: np.ndarray, width: float, values: np.ndarray, counts: np.
 
 
 def kernel_density(rows: DataFrame, columns: Sequence[str], points: int) -> DataFrame:
-    """Gaussian density of each column that varies, across its range, with Scott's bandwidth.
+    """Gaussian density of each column that varies, across its range, with Scott's bandwidth for its ``n`` values.
 
     Equal values are counted first. Each task then folds its values into one partial curve, so no row
     per value and grid point ever exists.
@@ -105,7 +105,7 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], points: int) -> Data
             for number, part in batch.groupby("column_no"):
                 grid, width, size = curves[number]
                 sums = _kernel_sums(grid, width, part["value"].to_numpy(), part["count"].to_numpy())
-                curve = {"column_no": number, "point": range(points), "x": grid, "bandwidth": width}
+                curve = {"column_no": number, "point": range(points), "n": size, "x": grid, "bandwidth": width}
                 yield pd.DataFrame(curve | {"part": sums / (size * width * math.sqrt(math.tau))})
 
     return (
@@ -114,7 +114,7 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], points: int) -> Data
         .count()
         .repartition(work_partitions(rows.sparkSession), "value")
         .sortWithinPartitions("column_no", "value")
-        .mapInPandas(partial_curves, "column_no int, point int, x double, bandwidth double, part double")
-        .groupBy(name_of(columns).alias("column_name"), "point", "x", "bandwidth")
+        .mapInPandas(partial_curves, "column_no int, point int, n bigint, x double, bandwidth double, part double")
+        .groupBy(name_of(columns).alias("column_name"), "point", "n", "x", "bandwidth")
         .agg(F.sum("part").alias("density"))
     )

@@ -1,32 +1,34 @@
 """Turning mixed tables into feature vectors.
 
-Fitting is one aggregation with a model-sized result. Applying an :class:`Encoder` is a single
-projection without a join or Python, so it works the same on a table and on a stream.
+Vectors are sparse, so text columns may have any number of levels. An :class:`Encoder` is the recipe that goes
+with a model, and like the model it knows every feature. Applying it is a single projection without a join or
+Python, so it works the same on a table and on a stream. An :class:`IndicatorTable` gives the same vectors by a
+join, for deliveries whose levels need never be gathered.
 """
 
-import json
+import zlib
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from itertools import groupby
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import finite_sql, quoted, varies
-from foldwise.functions.vectors import constant
+from foldwise.functions.vectors import constant, sparse
 from foldwise.operators.columns import column_figures, name_of
 from foldwise.operators.joins import attach
 from foldwise.operators.levels import level_counts, level_frequencies
-from foldwise.storage import checkpointed
+from foldwise.operators.ordering import with_position
+from foldwise.storage import checkpointed, small_table
 
 RARE_LEVEL = "rare"
-MAX_LEVELS = 10_000
-LOOKUP = "struct<names: array<string>, slots: map<string, int>, other_slot: int>"
-
-
-class TooManyLevels(ValueError):
-    """Text columns have more levels than a feature vector can have indicators."""
+# Spark searches a map entry by entry, so a column's levels are hashed into maps of about this size.
+LEVELS_PER_MAP = 32
+LOOKUP = "struct<maps: array<map<string, int>>, other: int>"
+# Levels can be long, so fewer of them are broadcast than of other lookup rows.
+BROADCAST_LEVELS = 50_000
 
 
 @dataclass(frozen=True)
@@ -60,71 +62,74 @@ class Category:
     levels: dict[str, str | None]
     otherwise: str | None = None
 
-    def lookup(self) -> dict:
-        """The category as a ``LOOKUP``, in which a slot is a place in ``names``, or -1 for none."""
-        slots = {name: slot for slot, name in enumerate([None, *self.names], -1)}
-        by_level = {level: slots[name] for level, name in self.levels.items()}
-        return {"names": self.names, "slots": by_level, "other_slot": slots[self.otherwise]}
-
-
-def _per_category(categories: Sequence[Category], result: Callable[[Column, Column], Column]) -> Column:
-    """An array of ``result(names, slot)``. One loop serves all the columns, which keeps plans small."""
-
-    def slot(level: Column, lookup: Column) -> Column:
-        return F.when(level.isNull(), -1).otherwise(F.coalesce(lookup.slots[level], lookup.other_slot))
+    def lookup(self, first: int) -> dict:
+        """The category as a ``LOOKUP`` of feature indices that begin at ``first``; -1 stands for none."""
+        indices = {None: -1} | {name: index for index, name in enumerate(self.names, first)}
+        maps = [{} for _ in range(len(self.levels) // LEVELS_PER_MAP + 1)]
+        for level, name in self.levels.items():
+            maps[zlib.crc32(level.encode()) % len(maps)][level] = indices[name]
+        return {"maps": maps, "other": indices[self.otherwise]}
 
-    levels = F.expr(f"array({', '.join(quoted(category.column) for category in categories)})")
-    lookups = constant([category.lookup() for category in categories], f"array<{LOOKUP}>")
-    return F.zip_with(lookups["names"], F.zip_with(levels.cast("array<string>"), lookups, slot), result)
 
+def _features(numbers: Sequence[Column], first_number: int, indicators: Column) -> Column:
+    """The vector of numbers that begin at an index, and of the indicators before or after them."""
 
-def _indicators(names: Column, slot: Column) -> Column:
-    return F.transform(names, lambda _, place: F.when(place == slot, 1.0).otherwise(0.0))
+    def joined(indices: Column) -> Column:
+        places = constant(list(range(first_number, first_number + len(numbers))), "array<int>")
+        parts = [(places, F.array(*numbers).cast("array<double>")), (indices, F.array_repeat(F.lit(1.0), F.size(indices)))]
+        return sparse(*(F.concat(*arrays) for arrays in zip(*(reversed(parts) if first_number else parts))))
 
-
-def _vector(parts: Sequence[Number] | Sequence[Category]) -> Column:
-    if isinstance(parts[0], Number):
-        return F.array(*(number.value() for number in parts))
-    return F.flatten(_per_category(parts, _indicators))
+    # As the argument of a function, the indicators are worked out once.
+    return F.transform(F.array(F.sort_array(indicators)), joined)[0].alias("features")
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """A fitted recipe. ``order`` lists its columns as they follow each other in the vector."""
+    """A fitted recipe. The vector holds the numbers and then the indicators, or else the ``indicators_first``.
+
+    Indicators follow the order of ``categories`` or, with ``by_name``, that of their columns' names.
+    """
 
     numbers: list[Number]
     categories: list[Category]
-    order: list[str]
+    indicators_first: bool = False
+    by_name: bool = False
 
     def _parts(self) -> list[Number | Category]:
-        return sorted([*self.numbers, *self.categories], key=lambda p: self.order.index(p.column))
+        categories = sorted(self.categories, key=lambda part: part.column) if self.by_name else self.categories
+        return [*categories, *self.numbers] if self.indicators_first else [*self.numbers, *categories]
 
     @property
     def feature_names(self) -> list[str]:
         return [name for part in self._parts() for name in part.names]
 
+    def _indicators(self) -> Column:
+        """The indices that a row sets. One loop serves all the columns, which keeps plans small."""
+
+        def index(level: Column, lookup: Column) -> Column:
+            known = lookup.maps[(F.crc32(level) % F.size(lookup.maps)).cast("int")][level]
+            return F.when(level.isNull(), -1).otherwise(F.coalesce(known, lookup.other))
+
+        parts = self._parts()
+        firsts = dict(zip((part.column for part in parts), accumulate((len(part.names) for part in parts), initial=0)))
+        lookups = constant([part.lookup(firsts[part.column]) for part in self.categories], f"array<{LOOKUP}>")
+        levels = F.expr(f"array({', '.join(quoted(category.column) for category in self.categories)})")
+        return F.array_remove(F.zip_with(levels.cast("array<string>"), lookups, index), -1)
+
     def features(self) -> Column:
-        """The model-ready vector of a row, in the order of ``feature_names``."""
-        return F.concat(*(_vector(list(run)) for _, run in groupby(self._parts(), type))).alias("features")
+        """The model-ready vector of a row, whose indices are places in ``feature_names``."""
+        first_number = len(self.feature_names) - len(self.numbers) if self.indicators_first else 0
+        return _features([number.value() for number in self.numbers], first_number, self._indicators())
 
     def readable(self) -> list[Column]:
         """The same features for people: the numbers, the ``indicators`` set, and the ``width``."""
-        names = _per_category(self.categories, lambda names, slot: F.get(names, slot))
+        names = constant(self.feature_names, "array<string>")
         return [
             *(number.value() for number in self.numbers),
-            F.array_compact(names).alias("indicators"),
+            F.transform(self._indicators(), lambda index: names[index]).alias("indicators"),
             F.lit(len(self.feature_names)).alias("width"),
         ]
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> "Encoder":
-        saved = json.loads(text)
-        numbers = [Number(**number) for number in saved["numbers"]]
-        return cls(numbers, [Category(**category) for category in saved["categories"]], saved["order"])
-
 
 def mean_filled(rows: DataFrame, columns: Sequence[str]) -> list[Number]:
     """Numbers that pass through, with the column's mean, or else 0, for missing values."""
@@ -145,41 +150,64 @@ def one_hot(rows: DataFrame, columns: Sequence[str], yes_no_flags: bool = False)
     """An indicator ``column_level`` for every level, in code point order.
 
     With ``yes_no_flags``, a column that holds nothing but yes and no becomes one indicator under its
-    own name. Beyond ``MAX_LEVELS`` levels, use :func:`with_indicator_lists` or :func:`common_levels`.
+    own name.
     """
-    found = level_counts(rows, columns).take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise TooManyLevels(f"over {MAX_LEVELS} levels are too many for an indicator each")
-    categories = []
+    found, categories = defaultdict(list), []
+    for column, level, _ in level_counts(rows, columns).collect():
+        found[column].append(level)
     for column in columns:
-        levels = sorted(row.level for row in found if row.column_name == column)
+        levels = sorted(found[column])
         is_flag = yes_no_flags and set(levels) <= {"yes", "no"}
         names = {"yes": column} if is_flag else {level: f"{column}_{level}" for level in levels}
         categories.append(Category(column, list(names.values()), names))
     return categories
 
 
-def with_indicator_lists(
-    rows: DataFrame, fitted_on: DataFrame, key: str, columns: Sequence[str], yes_no_flags: bool = False
-) -> tuple[DataFrame, int]:
-    """The ``indicators`` of :func:`one_hot` by joins, for any number of levels; and how many exist."""
-    levels = checkpointed(level_counts(fitted_on, columns))
-    is_answer = F.col("level").isin("yes", "no") & yes_no_flags
-    per_column = levels.groupBy("column_name").agg(F.count("*"), F.bool_and(is_answer)).collect()
-    widths = {column: count for column, count, only_answers in per_column if not only_answers}
-    flags = [column for column in columns if yes_no_flags and column not in widths]
-
-    is_flag = F.col("column_name").isin(flags)
-    cells = rows.select(key, F.posexplode(F.array(*columns)).alias("column_no", "level"))
-    cells = cells.withColumn("column_name", name_of(columns)).where(~is_flag | (F.col("level") == "yes"))
-    name = F.when(is_flag, F.col("column_name")).otherwise(F.concat_ws("_", "column_name", "level"))
-    lists = (
-        attach(cells, levels, ["column_name", "level"], "left_semi", broadcast_rows=0)
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("column_no", name.alias("name")))).alias("indicators"))
-    )
-    joined = rows.drop(*columns).join(lists, key, "left")
-    return joined.withColumn("indicators", F.coalesce("indicators.name", F.array())), len(flags) + sum(widths.values())
+@dataclass(frozen=True)
+class IndicatorTable:
+    """The features of ``numbers`` and :func:`one_hot`, with the indicators kept in a table.
+
+    ``levels`` has the ``column_name``, ``level``, ``name`` and feature ``index`` of each.
+    """
+
+    numbers: Sequence[str]
+    levels: DataFrame
+    width: int
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, numbers: Sequence[str], texts: Sequence[str], yes_no_flags: bool = False
+    ) -> "IndicatorTable":
+        """Indicators are numbered after the numbers, by their column's place in ``texts`` and then by level."""
+        found, column = checkpointed(level_counts(rows, texts)), F.col("column_name")
+        others = found.where(~F.col("level").isin("yes", "no")).select(column).distinct()
+        flags = sorted(set(texts) - {name for [name] in others.collect()}) if yes_no_flags else []
+        named = found.where(~column.isin(flags)).select(column, "level", F.concat_ws("_", column, "level").alias("name"))
+        named = named.union(small_table(rows.sparkSession, [(flag, "yes", flag) for flag in flags], named.schema.toDDL()))
+        placed = with_position(named, [F.array_position(F.lit(list(texts)), column), "level"], "index")
+        levels = placed.withColumn("index", (F.col("index") + len(numbers)).cast("int"))
+        return cls(numbers, levels, len(numbers) + levels.count())
+
+    def feature_names(self) -> DataFrame:
+        """``index`` and ``name`` of every feature."""
+        numbers = small_table(self.levels.sparkSession, enumerate(self.numbers), "index int, name string")
+        return numbers.union(self.levels.select("index", "name"))
+
+    def encode(self, rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
+        """Put ``indicators``, in the order of ``texts``, the ``width`` and ``features`` in place of those columns."""
+        cells = rows.select(key, F.posexplode(F.array(*texts)).alias("column_no", "level"))
+        cells = cells.withColumn("column_name", name_of(texts))
+        listed = (
+            attach(cells, self.levels, ["column_name", "level"], "left", BROADCAST_LEVELS)
+            .groupBy(key)
+            .agg(F.collect_list(F.when(F.isnotnull("index"), F.struct("column_no", "name", "index"))).alias("_set"))
+        )
+        return rows.drop(*texts).join(listed, key).select(
+            *rows.drop(*texts).columns,
+            F.sort_array("_set")["name"].alias("indicators"),
+            F.lit(self.width).alias("width"),
+            _features([F.col(name) for name in self.numbers], 0, F.col("_set.index")),
+        )
 
 
 def common_levels(

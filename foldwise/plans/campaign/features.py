@@ -1,6 +1,5 @@
 """Splitting the calls and preparing their features, folds and weights."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -13,7 +12,7 @@ from foldwise.functions.text import decode, yes_no
 from foldwise.learning.study import Study, cross_validation
 from foldwise.operators.columns import numeric_columns, text_columns
 from foldwise.operators.density import pair_density
-from foldwise.operators.encoding import Encoder, Number, TooManyLevels, one_hot, standardised, with_indicator_lists
+from foldwise.operators.encoding import Encoder, IndicatorTable, Number, one_hot, standardised
 from foldwise.operators.profile import correlations, describe
 from foldwise.operators.splits import Split, balanced_weight, dealt_fold, shuffled_split
 from foldwise.running import side_by_side
@@ -22,8 +21,6 @@ from foldwise.sources.schemas import CAMPAIGN_CALLS
 from foldwise.sources.tables import read_table
 from foldwise.storage import checkpointed, scratch_folder
 
-log = logging.getLogger(__name__)
-
 TEST_SHARE = Fraction(3, 10)
 SPLIT_SEED = 1
 # The duration is known only once a call is over; the other two repeat the last campaign's outcome.
@@ -33,11 +30,24 @@ TRAIN_CALLS = "split = 'train'"
 HOLDOUT = TRAIN_CALLS, "split = 'test'"
 
 
+def _calls(spark: SparkSession, folder: str, outcome: Column) -> DataFrame:
+    calls = read_table(spark, folder, CAMPAIGN_CALLS).where(outcome & ~F.col("credit_default").eqNullSafe("yes"))
+    return calls.withColumn("label", yes_no("y")).drop("y", *WITHHELD)
+
+
 def eligible_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The calls with a known outcome, as ``label``, to people not known to be in default."""
-    calls = read_table(spark, folder, CAMPAIGN_CALLS)
-    eligible = calls.where(F.col("y").isin("yes", "no") & ~F.col("credit_default").eqNullSafe("yes"))
-    return eligible.withColumn("label", yes_no("y")).drop("y", *WITHHELD)
+    return _calls(spark, folder, F.col("y").isin("yes", "no"))
+
+
+def open_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls to such people whose outcome is still open."""
+    return _calls(spark, folder, F.isnull("y"))
+
+
+def with_log_contacts(calls: DataFrame) -> DataFrame:
+    """Models see the number of contacts on a log scale."""
+    return calls.withColumn("campaign", F.log("campaign"))
 
 
 def split_calls(calls: DataFrame) -> Split:
@@ -64,7 +74,7 @@ class CallFeatures:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "CallFeatures":
-        calls = eligible_calls(spark, folder).withColumn("campaign", F.log("campaign"))
+        calls = with_log_contacts(eligible_calls(spark, folder))
         measures, split = numeric_columns(calls, NOT_FEATURES), split_calls(calls)
         split = replace(split, rows=checkpointed(split.rows))
         numbers = side_by_side(spark, lambda rows: standardised(rows, measures), split.parts.values())
@@ -73,31 +83,20 @@ class CallFeatures:
     @cached_property
     def encoders(self) -> dict[str, Encoder]:
         categories = one_hot(self.split.train, self.texts)
-        order = [*(number.column for number in self.numbers["train"]), *sorted(self.texts)]
-        return {name: Encoder(numbers, categories, order) for name, numbers in self.numbers.items()}
+        return {name: Encoder(numbers, categories, by_name=True) for name, numbers in self.numbers.items()}
 
     @property
     def feature_names(self) -> list[str]:
         """The numbers, then the indicators by name. The list is the same for both splits."""
         return self.encoders["train"].feature_names
 
-    def _per_split(self, columns_of: Callable[[str], list]) -> DataFrame:
+    def per_split(self, columns_of: Callable[[str], list]) -> DataFrame:
         parts = self.split.parts.items()
         return DataFrame.union(*(rows.select("call_id", "split", "label", *columns_of(name)) for name, rows in parts))
 
-    def matrix(self) -> DataFrame:
-        """Every call in readable form, with its vector of ``features``."""
-        return self._per_split(lambda name: [*self.encoders[name].readable(), self.encoders[name].features()])
-
-    def matrix_by_joins(self) -> DataFrame:
-        """The readable form alone, however many levels there are."""
-        rows = self._per_split(lambda name: [*(number.value() for number in self.numbers[name]), *self.texts])
-        rows, indicators = with_indicator_lists(rows, self.split.train, "call_id", self.texts)
-        return rows.withColumn("width", F.lit(len(self.numbers["train"]) + indicators))
-
     @cached_property
     def vectors(self) -> DataFrame:
-        rows = checkpointed(self._per_split(lambda name: [*_folds(), self.encoders[name].features()]))
+        rows = checkpointed(self.per_split(lambda name: [*_folds(), self.encoders[name].features()]))
         return rows.selectExpr("*", "call_id AS row_id", "label AS target")
 
     def study(self, *fits: tuple[str, str]) -> Study:
@@ -131,31 +130,31 @@ def campaign_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_feature_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every call's standardised numbers and indicators. Also writes its vector and the feature names."""
     features, output = CallFeatures.read(spark, folder), output or scratch_folder(spark, "campaign")
-    try:
-        return write_features(features.matrix(), features.feature_names, output).drop("features")
-    except TooManyLevels as problem:
-        log.warning("writing no vectors: %s", problem)
-        return features.matrix_by_joins()
+    numbers, texts = features.numbers, features.texts
+    table = IndicatorTable.fit(features.split.train, [number.column for number in numbers["train"]], sorted(texts))
+    rows = features.per_split(lambda name: [*(number.value() for number in numbers[name]), *texts])
+    return write_features(table.encode(rows, "call_id", texts), table.feature_names(), output).drop("features")
 
 
-def _training_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def training_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw numbers of the train calls, and the log of their contact count."""
     calls = eligible_calls(spark, folder).withColumn("log_campaign", F.log("campaign"))
     return checkpointed(split_calls(calls).train.select(numeric_columns(calls, NOT_FEATURES)))
 
 
 def campaign_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the training calls' numbers, showing what the log does to the skew of the contact count."""
-    numbers = _training_numbers(spark, folder)
+    numbers = training_numbers(spark, folder)
     return describe(numbers, numbers.columns)
 
 
 def campaign_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix of the numbers that the models see, over the training calls."""
-    numbers = _training_numbers(spark, folder).drop("campaign")
+    numbers = training_numbers(spark, folder).drop("campaign")
     return correlations(numbers, numbers.columns)
 
 
 def campaign_pair_density(spark: SparkSession, folder: str) -> DataFrame:
     """The scatter matrix of the training calls' raw numbers, as counts on a ten-by-ten grid per pair."""
-    numbers = _training_numbers(spark, folder).drop("log_campaign")
+    numbers = training_numbers(spark, folder).drop("log_campaign")
     return pair_density(numbers, numbers.columns, bins=10).withColumnRenamed("rows", "calls")

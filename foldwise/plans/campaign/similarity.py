@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import to_array
 from foldwise.learning.neighbours import nearest_neighbours
 from foldwise.learning.resampling import boundary_links, rebalanced, synthetic_rows
 from foldwise.learning.study import Study
@@ -46,8 +47,9 @@ def campaign_boundary_links(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_oversampling(spark: SparkSession, folder: str) -> DataFrame:
     """The synthetic minority calls that balance the training set, and how each was made."""
     label = F.col("target").cast("int").alias("label")
-    made = synthetic_rows(_training(spark, folder))
-    return made.select("synthetic_no", label, "source_id", "neighbour_id", "gap", "features")
+    study = _training(spark, folder)
+    features = to_array("features", study.width).alias("features")
+    return synthetic_rows(study).select("synthetic_no", label, "source_id", "neighbour_id", "gap", features)
 
 
 def campaign_rebalancing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The campaign queries that have a fixed answer, in DuckDB SQL. Neighbours come from all pairs."""
 
-_NUMBERS = "age campaign emp_var_rate cons_price_idx cons_conf_idx euribor3m nr_employed".split()
+NUMBERS = "age campaign emp_var_rate cons_price_idx cons_conf_idx euribor3m nr_employed".split()
 _TEXTS = "job marital education credit_default housing loan contact call_month day_of_week poutcome"
 
 _CALLS = """
@@ -34,10 +34,10 @@ SELECT call_id, label, 100 * count(*) OVER same / count(*) OVER () AS class_perc
     count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER same) AS weight
 FROM calls WHERE split = 'train' WINDOW same AS (PARTITION BY label)"""
 
-_FINITE = ", ".join(f"if(isfinite({name}::DOUBLE), {name}, NULL) AS {name}" for name in _NUMBERS)
+_FINITE = ", ".join(f"if(isfinite({name}::DOUBLE), {name}, NULL) AS {name}" for name in NUMBERS)
 _STANDARDISED = ", ".join(
     f"coalesce(({name} - avg({name}) OVER own) / nullif(stddev_pop({name}) OVER own, 0), 0) AS {name}"
-    for name in _NUMBERS
+    for name in NUMBERS
 )
 
 CAMPAIGN_FEATURE_MATRIX = f"""
@@ -58,7 +58,7 @@ def _nearest(split: str, count: int) -> str:
     return f"""
 WITH matrix AS ({CAMPAIGN_FEATURE_MATRIX}),
 vectors AS (
-    SELECT call_id, split, label, [{", ".join(_NUMBERS)}]
+    SELECT call_id, split, label, [{", ".join(NUMBERS)}]
         || list_transform(known, lambda name: list_contains(indicators, name)::DOUBLE) AS v
     FROM matrix, (SELECT list_distinct(flatten(list(indicators))) AS known FROM matrix)),
 pairs AS (

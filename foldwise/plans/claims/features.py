@@ -14,7 +14,7 @@ from foldwise.operators.splits import fold_by_order, with_consecutive_folds
 from foldwise.sources.outputs import write_features
 from foldwise.sources.schemas import CLAIM_CATEGORIES, CLAIM_MEASURES, CLAIMS_TEST, CLAIMS_TRAIN
 from foldwise.sources.tables import read_table
-from foldwise.storage import checkpointed, scratch_folder, spread
+from foldwise.storage import checkpointed, scratch_folder, small_table, spread
 
 FOLDS = 10
 # Measures that nearly repeat another one, and that no model sees.
@@ -41,9 +41,8 @@ class ClaimFeatures:
     @classmethod
     def fit(cls, tables: dict[str, DataFrame]) -> "ClaimFeatures":
         numbers = mean_filled(tables["train"], KEPT_MEASURES)
-        order = [*CLAIM_CATEGORIES, *KEPT_MEASURES]
         categories = common_levels(tables, CLAIM_CATEGORIES)
-        return cls(tables, {split: Encoder(numbers, categories[split], order) for split in tables})
+        return cls(tables, {split: Encoder(numbers, categories[split], indicators_first=True) for split in tables})
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "ClaimFeatures":
@@ -62,13 +61,18 @@ class ClaimFeatures:
             claims = spread(self.tables[split], "claim_id")
             return claims.select("claim_id", *encoder.readable(), target.alias("target"), encoder.features())
 
-        rows = stacked({split: encode(split, encoder) for split, encoder in self.encoders.items()})
+        rows = stacked({split: encode(split, self.encoders[split]) for split in self.tables})
         return rows.select("split", "claim_id", "indicators", "width", *KEPT_MEASURES, "target", "features")
 
     @cached_property
     def vectors(self) -> DataFrame:
         return checkpointed(self.matrix().selectExpr("split", "claim_id AS row_id", "target", "features"))
 
+    @cached_property
+    def train_only(self) -> "ClaimFeatures":
+        """The same features without the test claims, for work that never scores them."""
+        return ClaimFeatures({"train": self.tables["train"]}, self.encoders)
+
     def study(self, *fits: tuple[str, str], folds: int = 0, order: Column | None = None) -> Study:
         """With ``folds``, examples have a ``fold``, consecutive in ``order`` or else in claim id."""
         rows = self.vectors
@@ -78,7 +82,7 @@ class ClaimFeatures:
         return Study.of(rows, len(self.feature_names), *fits)
 
     def cross_validated(self, folds: int = FOLDS, order: Column | None = None) -> Study:
-        return self.study(*cross_validation(folds), folds=folds, order=order)
+        return self.train_only.study(*cross_validation(folds), folds=folds, order=order)
 
 
 def claim_feature_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -87,7 +91,8 @@ def claim_feature_matrix(spark: SparkSession, folder: str, output: str | None =
     Near-constant columns are dropped, rare levels merged, and levels of only one table ignored.
     """
     features, output = ClaimFeatures.read(spark, folder), output or scratch_folder(spark, "claims")
-    return write_features(features.matrix(), features.feature_names, output).drop("features")
+    names = small_table(spark, enumerate(features.feature_names), "index int, name string")
+    return write_features(features.matrix(), names, output).drop("features")
 
 
 def claim_folds(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,10 @@ from foldwise.functions.text import decode
 from foldwise.learning.mixture import Mixture, fit_mixtures
 from foldwise.learning.search import Ranking
 from foldwise.learning.silhouette import approximate_silhouettes, silhouettes
-from foldwise.plans.segments.space import CHANNELS, DIMENSIONS, UNKNOWN_CHANNEL, SpendSpace, channel_name, is_usable
+from foldwise.operators.ordering import rows_at
+from foldwise.plans.segments.space import CHANNELS, DIMENSIONS, UNKNOWN_CHANNEL, Plane, SpendSpace, channel_name, is_usable
+from foldwise.plans.segments.spend import TRACKED_POSITIONS
+from foldwise.sources import saved
 from foldwise.sources.outputs import write_csv, write_parquet
 from foldwise.sources.schemas import SPEND_CATEGORIES
 from foldwise.storage import checkpointed, scratch_folder, small_table
@@ -20,6 +23,22 @@ SWEPT_SEGMENTS = range(2, 8)
 COMPONENT = "segment int, weight double, mean1 double, mean2 double, variance1 double, variance2 double, buyers bigint"
 
 
+@dataclass(frozen=True)
+class Segmenter:
+    """All it takes to give a raw buyer a segment, in a form that can be saved."""
+
+    plane: Plane
+    mixture: Mixture | None
+
+    def segment(self) -> Column:
+        return (self.mixture.segment() if self.mixture else F.lit(None).cast("int")).alias("segment")
+
+    def assign(self, buyers: DataFrame) -> DataFrame:
+        """Add the place in the plane, the ``segment`` and its ``probability``."""
+        probability = self.mixture.probability() if self.mixture else F.lit(None).cast("double")
+        return self.plane.place(buyers).withColumns({"segment": self.segment(), "probability": probability})
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """The mixture fitted to the kept buyers; None if there is nothing to fit it to."""
@@ -32,16 +51,15 @@ class Segmentation:
         space = SpendSpace.read(spark, folder)
         return cls(space, next(iter(fit_mixtures(space.points, DIMENSIONS, [SEGMENTS])), None))
 
-    def segment(self) -> Column:
-        return (self.mixture.segment() if self.mixture else F.lit(None).cast("int")).alias("segment")
+    @property
+    def segmenter(self) -> Segmenter:
+        return Segmenter(self.space.plane, self.mixture)
 
     def assignments(self) -> DataFrame:
         """Every buyer's status and, if usable, place, segment and the probability of that segment."""
         status = F.when(F.col("kept"), "kept").when(is_usable(), "outlier").otherwise("unusable")
-        probability = self.mixture.probability() if self.mixture else F.lit(None).cast("double")
-        return self.space.place(self.space.buyers).select(
-            "buyer_id", status.alias("status"), *DIMENSIONS, self.segment(), probability.alias("probability")
-        )
+        assigned = self.segmenter.assign(self.space.buyers)
+        return assigned.select("buyer_id", status.alias("status"), *DIMENSIONS, "segment", "probability")
 
     def profiles(self) -> DataFrame:
         """Each segment's centre in whole amounts, and the mean of all buyers to compare it with."""
@@ -58,12 +76,22 @@ def _component_rows(mixture: Mixture, counts: dict[int, int]) -> list[tuple]:
 
 
 def buyer_segmentation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The whole segmentation job. Writes ``assignments`` and ``profiles``, and returns the first."""
+    """The whole segmentation job. Writes ``assignments``, ``profiles`` and the ``model``, and returns the first."""
     output, segmentation = output or scratch_folder(spark, "segments"), Segmentation.read(spark, folder)
     write_csv(segmentation.profiles(), f"{output}/profiles")
+    saved.save(spark, segmentation.segmenter, f"{output}/model")
     return write_parquet(segmentation.assignments(), f"{output}/assignments")
 
 
+def spend_component_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer on all six principal components, with its segment and, if it is tracked, its sample number."""
+    found = Segmentation.read(spark, folder)
+    buyers, dimensions = found.space.buyers, [f"dim{number + 1}" for number in range(len(SPEND_CATEGORIES))]
+    tracked = rows_at(buyers.select("buyer_id"), ["buyer_id"], TRACKED_POSITIONS)
+    placed = found.space.plane.place(buyers, dimensions).join(F.broadcast(tracked), "buyer_id", "left")
+    return placed.select("buyer_id", F.col("request_no").alias("sample_no"), *dimensions, found.segmenter.segment())
+
+
 def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The representative buyer of each segment in original amounts, next to the mean buyer."""
     return Segmentation.read(spark, folder).profiles()
@@ -72,7 +100,7 @@ def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def segment_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Weight, centre, spread and number of buyers of the two segments."""
     found = Segmentation.read(spark, folder)
-    counts = dict(found.space.points.groupBy(found.segment()).count().collect())
+    counts = dict(found.space.points.groupBy(found.segmenter.segment()).count().collect())
     return small_table(spark, _component_rows(found.mixture, counts) if found.mixture else [], COMPONENT)
 
 
@@ -89,7 +117,8 @@ def segment_channel_agreement(spark: SparkSession, folder: str) -> DataFrame:
     found = Segmentation.read(spark, folder)
     channels = (*CHANNELS.values(), UNKNOWN_CHANNEL)
     counts = dict.fromkeys(product(range(SEGMENTS), channels), 0)
-    for segment, channel, buyers in found.space.points.groupBy(found.segment(), channel_name()).count().collect():
+    counted = found.space.points.groupBy(found.segmenter.segment(), channel_name()).count()
+    for segment, channel, buyers in counted.collect():
         counts[segment, channel] = buyers
     rows = []
     for (segment, channel), buyers in counts.items():

@@ -4,6 +4,7 @@ A buyer is *usable* if all six amounts are positive, and *kept* if no log amount
 Only kept buyers shape the plane, but any usable one can be placed in it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,6 +32,21 @@ def channel_name() -> Column:
     return decode("channel", CHANNELS, UNKNOWN_CHANNEL).alias("channel_name")
 
 
+@dataclass(frozen=True)
+class Plane:
+    """All it takes to place a raw buyer."""
+
+    fences: Fences
+    components: Components
+
+    def place(self, buyers: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+        """Add ``kept``, and the scores on the leading components as ``dimensions``, which are null without a place."""
+        logs = [F.log(name) for name in SPEND_CATEGORIES]
+        scores = self.components.project(logs)
+        place = {name: F.when(F.lit(self.components.exist), score) for name, score in zip(dimensions, scores)}
+        return buyers.withColumns({"kept": self.fences.encloses(logs).eqNullSafe(True)} | place)
+
+
 @dataclass(frozen=True)
 class SpendSpace:
     """The stages of the way, each fitted when it is first needed."""
@@ -58,17 +74,14 @@ class SpendSpace:
     def components(self) -> Components:
         return Components.fit(self.kept, SPEND_CATEGORIES)
 
-    def place(self, buyers: DataFrame) -> DataFrame:
-        """Add ``kept`` to raw buyers, and ``dim1`` and ``dim2``, which are null without a place."""
-        logs = [F.log(name) for name in SPEND_CATEGORIES]
-        scores = self.components.project(logs)
-        place = {name: F.when(F.lit(self.components.exist), score) for name, score in zip(DIMENSIONS, scores)}
-        return buyers.withColumns({"kept": self.fences.encloses(logs).eqNullSafe(True)} | place)
+    @property
+    def plane(self) -> Plane:
+        return Plane(self.fences, self.components)
 
     @cached_property
     def points(self) -> DataFrame:
         """The kept buyers in the plane, with their channel."""
-        placed = self.place(self.buyers.where(is_usable())).where(F.col("kept") & self.components.exist)
+        placed = self.plane.place(self.buyers.where(is_usable())).where(F.col("kept") & self.components.exist)
         return checkpointed(placed.select("buyer_id", "channel", *DIMENSIONS))
 
     def amounts(self) -> dict[str, Column]:

@@ -63,7 +63,7 @@ def spend_pair_density(spark: SparkSession, folder: str) -> DataFrame:
 def spend_kernel_density(spark: SparkSession, folder: str) -> DataFrame:
     """A smooth density curve of log spend in each category, at a thousand points."""
     curves = kernel_density(SpendSpace.read(spark, folder).logs, SPEND_CATEGORIES, points=1000)
-    return curves.withColumnRenamed("column_name", "category")
+    return curves.withColumnRenamed("column_name", "category").drop("n")
 
 
 def spend_principal_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +78,14 @@ def spend_principal_components(spark: SparkSession, folder: str) -> DataFrame:
 def spend_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable buyer's place in the plane, and the amounts that this place alone would suggest."""
     space = SpendSpace.read(spark, folder)
-    placed = space.place(space.buyers.where(is_usable() & space.components.exist))
+    placed = space.plane.place(space.buyers.where(is_usable() & space.components.exist))
     return placed.select("buyer_id", "kept", *DIMENSIONS).withColumns(space.amounts())
 
 
 def tracked_buyers(spark: SparkSession, folder: str, positions: Sequence[int] = TRACKED_POSITIONS) -> DataFrame:
     """The buyers at chosen row positions, in the order asked for, with their place in the plane."""
     space = SpendSpace.read(spark, folder)
-    found = space.place(rows_at(space.buyers, ["buyer_id"], positions))
+    found = space.plane.place(rows_at(space.buyers, ["buyer_id"], positions))
     return found.select(F.col("request_no").alias("sample_no"), "position", "buyer_id", *SPEND_CATEGORIES, *DIMENSIONS)
 
 

@@ -7,16 +7,18 @@ rules of the storage.
 """
 
 import uuid
-from collections.abc import Container, Sequence
+from collections.abc import Collection, Container, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.sources.tables import CSV_READ_OPTIONS, InputError
 from foldwise.storage import checkpointed, matching_paths, small_table
 
+# Stored tables that are read by key have a sub-folder for each of so many hash buckets.
+BUCKETS = 16
 CSV_WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -48,9 +50,9 @@ def _new_path(spark: SparkSession, folder: str, edition: int | None = None) -> s
     return f"{folder}/edition-{edition:06d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_parquet(rows: DataFrame, folder: str, edition: int | None = None) -> DataFrame:
-    """Write an edition, by default the next, and return the rows as they are stored."""
-    path = _new_path(rows.sparkSession, folder, edition)
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the next edition, and return the rows as they are stored."""
+    path = _new_path(rows.sparkSession, folder)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -60,12 +62,6 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, folder))
 
 
-def read_editions(spark: SparkSession, folder: str, numbers: Container[int], schema: StructType) -> DataFrame:
-    """The rows of some Parquet editions together, retries included."""
-    paths = [path for number, path in editions(spark, folder) if number in numbers]
-    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema.toDDL())
-
-
 def write_csv(rows: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
     """Write CSV files with a header, in a separate sub-folder for each value of ``per``."""
     rows.write.partitionBy(*per).csv(_new_path(rows.sparkSession, folder), **CSV_WRITE_OPTIONS)
@@ -76,9 +72,9 @@ def write_text(rows: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
     rows.write.partitionBy(*per).text(_new_path(rows.sparkSession, folder))
 
 
-def write_features(rows: DataFrame, names: Sequence[str], output: str) -> DataFrame:
-    """Write rows with their vectors to ``features``, and what each place means to ``feature_names``."""
-    write_parquet(small_table(rows.sparkSession, [(list(names),)], "names array<string>"), f"{output}/feature_names")
+def write_features(rows: DataFrame, names: DataFrame, output: str) -> DataFrame:
+    """Write rows with their sparse vectors to ``features``, and each ``index`` with its ``name`` to ``feature_names``."""
+    write_parquet(names, f"{output}/feature_names")
     return write_parquet(rows, f"{output}/features")
 
 
@@ -87,32 +83,66 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> Da
     return spark.read.csv(current_path(spark, folder), schema, multiLine=True, **CSV_READ_OPTIONS)
 
 
+@dataclass(frozen=True)
+class BucketedLog:
+    """Parquet editions that are read together, each split into hash buckets of a ``key`` column."""
+
+    folder: str
+    key: str
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(BUCKETS))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for [bucket] in rows.select(self._bucket()).distinct().collect()}
+
+    def append(self, rows: DataFrame, edition: int) -> None:
+        spark = rows.sparkSession
+        # An edition without rows has no files, so an empty table keeps the columns.
+        if not editions(spark, f"{self.folder}/columns"):
+            write_parquet(small_table(spark, [], rows.schema.toDDL()), f"{self.folder}/columns")
+        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        bucketed.write.parquet(_new_path(spark, self.folder, edition), partitionBy="bucket")
+
+    def read(self, spark: SparkSession, numbers: Container[int], buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+        """The rows of some editions, retries included. Files of other buckets are not opened."""
+        chosen = (path for number, path in editions(spark, self.folder) if number in numbers)
+        found = (path for edition in chosen for path in matching_paths(spark, f"{edition}/bucket=*"))
+        paths = [path for path in found if int(path.rpartition("=")[2]) in buckets]
+        return spark.read.parquet(*paths) if paths else read_output(spark, f"{self.folder}/columns")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A Parquet table whose editions hold changed rows; the latest row of each key is current.
 
     An upsert therefore writes only its own rows. Every ``snapshot_every`` editions the whole table is
-    written, and readers start from there.
+    written, and readers start from there. Rows are bucketed by the first of the ``keys``.
     """
 
     folder: str
     keys: Sequence[str]
     snapshot_every: int = 16
 
+    @property
+    def _log(self) -> BucketedLog:
+        return BucketedLog(self.folder, self.keys[0])
+
     def upsert(self, rows: DataFrame, edition: int) -> None:
         """Insert or replace rows, one per key. Writing the same edition again changes nothing."""
         if edition and edition % self.snapshot_every == 0:
             rows, stored = checkpointed(rows), self.read(rows.sparkSession, edition - 1)
             rows = rows.unionByName(stored.join(rows, list(self.keys), "left_anti"))
-        write_parquet(rows.withColumn("_edition", F.lit(edition)), self.folder, edition)
+        self._log.append(rows.withColumn("_edition", F.lit(edition)), edition)
 
     def read(self, spark: SparkSession, edition: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now or was after an earlier edition; all of it, or ``only`` some distinct keys."""
-        found = [e for e in editions(spark, self.folder) if edition is None or e[0] <= edition]
+        found = [number for number, _ in editions(spark, self.folder) if edition is None or number <= edition]
         if not found:
             raise InputError(f"nothing has been stored in {self.folder} yet")
-        start = max((number for number, _ in found if number % self.snapshot_every == 0), default=0)
-        changes = spark.read.parquet(*(path for number, path in found if number >= start))
+        start = max((number for number in found if number % self.snapshot_every == 0), default=0)
+        buckets = range(BUCKETS) if only is None else self._log.buckets_of(only)
+        changes = self._log.read(spark, range(start, found[-1] + 1), buckets)
         columns = changes.drop("_edition").columns
         if only is not None:
             changes = changes.join(only, list(self.keys), "left_semi")

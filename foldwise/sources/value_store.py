@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.action_values import STATE_KEY, learning_steps, replay, revise
-from foldwise.sources.outputs import UpsertTable, next_edition, read_editions, write_parquet
+from foldwise.sources.outputs import BucketedLog, UpsertTable, next_edition
 
 
 @dataclass(frozen=True)
@@ -15,7 +15,8 @@ class ActionValueStore:
 
     ``states`` is the state table. ``steps`` holds the steps behind it, because a late step changes the
     weight of rewards that were already applied. ``spans`` says which trials of which agent each edition
-    of ``steps`` covers, so a merge reads history only as far back as its late steps reach.
+    of ``steps`` covers, so a merge reads history only as far back as its late steps reach. All three are
+    bucketed by agent, and a merge reads only the buckets of the agents that it has steps of.
     """
 
     folder: str
@@ -30,20 +31,21 @@ class ActionValueStore:
         A merge counts once ``states`` is written. What a stopped merge has recorded is picked up by the
         next one, and steps that were merged before change nothing.
         """
-        spark, ledger, index = steps.sparkSession, f"{self.folder}/steps", f"{self.folder}/spans"
-        edition = next_edition(spark, self._states.folder)
-        schema = write_parquet(learning_steps(steps, agents), ledger, edition).schema
-        arrived = read_editions(spark, ledger, [edition], schema)
+        spark, edition = steps.sparkSession, next_edition(steps.sparkSession, self._states.folder)
+        ledger, index = (BucketedLog(f"{self.folder}/{name}", "agent_id") for name in ("steps", "spans"))
+        ledger.append(learning_steps(steps, agents), edition)
+        arrived = ledger.read(spark, [edition])
         ends = F.min("trial").alias("first"), F.max("trial").alias("last"), F.lit(edition).alias("edition")
-        spans = write_parquet(arrived.groupBy("agent_id").agg(*ends), index, edition)
+        index.append(arrived.groupBy("agent_id").agg(*ends), edition)
         if edition == 0:
             changed = replay(arrived.distinct())
         else:
-            earlier = read_editions(spark, index, range(edition), spans.schema).drop("first")
-            overlaps = earlier.join(spans.select("agent_id", "first"), "agent_id").where("last >= first")
-            needed = {number for (number,) in overlaps.select("edition").distinct().collect()}
+            spans = index.read(spark, [edition]).select("agent_id", "first")
+            buckets = index.buckets_of(spans)
+            overlaps = index.read(spark, range(edition), buckets).drop("first").join(spans, "agent_id")
+            needed = {number for (number,) in overlaps.where("last >= first").select("edition").distinct().collect()}
             touched = self._states.read(spark, only=arrived.select(*STATE_KEY).distinct())
-            changed = revise(touched, read_editions(spark, ledger, needed, schema), arrived)
+            changed = revise(touched, ledger.read(spark, needed, buckets), arrived)
         self._states.upsert(changed, edition)
         return edition
 

@@ -1,15 +1,15 @@
-"""Scoring claims as they arrive, with a recipe and a model that were saved earlier."""
+"""Scoring rows as they arrive, with a recipe and a model that were saved earlier."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.functions.numeric import cost_from_log
 from foldwise.learning.linear import LinearModel
 from foldwise.operators.encoding import Encoder
-from foldwise.sources.outputs import read_output, write_parquet
-from foldwise.storage import small_table
+from foldwise.sources import saved
 
 
 @dataclass(frozen=True)
@@ -20,23 +20,28 @@ class CostScorer:
     model: LinearModel
 
     def score(self, claims: DataFrame) -> DataFrame:
-        prediction = self.model.predict(self.encoder.features()).alias("prediction")
-        scored = claims.select("claim_id", prediction)
+        encoded = claims.select("claim_id", self.encoder.features())
+        scored = encoded.select("claim_id", self.model.predict("features").alias("prediction"))
         return scored.withColumn("predicted_loss", cost_from_log("prediction"))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        row = self.encoder.to_json(), self.model.intercept, list(map(float, self.model.weights))
-        schema = "recipe string, intercept double, weights array<double>"
-        write_parquet(small_table(spark, [row], schema), folder)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "CostScorer":
-        recipe, intercept, weights = read_output(spark, folder).first()
-        return cls(Encoder.from_json(recipe), LinearModel(intercept, weights))
+@dataclass(frozen=True)
+class PassScorer:
+    """The same for a student's chance of passing, by the logistic model with strength ``c``."""
+
+    encoder: Encoder
+    model: LinearModel
+    c: float
+
+    def score(self, students: DataFrame) -> DataFrame:
+        encoded = students.select("student_id", F.isnull("passed").alias("newly_enrolled"), self.encoder.features())
+        probability = 1 / (1 + F.exp(-self.model.predict("features")))
+        scored = encoded.withColumns({"c": F.lit(self.c), "pass_probability": probability}).drop("features")
+        return scored.withColumn("needs_help", F.col("pass_probability") <= 0.5)
 
 
-def score_claims(claims: DataFrame, scorer_folder: str, folder: str) -> DataStreamWriter:
-    """Append each claim's price to ``predictions``; the file sink's log makes that exactly once."""
-    scorer = CostScorer.load(claims.sparkSession, scorer_folder)
-    job = scorer.score(claims).writeStream.format("parquet")
+def score_arrivals(arrivals: DataFrame, scorer_folder: str, folder: str) -> DataStreamWriter:
+    """Append what a saved scorer makes of each row to ``predictions``; the file sink's log makes that exactly once."""
+    scorer = saved.load(arrivals.sparkSession, scorer_folder)
+    job = scorer.score(arrivals).writeStream.format("parquet")
     return job.options(path=f"{folder}/predictions", checkpointLocation=f"{folder}/progress")

@@ -22,14 +22,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium() -> str:
+def tiny(data_folder) -> str:
+    return f"{data_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium(data_folder) -> str:
     """Tables with enough rows for held-out accuracy to mean something."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.learning.study import Study
+from foldwise.storage import checkpointed
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -52,7 +53,7 @@ def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
 def study_of(spark: SparkSession, features: np.ndarray, target: np.ndarray, *fits: tuple[str, str]) -> Study:
     """A study whose ``row_id`` is the row number, spread over a few partitions."""
     table = pa.table({"row_id": np.arange(len(target)), "features": list(features * 1.0), "target": target})
-    return Study.of(spark.createDataFrame(table).repartition(3).checkpoint(), features.shape[1], *fits)
+    return Study.of(checkpointed(spark.createDataFrame(table).repartition(3)), features.shape[1], *fits)
 
 
 def dense(matrix: pd.DataFrame, numbers: list[str]) -> np.ndarray:
@@ -62,5 +63,14 @@ def dense(matrix: pd.DataFrame, numbers: list[str]) -> np.ndarray:
     return np.hstack([matrix[numbers].to_numpy(), flags])
 
 
+def written_out(vectors: pd.Series, width: int) -> np.ndarray:
+    """Sparse feature vectors as the rows of a matrix."""
+    matrix = np.zeros((len(vectors), width))
+    for row, vector in zip(matrix, vectors):
+        assert (np.diff(vector["indices"]) > 0).all()
+        row[vector["indices"]] = vector["values"]
+    return matrix
+
+
 def mean_hit_rate(verdicts: pd.DataFrame) -> float:
     return (verdicts["predicted"] == verdicts["label"]).groupby(verdicts["label"]).mean().mean()

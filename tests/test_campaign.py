@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from foldwise.plans.campaign import features, job, models, similarity, sql, tuning
-from foldwise.sources.outputs import current_path
+from foldwise.plans.campaign import features, job, models, ranking, similarity, sql, tuning
+from foldwise.sources import saved
+from foldwise.sources.outputs import current_path, read_output
 from tests import brute_force
 from tests.helpers import dense, frame, mean_hit_rate, run_sql
 
@@ -83,18 +84,36 @@ def test_hit_rates_on_the_test_calls(spark, medium, query, least):
 
 
 @pytest.mark.parametrize(
-    ("query", "columns"), [(job.campaign_default_comparison, 10), (job.campaign_model_evaluation, 11)]
+    ("query", "columns", "floor", "lower_floors"),
+    [
+        (job.campaign_default_comparison, 10, 0.62, {"tree": 0.55}),
+        (job.campaign_model_evaluation, 11, 0.7, {"neighbours": 0.6, "network": 0.6}),
+    ],
 )
-def test_comparisons_score_untouched_folds_and_write_a_sheet(spark, odd, tmp_path, query, columns):
-    found = frame(query(spark, odd, str(tmp_path)), "model", "fold")
-    folds = run_sql(sql.CAMPAIGN_FOLDS, odd).to_pandas()
-    for _, rows in found.groupby("model"):
+def test_comparisons_score_untouched_folds_and_write_a_sheet(spark, medium, tmp_path, query, columns, floor, lower_floors):
+    found = frame(query(spark, medium, str(tmp_path)), "model", "fold")
+    folds = run_sql(sql.CAMPAIGN_FOLDS, medium).to_pandas()
+    for model, rows in found.groupby("model"):
         assert_array_equal(rows[["negatives", "positives"]][:10], pd.crosstab(folds["fold_of_10"], folds["label"]))
-        assert rows["auc"].mean() > 0.55
+        assert rows.groupby(rows["fold"] > 10)["auc"].mean().min() > lower_floors.get(model, floor)
     sheet = frame(spark.read.csv(current_path(spark, f"{tmp_path}/auc"), header=True, inferSchema=True), "model")
     assert_allclose(sheet.set_index("model"), found["auc"].to_numpy().reshape(5, columns))
 
 
+@pytest.fixture(scope="module")
+def searches(spark, medium):
+    """Both whole searches, run once for the three queries that begin with them."""
+    calls = features.CallFeatures.read(spark, medium)
+    return {"weighted_searches": tuning.weighted_searches(calls), "resampled_searches": tuning.resampled_searches(calls)}
+
+
+@pytest.fixture
+def searched(searches, monkeypatch):
+    for module in (tuning, ranking):
+        for name, found in searches.items():
+            monkeypatch.setattr(module, name, lambda _, found=found: found)
+
+
 @pytest.mark.parametrize(
     ("query", "order", "sizes"),
     [
@@ -102,15 +121,33 @@ def test_comparisons_score_untouched_folds_and_write_a_sheet(spark, odd, tmp_pat
         (tuning.campaign_resampled_tuning, "setting", {"neighbours": 13, "network_width": 6, "network_depth": 6}),
     ],
 )
-def test_searches_mark_the_first_best_candidate(spark, odd, query, order, sizes):
-    by_model = frame(query(spark, odd), order).groupby("model")
+def test_searches_mark_the_first_best_candidate(spark, medium, searched, query, order, sizes):
+    by_model = frame(query(spark, medium), order).groupby("model")
     assert by_model.size().to_dict() == sizes
-    for _, rows in by_model:
+    for model, rows in by_model:
         assert rows.index[rows["is_best"]].tolist() == [rows["mean_auc"].idxmax()]
-        assert rows["mean_auc"].notna().all() and rows["mean_auc"].max() > 0.6
+        assert rows["mean_auc"].notna().all() and rows["mean_auc"].max() > (0.62 if "network" in model else 0.72)
+
+
+def test_saved_winners_rank_the_test_calls_and_the_open_ones(spark, medium, searched, tmp_path):
+    found = frame(ranking.campaign_call_ranking(spark, medium, str(tmp_path)), "place")
+    still_open = pd.read_parquet(f"{medium}/campaign_calls.parquet").query("y.isna() and credit_default != 'yes'")
+    assert set(found["model"]) == set(saved.load(spark, f"{tmp_path}/model").winners) and found["model"].nunique() == 6
+    for (model, split), rows in found.groupby(["model", "split"]):
+        assert rows["place"].tolist() == list(range(1, len(rows) + 1)) and np.isfinite(rows["score"]).all()
+        assert rows.equals(rows.sort_values(["score", "call_id"], ascending=[False, True]))
+        if split == "open":
+            assert set(rows["call_id"]) == set(still_open["call_id"])
+        else:
+            assert mean_hit_rate(rows) > (0.7 if model in ("tree", "stumps", "kernel") else 0.6)
+    assert read_output(spark, f"{tmp_path}/ranked_calls").count() == 6 * len(still_open) > 0
+
+
+def test_no_call_is_ranked_without_train_calls(spark, empty):
+    assert ranking.campaign_call_ranking(spark, empty).collect() == []
 
 
-def test_the_learning_curve_doubles_its_sizes(spark, odd, train):
-    curve = frame(tuning.campaign_learning_curve(spark, odd), "train_size")
-    assert curve["train_size"].tolist() == [100, 200, len(train[0]) * 7 // 10]
+def test_the_learning_curve_doubles_its_sizes(spark, medium):
+    curve = frame(tuning.campaign_learning_curve(spark, medium), "train_size")
+    assert curve["train_size"].tolist() == [100, 200, 400, 800, 1600, run_sql(sql.CAMPAIGN_FOLDS, medium).num_rows * 7 // 10]
     assert (curve["train_mean"] > curve["validation_mean"]).all() and (curve["validation_mean"] > 0.7).all()

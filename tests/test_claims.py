@@ -5,14 +5,13 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from foldwise.learning.search import parameter_grid
-from foldwise.plans.claims import models, selection, sql
+from foldwise.plans.claims import job, models, selection, sql
 from foldwise.plans.claims.features import KEPT_MEASURES, ClaimFeatures, claim_feature_matrix
-from foldwise.plans.claims.job import claim_cost_prediction
+from foldwise.sources import saved
 from foldwise.sources.outputs import current_path, read_output
 from foldwise.sources.schemas import CLAIM_CATEGORIES
 from tests import brute_force
-from tests.helpers import assert_same_rows, dense, frame, run_sql
+from tests.helpers import assert_same_rows, dense, frame, run_sql, written_out
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +35,7 @@ def median_error(costs):
 def test_written_vectors_follow_the_written_names(spark, odd, tmp_path):
     claim_feature_matrix(spark, odd, str(tmp_path))
     readable, listed = (frame(read_output(spark, f"{tmp_path}/{name}")) for name in ("features", "feature_names"))
-    names, vectors = listed["names"][0], np.vstack(readable["features"])
+    names, vectors = listed.sort_values("index")["name"].to_numpy(), written_out(readable["features"], len(listed))
     assert [list(names[:-10][row == 1]) for row in vectors[:, :-10]] == readable["indicators"].map(list).tolist()
     assert_array_equal(vectors[:, -10:], readable[names[-10:]])
 
@@ -80,7 +79,8 @@ def test_streamed_prices_use_only_what_the_train_table_taught(spark, odd, known)
 
 
 @pytest.mark.parametrize(
-    "query", [models.claim_least_squares, models.claim_neighbour_regression, models.claim_tree_regression]
+    "query",
+    [models.claim_least_squares, models.claim_neighbour_regression, models.claim_tree_regression, job.claim_tuned_scoring],
 )
 def test_nothing_is_priced_without_examples(spark, tiny, empty, tmp_path, query):
     (tmp_path / "claims_train.parquet").symlink_to(f"{empty}/claims_train.parquet")
@@ -133,23 +133,51 @@ def test_boosting_beats_the_forest(spark, medium, median_error):
     assert means["boosted"] < 0.75 and means["boosted"] < means["forest"] < 0.9
 
 
-def test_error_curves_end_a_hundred_rounds_after_their_best(spark, odd):
-    for _, curve in frame(selection.claim_boosting_rounds(spark, odd), "round_no").groupby("setting"):
+def test_error_curves_end_a_hundred_rounds_after_their_best(spark, medium, median_error):
+    for _, curve in frame(selection.claim_boosting_rounds(spark, medium), "round_no").groupby("setting"):
         [best] = curve["round_no"][curve["is_best"]]
-        assert best == curve["mean_mae"].argmin() + 1
+        assert best == curve["mean_mae"].argmin() + 1 and curve["mean_mae"].min() < 0.72 * median_error
         assert curve["round_no"].tolist() == list(range(1, best + 101))
 
 
-def test_each_tuning_stage_starts_from_the_last_winner(spark, odd):
-    stages = parameter_grid(depth=(2, 6), child_weight=(1, 7)), parameter_grid(rate=(0.05, 0.1))
-    (shapes, rates), refitted = selection.tune_boosting(ClaimFeatures.read(spark, odd), stages)
-    assert shapes.scores[shapes.best_number] == min(shapes.scores.values())
-    assert {(c.depth, c.child_weight) for c in rates.candidates} == {(shapes.best.depth, shapes.best.child_weight)}
-    assert refitted.trees.leaves.shape == (*refitted.best_rounds, 2**rates.best.depth)
+@pytest.fixture(scope="module")
+def search(spark, medium):
+    """The whole boosting search, run once for the two queries that begin with it."""
+    features = ClaimFeatures.read(spark, medium)
+    return features, selection.tune_boosting(features)
+
+
+def test_each_tuning_stage_starts_from_the_last_winner(spark, medium, median_error, search, monkeypatch):
+    monkeypatch.setattr(selection, "tune_boosting", lambda _: search[1])
+    found = frame(selection.claim_boosting_tuning(spark, medium), "stage", "candidate")
+    winners = found[found["is_best"]]
+    assert winners.index.tolist() == found.groupby("stage")["mean_mae"].idxmin().tolist()
+    assert (winners["mean_mae"] < 0.75 * median_error).all() and found["mean_mae"][:28].is_unique
+
+    shape, steps = winners.iloc[0][["depth", "child_weight"]], winners.iloc[1][["rate", "row_share"]]
+    assert found[list(job.TUNED_SETTINGS)].values.tolist() == [
+        *([depth, weight, 0.1, 0.8, 0] for depth in (4, 6, 8, 10) for weight in (1, 3, 5, 7)),
+        *([*shape, rate, share, 0.4] for rate in (0.01, 0.05, 0.1) for share in (0.7, 0.8, 0.9, 1)),
+        *([*shape, *steps, gain] for gain in (0, 0.1, 0.2, 0.3, 0.4)),
+    ]
+
+
+def test_the_saved_winner_prices_as_it_did_before(spark, medium, median_error, search, monkeypatch, tmp_path):
+    features, (rankings, model) = search
+    monkeypatch.setattr(job, "tune_boosting", lambda _: (rankings, model))
+    found = frame(job.claim_tuned_scoring(spark, medium, str(tmp_path)), "split", "claim_id")
+    vectors = frame(features.vectors.where("target IS NOT NULL OR split = 'test'"), "split", "row_id")["features"]
+    assert_allclose(found["prediction"], model.outputs(0, written_out(vectors, len(features.feature_names)))[:, 0])
+    assert saved.load(spark, f"{tmp_path}/model").mean_mae == rankings[-1].best_score
+
+    (_, tests), (_, examples) = found.groupby("split")
+    assert (examples["predicted_loss"] + 200 - np.exp(examples["target"])).abs().mean() < 0.75 * median_error
+    assert np.corrcoef(tests["prediction"], frame(models.claim_ridge(spark, medium), "claim_id")["prediction"])[0, 1] > 0.85
+    assert read_output(spark, f"{tmp_path}/predictions").count() == len(tests)
 
 
 def test_the_whole_job(spark, medium, costs, median_error, tmp_path):
-    (_, tests), (_, examples) = frame(claim_cost_prediction(spark, medium, str(tmp_path))).groupby("split")
+    (_, tests), (_, examples) = frame(job.claim_cost_prediction(spark, medium, str(tmp_path))).groupby("split")
     errors = (examples["predicted_loss"] - examples["claim_id"].map(costs)).abs()
     assert len(examples) == len(costs) and errors.mean() < 0.72 * median_error
     assert (examples.groupby("fold")["best_round"].nunique() == 1).all() and tests["fold"].isna().all()

@@ -8,8 +8,9 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from foldwise.learning import blocks, cells, distance_sums, forest, neighbours, silhouette
-from foldwise.learning.boosting import Boosting, fair_loss, fit_boosted_trees
+from foldwise.learning import blocks, cells, distance_sums, forest, logistic, neighbours, silhouette
+from foldwise.learning import study as studies
+from foldwise.learning.boosting import Boosting, Progress, fair_loss, fit_boosted_trees
 from foldwise.learning.forest import SINGLE_TREE, Forest, forest_predictions
 from foldwise.learning.kernels import fit_kernel_classifier, fit_kernel_regression
 from foldwise.learning.linear import moments
@@ -22,7 +23,7 @@ from foldwise.learning.study import cross_validation
 from foldwise.learning.stumps import fit_boosted_stumps
 from foldwise.storage import small_table
 from tests import brute_force
-from tests.helpers import frame, study_of
+from tests.helpers import assert_same_rows, frame, study_of, written_out
 
 ALL_ROWS = "true", "true"
 HALVES = cross_validation(2, "row_id % 2 + 1")
@@ -80,7 +81,9 @@ def test_linear_fits_cope_with_collinear_and_far_off_features(spark, lattice):
     assert_allclose(pull[lasso.weights != 0], 0.05 * np.sign(lasso.weights[lasso.weights != 0]), atol=1e-8)
 
 
-def test_logistic_fits_reach_the_optimum_for_every_fold_and_strength(spark, lattice):
+@pytest.mark.parametrize("common_features", [255, 3])
+def test_logistic_fits_reach_the_optimum_for_every_fold_and_strength(spark, lattice, monkeypatch, common_features):
+    monkeypatch.setattr(logistic, "COMMON_FEATURES", common_features)
     features, labels = lattice[0], (lattice[1] > 0) * 1
     study, strengths = study_of(spark, features, labels, *HALVES), (0.01, 1000.0)
     found = frame(study.predict(fit_logistic(study, strengths)), "row_id")
@@ -90,6 +93,12 @@ def test_logistic_fits_reach_the_optimum_for_every_fold_and_strength(spark, latt
         assert_allclose(rows["prediction"], expected, atol=1e-5)
 
 
+def test_a_fit_that_runs_out_of_steps_says_so(spark, lattice, monkeypatch, caplog):
+    monkeypatch.setattr(logistic, "MAX_STEPS", 1)
+    fit_logistic(study_of(spark, lattice[0], (lattice[1] > 0) * 1, ALL_ROWS), [1.0])
+    assert "has not converged" in caplog.text
+
+
 def test_kernels_and_networks_learn_a_curved_boundary(spark, rings):
     features, labels = rings
     study = study_of(spark, features, labels, *HALVES)
@@ -108,51 +117,67 @@ def test_networks_do_not_depend_on_the_input_layout(spark, rings):
     assert_array_equal(first.outputs(0, rings[0]), second.outputs(0, rings[0]))
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm(spark, lattice):
+def test_networks_do_not_depend_on_the_number_of_cores(spark, random, monkeypatch):
+    features = random.normal(size=(13_000, 2))
+    study, scores = study_of(spark, features, (features[:, 0] > features[:, 1] ** 2) * 1, ALL_ROWS), []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(fit_networks(study, [(8,), (4, 4)], passes=3).outputs(0, features))
+    assert_array_equal(*scores)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [Boosting(), Boosting(rounds=10, depth=6, rate=0.3, child_weight=12, min_gain=0.4, loss=fair_loss)],
+    ids=["defaults", "fair loss"],
+)
+def test_boosting_is_the_textbook_algorithm_tree_by_tree(spark, lattice, settings):
     features, target = lattice
-    settings = Boosting(rounds=10, depth=3, rate=0.3, child_weight=12, min_gain=0.4, loss=fair_loss, overlap=0)
     [model] = fit_boosted_trees(study_of(spark, features, target, ALL_ROWS), [settings])
-    margin = np.full(len(target), target.mean())
-    for _ in range(settings.rounds):
-        gradient, curvature = fair_loss(margin, target)
-        margin += 0.3 * brute_force.tree_steps(features, -gradient, curvature, 3, 1.0, 12, 0.4)
-    assert_allclose(model.outputs(0, features)[:, 0], margin, atol=1e-4)
+    margin, shape = np.full(len(target), model.start[0]), (settings.depth, 1.0, settings.child_weight, settings.min_gain)
+    for rounds in range(1, settings.rounds + 1):
+        gradient, curvature = settings.loss(margin, target)
+        margin += settings.rate * brute_force.tree_steps(features, -gradient, curvature, *shape)
+        assert_allclose(replace(model, best_rounds=[rounds]).outputs(0, features)[:, 0], margin, atol=1e-9)
 
 
-def test_overlapping_rounds_cost_little_accuracy_and_stop_on_patience(spark, lattice):
+def test_each_fit_stops_on_its_own_patience(spark, lattice):
     features, target = lattice
     settings = Boosting(rounds=500, rate=0.1, row_share=0.8, patience=8)
-    fast, strict = fit_boosted_trees(study_of(spark, *lattice, *HALVES), [settings, replace(settings, overlap=0)])
-    assert sum(fast.best_errors) < 1.02 * sum(strict.best_errors)
-    assert len(fast.errors) == fast.best_rounds.max() + 8
+    [model] = fit_boosted_trees(study_of(spark, *lattice, *HALVES), [settings])
+    assert len(model.errors) == model.best_rounds.max() + 8
     for fit in range(2):
-        predicted = fast.outputs(fit, features[fit::2])[:, 0]
-        assert settings.error(predicted, target[fit::2]).mean() == pytest.approx(fast.best_errors[fit])
+        predicted = model.outputs(fit, features[fit::2])[:, 0]
+        assert settings.error(predicted, target[fit::2]).mean() == pytest.approx(model.best_errors[fit])
 
 
 @pytest.mark.parametrize(
-    ("curve", "tolerance", "expected"),
-    [([9, 5, 5, 5, 1], 0, (2, 4)), ([9, 5, 5, 4, 4], 0, (4, 6)), ([9, 5, 4.9, 4.8, 1], 1, (4, 4))],
+    ("curve", "expected"), [([9, 5, 5, 5, 1], (2, 4)), ([9, 5, 5, 4, 4, 4], (4, 6)), ([9, 5, 4.999, 6, 6], (3, 5))]
 )
-def test_best_and_last_round_of_an_error_curve(curve, tolerance, expected):
-    best, end = Boosting(patience=2, tolerance=tolerance).standing(np.array(curve, float)[:, None])
-    assert (*best, *end) == expected
+def test_best_and_last_round_of_an_error_curve(curve, expected):
+    progress = Progress(Boosting(patience=2), fits=1)
+    while progress.running.any():
+        progress.record(np.array([curve[len(progress.errors)]], float))
+    assert (*progress.best, len(progress.errors)) == expected
 
 
-def test_stumps_equal_round_by_round_boosting(spark, lattice):
-    features, labels = lattice[0], (lattice[1] > 0.8) * 1
-    study = study_of(spark, features, labels, ALL_ROWS)
-    exact = fit_boosted_stumps(study, [5, 15], [1.0], balanced=True, drift=0).outputs(0, features)
-    assert_allclose(exact.T, [brute_force.stump_votes(features, labels, rounds, 1.0) for rounds in (5, 15)], atol=1e-9)
+def test_boosting_over_many_shards_equals_boosting_in_one(spark, lattice, monkeypatch):
+    features, target = lattice
+    costs, classes = study_of(spark, features, target, *HALVES), study_of(spark, features, (target > 0.8) * 1, *HALVES)
+    settings, outputs = Boosting(rounds=6, rate=0.3, row_share=0.8, loss=fair_loss), []
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 4)
+    for shard_bytes in (1 << 20, 15_000):
+        monkeypatch.setattr(studies, "LARGEST_SHARD_BYTES", shard_bytes)
+        models = *fit_boosted_trees(costs, [settings]), fit_boosted_stumps(classes, [3, 12], [0.1, 1.0], True)
+        outputs.append(np.hstack([model.outputs(1, features) for model in models]))
+    assert_allclose(*outputs, atol=1e-9)
 
-    def loss(votes: np.ndarray) -> float:
-        return (np.exp((1 - 2 * labels) * votes) / np.bincount(labels)[labels]).sum()
 
-    shortcut = fit_boosted_stumps(study, [400], [0.01, 1.0], balanced=True).outputs(0, features)
-    for votes, rate in zip(shortcut.T, (0.01, 1.0)):
-        expected = brute_force.stump_votes(features, labels, 400, rate)
-        assert loss(votes) == pytest.approx(loss(expected), rel=0.01)
-        assert ((votes > 0) == (expected > 0)).mean() > 0.99
+def test_stumps_equal_round_by_round_boosting(spark, lattice):
+    features, labels = lattice[0], (lattice[1] > 0.8) * 1
+    model = fit_boosted_stumps(study_of(spark, features, labels, ALL_ROWS), [5, 400], [0.01, 1.0], balanced=True)
+    expected = [brute_force.stump_votes(features, labels, rounds, rate) for rounds in (5, 400) for rate in (0.01, 1.0)]
+    assert_allclose(model.outputs(0, features).T, expected, atol=1e-6)
 
 
 def test_stumps_stop_once_the_classes_are_separated(spark, lattice):
@@ -161,10 +186,17 @@ def test_stumps_stop_once_the_classes_are_separated(spark, lattice):
     assert np.isfinite(votes).all() and ((votes[:, 0] > 0) == labels).all()
 
 
-@pytest.fixture(params=[3, 1000], ids=["large nodes below the top", "small nodes below the top"])
-def in_pieces(request, monkeypatch):
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", 200)
-    monkeypatch.setattr(forest, "TOP_NODES", request.param)
+@pytest.fixture
+def in_pieces(monkeypatch):
+    monkeypatch.setattr(forest, "SUBTREE_BYTES", 100 * forest.ROW_BYTES)
+    monkeypatch.setattr(forest, "SUMS_PER_PASS", 40)
+
+
+def test_a_forest_is_the_same_wherever_its_top_ends(spark, lattice, monkeypatch):
+    study, settings = study_of(spark, *lattice, *HALVES), Forest(trees=3, feature_subsets=True)
+    shallow_top = forest_predictions(study, settings).toArrow()
+    monkeypatch.setattr(forest, "SUBTREE_BYTES", 30 * forest.ROW_BYTES)
+    assert_same_rows(forest_predictions(study, settings), shallow_top)
 
 
 def test_a_tree_grown_in_pieces_is_the_greedy_tree(spark, lattice, in_pieces):
@@ -194,6 +226,7 @@ def test_a_forest_beats_its_single_tree(spark, lattice):
 def test_neighbours_equal_brute_force_over_many_tiles(spark, lattice, random, monkeypatch, k, tree_bytes):
     monkeypatch.setattr(neighbours, "TILE_BYTES", 60 * 8 * 6)
     monkeypatch.setattr(neighbours, "LANE_ROWS", 200)
+    monkeypatch.setattr(neighbours, "TILES_PER_MERGE", 4)
     monkeypatch.setattr(cells, "LARGEST_TREE_BYTES", tree_bytes)
     features, target = lattice
     features[::3], features[1::9, 2] = features[0], random.normal(size=100)
@@ -204,6 +237,12 @@ def test_neighbours_equal_brute_force_over_many_tiles(spark, lattice, random, mo
         assert_allclose([[n["sq_distance"] for n in row] for row in rows["neighbours"]], distances)
 
 
+def test_approximate_neighbours_are_complete_even_where_a_fit_has_few_rows(spark, random):
+    study = study_of(spark, random.normal(size=(900, 4)), np.zeros(900), ("row_id < 7", "true"), ("true", "row_id < 50"))
+    found = frame(neighbours.nearest_neighbours(study, 5, recall=0.5))
+    assert len(found) == 950 and (found["neighbours"].map(len) == 5).all()
+
+
 def test_rebalancing_treats_each_fit_on_its_own(spark, random):
     features = random.normal(size=(400, 3))
     labels = (features[:, 0] + random.normal(size=400) > 1.5) * 1
@@ -217,7 +256,7 @@ def test_rebalancing_treats_each_fit_on_its_own(spark, random):
         source, partner = (own[name].to_numpy(int) for name in ("source_id", "neighbour_id"))
         assert all(b in allowed[a] for a, b in zip(source, partner))
         between = features[source] + own[["gap"]].to_numpy() * (features[partner] - features[source])
-        assert_allclose(np.vstack(own["features"]), between)
+        assert_allclose(written_out(own["features"], 3), between)
 
         pool = pd.concat([real[1 - fit :: 2], own])
         assert pool["target"].mean() == 0.5
@@ -228,7 +267,7 @@ def test_rebalancing_treats_each_fit_on_its_own(spark, random):
 def test_links_can_cost_the_majority_alone(spark):
     study = study_of(spark, np.array([[0], [1], [5], [7]]), np.array([1, 0, 0, 0]), ALL_ROWS)
     remaining = frame(rebalanced(study, majority_only=True).training, "row_id")
-    assert_array_equal(np.vstack(remaining["features"]), [[0], [5], [7]])
+    assert_array_equal(written_out(remaining["features"], 1), [[0], [5], [7]])
 
 
 def test_a_lone_minority_row_is_not_oversampled(spark, random):

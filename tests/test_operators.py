@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import metrics
 from foldwise.functions.text import split_fields
-from foldwise.operators import encoding
 from foldwise.operators.density import histograms
-from foldwise.operators.encoding import Encoder, common_levels, one_hot, standardised
+from foldwise.operators.encoding import Encoder, common_levels, standardised
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import rows_at, rows_between, with_position, with_rank, with_rolling_means
-from foldwise.operators.outliers import Fences
+from foldwise.operators.outliers import Fences, grouped_boxes
 from foldwise.operators.profile import correlations, describe
 from foldwise.operators.quantiles import approximate_quantiles, exact_quantiles
 from foldwise.operators.scores import roc_auc
@@ -129,11 +128,10 @@ def test_standardising_uses_the_population_deviation(spark):
 
 def test_one_percent_is_rare_and_ninety_nine_is_not_dominant(spark):
     train = spark.range(100).selectExpr("if(id = 0, 'B', 'A') AS kept", "'A' AS dominated")
-    encoder = Encoder([], common_levels({"train": train}, train.columns)["train"], train.columns)
+    encoder = Encoder([], common_levels({"train": train}, train.columns)["train"])
     assert encoder.feature_names == ["kept_A", "kept_rare"]
-    assert Encoder.from_json(encoder.to_json()) == encoder
     probes = column(spark, ["A", "B", "new", None], "string").toDF("kept")
-    assert [row.features for row in probes.select(encoder.features()).collect()] == [[1, 0], [0, 1], [0, 1], [0, 0]]
+    assert [row.features.indices for row in probes.select(encoder.features()).collect()] == [[0], [1], [1], []]
 
 
 @pytest.mark.parametrize(("trusting", "expected"), [(False, ["x_A"]), (True, ["x_A", "x_B", "x_C"])])
@@ -142,10 +140,10 @@ def test_levels_of_only_one_table(spark, trusting, expected):
     assert [category.names for [category] in common_levels(tables, ["x"], trusting).values()] == [expected] * 2
 
 
-def test_too_many_levels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
-    with pytest.raises(ValueError, match="too many"):
-        one_hot(column(spark, "abcd", "string"), ["x"])
+def test_boxes_of_a_group_that_spans_slices_and_of_a_single_value(spark):
+    values = [("wide", value) for value in (-50, *range(1, 8), 14, 99)] + [("single", 3)]
+    found = grouped_boxes(small_table(spark, values, "name string, x double"), ["name"], "x")
+    assert sorted(found.collect()) == [("single", 1, 3, 3, 3, 3, 3, 0, 0), ("wide", 10, 2.25, 4.5, 6.75, 1, 7, 1, 2)]
 
 
 def test_classification_scores(spark):

@@ -1,11 +1,13 @@
-"""The physical plans of the log queries: pruned scans, no Python, and nothing gathered in one task."""
+"""Physical plans: pruned scans, no Python, and nothing gathered in one task."""
 
 import re
 
 import pytest
 
+from foldwise.plans.claims.models import claim_ridge
 from foldwise.plans.driving import steps, trials, values
 from foldwise.plans.experiments import predictions, searches
+from foldwise.plans.students.models import student_naive_bayes
 
 UNWANTED = ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -27,3 +29,9 @@ def test_plan(spark, tiny, capsys, query, pushed, unread):
     assert [operator for operator in UNWANTED if operator in plan] == []
     assert pushed in " ".join(re.findall("PushedFilters: .*", plan))
     assert unread not in re.findall(r"\w+", " ".join(re.findall("ReadSchema: .*", plan)))
+
+
+@pytest.mark.parametrize("query", [claim_ridge, student_naive_bayes])
+def test_linear_and_bayes_scores_need_no_python(spark, tiny, capsys, query):
+    query(spark, tiny).explain()
+    assert "Python" not in capsys.readouterr().out

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from foldwise.plans.segments import segmentation, spend, sql
+from foldwise.plans.deliveries.sql import SPEND_RECORDS
+from foldwise.plans.segments import intake, segmentation, spend, sql
 from foldwise.sources.outputs import current_path
 from foldwise.sources.schemas import SPEND_CATEGORIES
 from tests import brute_force
@@ -79,7 +80,31 @@ def test_the_whole_job(spark, odd, known, tmp_path):
 
     written = spark.read.csv(current_path(spark, f"{tmp_path}/profiles"), header=True, inferSchema=True)
     centres = np.exp(known.centre + known.mixture[1] @ known.axes[:2])
-    assert_allclose(frame(written, "profile")[AMOUNTS], [*centres, known.buyers[AMOUNTS].mean()], rtol=1e-3, atol=0.5)
+    for profiles in (written, segmentation.segment_profiles(spark, odd)):
+        expected = [*centres, known.buyers[AMOUNTS].mean()]
+        assert_allclose(frame(profiles, "profile")[AMOUNTS], expected, rtol=1e-3, atol=0.5)
+
+
+def test_all_six_scores(spark, odd, known):
+    found, usable = frame(segmentation.spend_component_scores(spark, odd), "buyer_id"), ~np.isnan(known.places[:, 0])
+    logs = np.log(known.buyers[AMOUNTS].where(known.buyers[AMOUNTS] > 0)).to_numpy()
+    assert_allclose(found.filter(like="dim"), (logs - known.centre) @ known.axes.T, atol=1e-9)
+    assert found["sample_no"].dropna().to_dict() == {90: 0, 60: 1, 437: 2} and found["segment"][~usable].isna().all()
+    assert_array_equal(found["segment"][usable], brute_force.mixture_posteriors(known.places[usable], *known.mixture).argmax(1))
+
+
+def test_delivered_buyers_are_placed_in_the_saved_segmentation(spark, odd, known):
+    found = frame(intake.stream_buyer_assignment(spark, odd), "file_id", "line_no")
+    lines = run_sql(f"{SPEND_RECORDS} ORDER BY file_id, line_no", odd).to_pandas()
+    logs, usable = np.log(lines[AMOUNTS].where(lines[AMOUNTS] > 0)), lines["usable"]
+    q1, q3 = np.log(known.buyers[AMOUNTS][~np.isnan(known.places[:, 0])]).quantile([0.25, 0.75]).to_numpy()
+    outside = ((logs < q1 - 1.5 * (q3 - q1)) | (logs > q3 + 1.5 * (q3 - q1))).any(axis=1)
+    statuses = np.select([~lines["accepted"], ~usable, outside], ["rejected", "unusable", "outlier"], "regular")
+    assert_array_equal(found["status"], statuses)
+    places = (logs[usable].to_numpy() - known.centre) @ known.axes[:2].T
+    assert_allclose(found[PLACE][usable], places, atol=1e-9)
+    assert_allclose(found["probability"][usable], brute_force.mixture_posteriors(places, *known.mixture).max(1), atol=2e-3)
+    assert found[~usable].iloc[:, 3:].isna().all(axis=None)
 
 
 def test_the_sweep_reports_local_optima_and_their_silhouettes(spark, odd, known):

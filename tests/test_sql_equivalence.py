@@ -12,6 +12,8 @@ from foldwise.plans.claims import profile as claim_profile
 from foldwise.plans.claims import sql as claims_sql
 from foldwise.plans.deliveries import loads
 from foldwise.plans.deliveries import sql as deliveries_sql
+from foldwise.plans.distributions import curves
+from foldwise.plans.distributions import sql as distributions_sql
 from foldwise.plans.driving import sql as driving_sql
 from foldwise.plans.driving import steps, trials, values
 from foldwise.plans.experiments import predictions, searches
@@ -29,6 +31,7 @@ SQL = {
     spend.typical_spend: segments_sql.TYPICAL_SPEND,
     spend.spend_pair_density: segments_sql.SPEND_PAIR_DENSITY,
     spend.spend_kernel_density: segments_sql.SPEND_KERNEL_DENSITY,
+    curves.raw_density_curves: distributions_sql.RAW_DENSITY_CURVES,
     steps.step_violation_audit: driving_sql.STEP_VIOLATION_AUDIT,
     steps.step_reward_scoring: driving_sql.STEP_REWARD_SCORING,
     steps.junction_traffic: driving_sql.JUNCTION_TRAFFIC,
@@ -36,6 +39,7 @@ SQL = {
     steps.stream_trial_totals: driving_sql.TRIAL_TOTALS,
     values.action_values: driving_sql.ACTION_VALUES,
     values.greedy_policy: driving_sql.GREEDY_POLICY,
+    values.policy_safety_audit: driving_sql.POLICY_SAFETY_AUDIT,
     values.action_value_report: driving_sql.ACTION_VALUE_REPORT,
     values.action_value_upsert: driving_sql.ACTION_VALUE_UPSERT,
     values.stream_action_values: driving_sql.ACTION_VALUES,
@@ -49,6 +53,7 @@ SQL = {
     predictions.fair_loss_derivatives: experiments_sql.FAIR_LOSS_DERIVATIVES,
     predictions.fold_averaged_predictions: experiments_sql.FOLD_AVERAGED_PREDICTIONS,
     searches.fold_score_summary: experiments_sql.FOLD_SCORE_SUMMARY,
+    searches.fold_score_boxes: experiments_sql.FOLD_SCORE_BOXES,
     searches.fold_score_sheet: experiments_sql.FOLD_SCORE_SHEET,
     searches.best_candidates: experiments_sql.BEST_CANDIDATES,
     searches.early_stopping_rounds: experiments_sql.EARLY_STOPPING_ROUNDS,
@@ -56,6 +61,7 @@ SQL = {
     loads.spend_file_load: deliveries_sql.SPEND_RECORDS,
     loads.trial_file_load: deliveries_sql.TRIAL_RECORDS,
     loads.csv_schema_inference: deliveries_sql.INFERRED_SCHEMAS,
+    loads.csv_typed_load: deliveries_sql.TYPED_CELLS,
     student_features.student_overview: students_sql.STUDENT_OVERVIEW,
     student_features.student_feature_matrix: students_sql.STUDENT_FEATURE_MATRIX,
     student_features.student_split: students_sql.STUDENT_SPLIT,
@@ -89,6 +95,6 @@ def test_query_equals_its_sql(spark, request, query, tables):
 
 
 @pytest.mark.parametrize("query", [campaign_features.campaign_feature_matrix, student_features.student_feature_matrix])
-def test_feature_matrices_are_the_same_beyond_the_level_limit(spark, odd, monkeypatch, query):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
+def test_feature_matrices_are_the_same_with_too_many_levels_to_broadcast(spark, odd, monkeypatch, query):
+    monkeypatch.setattr(encoding, "BROADCAST_LEVELS", 3)
     assert_same_rows(query(spark, odd), run_sql(SQL[query], odd))

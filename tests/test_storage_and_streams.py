@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,17 +12,21 @@ from pyspark.sql import functions as F
 
 from foldwise.__main__ import main
 from foldwise.operators.action_values import value_rows
+from foldwise.operators.encoding import Category, Encoder, Number
 from foldwise.operators.trials import expand_trials
 from foldwise.plans.driving import sql
-from foldwise.plans.driving.steps import steps_and_agents, trial_log_export
+from foldwise.plans.driving.steps import steps_and_agents, stream_trial_totals, trial_log_export
 from foldwise.plans.driving.values import action_value_report
 from foldwise.plans.experiments.searches import fold_score_sheet
+from foldwise.sources import saved
 from foldwise.sources.deliveries import loaded_lines
-from foldwise.sources.outputs import UpsertTable, current_path, read_written_csv, write_csv
+from foldwise.sources.inference import read_any_csv
+from foldwise.sources.outputs import BucketedLog, UpsertTable, current_path, read_written_csv, write_csv, write_parquet
 from foldwise.sources.schemas import BUYER_SPEND, CAB_STEPS, CAB_TRIALS, CAMPAIGN_CALLS, CLAIMS_TEST, SPEND_FEED
 from foldwise.sources.tables import InputError, read_table
 from foldwise.sources.value_store import ActionValueStore
 from foldwise.storage import shared_folder, small_table
+from foldwise.streaming import landing as landing_folders
 from foldwise.streaming.files import load_new_files
 from foldwise.streaming.landing import catch_up, landed
 from foldwise.streaming.steps import keep_action_values, keep_trial_totals, totals_table
@@ -60,13 +65,65 @@ def test_csv_with_foreign_headers_and_no_key_reads_like_the_table(spark, tiny, t
 
 
 def test_claims_read_the_same_from_csv(spark, tiny, tmp_path):
-    claims = read_table(spark, tiny, CLAIMS_TEST).withColumns({"cat1": F.lit(""), "cat2": F.lit(' "A", ')})
+    claims = read_table(spark, tiny, CLAIMS_TEST).withColumns({"cat1": F.lit(""), "cat2": F.lit(' "A",\n ')})
     claims = claims.fillna(0.5)
     write_csv(claims.withColumnRenamed("claim_id", "id"), str(tmp_path / "written"))
     (tmp_path / "claims_test.csv").symlink_to(local(spark, tmp_path / "written"))
     assert_same_rows(read_table(spark, str(tmp_path), CLAIMS_TEST), claims)
 
 
+def test_whole_numbers_that_pandas_wrote_as_decimals_are_kept(spark, tiny, tmp_path):
+    pd.read_parquet(f"{tiny}/buyer_spend.parquet").to_csv(tmp_path / "buyer_spend.csv", index=False)
+    assert ".0," in (tmp_path / "buyer_spend.csv").read_text()
+    assert_same_rows(read_table(spark, str(tmp_path), BUYER_SPEND), read_table(spark, tiny, BUYER_SPEND))
+
+
+@pytest.mark.parametrize("value", ["1.5", "many", "1e30"])
+def test_values_that_do_not_fit_their_column_are_reported(spark, tmp_path, value):
+    (tmp_path / "buyer_spend.csv").write_text(f"{SPEND_HEADER}\n1,NA,3,{value},5,6,7,\n")
+    with pytest.raises(InputError, match=f"milk has 1 values that are not bigint, such as '{value}'"):
+        read_table(spark, str(tmp_path), BUYER_SPEND)
+
+
+def test_any_csv_file_becomes_a_typed_table(spark, tmp_path):
+    # The broken lines are made up for the test.
+    lines = [
+        "id|net.price|code|ok|note",
+        '1|7|007|TRUE|"two',
+        "",
+        'and ""three"" lines"',
+        '2|1.5|x|false|"cut off',
+        '3||"a|b"||"',
+        'starts with a break|"\r',
+        "4|too few",
+        '5|2e1|""|true|"also',
+        'two"',
+    ]
+    (tmp_path / "any.csv").write_text("\n".join(lines))
+    table, quarantine = read_any_csv(spark, str(tmp_path / "any.csv"), "|")
+    assert table.schema.simpleString() == "struct<id:bigint,net_price:double,code:string,ok:boolean,note:string>"
+    assert sorted(table.collect()) == [
+        (1, 7.0, "007", True, 'two\n\nand "three" lines'),
+        (3, None, "a|b", None, "\nstarts with a break|"),
+        (5, 20.0, None, True, "also\ntwo"),
+    ]
+    assert sorted(quarantine.collect()) == [(5, lines[4]), (8, lines[7])]
+
+
+def test_saved_models_come_back_exactly_and_foreign_classes_are_refused(spark, tmp_path):
+    encoder, folder = Encoder([Number("x", 0.1)], [Category("c", ["c_é"], {"é": "c_é", "items": None})]), str(tmp_path)
+    weights = np.array([[0.1, -np.inf, np.nan]], np.float32)
+    saved.save(spark, {"recipe": encoder, 1: weights, "rows": spark.range(3)}, folder)
+    found = saved.load(spark, folder)
+    assert found["recipe"] == encoder and found["rows"].count() == 3
+    np.testing.assert_array_equal(found[1], weights, strict=True)
+
+    # The stored call is made up for the test.
+    write_parquet(small_table(spark, [['{"module": "os", "class": "getcwd", "fields": {}}']], "fitted string"), folder)
+    with pytest.raises(InputError, match="not a model"):
+        saved.load(spark, folder)
+
+
 def test_a_rerun_replaces_the_sheet_and_an_unfinished_one_does_not(spark, tiny, odd, tmp_path):
     fold_score_sheet(spark, tiny, str(tmp_path))
     sheet = fold_score_sheet(spark, odd, str(tmp_path))
@@ -183,3 +240,25 @@ def test_action_values_resume_after_half_a_merge_and_ignore_a_repeated_one(spark
     assert_same_rows(value_rows(store.states(spark)), run_sql(sql.ACTION_VALUES, odd))
     store.merge(steps.where("tick < 3"), agents)
     assert_same_rows(value_rows(store.states(spark)), run_sql(sql.ACTION_VALUES, odd))
+
+
+def test_trial_totals_are_whole_with_one_file_per_batch(spark, odd, monkeypatch):
+    """The table's files each hold steps of every day, so every batch goes back in time."""
+    monkeypatch.setattr(landing_folders, "FILES_PER_BATCH", 1)
+    assert_same_rows(stream_trial_totals(spark, odd), run_sql(sql.TRIAL_TOTALS, odd))
+
+
+def test_a_merge_for_one_agent_reads_only_that_agents_bucket(spark, odd, tmp_path, monkeypatch):
+    (steps, agents), store = steps_and_agents(spark, odd), ActionValueStore(str(tmp_path))
+    store.merge(steps.where("agent_id != -1 OR tick > 9"), agents)
+    opened, read = set(), BucketedLog.read
+
+    def watched(*arguments):
+        rows = read(*arguments)
+        opened.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(BucketedLog, "read", watched)
+    store.merge(steps.where("agent_id = -1 AND tick <= 9"), agents)
+    assert len(opened) == 1 < len(list(tmp_path.glob("states/edition-000000-*/bucket=*")))
+    assert_same_rows(value_rows(store.states(spark)), run_sql(sql.ACTION_VALUES, odd))
