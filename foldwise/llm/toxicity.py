@@ -10,20 +10,25 @@ their distance, a logistic curve turns the votes into a probability, and they ar
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.arrays import HashLookup, Ragged, nested
+from foldwise.llm.arrays import HashLookup, Ragged, mixed, nested
 from foldwise.llm.block_max import BlockMaxIndex, SparseVectors
 from foldwise.llm.corpus import sample_examples
 from foldwise.llm.logistic import Logistic
-from foldwise.llm.words import Words, over_texts
+from foldwise.llm.words import SHINGLE_WORDS, Words, over_texts, shingles
+from foldwise.storage import checkpointed
 
 STEM_BYTES = range(3, 9)
 CALIBRATION_FOLDS = 4
+COPY_KEYS = 8
+# Among many examples even a slight leaning is significant, so a term must also be this much likelier if toxic.
+MIN_LIFT = 5
 EVIDENCE = "array<struct<doc_id bigint, toxic boolean, similarity double>>"
 
 
@@ -110,15 +115,33 @@ class ToxicityModel:
         return found.withColumn("score", self.calibration.probability(_votes(self.neighbours)))
 
 
+def _copy_keys(texts: pa.Array) -> pa.Array:
+    """Keys made of two min-hashes each. Near copies almost surely share one, and other texts hardly ever."""
+    hashed = shingles(Words.alphanumeric(texts).hashes(), SHINGLE_WORDS, whole_if_short=True)
+    rows = np.flatnonzero(hashed.lengths)
+    least = [np.minimum.reduceat(mixed(hashed.values + salt), hashed.offsets[rows]) for salt in range(2 * COPY_KEYS)]
+    keys = np.column_stack([mixed(first) + second for first, second in batched(least, 2)])
+    return nested(np.repeat(rows, COPY_KEYS), len(texts), key=keys.ravel().view(np.int64))
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Many near copies of one toxic text would make all its words look telling. The examples are bounded."""
+    keys = over_texts(examples.sparkSession, _copy_keys, "array<struct<key bigint>>")
+    keyed = checkpointed(examples.select("digest", F.inline(keys)))
+    firsts = keyed.groupBy("key").agg(F.min("digest").alias("first"), F.count("*").alias("holders"))
+    later = keyed.join(F.broadcast(firsts.where("holders > 1")), "key").where("digest > first").select("digest")
+    return examples.join(F.broadcast(checkpointed(later)), "digest", "left_anti")
+
+
 def _association(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """The G statistic of a term that so many of the toxic and of the clean examples have; 0 if it leans clean."""
+    """The G statistic of a term that so many of the toxic and of the clean examples have; 0 without lift."""
 
     def log_likelihood(yes: Column, no: Column) -> Column:
         return sum(F.coalesce(part * F.log(F.try_divide(part, yes + no)), F.lit(0.0)) for part in (yes, no))
 
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     together = log_likelihood(F.lit(all_toxic), F.lit(all_clean))
-    return F.when(toxic * all_clean > clean * all_toxic, 2 * (apart - together)).otherwise(0.0)
+    return F.when(toxic * all_clean > MIN_LIFT * clean * all_toxic, 2 * (apart - together)).otherwise(0.0)
 
 
 def _telling_terms(
@@ -165,13 +188,14 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_examples`` distinct texts are indexed, over at most ``max_terms`` terms; this bounds what is
-    gathered and broadcast. A term is telling if its G statistic reaches ``min_association``. The scores are
-    calibrated on the votes that each example gets from a vocabulary and an index made without its fold.
-    Without any example, every text gets the same low score.
+    gathered and broadcast. Near copies among them count once. A term is telling if its G statistic reaches
+    ``min_association``. The scores are calibrated on the votes that each example gets from a vocabulary and an
+    index made without its fold. Without any example, every text gets the same low score.
     """
     spark = docs.sparkSession
     marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("label"))
-    examples = sample_examples(docs, marked, max_examples).withColumn("fold", F.pmod("digest", F.lit(CALIBRATION_FOLDS)))
+    examples = _without_near_copies(sample_examples(docs, marked, max_examples))
+    examples = examples.withColumn("fold", F.pmod("digest", F.lit(CALIBRATION_FOLDS)))
     # No example is in the last of these folds, so its part is all of them.
     left_out = range(CALIBRATION_FOLDS + 1)
     vocabulary, idfs = _telling_terms(examples, [F.col("fold") != fold for fold in left_out], min_association, max_terms)
