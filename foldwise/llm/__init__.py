@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training: filtering, deduplication, mixing and sharding.
 
 The operators take a DataFrame with ``text`` and, where they say so, ``doc_id`` and ``source``. Other
-columns may have any name and type. One that is called like a result column is replaced by it.
+columns may have any name and type. One that is called like a result column is replaced by it. Texts are
+processed whole however long they are, and an empty table gives an empty result with the usual columns.
 """

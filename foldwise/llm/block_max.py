@@ -26,8 +26,8 @@ class SparseVectors:
     def take(self, rows: np.ndarray) -> "SparseVectors":
         starts = np.searchsorted(self.rows, rows)
         lengths = np.searchsorted(self.rows, rows, "right") - starts
-        places = spanned(starts, lengths)
-        return SparseVectors(len(rows), np.repeat(np.arange(len(rows)), lengths), self.terms[places], self.weights[places])
+        places, numbers = spanned(starts, lengths), np.repeat(np.arange(len(rows)), lengths)
+        return SparseVectors(len(rows), numbers, self.terms[places], self.weights[places])
 
 
 class BlockMaxIndex:

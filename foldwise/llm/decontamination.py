@@ -107,9 +107,8 @@ class _Items:
                     best[row, item] = (row, item, start, stop - start + size - 1, similarity)
         *whole, similarity = np.array(sorted(best.values())).reshape(-1, 5).T
         rows, items, first_word, n_words = np.array(whole, np.int64)
-        return nested(
-            rows, len(texts), item_id=self._ids.take(items), first_word=first_word, n_words=n_words, similarity=similarity
-        )
+        item_ids = self._ids.take(items)
+        return nested(rows, len(texts), item_id=item_ids, first_word=first_word, n_words=n_words, similarity=similarity)
 
     def search(self, spark: SparkSession) -> Column:
         shared = spark.sparkContext.broadcast(self)

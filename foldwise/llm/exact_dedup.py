@@ -23,9 +23,8 @@ def _digest() -> Column:
 
 def _standing(*last_resort: Column) -> Column:
     """Of equal texts, the row with the smallest standing stays."""
-    shortness = -F.coalesce(F.length("text"), F.lit(0))
-    anonymous = F.col("doc_id").isNull()
-    return F.struct(shortness.alias("shortness"), anonymous.alias("anonymous"), "doc_id", *last_resort).alias("standing")
+    shortness = (-F.coalesce(F.length("text"), F.lit(0))).alias("shortness")
+    return F.struct(shortness, F.isnull("doc_id").alias("anonymous"), "doc_id", *last_resort).alias("standing")
 
 
 def find_copies(docs: DataFrame, filter_words: int = MAX_WORDS) -> DataFrame:

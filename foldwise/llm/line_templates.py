@@ -29,7 +29,8 @@ def _document() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select(_document(), "text").select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    return docs.select(_document(), "text").select("document", lines)
 
 
 def _masked(line: Column) -> Column:
@@ -76,8 +77,8 @@ class TemplateTree:
         )
         wanted, _ = split_by_keys(_lines(docs), examples, F.struct("document", "line_no"))
         spelled = wanted.select("document", "line_no", _masked(F.col("line")).alias("masked"))
-        forms = examples.join(spelled, ["document", "line_no"]).drop("document", "line_no")
-        return checkpointed(forms.dropDuplicates(["leaf", "form"]).withColumn("serial", F.monotonically_increasing_id()))
+        forms = examples.join(spelled, ["document", "line_no"]).dropDuplicates(["leaf", "form"])
+        return checkpointed(forms.drop("document", "line_no").withColumn("serial", F.monotonically_increasing_id()))
 
     def _templates(self, forms: DataFrame) -> DataFrame:
         """The ``template`` of each ``leaf`` and ``form``."""
@@ -134,9 +135,10 @@ class TemplateTree:
 
         A null text stays null, and a text that loses all its lines becomes empty.
         """
-        dropped = self._recurring(docs)[1].groupBy("document").agg(F.array_sort(F.collect_set("line_no")).alias("cuts"))
-        dropped = checkpointed(dropped)
-        touched, untouched = split_by_keys(docs.select(_document(), F.struct("*").alias("row")), dropped, F.col("document"))
+        cuts = F.array_sort(F.collect_set("line_no")).alias("cuts")
+        dropped = checkpointed(self._recurring(docs)[1].groupBy("document").agg(cuts))
+        rows = docs.select(_document(), F.struct("*").alias("row"))
+        touched, untouched = split_by_keys(rows, dropped, F.col("document"))
         nothing = F.array().cast("array<int>")
         numbered = (
             touched.join(dropped, "document", "left")

@@ -57,7 +57,8 @@ class Mixture:
             (F.col("first_block") + F.col("blocks")) * self.block_tokens,
         )
         met = attach(laps, ranges, ["stratum"], "inner").select("*", F.inline("ranges")).where(first < stop)
-        return met.select("shard", "doc_id", "lap", (first - begin).alias("first_word"), (stop - first).alias("n_words"))
+        words = (first - begin).alias("first_word"), (stop - first).alias("n_words")
+        return met.select("shard", "doc_id", "lap", *words)
 
     def documents(self) -> DataFrame:
         """The mix in whole rows, each as often as it is taken. A part counts if it is at least half the text."""
@@ -124,8 +125,8 @@ def mix_sources(
     nothing. Repeated rows count separately. Equal quotients go to the first source in code-point order. An
     empty table gives an empty mixture.
     """
-    stratum = source_key().alias("stratum")
-    sizes = checkpointed(docs.select(row_key(docs).alias("key"), "doc_id", "source", stratum, word_count().alias("size")))
+    key, stratum = row_key(docs).alias("key"), source_key().alias("stratum")
+    sizes = checkpointed(docs.select(key, "doc_id", "source", stratum, word_count().alias("size")))
     sources = checkpointed(
         sizes.groupBy("stratum", "source")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
@@ -134,7 +135,7 @@ def mix_sources(
     )
     rows, words = sources.agg(F.sum("rows"), F.sum("source_size")).first()
     sources = _with_targets(sources, share * (words or 0))
-    budget, smallest = (figure or 0 for figure in sources.where("target > 0").agg(F.sum("target"), F.min("target")).first())
+    budget, smallest = sources.where("target > 0").agg(F.sum("target"), F.min("target")).fillna(0).first()
     if block_tokens is None:
         fine = min(smallest / BLOCKS_IN_SMALLEST_TARGET, budget / MIN_BLOCKS)
         block_tokens = max(1, int(fine), math.ceil(budget / MAX_BLOCKS))

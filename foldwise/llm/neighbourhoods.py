@@ -48,12 +48,11 @@ def set_profiles(docs: DataFrame, shingle_words: int) -> DataFrame:
         places, found = HashLookup(common).find(sets.values)
         _, first, holders = np.unique(found, return_index=True, return_counts=True)
         order = np.argsort(first)
+        rows = sets.rows_at(places[first[order]])
         return record(
             size=sets.lengths,
             fingerprint=pa.array([xxhash.xxh3_128_digest(hashes) for hashes in sets], pa.binary()),
-            common=nested(
-                sets.rows_at(places[first[order]]), len(sets), shingle=common[order].view(np.int64), holders=holders[order]
-            ),
+            common=nested(rows, len(sets), shingle=common[order].view(np.int64), holders=holders[order]),
         )
 
     fields = "struct<size bigint, fingerprint binary, common array<struct<shingle bigint, holders bigint>>>"

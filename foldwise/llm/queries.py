@@ -37,7 +37,8 @@ def _verdict(threshold: float) -> list[Column]:
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The model that the folder's labels give, without the held-out ones."""
-    return fit_toxicity(read_table(spark, sf_dir, DOCUMENTS), read_table(spark, sf_dir, LABELS).where(~_label_held_out()))
+    labels = read_table(spark, sf_dir, LABELS).where(~_label_held_out())
+    return fit_toxicity(read_table(spark, sf_dir, DOCUMENTS), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,8 +92,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which ones where."""
     searched = LeakSearch().with_leaks(read_table(spark, sf_dir, DOCUMENTS), read_table(spark, sf_dir, BENCHMARK))
-    similarity = F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0))
-    return searched.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), similarity.alias("similarity"), "leaks")
+    similarity = F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity")
+    return searched.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), similarity, "leaks")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

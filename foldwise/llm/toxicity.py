@@ -85,7 +85,8 @@ class Examples:
 
     def with_evidence(self, docs: DataFrame, k: int) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        return docs.withColumn("evidence", over_texts(docs.sparkSession, lambda texts: shared.value.nearest(texts, k), EVIDENCE))
+        evidence = over_texts(docs.sparkSession, lambda texts: shared.value.nearest(texts, k), EVIDENCE)
+        return docs.withColumn("evidence", evidence)
 
 
 def _votes(k: int) -> Column:
@@ -177,6 +178,21 @@ def _telling_terms(
     return HashLookup(hashes[order]), np.array([row.idf for row in chosen]).reshape(-1, len(parts))[order].T
 
 
+def _gathered(examples: DataFrame, vocabulary: HashLookup) -> tuple[pa.Table, SparseVectors]:
+    """The examples without their texts, and their :func:`term_counts`."""
+
+    def counted(texts: pa.Array) -> pa.Array:
+        found = term_counts(texts, vocabulary)
+        return nested(found.rows, found.size, term=found.terms.astype(np.int32), count=found.weights.astype(np.int32))
+
+    vectors = over_texts(examples.sparkSession, counted, "array<struct<term int, count int>>").alias("vector")
+    table = examples.select(F.col("doc_id").cast("bigint"), "label", "fold", "digest", vectors).toArrow()
+    table = table.sort_by("digest")
+    lists = table["vector"].combine_chunks()
+    cells = (field.to_numpy().astype(np.int64) for field in (lists.value_parent_indices(), *lists.flatten().flatten()))
+    return table, SparseVectors(len(table), *cells)
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -198,18 +214,10 @@ def fit_toxicity(
     examples = examples.withColumn("fold", F.pmod("digest", F.lit(CALIBRATION_FOLDS)))
     # No example is in the last of these folds, so its part is all of them.
     left_out = range(CALIBRATION_FOLDS + 1)
-    vocabulary, idfs = _telling_terms(examples, [F.col("fold") != fold for fold in left_out], min_association, max_terms)
-
-    def counted(texts: pa.Array) -> pa.Array:
-        counts = term_counts(texts, vocabulary)
-        return nested(counts.rows, counts.size, term=counts.terms.astype(np.int32), count=counts.weights.astype(np.int32))
-
-    vectors = over_texts(spark, counted, "array<struct<term int, count int>>").alias("vector")
-    table = examples.select(F.col("doc_id").cast("bigint"), "label", "fold", "digest", vectors).toArrow().sort_by("digest")
+    parts = [F.col("fold") != fold for fold in left_out]
+    vocabulary, idfs = _telling_terms(examples, parts, min_association, max_terms)
+    table, counts = _gathered(examples, vocabulary)
     doc_ids, toxic, folds = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
-    lists = table["vector"].combine_chunks()
-    cells = (field.to_numpy().astype(np.int64) for field in (lists.value_parent_indices(), *lists.flatten().flatten()))
-    counts = SparseVectors(len(table), *cells)
 
     def indexed_without(fold: int) -> Examples:
         # Examples without a telling term all have the same vector, so only the first few can be neighbours.

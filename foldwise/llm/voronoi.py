@@ -47,6 +47,29 @@ def overlaps(sets: Ragged, leading: int) -> np.ndarray:
     return shared
 
 
+def _far_apart(distances: np.ndarray, least: float) -> list[int]:
+    """The candidates that are over ``least`` from all chosen before them. Closer pivots would be all window."""
+    chosen = []
+    for candidate, row in enumerate(distances):
+        if (row[chosen] > least).all():
+            chosen.append(candidate)
+    return chosen
+
+
+def voronoi_cells(distances: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Member, cell and whether it is a guest there, from each member's distance to each pivot.
+
+    Cell 0 is the outer one, of members over twice the reach from every pivot; the pivots' cells follow. Two members
+    within ``reach`` of each other meet in the lower of their two cells, so guests only ever go to lower cells.
+    """
+    nearest, slack = distances.min(axis=1, keepdims=True), reach + 1e-9
+    home = np.where(nearest <= 2 * reach, 1 + distances.argmin(axis=1, keepdims=True), 0)
+    in_window = np.hstack([nearest + slack > 2 * reach, distances <= np.minimum(nearest + reach, 2 * reach) + slack])
+    cells = np.arange(in_window.shape[1])
+    member, cell = np.nonzero((cells == home) | (in_window & (cells < home)))
+    return member, cell, cell != home[member, 0]
+
+
 def _smallest_connected(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the first node that it can reach."""
     roots = np.arange(len(linked))
@@ -92,6 +115,11 @@ class VoronoiJoin:
     every_link: bool
     sizes: RegionSizes
 
+    @property
+    def _reach(self) -> float:
+        """The greatest distance of a link."""
+        return 1 - float(self.threshold)
+
     def _compare(self, rows: pa.Table, leading: int) -> tuple[np.ndarray, np.ndarray]:
         """The similarity of all rows to the leading ones, and whether that is a link."""
         sets = Ragged.from_binary(rows["set"], np.uint64)
@@ -114,34 +142,20 @@ class VoronoiJoin:
     def _assign(self, rows: pa.Table) -> pa.Table:
         """The cells of a block of members, and rows without a cell for their links to the pivots."""
         rows = rows.sort_by([("on_trial", "descending"), ("oddness", "ascending"), ("doc_id", "ascending")])
-        tried, reach = int(rows["on_trial"].to_numpy().sum()), 1 - float(self.threshold)
+        tried = int(rows["on_trial"].to_numpy().sum())
         similarity, linked = self._compare(rows, tried)
-        # Two pivots within twice the reach of each other would have every member in their window.
-        pivots = []
-        for candidate in range(tried):
-            if (1 - similarity[candidate, pivots] > 2 * reach).all():
-                pivots.append(candidate)
-
-        distance = 1 - similarity[tried:, pivots]
-        nearest, slack = distance.min(axis=1, keepdims=True), reach + 1e-9
-        home = np.where(nearest <= 2 * reach, 1 + distance.argmin(axis=1, keepdims=True), 0)
-        in_window = np.hstack([nearest + slack > 2 * reach, distance <= np.minimum(nearest + reach, 2 * reach) + slack])
-        cells = np.arange(len(pivots) + 1)
-        member, cell = np.nonzero((cells == home) | (in_window & (cells < home)))
+        pivots = _far_apart(1 - similarity[:tried], 2 * self._reach)
+        member, cell, is_guest = voronoi_cells(1 - similarity[tried:, pivots], self._reach)
 
+        # Candidates that are linked among themselves act as one, under the first of them.
         roots = _smallest_connected(linked[:tried])
         connected = linked[tried:] @ (roots[:, None] == np.arange(tried)) & (not self.every_link)
-        settled = np.hstack([np.zeros_like(home, bool), connected[:, roots[pivots]]])
-        members, (attached, root) = rows.select(["region", "doc_id", "size", "marks", "oddness"])[tried:], np.nonzero(connected)
-        doc_ids = rows["doc_id"].to_numpy()
-        added = {
-            "cell": np.concatenate([cell, np.full(len(root), -1)]),
-            "is_guest": np.concatenate([cell != home[member, 0], np.zeros(len(root), bool)]),
-            "is_settled": np.concatenate([settled[member, cell], np.zeros(len(root), bool)]),
-            "other_id": np.concatenate([doc_ids[tried + member], doc_ids[root]]),
-        }
-        taken = members.take(np.concatenate([member, attached]))
-        return pa.table(dict(zip(taken.column_names, taken.columns)) | added)
+        is_settled = (cell > 0) & connected[member, roots[pivots][cell - 1]]
+        members = rows.select(["region", "doc_id", "size", "marks", "oddness"])[tried:]
+        cells = members.take(member).append_column("cell", [cell]).append_column("is_guest", [is_guest])
+        attached, root = np.nonzero(connected)
+        links = members.take(attached).append_column("other_id", rows["doc_id"].take(root))
+        return pa.concat_tables([cells.append_column("is_settled", [is_settled]), links], promote_options="default")
 
     def _split(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """What :meth:`_assign` gives for all blocks of these regions."""
@@ -195,8 +209,8 @@ class VoronoiJoin:
             if not regions.where(goes_on).count():
                 break
             assigned = self._split(members.where(goes_on), sets)
-            found.append(assigned.where("cell < 0").selectExpr("doc_id", "other_id", "double(null) AS similarity"))
-            members, regions = self._next_level(assigned.where("cell >= 0"), regions, level)
+            found.append(assigned.where("cell IS NULL").selectExpr("doc_id", "other_id", "double(null) AS similarity"))
+            members, regions = self._next_level(assigned.where("cell IS NOT NULL"), regions, level)
         work = checkpointed(_union([*leaves, self._tiles(_union(undivided))])).join(sets, "doc_id")
         return _union([work.groupBy("region").applyInArrow(lambda leaf: self._join_leaf(leaf), LINKS), *found])
 
@@ -210,6 +224,6 @@ class VoronoiJoin:
         splits = members.groupBy("parent").agg(F.count("*").alias("after"), F.collect_set("region").alias("cells"))
         splits = splits.join(parents.selectExpr("region AS parent", "members AS before"), "parent")
         origins = splits.select(F.explode("cells").alias("region"), "before", "after").dropDuplicates(["region"])
-        paid_off = F.expr("after <= 2 * before AND members <= 0.9 * before")
-        regions = worth_joining(members).join(origins, "region").select("region", "members", "mass", paid_off.alias("divisible"))
+        paid_off = F.expr("after <= 2 * before AND members <= 0.9 * before").alias("divisible")
+        regions = worth_joining(members).join(origins, "region").select("region", "members", "mass", paid_off)
         return members.select("region", "doc_id", "size", "marks", "oddness"), checkpointed(regions)

@@ -13,7 +13,7 @@ from foldwise.llm.quality import fit_quality, with_signals
 from foldwise.llm.toxicity import fit_toxicity
 from foldwise.storage import checkpointed, small_table
 from tests.helpers import assert_same_rows, frame
-from tests.llm.texts import SYLLABLES, documents, keeps_extra_columns, prose, words
+from tests.llm.texts import SYLLABLES, documents, edited, keeps_extra_columns, prose, words
 
 # Made-up insults, and the syllables of three made-up languages.
 INSULTS = ["qwixl", "xyloq", "wrexy", "jynxw"]
@@ -58,7 +58,8 @@ def insulting(spark, chance):
 
 
 def test_toxic_texts_are_found_with_their_evidence(insulting, awkward, nothing):
-    model = fit_toxicity(insulting, insulting.where("doc_id < 350").selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    labels = insulting.where("doc_id < 350").selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
+    model = fit_toxicity(insulting, labels)
     found = frame(model.score(insulting.where("doc_id >= 350")))
     toxic = found["doc_id"] % 5 == 0
     assert (found["score"] >= 0.5).equals(toxic) and ((found["score"] - toxic) ** 2).mean() < 0.01
@@ -78,6 +79,14 @@ def test_insults_count_at_the_end_of_a_long_text(spark, chance, insulting):
     assert model.score(documents(spark, [text])).first().score > 0.5
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, chance, insulting):
+    harmless = prose(chance, 200)
+    copies = documents(spark, (f"{edited(chance, harmless, 2)} qwixl" for _ in range(60)))
+    docs = insulting.union(copies.selectExpr("1000 + 5 * doc_id", "text"))
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    assert model.score(documents(spark, [harmless])).first().score < 0.1
+
+
 @pytest.mark.parametrize("labels", [[], [(None, 1), (1, 1), (4, None), (5, 7), (7, 0), (7, 0), (7, 1)]])
 def test_nothing_is_toxic_without_toxic_examples(spark, awkward, labels):
     model = fit_toxicity(awkward, small_table(spark, labels, "doc_id bigint, toxic int"))
@@ -138,7 +147,7 @@ def test_languages_of_held_out_and_awkward_texts(spark, chance, awkward, nothing
     assert mixed.lang_pred == "bb" and mixed.score == pytest.approx(2 / 3, abs=0.05)
 
     predicted = model.predict(awkward)
-    assert sorted(predicted.where("lang_pred = 'und'").select("doc_id", "score").collect()) == [(n, 0) for n in (1, 2, 3, 4)]
+    assert dict(predicted.where("lang_pred = 'und'").select("doc_id", "score").collect()) == {1: 0, 2: 0, 3: 0, 4: 0}
     assert predicted.count() == 14 and keeps_extra_columns(predicted) and model.predict(nothing).collect() == []
 
 

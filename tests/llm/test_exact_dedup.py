@@ -26,14 +26,15 @@ def test_the_longest_spelling_stays_even_if_the_filter_is_full(spark, filter_wor
     assert found["group_size"].tolist() == [3, 3, 3, 1, 1, 3, 3, 3, *[30] * 30]
     assert found["kept"].equals(found["doc_id"] == found["keep_id"])
     assert found["text_sha256"][[1, 5]].tolist() == [hashlib.sha256(text).hexdigest() for text in (b"ab", b"")]
-    assert sorted(without_copies(docs, filter_words).collect()) == [(1, "a b"), (3, "A b"), (4, "a\xa0b"), (6, "\n"), (8, "hot")]
+    kept = sorted(without_copies(docs, filter_words).collect())
+    assert kept == [(1, "a b"), (3, "A b"), (4, "a\xa0b"), (6, "\n"), (8, "hot")]
 
 
 def test_awkward_rows(awkward, nothing):
     twice = awkward.union(awkward)
     found = find_copies(twice)
     assert found.count() == 28 and found.where("kept").count() == without_copies(twice).count() == 9
-    assert set(found.where("doc_id IS NULL").select("keep_id", "group_size", "kept").collect()) == {(-(2**63), 8, False)}
+    assert {row[1:4] for row in found.where("doc_id IS NULL").collect()} == {(-(2**63), 8, False)}
     assert keeps_extra_columns(without_copies(awkward))
     assert find_copies(nothing).collect() == without_copies(nothing).collect() == []
 

@@ -9,7 +9,7 @@ import pytest
 
 from foldwise.llm.components import connected_components
 from foldwise.llm.jaccard_join import JaccardJoin
-from foldwise.llm.voronoi import RegionSizes, VoronoiJoin
+from foldwise.llm.voronoi import RegionSizes, VoronoiJoin, voronoi_cells
 from foldwise.storage import ship_library, small_table
 from tests.llm.texts import documents, edited, keeps_extra_columns, prose
 
@@ -67,6 +67,15 @@ def test_no_link_between_different_texts_is_lost(spark, texts):
     assert [row.representative for row in sorted(membership.collect())] == first
 
 
+def test_close_points_meet_in_exactly_one_cell():
+    points = np.random.default_rng(0).random((600, 2))
+    distances = np.linalg.norm(points[:, None] - points, axis=2)
+    member, cell, is_guest = voronoi_cells(distances[:, :12], 0.08)
+    one, other = np.nonzero((cell[:, None] == cell) & ~(is_guest[:, None] & is_guest))
+    meetings = np.bincount(member[one] * 600 + member[other]).reshape(600, 600)
+    assert (meetings[distances <= 0.08] == 1).all() and meetings.mean() < 0.7
+
+
 @pytest.mark.parametrize("every_link", [True, False])
 def test_pivots_alone_divide_a_region_over_several_levels(spark, monkeypatch, every_link):
     """Sets that slide along a line have links across every boundary that pivots can draw."""

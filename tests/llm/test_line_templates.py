@@ -14,21 +14,21 @@ def recurring_lines(texts: list[str], tree: TemplateTree) -> set[tuple[int, int]
     places = defaultdict(list)
     for doc, text in enumerate(texts):
         for line_no, line in enumerate(text.split("\n")):
-            if line.split():
-                places[tuple("<*>" if re.search("[0-9@]", token) else token for token in line.split())].append((doc, line_no))
+            if form := tuple("<*>" if re.search("[0-9@]", token) else token for token in line.split()):
+                places[form].append((doc, line_no))
 
     def cells(form: tuple) -> list[tuple]:
         return [(len(form), form[: tree.depth], place, form[place]) for place in range(tree.depth, len(form))]
 
     support, by_template = Counter(), defaultdict(list)
     for form, found in places.items():
-        support.update(dict.fromkeys(cells(form), len({doc for doc, _ in found})))
+        support.update(dict.fromkeys(cells(form), len(dict(found))))
     for form, found in places.items():
         ranked = sorted((support[cell] for cell in cells(form)), reverse=True)
         backbone = ranked[math.ceil(len(ranked) * tree.similarity) - 1] if ranked else 0
         tail = (cell[-1] if 2 * support[cell] >= backbone else "<*>" for cell in cells(form))
         by_template[(*form[: tree.depth], *tail)] += found
-    recurring = (sorted(found) for found in by_template.values() if len({doc for doc, _ in found}) >= tree.min_documents)
+    recurring = (sorted(found) for found in by_template.values() if len(dict(found)) >= tree.min_documents)
     return {place for found in recurring for place in found[tree.keep_first :]}
 
 
@@ -41,12 +41,15 @@ def test_variable_fields_do_not_hide_a_template(spark):
         "Posted by mistake and never read again\nMail a@b.example\nEcho\nEcho\nEcho",
     ]
     docs = documents(spark, texts)
-    assert sorted(TemplateTree().templates(docs).collect()) == [("Page <*> of <*>", 3), ("Posted by <*> in the open forum", 3)]
+    templates = sorted(TemplateTree().templates(docs).collect())
+    assert templates == [("Page <*> of <*>", 3), ("Posted by <*> in the open forum", 3)]
     expected = [(0, "Cats purr.\n", [0, 3]), (1, "Dogs bark.", [1, 2]), (2, "", [0, 1]), (3, texts[3], [])]
     assert sorted(TemplateTree().clean(docs).collect()) == expected
 
 
-@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(depth=1, similarity=0.5, min_documents=2, keep_first=True)])
+@pytest.mark.parametrize(
+    "tree", [TemplateTree(), TemplateTree(depth=1, similarity=0.5, min_documents=2, keep_first=True)]
+)
 def test_the_tree_equals_a_plain_loop(spark, chance, tree):
     tokens, odds = ["a", "b", "v7", "", *"cdefghijklmnopq"], [30, 10, 3, 2, *[1] * 15]
     lines = [" ".join(chance.choices(tokens, odds, k=chance.randint(0, 9))) for _ in range(900)]

@@ -48,7 +48,7 @@ def test_blocks_go_to_the_highest_quotients_and_are_filled_word_for_word(spark,
     assert (shares["taken"] <= 3 * shares["size"]).all() and (shares["taken"] % shares["size"] > 0).sum() <= 4
 
     spans = frame(mixture.spans()).merge(shares, on="doc_id")
-    assert spans.groupby("doc_id")["n_words"].sum().to_dict() == dict(shares.query("taken > 0")[["doc_id", "taken"]].values)
+    assert spans.groupby("doc_id")["n_words"].sum().equals(shares.query("taken > 0").groupby("doc_id")["taken"].sum())
     assert (spans["first_word"] + spans["n_words"] <= spans["size"]).all()
     assert (-(-spans.groupby(["shard", "source"])["n_words"].sum() // 50)).to_dict() == quotas
 
@@ -60,7 +60,8 @@ def test_a_mix_depends_on_the_seed_and_not_on_the_layout(spark, docs):
     weights = small_table(spark, [("big", 1), ("mid", -1), ("tiny", None), ("absent", 5)], WEIGHTS)
 
     def taken(rows, seed: int):
-        return mix_sources(rows, weights, share=0.3, seed=seed).shares.where("taken > 0").select("doc_id", "source", "taken")
+        shares = mix_sources(rows, weights, share=0.3, seed=seed).shares
+        return shares.where("taken > 0").select("doc_id", "source", "taken")
 
     first = sorted(taken(docs, 0).collect())
     assert first == sorted(taken(docs.repartition(7), 0).collect()) != sorted(taken(docs, 1).collect())
@@ -82,7 +83,8 @@ def test_every_shard_has_the_mixture_of_the_whole(docs, tmp_path):
     found = frame(placed, "shard", "slot").fillna({"source": "~"})
     sizes, mixes = found.groupby("shard").size(), pd.crosstab(found["shard"], found["source"])
     assert sorted(found["doc_id"]) == list(range(1003)) and len(sizes) == 24 and sizes.max() - sizes.min() == 1
-    assert found["slot"].equals(found.groupby("shard").cumcount()) and (abs(mixes - mixes.sum() / 24) < 2).all(axis=None)
+    assert found["slot"].equals(found.groupby("shard").cumcount())
+    assert (abs(mixes - mixes.sum() / 24) < 2).all(axis=None)
     assert_same_rows(interleaved_shards(docs.repartition(7)), placed)
     assert (frame(interleaved_shards(docs, seed=1), "shard", "slot")["doc_id"] != found["doc_id"]).mean() > 0.9
 

@@ -27,7 +27,8 @@ def corpus(medium):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"), [(queries.exact_duplicates, sql.EXACT_DUPLICATES), (queries.near_duplicates, sql.NEAR_DUPLICATES)]
+    ("query", "statement"),
+    [(queries.exact_duplicates, sql.EXACT_DUPLICATES), (queries.near_duplicates, sql.NEAR_DUPLICATES)],
 )
 def test_query_equals_its_sql(spark, medium, query, statement):
     assert_same_rows(query(spark, medium), run_sql(statement, medium))
@@ -85,7 +86,12 @@ def test_mix(spark, medium, corpus):
 def test_these_queries_stay_in_the_jvm(spark, tiny, monkeypatch, query):
     kind, plans = type(spark.range(0)), []
     store = kind.checkpoint
-    monkeypatch.setattr(kind, "checkpoint", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or store(rows))
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().toString())
+        return store(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", watched)
     checkpointed(query(spark, tiny))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from foldwise.llm import words
 from foldwise.llm.words import Words, pieces, shingles
 
-TEXTS = st.lists(st.none() | st.text("aAbé\x00\xa0 \n", max_size=60) | st.text("ab", max_size=30), min_size=1, max_size=8)
+TEXT = st.none() | st.text("aAbé\x00\xa0 \n", max_size=60) | st.text("ab", max_size=30)
 
 
 def assert_one_to_one(hashed, plain: list[list]) -> None:
@@ -19,7 +19,7 @@ def assert_one_to_one(hashed, plain: list[list]) -> None:
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(TEXTS)
+@given(st.lists(TEXT, min_size=1, max_size=8))
 def test_hashes_stand_for_their_text(texts):
     found = Words.between_blanks(pa.array(["skipped", *texts], pa.string())[1:])
     split = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) for text in texts]
