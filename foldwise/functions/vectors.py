@@ -41,7 +41,8 @@ def from_array(values: Column | str) -> Column:
 
 
 def _value_at(features: Column, index: Column) -> Column:
-    return F.coalesce(F.get(features["values"], F.array_position(features["indices"], index).cast("int") - 1), F.lit(0.0))
+    place = F.array_position(features["indices"], index).cast("int") - 1
+    return F.coalesce(F.get(features["values"], place), F.lit(0.0))
 
 
 def to_array(features: Column | str, width: int) -> Column:

@@ -76,7 +76,8 @@ def _features(numbers: Sequence[Column], first_number: int, indicators: Column)
 
     def joined(indices: Column) -> Column:
         places = constant(list(range(first_number, first_number + len(numbers))), "array<int>")
-        parts = [(places, F.array(*numbers).cast("array<double>")), (indices, F.array_repeat(F.lit(1.0), F.size(indices)))]
+        ones = F.array_repeat(F.lit(1.0), F.size(indices))
+        parts = [(places, F.array(*numbers).cast("array<double>")), (indices, ones)]
         return sparse(*(F.concat(*arrays) for arrays in zip(*(reversed(parts) if first_number else parts))))
 
     # As the argument of a function, the indicators are worked out once.
@@ -182,8 +183,9 @@ class IndicatorTable:
         found, column = checkpointed(level_counts(rows, texts)), F.col("column_name")
         others = found.where(~F.col("level").isin("yes", "no")).select(column).distinct()
         flags = sorted(set(texts) - {name for [name] in others.collect()}) if yes_no_flags else []
-        named = found.where(~column.isin(flags)).select(column, "level", F.concat_ws("_", column, "level").alias("name"))
-        named = named.union(small_table(rows.sparkSession, [(flag, "yes", flag) for flag in flags], named.schema.toDDL()))
+        named = found.select(column, "level", F.concat_ws("_", column, "level").alias("name"))
+        flagged = small_table(rows.sparkSession, [(flag, "yes", flag) for flag in flags], named.schema.toDDL())
+        named = named.where(~column.isin(flags)).union(flagged)
         placed = with_position(named, [F.array_position(F.lit(list(texts)), column), "level"], "index")
         levels = placed.withColumn("index", (F.col("index") + len(numbers)).cast("int"))
         return cls(numbers, levels, len(numbers) + levels.count())

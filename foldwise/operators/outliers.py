@@ -74,8 +74,8 @@ def _whiskers(value: Column, slack: float) -> list[Column]:
 def box_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The figures of a box plot per column: quartiles, whiskers and the counts beyond them."""
     found = [(columns.index(name), name, *quartiles) for name, quartiles in exact_quantiles(rows, columns).items()]
-    boxes = small_table(rows.sparkSession, found, "column_no int, column_name string, q1 double, median double, q3 double")
-    boxed = finite_values(rows, columns).join(F.broadcast(boxes), "column_no")
+    schema = "column_no int, column_name string, q1 double, median double, q3 double"
+    boxed = finite_values(rows, columns).join(F.broadcast(small_table(rows.sparkSession, found, schema)), "column_no")
     return boxed.groupBy("column_name", *QUARTILES).agg(*_whiskers(F.col("value"), WHISKER_SLACK))
 
 

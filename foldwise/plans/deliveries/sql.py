@@ -71,7 +71,8 @@ SELECT file_id, position, replace(coalesce(name, ''), '.', '_') AS column_name,
 FROM cells GROUP BY file_id, position, name"""
 
 _VALUES = ", ".join(
-    f"if(inferred_type = '{kind}', value, NULL)::{kind} AS {kind}_value" for kind in ("bigint", "double", "boolean", "string")
+    f"if(inferred_type = '{kind}', value, NULL)::{kind} AS {kind}_value"
+    for kind in ("bigint", "double", "boolean", "string")
 )
 
 TYPED_CELLS = f"""

@@ -105,6 +105,10 @@ GREEDY_POLICY = f"""
 WITH best AS (FROM ({ACTION_VALUES}) QUALIFY q = max(q) OVER (PARTITION BY {_STATE}))
 SELECT {_STATE}, action, q, (count(*) OVER (PARTITION BY {_STATE}))::INTEGER AS tied FROM best"""
 
+_SHARES = ", ".join(
+    f"sum(if(severity = {level}, weight, 0)) / sum(weight) AS {name}" for level, name in enumerate(SEVERITY_COUNTS)
+)
+
 POLICY_SAFETY_AUDIT = f"""
 WITH {_STEPS},
 replaced AS (
@@ -113,8 +117,7 @@ replaced AS (
 judged AS (SELECT *, {_SEVERITY} AS severity FROM replaced)
 SELECT agent_id, count(DISTINCT (testing, trial, tick)) AS steps, count(DISTINCT ({_STATE})) AS states,
     count(DISTINCT ({_STATE})) FILTER (severity > 0) AS unsafe_states,
-    {", ".join(f"sum(if(severity = {n}, weight, 0)) / sum(weight) AS {name}" for n, name in enumerate(SEVERITY_COUNTS))},
-    sum(if(logged = 0, weight, 0)) / sum(weight) AS logged_good
+    {_SHARES}, sum(if(logged = 0, weight, 0)) / sum(weight) AS logged_good
 FROM judged GROUP BY agent_id"""
 
 ACTION_VALUE_REPORT = f"""

@@ -22,11 +22,12 @@ def assign_arrivals(lines: DataFrame, model_folder: str, folder: str) -> DataStr
         .when(~is_usable().eqNullSafe(True), "unusable")
         .when(~segmenter.plane.fences.encloses([F.log(name) for name in SPEND_CATEGORIES]), "outlier")
         .otherwise("regular")
+        .alias("status")
     )
 
     def take_in(batch: DataFrame, _: int) -> None:
         parsed = checkpointed(parse_lines(batch, SPEND_FEED))
-        assigned = segmenter.assign(parsed).select(*LINE_KEY, status.alias("status"), *DIMENSIONS, "segment", "probability")
+        assigned = segmenter.assign(parsed).select(*LINE_KEY, status, *DIMENSIONS, "segment", "probability")
         append_new(parsed.where("NOT accepted").select(*LINE_KEY, "raw_line"), f"{folder}/quarantine")
         append_new(assigned, f"{folder}/assignments")
 

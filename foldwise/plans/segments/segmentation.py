@@ -11,7 +11,15 @@ from foldwise.learning.mixture import Mixture, fit_mixtures
 from foldwise.learning.search import Ranking
 from foldwise.learning.silhouette import approximate_silhouettes, silhouettes
 from foldwise.operators.ordering import rows_at
-from foldwise.plans.segments.space import CHANNELS, DIMENSIONS, UNKNOWN_CHANNEL, Plane, SpendSpace, channel_name, is_usable
+from foldwise.plans.segments.space import (
+    CHANNELS,
+    DIMENSIONS,
+    UNKNOWN_CHANNEL,
+    Plane,
+    SpendSpace,
+    channel_name,
+    is_usable,
+)
 from foldwise.plans.segments.spend import TRACKED_POSITIONS
 from foldwise.sources import saved
 from foldwise.sources.outputs import write_csv, write_parquet

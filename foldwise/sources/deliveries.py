@@ -72,7 +72,8 @@ def append_new(rows: DataFrame, path: str) -> None:
         lowest, highest = again.agg(F.min("file_id"), F.max("file_id")).first()
         if lowest is not None:
             stored = spark.read.schema(rows.schema).parquet(path).where(F.col("file_id").between(lowest, highest))
-            rows = rows.join(attach(stored.select(*LINE_KEY), again, ["file_id"], "left_semi"), list(LINE_KEY), "left_anti")
+            same_files = attach(stored.select(*LINE_KEY), again, ["file_id"], "left_semi")
+            rows = rows.join(same_files, list(LINE_KEY), "left_anti")
     files.write.mode("append").parquet(begun)
     rows.write.mode("append").parquet(path)
 

@@ -6,7 +6,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.text import closes_field, has_open_quote, opens_field, parse, split_fields, without_carriage_return
+from foldwise.functions.text import (
+    closes_field,
+    has_open_quote,
+    opens_field,
+    parse,
+    split_fields,
+    without_carriage_return,
+)
 from foldwise.operators.joins import attach
 from foldwise.sources.deliveries import LINE_KEY, has_text, read_lines
 from foldwise.sources.tables import InputError
@@ -48,7 +55,8 @@ class CsvFiles:
         layouts = self._headers.where("names IS NOT NULL").select("file_id", "feed", F.size("names").alias("width"))
         lines = self.lines.where((F.col("line_no") != 1) & has_text()).drop("feed")
         split = attach(lines, layouts, ["file_id"]).withColumn("fields", self._fields())
-        return split.select(*LINE_KEY, "raw_line", F.when(F.size("fields") == F.col("width"), F.col("fields")).alias("fields"))
+        record = F.when(F.size("fields") == F.col("width"), F.col("fields"))
+        return split.select(*LINE_KEY, "raw_line", record.alias("fields"))
 
     def _cells(self) -> DataFrame:
         cells = self.data_lines.select(*LINE_KEY, F.posexplode("fields").alias("place", "value"))

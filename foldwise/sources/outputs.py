@@ -7,7 +7,7 @@ rules of the storage.
 """
 
 import uuid
-from collections.abc import Collection, Container, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,7 +73,7 @@ def write_text(rows: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
 
 
 def write_features(rows: DataFrame, names: DataFrame, output: str) -> DataFrame:
-    """Write rows with their sparse vectors to ``features``, and each ``index`` with its ``name`` to ``feature_names``."""
+    """Write rows with their sparse vectors to ``features``, and what each index means to ``feature_names``."""
     write_parquet(names, f"{output}/feature_names")
     return write_parquet(rows, f"{output}/features")
 
@@ -104,7 +104,7 @@ class BucketedLog:
         bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         bucketed.write.parquet(_new_path(spark, self.folder, edition), partitionBy="bucket")
 
-    def read(self, spark: SparkSession, numbers: Container[int], buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+    def read(self, spark: SparkSession, numbers: Container[int], buckets: Container[int] = range(BUCKETS)) -> DataFrame:
         """The rows of some editions, retries included. Files of other buckets are not opened."""
         chosen = (path for number, path in editions(spark, self.folder) if number in numbers)
         found = (path for edition in chosen for path in matching_paths(spark, f"{edition}/bucket=*"))

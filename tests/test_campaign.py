@@ -84,18 +84,18 @@ def test_hit_rates_on_the_test_calls(spark, medium, query, least):
 
 
 @pytest.mark.parametrize(
-    ("query", "columns", "floor", "lower_floors"),
+    ("query", "columns", "floor", "lower"),
     [
         (job.campaign_default_comparison, 10, 0.62, {"tree": 0.55}),
         (job.campaign_model_evaluation, 11, 0.7, {"neighbours": 0.6, "network": 0.6}),
     ],
 )
-def test_comparisons_score_untouched_folds_and_write_a_sheet(spark, medium, tmp_path, query, columns, floor, lower_floors):
+def test_comparisons_score_untouched_folds_and_write_a_sheet(spark, medium, tmp_path, query, columns, floor, lower):
     found = frame(query(spark, medium, str(tmp_path)), "model", "fold")
     folds = run_sql(sql.CAMPAIGN_FOLDS, medium).to_pandas()
     for model, rows in found.groupby("model"):
         assert_array_equal(rows[["negatives", "positives"]][:10], pd.crosstab(folds["fold_of_10"], folds["label"]))
-        assert rows.groupby(rows["fold"] > 10)["auc"].mean().min() > lower_floors.get(model, floor)
+        assert rows.groupby(rows["fold"] > 10)["auc"].mean().min() > lower.get(model, floor)
     sheet = frame(spark.read.csv(current_path(spark, f"{tmp_path}/auc"), header=True, inferSchema=True), "model")
     assert_allclose(sheet.set_index("model"), found["auc"].to_numpy().reshape(5, columns))
 
@@ -104,7 +104,7 @@ def test_comparisons_score_untouched_folds_and_write_a_sheet(spark, medium, tmp_
 def searches(spark, medium):
     """Both whole searches, run once for the three queries that begin with them."""
     calls = features.CallFeatures.read(spark, medium)
-    return {"weighted_searches": tuning.weighted_searches(calls), "resampled_searches": tuning.resampled_searches(calls)}
+    return {search.__name__: search(calls) for search in (tuning.weighted_searches, tuning.resampled_searches)}
 
 
 @pytest.fixture
@@ -149,5 +149,6 @@ def test_no_call_is_ranked_without_train_calls(spark, empty):
 
 def test_the_learning_curve_doubles_its_sizes(spark, medium):
     curve = frame(tuning.campaign_learning_curve(spark, medium), "train_size")
-    assert curve["train_size"].tolist() == [100, 200, 400, 800, 1600, run_sql(sql.CAMPAIGN_FOLDS, medium).num_rows * 7 // 10]
+    largest = run_sql(sql.CAMPAIGN_FOLDS, medium).num_rows * 7 // 10
+    assert curve["train_size"].tolist() == [100, 200, 400, 800, 1600, largest]
     assert (curve["train_mean"] > curve["validation_mean"]).all() and (curve["validation_mean"] > 0.7).all()

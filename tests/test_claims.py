@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from foldwise.plans.claims import job, models, selection, sql
+from foldwise.plans.claims import job, models, profile, selection, sql
 from foldwise.plans.claims.features import KEPT_MEASURES, ClaimFeatures, claim_feature_matrix
 from foldwise.sources import saved
 from foldwise.sources.outputs import current_path, read_output
@@ -32,6 +32,16 @@ def median_error(costs):
     return (costs - costs.median()).abs().mean()
 
 
+def test_estimated_quartiles_are_within_a_thousandth_in_rank(spark, medium):
+    claims = pd.read_parquet(f"{medium}/claims_train.parquet")
+    found = profile.claim_quartiles_approx(spark, medium).collect()
+    assert len(found) == 45
+    for name, percent, n, estimate in found:
+        values = claims[name][np.isfinite(claims[name])]
+        assert n == len(values) and (values < estimate).sum() <= (percent / 100 + 0.001) * n + 1
+        assert (values <= estimate).sum() >= (percent / 100 - 0.001) * n - 1
+
+
 def test_written_vectors_follow_the_written_names(spark, odd, tmp_path):
     claim_feature_matrix(spark, odd, str(tmp_path))
     readable, listed = (frame(read_output(spark, f"{tmp_path}/{name}")) for name in ("features", "feature_names"))
@@ -80,7 +90,12 @@ def test_streamed_prices_use_only_what_the_train_table_taught(spark, odd, known)
 
 @pytest.mark.parametrize(
     "query",
-    [models.claim_least_squares, models.claim_neighbour_regression, models.claim_tree_regression, job.claim_tuned_scoring],
+    [
+        models.claim_least_squares,
+        models.claim_neighbour_regression,
+        models.claim_tree_regression,
+        job.claim_tuned_scoring,
+    ],
 )
 def test_nothing_is_priced_without_examples(spark, tiny, empty, tmp_path, query):
     (tmp_path / "claims_train.parquet").symlink_to(f"{empty}/claims_train.parquet")
@@ -172,7 +187,7 @@ def test_the_saved_winner_prices_as_it_did_before(spark, medium, median_error, s
 
     (_, tests), (_, examples) = found.groupby("split")
     assert (examples["predicted_loss"] + 200 - np.exp(examples["target"])).abs().mean() < 0.75 * median_error
-    assert np.corrcoef(tests["prediction"], frame(models.claim_ridge(spark, medium), "claim_id")["prediction"])[0, 1] > 0.85
+    assert tests["prediction"].corr(frame(models.claim_ridge(spark, medium), "claim_id")["prediction"]) > 0.85
     assert read_output(spark, f"{tmp_path}/predictions").count() == len(tests)
 
 

@@ -134,7 +134,8 @@ def test_networks_do_not_depend_on_the_number_of_cores(spark, random, monkeypatc
 def test_boosting_is_the_textbook_algorithm_tree_by_tree(spark, lattice, settings):
     features, target = lattice
     [model] = fit_boosted_trees(study_of(spark, features, target, ALL_ROWS), [settings])
-    margin, shape = np.full(len(target), model.start[0]), (settings.depth, 1.0, settings.child_weight, settings.min_gain)
+    margin = np.full(len(target), model.start[0])
+    shape = settings.depth, 1.0, settings.child_weight, settings.min_gain
     for rounds in range(1, settings.rounds + 1):
         gradient, curvature = settings.loss(margin, target)
         margin += settings.rate * brute_force.tree_steps(features, -gradient, curvature, *shape)
@@ -238,7 +239,8 @@ def test_neighbours_equal_brute_force_over_many_tiles(spark, lattice, random, mo
 
 
 def test_approximate_neighbours_are_complete_even_where_a_fit_has_few_rows(spark, random):
-    study = study_of(spark, random.normal(size=(900, 4)), np.zeros(900), ("row_id < 7", "true"), ("true", "row_id < 50"))
+    fits = ("row_id < 7", "true"), ("true", "row_id < 50")
+    study = study_of(spark, random.normal(size=(900, 4)), np.zeros(900), *fits)
     found = frame(neighbours.nearest_neighbours(study, 5, recall=0.5))
     assert len(found) == 950 and (found["neighbours"].map(len) == 5).all()
 
@@ -260,7 +262,7 @@ def test_rebalancing_treats_each_fit_on_its_own(spark, random):
 
         pool = pd.concat([real[1 - fit :: 2], own])
         assert pool["target"].mean() == 0.5
-        linked = brute_force.is_linked(np.vstack(pool["features"]), pool["target"].to_numpy())
+        linked = brute_force.is_linked(written_out(pool["features"], 3), pool["target"].to_numpy())
         assert_array_equal([fit not in fits for fits in pool["trains"]], linked)
 
 

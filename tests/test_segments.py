@@ -90,7 +90,8 @@ def test_all_six_scores(spark, odd, known):
     logs = np.log(known.buyers[AMOUNTS].where(known.buyers[AMOUNTS] > 0)).to_numpy()
     assert_allclose(found.filter(like="dim"), (logs - known.centre) @ known.axes.T, atol=1e-9)
     assert found["sample_no"].dropna().to_dict() == {90: 0, 60: 1, 437: 2} and found["segment"][~usable].isna().all()
-    assert_array_equal(found["segment"][usable], brute_force.mixture_posteriors(known.places[usable], *known.mixture).argmax(1))
+    posteriors = brute_force.mixture_posteriors(known.places[usable], *known.mixture)
+    assert_array_equal(found["segment"][usable], posteriors.argmax(1))
 
 
 def test_delivered_buyers_are_placed_in_the_saved_segmentation(spark, odd, known):
@@ -103,7 +104,8 @@ def test_delivered_buyers_are_placed_in_the_saved_segmentation(spark, odd, known
     assert_array_equal(found["status"], statuses)
     places = (logs[usable].to_numpy() - known.centre) @ known.axes[:2].T
     assert_allclose(found[PLACE][usable], places, atol=1e-9)
-    assert_allclose(found["probability"][usable], brute_force.mixture_posteriors(places, *known.mixture).max(1), atol=2e-3)
+    posteriors = brute_force.mixture_posteriors(places, *known.mixture)
+    assert_allclose(found["probability"][usable], posteriors.max(1), atol=2e-3)
     assert found[~usable].iloc[:, 3:].isna().all(axis=None)
 
 
