@@ -199,14 +199,14 @@ def fit_toxicity(
     neighbours: int = 15,
     max_examples: int = 20_000,
     max_terms: int = 4096,
-    min_association: float = 16.0,
+    min_association: float = 10.83,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_examples`` distinct texts are indexed, over at most ``max_terms`` terms; this bounds what is
     gathered and broadcast. Near copies among them count once. A term is telling if its G statistic reaches
-    ``min_association``. The scores are calibrated on the votes that each example gets from a vocabulary and an
-    index made without its fold. Without any example, every text gets the same low score.
+    ``min_association``, by default the 0.1% level. The scores are calibrated on the votes that each example gets
+    from a vocabulary and an index made without its fold. Without any example, every text gets the same low score.
     """
     spark = docs.sparkSession
     marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("label"))
