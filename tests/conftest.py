@@ -15,9 +15,8 @@ def spark():
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # Tiny jobs spend most of their time on compiling, on checksum files and on reaching Python workers.
+        # Tiny jobs spend most of their time on compiling and on reaching Python workers.
         "spark.sql.codegen.wholeStage": "false",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.python.unix.domain.socket.enabled": "true",
     }
     session = session_builder("foldwise tests").master("local[*]").config(map=settings).getOrCreate()
