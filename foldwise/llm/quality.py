@@ -37,9 +37,8 @@ LONG_WORD_BYTES = 20
 PRIOR_BINS = 256
 PRIOR_CONFIDENCE = 0.1
 
-_KIND_OF_BYTE = np.array(
-    [next((n for n, kind in enumerate(BYTE_KINDS.values(), 1) if chr(byte) in kind), 0) for byte in range(256)], np.uint8
-)
+_KINDS = {ord(character): number for number, kind in enumerate(BYTE_KINDS.values(), 1) for character in kind}
+_KIND_OF_BYTE = np.array([_KINDS.get(byte, 0) for byte in range(256)], np.uint8)
 
 
 def _signals(texts: pa.Array) -> pa.Array:
@@ -87,9 +86,9 @@ class QualityModel:
 
 def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The signals of at most ``size`` rows, and whether each row is in the even half."""
-    drawn = rows.orderBy("text_hash").limit(size).collect()
-    signals = np.array([row.signals for row in drawn]).reshape(-1, len(SIGNALS))
-    return signals, np.array([row.text_hash % 2 == 0 for row in drawn], bool)
+    drawn = rows.orderBy("text_hash").limit(size).toArrow()
+    signals = drawn["signals"].combine_chunks().flatten().to_numpy()
+    return signals.reshape(-1, len(SIGNALS)), drawn["text_hash"].to_numpy() % 2 == 0
 
 
 def _unscaled(weights: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> Logistic:
