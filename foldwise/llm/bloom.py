@@ -17,6 +17,8 @@ from foldwise.storage import checkpointed
 MAX_WORDS = 2**21
 KEYS_PER_WORD = 2
 QUARTERS = 4
+# Empty words are not stored, so the filter that looks for repeats can be so many times as large for nothing.
+ROOMINESS = 16
 
 
 def _words_for(keys: int) -> int:
@@ -55,20 +57,18 @@ class BloomFilter:
     def of_repeats(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
         """Holds every key that more than one row has.
 
-        The keys go into a counting filter, which grows with the rows and stays distributed. Only the bits
-        that were set at least twice make up the result.
+        All keys go into a roomy filter that grows with the rows and stays distributed, and each of its words
+        counts its keys. A repeated key sets no new bit, so only words that have fewer bits than keys in every
+        quarter can hold one. These words, folded to a bounded size, make up the result.
         """
-        counting, hashed = _words_for(rows.count()), F.col("hashed")
-        size = min(counting, max_words)
+        keys, hashed = rows.count(), F.col("hashed")
+        size = min(_words_for(keys), max_words)
+        quarters = (F.shiftright("bits", 16 * quarter).bitwiseAND(0xFFFF) for quarter in range(QUARTERS))
         set_twice = (
             rows.select(F.xxhash64(key).alias("hashed"))
-            .select(_word(hashed, counting).alias("word"), F.explode(F.array(*_bits(hashed))).alias("bit"))
-            .groupBy("word", "bit")
-            .count()
-            .where("count > 1")
-            .groupBy("word")
-            .agg(F.bit_or("bit").alias("bits"))
-            .where(F.bit_count("bits") >= QUARTERS)
+            .groupBy(_word(hashed, _words_for(ROOMINESS * keys)).alias("word"))
+            .agg(F.bit_or(_mask(hashed)).alias("bits"), F.count("*").alias("keys"))
+            .where(F.greatest(*map(F.bit_count, quarters)) < F.col("keys"))
         )
         folded = set_twice.groupBy((F.col("word") % size).alias("word")).agg(F.bit_or("bits").alias("bits"))
         return cls(checkpointed(folded), size)
