@@ -12,8 +12,9 @@ The principle holds for any order that all documents agree on. Rarities may ther
 short: that can add members to a neighbourhood, but never loses a link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ COMMON_HOLDERS = 8
 MAX_COMMON_SHINGLES = 1_000_000
 COMMON_RANK = 1000
 MIN_BUCKETS, BUCKET_SHINGLES = 64, 2**20
+PIECES_PER_PACKING = 6
 TALLIES = "doc_id bigint, rank bigint, owner bigint, shingles bigint"
 
 
@@ -118,20 +120,23 @@ def _shared_shingles(docs: DataFrame, profiles: DataFrame, shingle_words: int) -
     )
     buckets = max(MIN_BUCKETS, (profiles.agg(F.sum("size")).first()[0] or 0) // BUCKET_SHINGLES)
 
+    def dealt_from(parts: Iterable[pa.RecordBatch]) -> pa.Table:
+        (lookup, common_ranks, common_owners), rare, rare_ids, tallies = shared.value, [], [], []
+        for part in parts:
+            sets = shingle_sets(part["text"], shingle_words)
+            doc_ids = np.repeat(part["doc_id"].to_numpy(), sets.lengths)
+            places, found = lookup.find(sets.values)
+            tally = _tallied(doc_ids[places], common_ranks[found], common_owners[found])
+            tallies.append(tally.append_column("bucket", pa.array(tally["doc_id"].to_numpy() % buckets)))
+            rare.append(np.delete(sets.values, places))
+            rare_ids.append(np.delete(doc_ids, places))
+        packed = _packed(np.concatenate(rare), np.concatenate(rare_ids), buckets)
+        return pa.concat_tables([packed, *tallies], promote_options="default")
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, common_ranks, common_owners = shared.value
-        for batch in filter(len, batches):
-            rare, rare_ids, tallies = [], [], []
-            for piece in pieces(batch["text"]):
-                sets = shingle_sets(batch["text"][piece], shingle_words)
-                doc_ids = np.repeat(batch["doc_id"][piece].to_numpy(), sets.lengths)
-                places, found = lookup.find(sets.values)
-                tally = _tallied(doc_ids[places], common_ranks[found], common_owners[found])
-                tallies.append(tally.append_column("bucket", pa.array(tally["doc_id"].to_numpy() % buckets)))
-                rare.append(np.delete(sets.values, places))
-                rare_ids.append(np.delete(doc_ids, places))
-            packed = _packed(np.concatenate(rare), np.concatenate(rare_ids), buckets)
-            yield from pa.concat_tables([packed, *tallies], promote_options="default").to_batches()
+        for batch in batches:
+            for some in batched(pieces(batch["text"]), PIECES_PER_PACKING):
+                yield from dealt_from(batch[piece] for piece in some).to_batches()
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).where("doc_id IS NOT NULL")
     dealt = texts.mapInArrow(deal, f"bucket bigint, keys binary, steps binary, {TALLIES}")
