@@ -47,7 +47,13 @@ def _value_at(features: Column, index: Column) -> Column:
 
 def to_array(features: Column | str, width: int) -> Column:
     """A feature vector with its zeros written out."""
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda index: _value_at(as_column(features), index))
+    indices, values = as_column(features)["indices"], as_column(features)["values"]
+
+    def zeros_before(index: Column, place: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), index - F.coalesce(F.get(indices, place - 1), F.lit(-1)) - 1)
+
+    runs = F.transform(indices, lambda index, place: F.concat(zeros_before(index, place), F.array(values[place])))
+    return F.concat(F.flatten(runs), zeros_before(F.lit(width), F.size(indices)))
 
 
 def dot(features: Column | str, weights: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import metrics
 from foldwise.functions.text import split_fields
+from foldwise.functions.vectors import sparse, to_array
 from foldwise.operators.density import histograms
 from foldwise.operators.encoding import Encoder, common_levels, standardised
 from foldwise.operators.joins import attach
@@ -146,6 +147,12 @@ def test_boxes_of_a_group_that_spans_slices_and_of_a_single_value(spark):
     assert sorted(found.collect()) == [("single", 1, 3, 3, 3, 3, 3, 0, 0), ("wide", 10, 2.25, 4.5, 6.75, 1, 7, 1, 2)]
 
 
+def test_sparse_vectors_are_written_out_with_their_zeros(spark):
+    rows = small_table(spark, [([], []), ([0, 3], [1, 2]), ([1, 2], [3, 4])], "at array<int>, x array<double>")
+    found = rows.select(to_array(sparse(rows["at"], rows["x"]), 4)).collect()
+    assert [row[0] for row in found] == [[0, 0, 0, 0], [1, 0, 0, 2], [0, 3, 4, 0]]
+
+
 def test_classification_scores(spark):
     outcomes = [(1, 1)] * 3 + [(1, 0)] + [(0, 1)] * 2 + [(0, 0)] * 4
     rows = small_table(spark, outcomes, "target int, prediction int").withColumn("group", F.lit(1))
