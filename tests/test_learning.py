@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.learning import blocks, cells, distance_sums, forest, logistic, neighbours, silhouette
 from foldwise.learning import study as studies
 from foldwise.learning.boosting import Boosting, Progress, fair_loss, fit_boosted_trees
+from foldwise.learning.boxes import Boxes
 from foldwise.learning.forest import SINGLE_TREE, Forest, forest_predictions
 from foldwise.learning.kernels import fit_kernel_classifier, fit_kernel_regression
 from foldwise.learning.linear import moments
@@ -238,6 +239,21 @@ def test_neighbours_equal_brute_force_over_many_tiles(spark, lattice, random, mo
         assert_allclose([[n["sq_distance"] for n in row] for row in rows["neighbours"]], distances)
 
 
+@pytest.mark.parametrize(("k", "measured_share"), [(1, 0.2), (5, 0.3), (200, 1), (5000, 1)])
+def test_boxes_give_the_exact_neighbours_from_few_pairs(random, monkeypatch, k, measured_share):
+    levels = [np.eye(4)[random.integers(0, 4, 4300)] for _ in range(3)]
+    points = np.hstack([*levels, random.normal(size=(4300, 2)).round(1) + 1e6])
+    points[::20] = points[0]
+    pool, cases, bounds = points[:4000], points[4000:], np.tile([np.inf, 0.5, 0], 100)
+    boxes, measured, measure = Boxes(pool, k, 6), [], Boxes._distances
+    monkeypatch.setattr(boxes, "_distances", lambda *given: measured.append(measure(boxes, *given)) or measured[-1])
+    case, distance, row = map(np.concatenate, zip(*boxes.nearest(cases, bounds)))
+    order, distances = brute_force.neighbours(cases, pool, k)
+    within = distances <= bounds[:, None]
+    assert_array_equal([case, row, distance], [within.nonzero()[0], order[within], distances[within]])
+    assert sum(pairs.size for pairs in measured) <= measured_share * len(cases) * len(pool)
+
+
 def test_approximate_neighbours_are_complete_even_where_a_fit_has_few_rows(spark, random):
     fits = ("row_id < 7", "true"), ("true", "row_id < 50")
     study = study_of(spark, random.normal(size=(900, 4)), np.zeros(900), *fits)
