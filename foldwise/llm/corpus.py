@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.draws import uniform
 from foldwise.operators.joins import attach
+from foldwise.running import work_partitions
 from foldwise.sources.schemas import Table
 from foldwise.storage import checkpointed
 
@@ -18,6 +19,7 @@ BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"}, key="ite
 
 # Space, tab, line feed, vertical tab, form feed and carriage return, for use inside a character class.
 BLANKS = r"\x20\x09-\x0D"
+COPIES_PER_TASK = 100_000
 
 
 def quoted(name: str) -> str:
@@ -51,14 +53,39 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *(added[name].alias(name) for name in added))
 
 
+def numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, with ``copy`` from 1. The copies of a frequent ``key`` are made by several tasks."""
+    runs = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count", F.lit(COPIES_PER_TASK))))
+    later = runs.where("copy > 1").repartition(work_partitions(counted.sparkSession), "key", "copy")
+    last = F.least(F.col("copy") + COPIES_PER_TASK - 1, "count")
+    return runs.where("copy = 1").union(later).withColumn("copy", F.explode(F.sequence("copy", last))).drop("count")
+
+
+def _joined_in_lots(keyed: DataFrame, decisions: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Join the ``crowded`` keys only. Each one's decisions are dealt into its ``lots``, which all get the row."""
+    lots = F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot")
+    copies = attach(keyed, crowded, ["key"], "inner").dropDuplicates(["key"]).select("key", "row", lots)
+    dealt = attach(decisions, crowded, ["key"], "inner").withColumn("lot", F.pmod(F.xxhash64("serial"), "lots"))
+    # Decisions are narrow until they gain their texts, so Spark would broadcast them or merge their partitions.
+    dealt = dealt.repartition(work_partitions(keyed.sparkSession), "key", "lot")
+    return dealt.join(copies.hint("merge"), ["key", "lot"])
+
+
 def rows_for(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each decision, the row whose :func:`row_key` is its ``key``, with the decision's other columns.
 
-    Operators decide on narrow tables and call this last, so that texts are shuffled only once.
+    Operators decide on narrow tables and call this last, so that texts are shuffled only once. A row with more
+    than ``COPIES_PER_TASK`` decisions is put out by several tasks.
     """
-    distinct = rows.select(row_key(rows).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    added = {name: F.col(name) for name in decisions.columns if name != "key"}
-    return unpacked(distinct.join(decisions, "key"), **added)
+    added = {name: F.col("decision")[name] for name in decisions.columns if name != "key"}
+    keyed = rows.select(row_key(rows).alias("key"), F.struct("*").alias("row"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    decisions = checkpointed(decisions.select("key", F.struct("*").alias("decision"), serial))
+    lots = F.ceil(F.count("*") / COPIES_PER_TASK).alias("lots")
+    crowded = checkpointed(decisions.groupBy("key").agg(lots).where("lots > 1"))
+    others = attach(decisions, crowded, ["key"], "left_anti")
+    found = unpacked(keyed.dropDuplicates(["key"]).join(others, "key"), **added)
+    return found.union(unpacked(_joined_in_lots(keyed, decisions, crowded), **added)) if crowded.count() else found
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, size: int, balanced: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.draws import uniform
-from foldwise.llm.corpus import row_key, rows_for, source_key
+from foldwise.llm.corpus import numbered_copies, row_key, rows_for, source_key
 from foldwise.llm.offsets import even_slices, with_offset
 from foldwise.storage import checkpointed
 
@@ -27,8 +27,7 @@ def interleaved_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 0) ->
         raise ValueError("there must be at least one shard")
     distinct = checkpointed(rows.groupBy(row_key(rows).alias("key"), source_key().alias("stratum")).count())
     size = distinct.agg(F.sum("count")).first()[0] or 0
-    units = distinct.select("key", "stratum", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
-    shuffled = units.withColumn("draw", uniform(f"shard order {seed}", "key", "copy"))
+    shuffled = numbered_copies(distinct).withColumn("draw", uniform(f"shard order {seed}", "key", "copy"))
     ranked = with_offset(shuffled, ["stratum"], even_slices(F.col("draw"), size), ["draw", "key"], F.lit(1))
 
     # Without a phase of its own, every source of one row would land in the middle shard.

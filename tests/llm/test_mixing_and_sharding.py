@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.llm import corpus
 from foldwise.llm.mixing import cycled_weights, mix_sources
 from foldwise.llm.sharding import interleaved_shards, write_shards
 from foldwise.storage import small_table
@@ -98,6 +99,15 @@ def test_sources_of_one_row_spread_over_the_shards(spark):
     assert frame(interleaved_shards(rows, 4).where("id < 1200"))["shard"].value_counts().between(250, 350).all()
 
 
+def test_a_much_repeated_row_is_shared_among_tasks_and_keeps_its_places(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("if(id < 300, 'same', string(id)) AS text", "'web' AS source", "map(1, 2) AS m")
+    expected = frame(interleaved_shards(rows).drop("m"), "shard", "slot")
+    monkeypatch.setattr(corpus, "COPIES_PER_TASK", 7)
+    found = frame(interleaved_shards(rows).drop("m").withColumn("task", F.spark_partition_id()), "shard", "slot")
+    assert found.drop(columns="task").equals(expected)
+    assert found.query("text == 'same'")["task"].value_counts().max() < 150
+
+
 def test_sharding_awkward_rows(awkward, nothing):
     placed = interleaved_shards(awkward.withColumn("SHARD", F.lit("replaced")))
     found = frame(placed.select("shard", "slot"))
