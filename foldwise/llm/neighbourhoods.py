@@ -8,6 +8,10 @@ the order of rarity and owner. Two linked documents differ in so few shingles th
 early in both orders (the prefix principle). So each document joins the neighbourhoods of the owners of its
 early shingles. Most texts begin with shingles that are theirs alone, and join none.
 
+What is left of a set from there on also limits the size of a set that it can link with. A member whose
+neighbourhood has no set so small leaves again. This spares the join the many texts that share a long passage
+but have a little too much of their own.
+
 The principle holds for any order that all documents agree on. Rarities may therefore be rough and shingle keys
 short: that can add members to a neighbourhood, but never loses a link.
 """
@@ -19,11 +23,12 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.arrays import HashLookup, Ragged, nested, offsets_of, record, run_starts
 from foldwise.llm.words import Words, over_texts, pieces, shingles
+from foldwise.operators.joins import attach
 from foldwise.storage import checkpointed
 
 # Shingles that so many texts of one piece hold are common. The most common are tallied without a shuffle.
@@ -32,6 +37,7 @@ MAX_COMMON_SHINGLES = 1_000_000
 COMMON_RANK = 1000
 MIN_BUCKETS, BUCKET_SHINGLES = 64, 2**20
 PIECES_PER_PACKING = 6
+SIZE_CLASSES_PER_DOUBLING = 4
 TALLIES = "doc_id bigint, rank bigint, owner bigint, shingles bigint"
 
 
@@ -144,22 +150,37 @@ def _shared_shingles(docs: DataFrame, profiles: DataFrame, shingle_words: int) -
     return tallies.groupBy("doc_id", "rank", "owner").agg(F.sum("shingles").alias("shingles"))
 
 
+def _size_class(size: str) -> Column:
+    return F.floor(SIZE_CLASSES_PER_DOUBLING * F.log2(size))
+
+
+def _with_possible_host(members: DataFrame) -> DataFrame:
+    """The members whose ``largest_partner`` admits one of the hosts that admit sets of about their size."""
+    admitted = F.explode(F.sequence(_size_class("size"), _size_class("largest_partner")))
+    hosts = members.where(~F.col("is_guest")).withColumn("size_class", admitted)
+    smallest = checkpointed(hosts.groupBy("region", "size_class").agg(F.min("size").alias("smallest_host")))
+    hosted = attach(members.withColumn("size_class", _size_class("size")), smallest, ["region", "size_class"], "inner")
+    return hosted.where("smallest_host <= largest_partner").select("region", "doc_id", "size", "oddness", "is_guest")
+
+
 def neighbourhoods(
     docs: DataFrame, profiles: DataFrame, distinct: DataFrame, threshold: Fraction, shingle_words: int
 ) -> DataFrame:
     """``region``, ``doc_id``, ``size`` and ``is_guest`` for those of the ``distinct`` sets that may have a link.
 
-    The smaller of two linked sets has their first common shingle earlier still. A member that came by later
-    shingles is a guest, and two guests need not be compared. ``oddness`` is the share of a set that no other has.
+    A member that can link only with smaller sets is a guest, and the others are hosts. Every link thus has a
+    host, and two guests need not be compared. ``oddness`` is the share of a set that no other has.
     """
     onwards = Window.partitionBy("doc_id").orderBy(F.desc("rank"), F.desc("owner"))
     size, left, (least, of) = F.col("size"), F.col("left"), threshold.as_integer_ratio()
-    return (
+    members = (
         _shared_shingles(docs, profiles, shingle_words)
         .join(distinct.select("doc_id", "size"), "doc_id")
         .withColumn("left", F.sum("shingles").over(onwards))
         .withColumn("oddness", 1 - F.sum("shingles").over(Window.partitionBy("doc_id")) / size)
         .where(left * of >= size * least)
         .groupBy(F.col("owner").alias("region"), "doc_id", "size", "oddness")
-        .agg((F.max(left) * (of + least) < 2 * size * least).alias("is_guest"))
+        .agg(F.expr(f"max(`left`) * {of + least} div {least} - size").alias("largest_partner"))
+        .withColumn("is_guest", F.col("largest_partner") < size)
     )
+    return _with_possible_host(checkpointed(members))

@@ -9,6 +9,7 @@ import pytest
 
 from foldwise.llm.components import connected_components
 from foldwise.llm.jaccard_join import JaccardJoin
+from foldwise.llm.neighbourhoods import neighbourhoods, set_profiles
 from foldwise.llm.voronoi import RegionSizes, VoronoiJoin, voronoi_cells
 from foldwise.storage import ship_library, small_table
 from tests.llm.texts import documents, edited, keeps_extra_columns, prose
@@ -67,6 +68,19 @@ def test_no_link_between_different_texts_is_lost(spark, texts):
     assert [row.representative for row in sorted(membership.collect())] == first
 
 
+def test_texts_that_share_a_passage_but_just_miss_a_link_are_never_compared(spark, chance):
+    """The passage has 84 shingles, so two texts link if they add at most 28 words between them."""
+    passage, added = prose(chance, 88), [*[12] * 40, 16, *(17 + number % 12 for number in range(120))]
+    texts = [" ".join([passage, *(f"own{doc}x{word}" for word in range(count))]) for doc, count in enumerate(added)]
+    # An excerpt is a host too, but far too small to be the partner of a whole text.
+    texts.append(" ".join(passage.split()[:10]))
+    linked = {doc for pair in all_links(list(map(shingle_set, texts)), 0.75) for doc in pair}
+    docs = documents(spark, texts)
+    profiles = set_profiles(docs, 5)
+    members = {row.doc_id for row in neighbourhoods(docs, profiles, profiles, Fraction(3, 4), 5).collect()}
+    assert members - {len(added)} == linked == set(range(41))
+
+
 def test_close_points_meet_in_exactly_one_cell():
     points = np.random.default_rng(0).random((600, 2))
     distances = np.linalg.norm(points[:, None] - points, axis=2)
