@@ -61,9 +61,11 @@ def _has_telling_term(counts: SparseVectors, idf: np.ndarray) -> np.ndarray:
 
 
 def tf_idf(counts: SparseVectors, idf: np.ndarray, wanted: np.ndarray) -> SparseVectors:
-    """For the ``wanted`` texts, unit vectors of ``(1 + ln count) * idf`` and the root of the number of words."""
-    weights = (1 + np.log(np.maximum(counts.weights, 1))) * np.append(idf, 0)[counts.terms]
-    weights = np.where(counts.terms == len(idf), np.sqrt(counts.weights), weights) * wanted[counts.rows]
+    """For the ``wanted`` texts, unit vectors of ``sqrt(count) * idf`` and the root of the number of words.
+
+    Both grow alike with a text's length, so its direction depends only on how dense each term is in it.
+    """
+    weights = np.sqrt(counts.weights) * np.append(idf, 1)[counts.terms] * wanted[counts.rows]
     rows, terms, weights = (values[weights > 0] for values in (counts.rows, counts.terms, weights))
     return SparseVectors(counts.size, rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 

@@ -79,6 +79,15 @@ def test_insults_count_at_the_end_of_a_long_text(spark, chance, insulting):
     assert model.score(documents(spark, [text])).first().score > 0.5
 
 
+def test_repeating_a_text_does_not_change_its_toxicity(spark, chance, insulting):
+    model = fit_toxicity(insulting, insulting.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    toxic, clean = " ".join([*words(chance, 97), *INSULTS[:3]]), prose(chance, 100)
+    texts = [" ".join([text] * (length // 100)) for text in (toxic, clean) for length in (100, 20_000, 200_000)]
+    scores = frame(model.score(documents(spark, texts)).select("doc_id", "score"), "doc_id")["score"]
+    assert (scores[:3] > 0.5).all() and (scores[3:] < 0.1).all()
+    assert_allclose(scores[:3], scores[0])
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, chance, insulting):
     harmless = prose(chance, 200)
     copies = documents(spark, (f"{edited(chance, harmless, 2)} qwixl" for _ in range(60)))
