@@ -5,7 +5,8 @@
 3. Inside the leaf, a token's support is the number of documents with that token at that position, summed over
    the leaf's different lines. The best supported ``similarity`` share of a line's remaining tokens is its
    backbone. Tokens with under half the support of the backbone are variable fields, and become ``<*>`` too.
-4. Lines whose template occurs in at least ``min_documents`` documents are dropped.
+4. Lines whose template occurs in at least ``min_documents`` documents are dropped. A template that fewer
+   documents share is a copied passage: it stays in the one with the smallest id, and goes from the others.
 
 Supports are sums, so templates do not depend on the order of the lines and no task holds a whole leaf.
 """
@@ -53,6 +54,10 @@ class TemplateTree:
     min_documents: int = 3
     keep_first: bool = False
 
+    @property
+    def _recurs_from(self) -> int:
+        return min(self.min_documents, 2)
+
     def _routed(self, docs: DataFrame) -> DataFrame:
         """The lines of leaves that have enough of them, with hashes for the ``leaf`` and the masked ``form``."""
         masked = F.col("masked")
@@ -65,7 +70,7 @@ class TemplateTree:
             .select("document", "line_no", leaf.alias("leaf"), F.xxhash64(masked).alias("form"))
         )
         leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("form") < F.max("form")).alias("mixed"))
-        busy = checkpointed(leaves.where(F.col("lines") >= self.min_documents).drop("lines"))
+        busy = checkpointed(leaves.where(F.col("lines") >= self._recurs_from).drop("lines"))
         return checkpointed(lines.join(busy, "leaf"))
 
     def _forms(self, docs: DataFrame, routed: DataFrame) -> DataFrame:
@@ -120,9 +125,11 @@ class TemplateTree:
         recurring = checkpointed(
             lines.groupBy("leaf", "kind")
             .agg(F.count_distinct("document").alias("n_documents"), F.min(at).alias("first"))
-            .where(F.col("n_documents") >= self.min_documents)
+            .where(F.col("n_documents") >= self._recurs_from)
         )
-        dropped = lines.join(recurring, ["leaf", "kind"]).where(at != F.col("first") if self.keep_first else "true")
+        original = (F.col("n_documents") < self.min_documents) & (F.col("document") == F.col("first.document"))
+        stays = original | (at == F.col("first")) if self.keep_first else original
+        dropped = lines.join(recurring, ["leaf", "kind"]).where(~stays)
         named = templates.select("leaf", "kind", "template").distinct().join(recurring, ["leaf", "kind"])
         return named.select("template", "n_documents"), dropped.select("document", "line_no")
 

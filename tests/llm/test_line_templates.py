@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from foldwise.llm.line_templates import TemplateTree
-from tests.llm.texts import documents, keeps_extra_columns
+from tests.llm.texts import documents, keeps_extra_columns, prose
 
 
 def recurring_lines(texts: list[str], tree: TemplateTree) -> set[tuple[int, int]]:
@@ -29,7 +29,8 @@ def recurring_lines(texts: list[str], tree: TemplateTree) -> set[tuple[int, int]
         tail = (cell[-1] if 2 * support[cell] >= backbone else "<*>" for cell in cells(form))
         by_template[(*form[: tree.depth], *tail)] += found
     recurring = (sorted(found) for found in by_template.values() if len(dict(found)) >= tree.min_documents)
-    return {place for found in recurring for place in found[tree.keep_first :]}
+    copies = {place for found in by_template.values() for place in found if place[0] > min(found)[0]}
+    return copies | {place for found in recurring for place in found[tree.keep_first :]}
 
 
 def test_variable_fields_do_not_hide_a_template(spark):
@@ -47,6 +48,13 @@ def test_variable_fields_do_not_hide_a_template(spark):
     assert sorted(TemplateTree().clean(docs).collect()) == expected
 
 
+def test_a_line_of_just_two_documents_stays_only_in_the_first(spark, chance):
+    passage = prose(chance, 60)
+    texts = [f"Cats purr.\n{passage}\nSo it goes.\n{passage}", f"{passage}\nDogs bark.\nSo it goes."]
+    cleaned = TemplateTree().clean(documents(spark, texts))
+    assert sorted(cleaned.collect()) == [(0, texts[0], []), (1, "Dogs bark.", [0, 2])]
+
+
 @pytest.mark.parametrize(
     "tree", [TemplateTree(), TemplateTree(depth=1, similarity=0.5, min_documents=2, keep_first=True)]
 )
