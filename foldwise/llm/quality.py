@@ -8,16 +8,18 @@ part of the web that looks most like trusted text (best-bin estimation; Garg et
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.learning.blocks import Blocks
 from foldwise.llm.arrays import Ragged, run_starts
 from foldwise.llm.logistic import Logistic, sigmoid, with_intercept
-from foldwise.llm.optimiser import Adam
 from foldwise.llm.words import Words, over_texts, shingles
 from foldwise.storage import checkpointed
 
@@ -36,6 +38,8 @@ SIGNALS = (*BYTE_KINDS, "words_per_byte", "long_words", "stutter", "repeated_tri
 LONG_WORD_BYTES = 20
 PRIOR_BINS = 256
 PRIOR_CONFIDENCE = 0.1
+# A fit ends when a step promises less than this share of the loss.
+TOLERANCE = 1e-10
 
 _KINDS = {ord(character): number for number, kind in enumerate(BYTE_KINDS.values(), 1) for character in kind}
 _KIND_OF_BYTE = np.array([_KINDS.get(byte, 0) for byte in range(256)], np.uint8)
@@ -84,11 +88,14 @@ class QualityModel:
         return rows.withColumn("score", F.coalesce(self.classifier.probability(F.col("signals")), F.lit(0.0)))
 
 
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["signals"]).to_numpy().reshape(-1, len(SIGNALS))
+
+
 def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The signals of at most ``size`` rows, and whether each row is in the even half."""
     drawn = rows.orderBy("text_hash").limit(size).toArrow()
-    signals = drawn["signals"].combine_chunks().flatten().to_numpy()
-    return signals.reshape(-1, len(SIGNALS)), drawn["text_hash"].to_numpy() % 2 == 0
+    return _matrix(drawn), drawn["text_hash"].to_numpy() % 2 == 0
 
 
 def _unscaled(weights: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> Logistic:
@@ -117,43 +124,94 @@ def estimate_prior(trusted: DataFrame, web: DataFrame, likeness: Column) -> floa
     return min(float(of_web[best] / of_trusted[best]), 1.0)
 
 
+def _expansion(value: float, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """A loss around some weights, as the matrix ``M`` for which it is near ``[1, step] @ M @ [1, step]``."""
+    return np.block([[value, slope / 2], [slope[:, None] / 2, curvature / 2]])
+
+
+def _log_loss(features: np.ndarray, weights: np.ndarray, good: bool) -> np.ndarray:
+    """The :func:`_expansion` of these rows' summed loss, if all are good or all are bad."""
+    design = with_intercept(features) * (-1 if good else 1)
+    margins = design @ weights
+    chances = sigmoid(margins)
+    return _expansion(np.logaddexp(0, margins).sum(), chances @ design, design.T * (chances * (1 - chances)) @ design)
+
+
+def _newton_step(good: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, float]:
+    """The step to the least ``good + max(0, bad)`` of two expansions, and the value there.
+
+    It minimises ``good + share * bad`` for the largest share up to 1 that does not take ``bad`` below zero.
+    """
+    low, high = 0.0, 1.0
+    while high - low > np.finfo(float).eps:
+        share = (low + high) / 2
+        both = good + share * bad
+        point = np.append(1, -np.linalg.solve(both[1:, 1:], both[0, 1:]))
+        low, high = (share, high) if point @ bad @ point >= 0 else (low, share)
+    return point[1:], point @ both @ point
+
+
+def _minimise(losses: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], penalty: float) -> np.ndarray:
+    """The weights with the least penalised ``good + max(0, bad)``, where ``losses`` expands these two."""
+    weights = np.zeros(len(SIGNALS) + 1)
+
+    def measured(trial: np.ndarray) -> tuple[float, np.ndarray, float]:
+        good, bad = losses(trial)
+        good = good + penalty * _expansion(trial @ trial / 2, trial, np.eye(len(trial)))
+        return good[0, 0] + max(bad[0, 0], 0), *_newton_step(good, bad)
+
+    now, step, hoped = measured(weights)
+    while now - hoped > TOLERANCE * now:
+        trial = measured(weights + step)
+        if trial[0] < now:
+            weights = weights + step
+            now, step, hoped = trial
+        else:
+            step, hoped = step / 2, (now + hoped) / 2
+    return weights + step
+
+
 def minimise_risk(
-    trusted: np.ndarray, web: np.ndarray, prior: float, steps: int = 600, penalty: float = 1e-3
+    trusted: np.ndarray, web_loss: Callable[[np.ndarray], np.ndarray], prior: float, penalty: float = 1e-3
 ) -> np.ndarray:
     """Logistic weights for the non-negative risk ``prior * good loss + max(0, bad loss)``.
 
-    Where the estimated loss on bad text is below zero the model has overfitted, and the step raises it.
+    ``web_loss`` expands the web's mean loss if all of it is bad, which takes a pass over the web. The risk is the
+    greater of two convex functions, so damped Newton steps reach its minimum in few passes.
     """
-    trusted, web = with_intercept(trusted), with_intercept(web)
-    weights = np.zeros(web.shape[1])
-    optimiser = Adam([weights], rate=0.1, steps=steps)
-    for _ in range(steps):
-        on_trusted, on_web = trusted @ weights, web @ weights
-        bad_loss = np.logaddexp(0, on_web).mean() - prior * np.logaddexp(0, on_trusted).mean()
-        bad_slope = sigmoid(on_web) @ web / len(web) - prior * sigmoid(on_trusted) @ trusted / len(trusted)
-        good_slope = -prior * sigmoid(-on_trusted) @ trusted / len(trusted)
-        optimiser.step([(good_slope + bad_slope if bad_loss >= 0 else -bad_slope) + penalty * weights])
-    return weights
+
+    def losses(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        as_good, as_bad = (prior * _log_loss(trusted, weights, good) / len(trusted) for good in (True, False))
+        return as_good, web_loss(weights) - as_bad
+
+    return _minimise(losses, penalty)
 
 
 def fit_quality(trusted: DataFrame, web: DataFrame, max_rows: int = 20_000, prior: float | None = None) -> QualityModel:
     """Learn from two tables :func:`with_signals`: texts known to be good, and texts of the corpus to be filtered.
 
-    The weights are fitted to at most ``max_rows`` rows of each. Unless it is given, the prior is estimated over
-    all of the web. Texts without words teach nothing, and copies of a text count once.
-    If either table has nothing to teach, every text with words scores 0.5.
+    The weights are fitted to at most ``max_rows`` trusted rows and to all of the web, of which only sums are
+    gathered. Unless it is given, the prior is estimated over all of the web too. Texts without words teach nothing,
+    and copies of a text count once. If either table has nothing to teach, every text with words scores 0.5.
     """
     trusted, web = (checkpointed(rows.select("text_hash", "signals").dropna().distinct()) for rows in (trusted, web))
-    (good, even), (mixed, _) = _sample(trusted, max_rows), _sample(web, max_rows)
-    if not len(good) or not len(mixed):
-        return QualityModel(Logistic(np.zeros(len(SIGNALS) + 1)), 0.5 if prior is None else prior)
-    centre, spread = mixed.mean(axis=0), mixed.std(axis=0) + 0.01
-    good, mixed = (good - centre) / spread, (mixed - centre) / spread
-    if prior is None:
-        # One half of the trusted rows is told from the web, and the other half measures the outcome.
-        known = np.arange(even.sum() + len(mixed)) < even.sum()
-        weights = Logistic.fit(np.vstack([good[even], mixed]), known, penalty=1.0).weights
-        weights[0] += math.log(len(mixed) / max(even.sum(), 1))
-        likeness = _unscaled(weights, centre, spread).probability(F.col("signals"))
-        prior = estimate_prior(trusted.where("text_hash % 2 != 0"), web, likeness)
-    return QualityModel(_unscaled(minimise_risk(good, mixed, prior), centre, spread), prior)
+    good, even = _sample(trusted, max_rows)
+    with Blocks(web.select("signals"), _matrix, width=len(SIGNALS)) as blocks:
+        size, sums, squares = blocks.total(lambda block: (len(block), block.sum(axis=0), (block**2).sum(axis=0)))
+        if not len(good) or not size:
+            return QualityModel(Logistic(np.zeros(len(SIGNALS) + 1)), 0.5 if prior is None else prior)
+        centre = sums / size
+        spread = np.sqrt(np.maximum(squares / size - centre**2, 0)) + 0.01
+        good = (good - centre) / spread
+
+        def web_loss(weights: np.ndarray) -> np.ndarray:
+            return blocks.total(lambda block: _log_loss((block - centre) / spread, weights, good=False))
+
+        if prior is None:
+            # One half of the trusted rows is told from the web, and the other half measures the outcome.
+            weights = _minimise(lambda trial: (_log_loss(good[even], trial, good=True), web_loss(trial)), penalty=1.0)
+            weights[0] += math.log(size / max(even.sum(), 1))
+            likeness = _unscaled(weights, centre, spread).probability(F.col("signals"))
+            prior = estimate_prior(trusted.where("text_hash % 2 != 0"), web, likeness)
+        weights = minimise_risk(good, lambda trial: web_loss(trial) / size, prior)
+    return QualityModel(_unscaled(weights, centre, spread), prior)

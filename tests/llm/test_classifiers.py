@@ -116,6 +116,15 @@ def test_quality_and_its_prior_are_learned_without_negative_labels(spark, chance
     assert ((found["score"] >= 0.3) == found["good"]).mean() > 0.98
 
 
+def test_junk_beyond_the_bound_on_trusted_rows_shapes_the_weights(spark, chance):
+    # Deliberately corrupted texts, made up for the test. They come last in the order of the hashes.
+    texts = [prose(chance, 80) for _ in range(500)] + [prose(chance, 80).replace(" ", " | ") for _ in range(100)]
+    rows = checkpointed(with_signals(documents(spark, texts)).withColumn("text_hash", F.col("doc_id")))
+    model = fit_quality(rows.where("doc_id < 500"), rows, max_rows=400)
+    found = frame(model.score(rows))
+    assert (found["score"] >= 0.3).equals(found["doc_id"] < 500)
+
+
 def test_quality_of_awkward_rows(awkward, nothing):
     rows = checkpointed(with_signals(awkward))
     scored = fit_quality(rows.where("doc_id = 7"), rows).score(rows)
