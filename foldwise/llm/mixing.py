@@ -9,7 +9,6 @@ lap, and the source's seats take successive blocks of this stream. No text is th
 its source has been used, and only one document per source is taken in part.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,9 +23,9 @@ from foldwise.operators.joins import attach
 from foldwise.operators.ordering import SLICE, in_slices
 from foldwise.storage import checkpointed
 
-# Unless the caller fixes it, a block is a hundredth of the smallest target, as far as these bounds allow.
+# Unless the caller fixes it, a block is a hundredth of the smallest target, or less if that gives too few.
 BLOCKS_IN_SMALLEST_TARGET = 100
-MIN_BLOCKS, MAX_BLOCKS = 2**14, 2**22
+MIN_BLOCKS = 2**14
 
 
 @dataclass(frozen=True)
@@ -91,22 +90,36 @@ def _with_targets(sources: DataFrame, budget: float) -> DataFrame:
 
 
 def _apportion(sources: DataFrame, seats: int, block_tokens: int, shards: int) -> DataFrame:
-    """The quotas that the ``seats`` highest quotients give. No source gets a block beyond its limit."""
-    fair = F.col("target") / block_tokens
-    # Rounding costs each source at most half a seat, so the last seat is given out before this ``turn``.
-    last_turn = 1 + (sources.count() + 1) / max(seats, 1)
+    """The quotas that the ``seats`` highest quotients give. No source gets a block beyond its limit.
+
+    Only the quotients near the end of each shard are ranked, so the work does not grow with the number of seats.
+    """
+    fair, end, whole = F.col("target") / block_tokens, F.col("end"), max(seats, 1)
+    # Rounding costs each source at most half a seat, so a seat is given out within so many of its fair place.
+    slack = sources.count() + 1
+    sure = F.floor(fair * F.greatest(end - slack, F.lit(0)) / whole)
+    last_turn = (F.when(end + slack < seats, end).otherwise(whole) + slack) / whole
     bids = F.least(F.ceil(fair * last_turn) + 1, F.ceil(F.col("limit") / block_tokens))
-    # The turn is the inverse of the quotient, scaled to run evenly from 0 to about 1.
-    quotients = (
+    ends = (
         sources.where("target > 0")
-        .withColumn("won", F.explode(F.sequence(F.lit(0), bids - 1)))
-        .select("source", "stratum", ((2 * F.col("won") + 1) / (2 * fair)).alias("turn"))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        .withColumn("end", F.expr(f"((shard + 1L) * {seats} + {shards - 1}) div {shards}"))
+        .withColumn("sure", sure)
+    )
+    open_seats = ends.groupBy("shard").agg((F.max("end") - F.sum("sure")).alias("open"))
+    # The turn is the inverse of the quotient, scaled to run evenly from 0 to about 1.
+    quotients = ends.withColumn("won", F.explode(F.sequence("sure", bids - 1))).select(
+        "shard", "source", "stratum", "sure", ((2 * F.col("won") + 1) / (2 * fair)).alias("turn")
+    )
+    ranked = with_offset(quotients, ["shard"], even_slices(F.col("turn"), seats), ["turn", "stratum"], F.lit(1))
+    so_far = (
+        ranked.join(F.broadcast(open_seats), "shard")
+        .groupBy("shard", "source")
+        .agg((F.max("sure") + F.count_if(F.col("offset") < F.col("open"))).alias("won"))
+        .withColumn("first_block", F.lag("won", default=0).over(Window.partitionBy("source").orderBy("shard")))
     )
-    ranked = with_offset(quotients, [], even_slices(F.col("turn"), seats), ["turn", "stratum"], F.lit(1))
-    shard = F.expr(f"int(offset * {shards} div {max(seats, 1)})").alias("shard")
-    quotas = ranked.where(F.col("offset") < seats).groupBy(shard, "source").agg(F.count("*").alias("blocks"))
-    earlier = F.sum("blocks").over(Window.partitionBy("source").orderBy("shard")) - F.col("blocks")
-    return checkpointed(quotas.withColumn("first_block", earlier))
+    quotas = so_far.select("shard", "source", (F.col("won") - F.col("first_block")).alias("blocks"), "first_block")
+    return checkpointed(quotas.where("blocks > 0"))
 
 
 def mix_sources(
@@ -138,7 +151,7 @@ def mix_sources(
     budget, smallest = sources.where("target > 0").agg(F.sum("target"), F.min("target")).fillna(0).first()
     if block_tokens is None:
         fine = min(smallest / BLOCKS_IN_SMALLEST_TARGET, budget / MIN_BLOCKS)
-        block_tokens = max(1, int(fine), math.ceil(budget / MAX_BLOCKS))
+        block_tokens = max(1, int(fine))
     quotas = _apportion(sources, round(budget / block_tokens), block_tokens, shards)
 
     won = quotas.groupBy(stratum).agg(F.sum("blocks").alias("blocks"))

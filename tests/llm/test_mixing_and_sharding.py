@@ -57,6 +57,14 @@ def test_blocks_go_to_the_highest_quotients_and_are_filled_word_for_word(spark,
     assert (abs(repeats * shares["size"] - shares["taken"]) <= shares["size"] / 2).all()
 
 
+def test_a_small_source_gets_its_target_in_a_mix_of_billions_of_words(spark):
+    rows = [(0, "word " * 4850, "big"), (1, "word " * 150, "tiny")]
+    docs = small_table(spark, rows, "doc_id bigint, text string, source string")
+    targets = {"big": 5 * 10**9 - 150, "tiny": 150}
+    mixture = mix_sources(docs, small_table(spark, targets.items(), WEIGHTS), share=10**6, max_repeats=10**7)
+    assert dict(mixture.shares.select("source", "taken").collect()) == targets
+
+
 def test_a_mix_depends_on_the_seed_and_not_on_the_layout(spark, docs):
     weights = small_table(spark, [("big", 1), ("mid", -1), ("tiny", None), ("absent", 5)], WEIGHTS)
 
