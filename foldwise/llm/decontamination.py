@@ -1,17 +1,15 @@
 """Finding benchmark items inside documents.
 
-For every length that items have, a window of that length slides over each text word by word. Its SimHash is
-looked up in a multi-index, which yields all items of that length within a Hamming radius. These candidates are
-then verified by the exact weighted Jaccard similarity of their shingles.
+A text holds an item if a window of the item's length contains enough of the item's shingles, by weight. A shingle
+weighs less the more items have it, so that shared instructions count for little. An item too short for a shingle
+is one shingle as a whole.
 
-A shingle weighs less the more items have it, so that shared instructions alone make no match. The fingerprint
-takes the first two words of each shingle, which a changed word disturbs less than the shingles themselves.
-A window is passed over only if too much of its weight is foreign to the benchmark for it to pass verification.
+Each item is indexed under so many of its rarest shingles that the others alone cannot make a match. So the index
+misses no item, and for each that it yields the best of all windows is found exactly.
 
 Words are runs of letters and digits in lower case, so neither layout nor punctuation hides an item.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,15 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.draws import uniform
-from foldwise.llm.arrays import HashLookup, Ragged, nested, offsets_of
+from foldwise.llm.arrays import HashLookup, Ragged, nested, offsets_of, spanned
 from foldwise.llm.corpus import unpacked
 from foldwise.llm.offsets import even_slices, with_offset
-from foldwise.llm.simhash import HammingIndex, window_fingerprints
 from foldwise.llm.words import SHINGLE_WORDS, Words, over_texts, shingles
 from foldwise.storage import checkpointed
 
 FULL_WEIGHT = 16
-WINDOWS_AT_ONCE = 2**17
 LEAKS = "array<struct<item_id bigint, first_word bigint, n_words bigint, similarity double>>"
 
 
@@ -38,11 +34,6 @@ def shingle_weight(holders: np.ndarray) -> np.ndarray:
     return np.maximum(FULL_WEIGHT - np.rint(2 * np.log2(holders)), 1).astype(np.int8)
 
 
-def _features(words: np.ndarray, count: int, shingle_words: int) -> np.ndarray:
-    """What the first ``count`` shingles of these words add to a fingerprint."""
-    return shingles(Ragged(words, np.array([0, len(words)])), min(shingle_words, 2)).values[:count]
-
-
 class _Items:
     """Some benchmark items, ready to be searched for."""
 
@@ -50,62 +41,57 @@ class _Items:
         self._search, self._ids = search, items["item_id"].combine_chunks()
         known = holders["shingle"].to_numpy().view(np.uint64)
         order = np.argsort(known)
-        self._known, self._weights = HashLookup(known[order]), shingle_weight(holders["holders"].to_numpy()[order])
+        held_by = holders["holders"].to_numpy()[order]
+        self._known, self._weights = HashLookup(known[order]), shingle_weight(held_by)
 
         words = Words.alphanumeric(items["text"].combine_chunks()).hashes()
-        hashed = shingles(words, search.shingle_words)
-        self._shingles = Ragged(self._known.find(hashed.values)[1].astype(np.int32), hashed.offsets)
-        weights = Ragged(self._weights[self._shingles.values], hashed.offsets)
-        self._totals = np.diff(offsets_of(weights.values)[hashed.offsets])
-        self._lengths, groups = np.unique(hashed.lengths, return_inverse=True)
-        self._lightest = np.full(len(self._lengths), self._totals.max())
-        np.minimum.at(self._lightest, groups, self._totals)
-        fingerprints = [
-            window_fingerprints(_features(item, len(weight), search.shingle_words), weight, [0], [len(weight)])
-            for item, weight in zip(words, weights)
-        ]
-        self._index = HammingIndex(np.concatenate(fingerprints), groups, search.radius)
-
-    def _candidates(self, words: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Item, start, stop and weight of a text's windows that are near an item. Foreign shingles have number -1."""
-        lengths, threshold = self._lengths[:, None], self._search.threshold
-        step = max(WINDOWS_AT_ONCE // len(lengths), 1)
-        for first in range(0, len(numbers), step):
-            stretch = numbers[first : first + step + self._lengths[-1]]
-            weights = np.where(stretch >= 0, self._weights[stretch], FULL_WEIGHT)
-            total, known = offsets_of(weights), offsets_of(weights * (stretch >= 0))
-            starts = np.arange(min(step, len(stretch)))
-            stops = np.minimum(starts + lengths, len(stretch))
-            fits = (starts + lengths == stops) | (first + starts == 0)
-            weight, most_shared = total[stops] - total[starts], known[stops] - known[starts]
-            hopeful = most_shared * (1 + threshold) >= threshold * (weight + self._lightest[:, None]) - 1e-6
-            groups, starts = np.nonzero(fits & hopeful)
-            if len(starts):
-                stops, weight = stops[groups, starts], weight[groups, starts]
-                features = _features(words[first : first + len(stretch) + 1], len(stretch), self._search.shingle_words)
-                near, items = self._index.within(window_fingerprints(features, weights, starts, stops), groups)
-                yield from np.column_stack([items, first + starts[near], first + stops[near], weight[near]]).tolist()
-
-    def _similarity(self, item: int, window: np.ndarray, weight: int) -> float:
-        common = Counter(window.tolist()) & Counter(self._shingles[item].tolist())
-        shared = int(self._weights[list(common)] @ np.array(list(common.values()), np.int64))
-        return shared / (weight + int(self._totals[item]) - shared)
+        self._widths = np.unique(np.minimum(words.lengths, search.shingle_words)).tolist()
+        hashed = shingles(words, search.shingle_words, whole_if_short=True)
+        numbers, owners = self._known.find(hashed.values)[1].astype(np.int32), hashed.row_numbers().astype(np.int32)
+        self._shingles = Ragged(numbers, hashed.offsets)
+
+        rarest_first = numbers[np.lexsort((held_by[numbers], owners))]
+        running = offsets_of(self._weights[rarest_first])
+        self._totals = np.diff(running[hashed.offsets])
+        remaining = running[hashed.offsets[1:]][owners] - running[:-1]
+        indexed = remaining / self._totals[owners] >= search.threshold
+        keys, owners = rarest_first[indexed], owners[indexed]
+        self._index = Ragged(owners[np.argsort(keys)], offsets_of(np.bincount(keys, minlength=len(known))))
+
+    def _matches(self, places: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Item, start and containment of the best windows of a text that has these known shingles at these places."""
+        order = np.argsort(numbers, kind="stable")
+        places, numbers = places[order], numbers[order]
+        keys, offsets = np.unique(numbers), self._index.offsets
+        for item in np.unique(self._index.values[spanned(offsets[keys], offsets[keys + 1] - offsets[keys])]).tolist():
+            sought, wanted = np.unique(self._shingles[item], return_counts=True)
+            first, weights = np.searchsorted(numbers, sought), self._weights[sought].astype(np.int64)
+            found = np.searchsorted(numbers, sought, "right") - first
+            if weights @ np.minimum(found, wanted) / self._totals[item] < self._search.threshold:
+                continue
+            # A hit counts in the windows that hold it, unless they hold as many earlier ones as the item has.
+            hits = spanned(first, found)
+            earlier = hits - np.repeat(wanted, found)
+            after = np.where(earlier >= np.repeat(first, found), places.take(earlier, mode="clip") + 1, 0)
+            starts = np.concatenate([places[hits] + 1, np.maximum(places[hits] - len(self._shingles[item]) + 1, after)])
+            changes, in_turn = np.repeat(weights, found), np.argsort(starts, kind="stable")
+            contained = np.cumsum(np.concatenate([-changes, changes])[in_turn]) / self._totals[item]
+            if contained.max() >= self._search.threshold:
+                yield item, starts[in_turn[contained.argmax()]], contained.max()
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        size, threshold = self._search.shingle_words, self._search.threshold
-        words = Words.alphanumeric(texts).hashes()
-        hashed = shingles(words, size)
-        places, known = self._known.find(hashed.values)
-        numbers = Ragged(np.full(len(hashed.values), -1, np.int32), hashed.offsets)
-        numbers.values[places] = known
-        known_weight = np.bincount(hashed.rows_at(places), self._weights[known], len(texts))
-        best = {}
-        for row in np.flatnonzero(known_weight >= threshold * self._lightest.min() - 1e-6).tolist():
-            for item, start, stop, weight in self._candidates(words[row], numbers[row]):
-                similarity = self._similarity(item, numbers[row][start:stop], weight)
-                if similarity >= threshold and ((row, item) not in best or similarity > best[row, item][-1]):
-                    best[row, item] = (row, item, start, stop - start + size - 1, similarity)
-        *whole, similarity = np.array(sorted(best.values())).reshape(-1, 5).T
+        words, best = Words.alphanumeric(texts).hashes(), []
+        for width in self._widths:
+            hashed = shingles(words, width)
+            places, numbers = self._known.find(hashed.values)
+            edges = np.searchsorted(places, hashed.offsets)
+            indexed = self._index.offsets[numbers + 1] > self._index.offsets[numbers]
+            for row in np.unique(hashed.rows_at(places[indexed])).tolist():
+                own = slice(edges[row], edges[row + 1])
+                for item, start, contained in self._matches(places[own] - hashed.offsets[row], numbers[own]):
+                    n_words = min(len(self._shingles[item]), len(hashed[row])) + width - 1
+                    best.append((row, item, start, n_words, contained))
+        *whole, similarity = np.array(sorted(best)).reshape(-1, 5).T
         rows, items, first_word, n_words = np.array(whole, np.int64)
         item_ids = self._ids.take(items)
         return nested(rows, len(texts), item_id=item_ids, first_word=first_word, n_words=n_words, similarity=similarity)
@@ -119,29 +105,27 @@ class _Items:
 class LeakSearch:
     """Searches ``text`` for the items of a benchmark, a table of ``item_id`` and ``text``.
 
-    Unchanged items are always found. ``radius`` is wide enough for nearly all changed ones that reach the
-    ``threshold``. The benchmark is broadcast in parts of about ``part_size`` shingles and index keys, and each
-    part takes one pass over the documents; the default holds some 30,000 short items.
+    Every item is found of which a window contains the ``threshold`` share by weight. The benchmark is broadcast in
+    parts of about ``part_size`` shingles, and each part takes one pass over the documents.
 
-    Texts and items with fewer than ``shingle_words`` words, null and empty ones included, match nothing. A text
-    shorter than an item is compared as a whole. Repeated items count once, and every document row is judged
-    by itself.
+    An item with fewer than ``shingle_words`` words matches where all of them stand in a row. Texts and items without
+    words, null ones included, match nothing. A text shorter than an item is compared as a whole. Repeated items
+    count once, and every document row is judged by itself.
     """
 
     threshold: float = 0.75
-    radius: int = 15
     shingle_words: int = SHINGLE_WORDS
     part_size: int = 4_000_000
 
     def _distinct_shingles(self, texts: pa.Array) -> pa.Array:
-        sets = shingles(Words.alphanumeric(texts).hashes(), self.shingle_words).distinct()
+        sets = shingles(Words.alphanumeric(texts).hashes(), self.shingle_words, whole_if_short=True).distinct()
         return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.values.view(np.int64))
 
     def _parts(self, benchmark: DataFrame) -> Iterator[_Items]:
         hashes = over_texts(benchmark.sparkSession, self._distinct_shingles, "array<bigint>")
         items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).distinct()
         items = checkpointed(items.withColumns({"shingles": hashes, "draw": uniform("parts", "item_id", "text")}))
-        items, cost = items.where(F.size("shingles") > 0), F.size("shingles") + HammingIndex.KEYS_PER_FINGERPRINT
+        items, cost = items.where(F.size("shingles") > 0), F.size("shingles")
         placed = with_offset(items, [], even_slices(F.col("draw"), items.count()), ["draw"], cost)
         items = checkpointed(placed.withColumn("part", F.floor(F.col("offset") / self.part_size)))
         held = items.select("part", F.xxhash64("shingles").alias("content"), F.explode("shingles").alias("shingle"))
@@ -157,7 +141,8 @@ class LeakSearch:
     def with_leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Add ``leaks``: by ``item_id``, the most similar window of each item found, the first among equals.
 
-        Each has its ``first_word`` (from 0), ``n_words`` and ``similarity``. No document is shuffled.
+        Each has its ``first_word`` (from 0), ``n_words`` and ``similarity``, the share of the item's weight that it
+        contains. No document is shuffled.
         """
         rows = docs.withColumn("leaks", F.array().cast(LEAKS))
         for number, items in enumerate(self._parts(benchmark)):
